@@ -13,9 +13,8 @@ FIVE_MINUTES = timedelta(minutes=5)
 QUARTER_HOUR = timedelta(minutes=15)
 HALF_HOUR = timedelta(minutes=30)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
-_EPOCH = datetime(1970, 1, 1)
+_DAY_MILLIS = 86_400_000
 
 
 def wall_time(moment: datetime) -> Column:
@@ -66,16 +65,18 @@ def epoch_millis(time: Column, zone: str = "UTC") -> Column:
     A time that a clock change repeats takes the later instant. A time that a clock change skips takes the
     offset from before the change.
     """
-    utc = time if zone == "UTC" else _latest_utc_time(time, zone)
-    return F.floor((utc - wall_time(_EPOCH)).cast("decimal(18, 6)") * 1000).cast("bigint")
+    date = time.cast("date")
+    millis_of_day = ((time - date.cast("timestamp_ntz")) * 1000).cast("bigint")
+    wall_millis = F.unix_date(date).cast("bigint") * _DAY_MILLIS + millis_of_day
+    return wall_millis if zone == "UTC" else _latest_instant(wall_millis, zone)
 
 
-def _latest_utc_time(time: Column, zone: str) -> Column:
-    def on_local_clocks(utc: Column) -> Column:
-        return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def _latest_instant(wall_millis: Column, zone: str) -> Column:
+    def on_local_clocks(instant: Column) -> Column:
+        return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(instant), zone))
 
     # Spark picks the earlier of two instants. The later one, if any, has the offset of the following day.
-    earlier = F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
-    next_day = earlier + F.lit(DAY)
-    later = time - (on_local_clocks(next_day) - next_day)
-    return F.when(on_local_clocks(later) == time, later).otherwise(earlier)
+    earlier = F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_millis), zone))
+    next_day = earlier + _DAY_MILLIS
+    later = wall_millis - (on_local_clocks(next_day) - next_day)
+    return F.when(on_local_clocks(later) == wall_millis, later).otherwise(earlier)

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jamline.functions import clock
-from jamline.functions.parsing import parse_finite
+from jamline.functions.parsing import is_finite, parse_finite, parse_number
 
 # Feature names in the order in which exports number them.
 FEATURES = (
@@ -58,13 +58,8 @@ def feature_values(*names: str) -> list[Column]:
     return [feature_value(name).alias(name) for name in names]
 
 
-def stored_text(name: str, zone: str = "UTC") -> Column:
-    """A feature as text, with copied fields exactly as they were delivered."""
-    return F.col(name) if name in COPIED_FEATURES else feature_value(name, zone).cast("string")
-
-
-def loadable_text(name: str, zone: str = "UTC") -> Column:
-    """A feature as text that a trainer can load: copied fields are trimmed, and null unless finite."""
+def feature_text(name: str, zone: str = "UTC") -> Column:
+    """A feature as a trainer can load it. Copied fields keep their spelling, trimmed, and are null unless finite."""
     if name in COPIED_FEATURES:
-        return F.when(feature_value(name).isNotNull(), F.trim(name))
-    return stored_text(name, zone)
+        return F.when(is_finite(parse_number(F.col(name))), F.trim(name))
+    return feature_value(name, zone).cast("string")

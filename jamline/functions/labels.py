@@ -10,15 +10,15 @@ FREE_LABEL = 1
 DEFAULT_JAM_FACTOR = 0.5
 
 
-def threshold(top_speed: Column, jam_factor: float) -> Column:
+def threshold(top_speed: Column, jam_factor: float | Column) -> Column:
     """The speed below which traffic is jammed.
 
     The product is taken in doubles: 100 * 0.55 is a little above 55, so 55 km/h counts as a jam there.
     """
-    return top_speed * float(jam_factor)
+    return top_speed * jam_factor
 
 
-def is_jam(speed: Column, top_speed: Column, jam_factor: float) -> Column:
+def is_jam(speed: Column, top_speed: Column, jam_factor: float | Column) -> Column:
     """Whether a speed is below the threshold.
 
     Zero means that no vehicle passed, which is no jam. NaN on either side is no jam either; Spark sorts NaN

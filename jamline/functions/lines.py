@@ -1,22 +1,30 @@
 """Training lines of the form ``label index:value index:value ...``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jamline.functions.features import FEATURES, loadable_text, stored_text
+from jamline.functions.features import COPIED_FEATURES, FEATURES, feature_text, feature_value
 from jamline.functions.labels import JAM_LABEL
 
+# Calendar parts with few values, and the greatest of each. Their tokens are looked up instead of formatted.
+_GREATEST_VALUE = {"month": 12, "day": 31, "hour": 23, "minute": 59, "weekday": 7, "period": 4}
+
 
 def tokens(features: Sequence[str], zone: str = "UTC") -> list[Column]:
     """``index:value`` for each feature, numbered from 1; null where a trainer could not load the value."""
-    return [_token(index, loadable_text(name, zone)) for index, name in enumerate(features, start=1)]
+    return [_token(index, name, zone) for index, name in enumerate(features, start=1)]
+
+
+def join_tokens(label: Column, numbered: Iterable[Column]) -> Column:
+    """The label and the non-null tokens, with one space before each."""
+    return F.concat_ws(" ", label.cast("string"), *numbered)
 
 
 def compact_line(label: Column, features: Sequence[str], zone: str = "UTC") -> Column:
     """A single-spaced line. Unloadable values are left out, so trainers read them as 0."""
-    return F.concat_ws(" ", label.cast("string"), *tokens(features, zone))
+    return join_tokens(label, tokens(features, zone))
 
 
 def padded_line(label: Column, features: Sequence[str], zone: str = "UTC") -> Column:
@@ -26,26 +34,28 @@ def padded_line(label: Column, features: Sequence[str], zone: str = "UTC") -> Co
     become spaces. Trainers may refuse such lines; the layout is for consumers that depend on these bytes.
     """
     selected = {
-        name: _token(index, F.coalesce(stored_text(name, zone), F.lit("null")))
+        name: _verbatim_token(index, name) if name in COPIED_FEATURES else _token(index, name, zone)
         for index, name in enumerate(features, start=1)
     }
     empty = F.lit("")
-    line = F.concat_ws(" ", label.cast("string"), *(selected.get(name, empty) for name in FEATURES), empty)
+    line = join_tokens(label, [*(selected.get(name, empty) for name in FEATURES), empty])
     return F.replace(F.replace(F.replace(line, F.lit("(")), F.lit(")")), F.lit(","), F.lit(" "))
 
 
 LAYOUTS = {"compact": compact_line, "padded": padded_line}
 
 
-def is_jam_line(line: Column) -> Column:
-    """Whether a written line carries the jam label."""
-    return line.startswith(str(JAM_LABEL))
-
-
 def line_counts() -> list[Column]:
     """The aggregates ``n_lines`` and ``n_jams`` over the column ``line``."""
-    return [F.count("line").alias("n_lines"), F.count_if(is_jam_line(F.col("line"))).alias("n_jams")]
+    return [F.count("line").alias("n_lines"), F.count_if(F.col("line").startswith(str(JAM_LABEL))).alias("n_jams")]
+
+
+def _token(index: int, name: str, zone: str) -> Column:
+    if name in _GREATEST_VALUE:
+        spelled = " ".join(f"{index}:{value}" for value in range(_GREATEST_VALUE[name] + 1))
+        return F.get(F.split(F.lit(spelled), " "), feature_value(name))
+    return F.concat(F.lit(f"{index}:"), feature_text(name, zone))
 
 
-def _token(index: int, value: Column) -> Column:
-    return F.concat(F.lit(f"{index}:"), value)
+def _verbatim_token(index: int, field: str) -> Column:
+    return F.concat(F.lit(f"{index}:"), F.coalesce(field, F.lit("null")))

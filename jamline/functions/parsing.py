@@ -1,8 +1,8 @@
 """Strict parsing of the text fields that sensors deliver.
 
-Spark's casts are lenient: they take bare dates, zone suffixes, ``1d`` and ``inf``. Each format is therefore
-stated as a pattern, and only text that matches is cast. Filters test the pattern and projections do the cast,
-so neither runs twice when Catalyst pushes a filter down.
+The patterns below define the formats. Spark's casts take more (bare dates, zone suffixes, ``7d``, ``inf``), and
+matching a pattern costs several times as much as the cast itself. Since parsing is most of the work of an
+export, ordinary values are let through by cheap checks, and only unusual ones are matched.
 """
 
 import math
@@ -10,52 +10,36 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:0[48]|[2468][048]|[13579][26])00)"
-_ANY_YEAR = "(?!0000)[0-9]{4}"
-_DAY_OF_ANY_YEAR = (
-    "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
-)
-_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
+_SECONDS_PATTERN = r":[0-5][0-9](?:\.[0-9]{1,9})?"
 
-# yyyy-MM-dd HH:mm:ss with an optional fraction, on a day that exists.
-TIME_PATTERN = f"(?:{_ANY_YEAR}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29) {_TIME_OF_DAY}"
+# A valid time matches this and names a day that exists, from the year 1 on.
+TIME_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]" + _SECONDS_PATTERN
 NUMBER_PATTERN = r" *[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity) *"
 INTEGER_PATTERN = " *[+-]?[0-9]+ *"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches the pattern; false for null."""
-    return text.isNotNull() & text.rlike(rf"\A(?:{pattern})\z")
-
-
-def is_time(text: Column) -> Column:
-    """Whether the text is a valid wall-clock time; never null."""
-    return matches(text, TIME_PATTERN)
-
-
-def is_number(text: Column) -> Column:
-    """Whether the text is a decimal number, ``NaN`` or ``Infinity``; never null."""
-    return matches(text, NUMBER_PATTERN)
-
-
-def cast_time(text: Column) -> Column:
-    """The value of text that passed :func:`is_time`, cut to microseconds."""
-    return text.try_cast("timestamp_ntz")
-
-
-def cast_number(text: Column) -> Column:
-    """The value of text that passed :func:`is_number`. Adding zero turns -0.0 into 0.0."""
-    return text.try_cast("double") + 0.0
+    """Whether the whole text matches the pattern."""
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def parse_time(text: Column) -> Column:
-    """The wall-clock time, or null if the text is not a valid one."""
-    return F.when(is_time(text), cast_time(text))
+    """The wall-clock time, cut to microseconds, or null if the text is not a valid time."""
+    seconds = F.substr(text, F.lit(17))
+    # With the separators in these places, the cast accepts nothing but digits between them and checks their range.
+    has_shape = (
+        (F.instr(text, "-") == 5)
+        & (F.instr(text, " ") == 11)
+        & (seconds.isin(":00", ":00.0") | matches(seconds, _SECONDS_PATTERN))
+    )
+    return F.when(has_shape & (text >= "0001"), text.try_cast("timestamp_ntz"))
 
 
 def parse_number(text: Column) -> Column:
-    """The nearest double, which may be NaN or infinite, or null if the text is not a number."""
-    return F.when(is_number(text), cast_number(text))
+    """The nearest double, which may be NaN or infinite, or null if the text is not a number. -0.0 becomes 0.0."""
+    # Only a plain decimal can take an exponent; the range rules out words and leading white space.
+    plain = F.when((text >= "+") & (text < ":"), F.concat(text, F.lit("e0")).try_cast("double"))
+    return F.coalesce(plain, F.when(matches(text, NUMBER_PATTERN), text.try_cast("double"))) + 0.0
 
 
 def parse_finite(text: Column) -> Column:
@@ -69,6 +53,16 @@ def parse_integer(text: Column) -> Column:
     return F.when(matches(text, INTEGER_PATTERN), text.try_cast("bigint"))
 
 
+def is_time(text: Column) -> Column:
+    """Whether the text is a valid time; never null."""
+    return parse_time(text).isNotNull()
+
+
+def is_number(text: Column) -> Column:
+    """Whether the text is a decimal number, ``NaN`` or ``Infinity``; never null."""
+    return parse_number(text).isNotNull()
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark sorts above infinity."""
     return (value > -math.inf) & (value < math.inf)
@@ -77,3 +71,12 @@ def is_finite(value: Column) -> Column:
 def is_positive(value: Column) -> Column:
     """Whether a double is finite and above zero."""
     return (value > 0) & (value < math.inf)
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, for a new column that later steps filter on.
+
+    Catalyst copies an ordinary column's expression into every filter that mentions it, and would parse the text
+    again each time. It does not look through a generator.
+    """
+    return F.explode(F.array(value))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,8 @@ SITUATION_EFFECTS = (TIME, WEATHER, AREA, SENSOR, AREA + TIME, SENSOR + TIME)
 DEFAULT_SHRINKAGE = 30.0
 
 _AREA_CELLS_PER_DEGREE = 50
-_N_WEIGHTS = 2**17
+_N_WEIGHTS = 2**16
+_MAX_ITERATIONS = 20
 
 
 def with_situation(examples: DataFrame) -> DataFrame:
@@ -60,12 +61,11 @@ def effect_stages(
     learner: type[LogisticRegression | LinearRegression], effects: Sequence[Effect], penalty: float
 ) -> list:
     """Pipeline stages that fit the effects to the columns ``target`` and ``weight``."""
-    names = [f"effect_{index}" for index in range(len(effects))]
-    combinations = ", ".join(f"CAST(struct({', '.join(effect)}) AS string) AS {name}" for effect, name in zip(effects, names))
+    terms = ", ".join(f"xxhash64({number}, {', '.join(effect)})" for number, effect in enumerate(effects))
     return [
-        SQLTransformer(statement=f"SELECT *, {combinations} FROM __THIS__"),
-        FeatureHasher(inputCols=names, outputCol="features", numFeatures=_N_WEIGHTS),
-        learner(labelCol="target", weightCol="weight", regParam=penalty, standardization=False, maxIter=30),
+        SQLTransformer(statement=f"SELECT *, array({terms}) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_WEIGHTS),
+        learner(labelCol="target", weightCol="weight", regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS),
     ]
 
 

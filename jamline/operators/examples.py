@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jamline.functions.labels import is_jam, label
 from jamline.functions.lines import LAYOUTS
-from jamline.functions.parsing import cast_number, cast_time, is_number, is_time
+from jamline.functions.parsing import is_number, is_time, parse_number, parse_time
 from jamline.operators.readings import lies_in, with_speed, with_time
 from jamline.settings import DEFAULTS, ExportSettings, TimeWindow
 from jamline.sources.tables import load_inputs
@@ -74,7 +74,7 @@ def _rejection_reason(window: TimeWindow, usable_maximum: Column) -> Column:
 
 def _usable_pairs(readings: DataFrame, top_speeds: DataFrame, window: TimeWindow) -> DataFrame:
     listed = F.col("max_velocity")
-    usable = top_speeds.where(is_number(listed)).withColumn("top_speed", cast_number(listed))
+    usable = top_speeds.where(is_number(listed)).withColumn("top_speed", parse_number(listed))
     return attach_top_speeds(with_speed(with_time(readings, window)), usable, "inner")
 
 
@@ -84,8 +84,8 @@ def _pairs_or_error(readings: DataFrame, top_speeds: DataFrame, window: TimeWind
     # Check and filter are one predicate; a filter of its own could run first and hide the offenders.
     keep = F.when(reason.isNull(), lies_in(F.col("ts"), window)).otherwise(F.raise_error(message))
     typed = {
-        "measured_at": cast_time(F.col("ts")),
-        "speed": cast_number(F.col("velocity")),
-        "top_speed": cast_number(F.col("max_velocity")),
+        "measured_at": parse_time(F.col("ts")),
+        "speed": parse_number(F.col("velocity")),
+        "top_speed": parse_number(F.col("max_velocity")),
     }
     return attach_top_speeds(readings, top_speeds).where(keep).withColumns(typed)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamline.functions.parsing import cast_number, cast_time, is_number, is_time, parse_integer
+from jamline.functions.parsing import computed_once, parse_integer, parse_number, parse_time
 from jamline.settings import ARCHIVE_SPAN, SENSOR_ID_RANGE, TimeWindow
 
 
@@ -26,8 +26,8 @@ def is_network_sensor(sensor_id: Column, id_range: tuple[int, int] = SENSOR_ID_R
 def with_time(readings: DataFrame, window: TimeWindow | None = ARCHIVE_SPAN) -> DataFrame:
     """Readings with a valid time in the window (of any year for ``None``), as ``measured_at``."""
     ts = F.col("ts")
-    keep = is_time(ts) if window is None else lies_in(ts, window) & is_time(ts)
-    return readings.where(keep).withColumn("measured_at", cast_time(ts))
+    candidates = readings if window is None else readings.where(lies_in(ts, window))
+    return _with_value(candidates, "measured_at", parse_time(ts))
 
 
 def sensor_series(readings: DataFrame, window: TimeWindow | None = ARCHIVE_SPAN) -> DataFrame:
@@ -37,13 +37,15 @@ def sensor_series(readings: DataFrame, window: TimeWindow | None = ARCHIVE_SPAN)
 
 def with_speed(readings: DataFrame) -> DataFrame:
     """Readings with a numeric velocity, as ``speed``. It may be NaN or infinite."""
-    velocity = F.col("velocity")
-    return readings.where(is_number(velocity)).withColumn("speed", cast_number(velocity))
+    return _with_value(readings, "speed", parse_number(F.col("velocity")))
 
 
 def with_position(readings: DataFrame) -> DataFrame:
     """Readings whose coordinates lie on the globe, as ``lat`` and ``lon``."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    lat, lon = cast_number(latitude), cast_number(longitude)
-    on_globe = is_number(latitude) & is_number(longitude) & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
-    return readings.where(on_globe).withColumns({"lat": lat, "lon": lon})
+    with_lat = _with_value(readings, "lat", parse_number(F.col("latitude")))
+    with_both = _with_value(with_lat, "lon", parse_number(F.col("longitude")))
+    return with_both.where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+
+
+def _with_value(readings: DataFrame, name: str, value: Column) -> DataFrame:
+    return readings.withColumn(name, computed_once(value)).where(F.col(name).isNotNull())

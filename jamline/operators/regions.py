@@ -5,6 +5,7 @@ Each tile is labelled in memory. Only the few pieces that meet in an overlap go
 for components, and a region may be of any size.
 """
 
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -15,8 +16,16 @@ from pyspark.sql import functions as F
 from jamline.operators.components import component_roots
 from jamline.sources.scratch import materialize
 
-_ROW_BITS = 16
-_COLUMN_BITS = 17
+# What one step on each axis adds to a packed cell.
+_ROW_STEP = 2**17
+_SLOT_STEP = 2**33
+
+_FORWARD_STEPS = [
+    slots * _SLOT_STEP + rows * _ROW_STEP + columns
+    for slots, rows, columns in product((-1, 0, 1), repeat=3)
+    if (slots, rows, columns) > (0, 0, 0)
+]
+_OUT_OF_REACH = 2 * _SLOT_STEP
 
 
 def pack_cell(slot: Column, row: Column, column: Column) -> Column:
@@ -24,53 +33,58 @@ def pack_cell(slot: Column, row: Column, column: Column) -> Column:
 
     Slots must lie in [0, 2^30), rows within ±32,000 and columns within ±65,000.
     """
-    return _offset(slot, row.cast("bigint") + 2 ** (_ROW_BITS - 1), column + 2 ** (_COLUMN_BITS - 1))
+    return slot * _SLOT_STEP + row.cast("bigint") * _ROW_STEP + column + (_SLOT_STEP + _ROW_STEP) // 2
 
 
 def unpack_cell(cell: Column) -> tuple[Column, Column, Column]:
     """The slot, row and column of a packed cell."""
-    row = F.shiftright(cell, _COLUMN_BITS) % 2**_ROW_BITS - 2 ** (_ROW_BITS - 1)
-    column = cell % 2**_COLUMN_BITS - 2 ** (_COLUMN_BITS - 1)
-    return F.shiftright(cell, _ROW_BITS + _COLUMN_BITS), row.cast("int"), column.cast("int")
+    row = F.floor((cell % _SLOT_STEP - _SLOT_STEP // 2) / _ROW_STEP)
+    column = cell % _ROW_STEP - _ROW_STEP // 2
+    return F.floor((cell - cell % _SLOT_STEP) / _SLOT_STEP), row.cast("int"), column.cast("int")
 
 
-def label_regions(cells: DataFrame, tile: tuple[int, int, int] = (1024, 64, 64)) -> DataFrame:
+def label_regions(cells: DataFrame, tile: tuple[int, int, int] = (256, 64, 64)) -> DataFrame:
     """Each distinct packed ``cell`` with its ``region``, named by the region's least cell.
 
-    Cells touch if they differ by at most one step on every axis. ``tile`` bounds the cells that a task holds
-    at a time and does not change the result.
+    Cells touch if they differ by at most one step on every axis. ``tile`` bounds the cells that are gathered in
+    one row and does not change the result.
     """
-    placed = cells.select("cell").distinct()
+    placed = cells.select("cell")
     axes = ("tile_slot", "tile_row", "tile_column")
     for axis, coordinate, size in zip(axes, unpack_cell(F.col("cell")), tile):
         own_and_overlapping = F.sequence(F.floor((coordinate - 1) / size), F.floor(coordinate / size))
         placed = placed.withColumn(axis, F.explode(own_and_overlapping))
-    labelled = placed.groupBy(*axes).applyInArrow(_label_tile, "cell bigint, piece bigint")
+    tiles = placed.groupBy(*axes).agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     pieces = materialize(
-        labelled.groupBy("cell").agg(F.min("piece").alias("node"), F.collect_set("piece").alias("pieces"))
+        tiles.select("cells")
+        .mapInArrow(_label_tiles, "cell bigint, piece bigint")
+        .groupBy("cell")
+        .agg(F.min("piece").alias("node"), F.collect_set("piece").alias("pieces"))
     )
-    overlaps = pieces.where(F.size("pieces") > 1).select(F.col("node").alias("a"), F.explode("pieces").alias("b"))
-    rooted = pieces.join(component_roots(overlaps), "node", "left")
-    return rooted.select("cell", F.coalesce("root", "node").alias("region"))
-
-
-def _offset(slots, rows, columns):
-    return slots * 2 ** (_ROW_BITS + _COLUMN_BITS) + rows * 2**_COLUMN_BITS + columns
+    shared = pieces.where(F.size("pieces") > 1)
+    roots = component_roots(shared.select(F.col("node").alias("a"), F.explode("pieces").alias("b")))
+    return pieces.join(roots, "node", "left").select("cell", F.coalesce("root", "node").alias("region"))
 
 
-_FORWARD_STEPS = [_offset(*step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
+def _label_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each cell of each tile the least cell that it is linked to within that tile."""
+    for batch in batches:
+        cells = batch["cells"].flatten().to_numpy()
+        # Touching depends only on differences, so with a wide gap between tiles a whole batch is labelled at once.
+        gaps = np.minimum(np.diff(cells, prepend=0), _OUT_OF_REACH)
+        gaps[np.diff(batch["cells"].value_parent_indices().to_numpy(), prepend=0) != 0] = _OUT_OF_REACH
+        yield pa.record_batch({"cell": cells, "piece": cells[_first_linked(np.cumsum(gaps))]})
 
 
-def _label_tile(tile: pa.Table) -> pa.Table:
-    """Give each cell of a tile the least cell that it is linked to within the tile."""
-    cells = np.sort(tile["cell"].to_numpy())
-    parent = np.arange(len(cells))
+def _first_linked(positions: np.ndarray) -> np.ndarray:
+    """Union-find over sorted cell positions: for each, the index of the first one in its component."""
+    parent = np.arange(len(positions))
     for step in _FORWARD_STEPS:
-        found = np.searchsorted(cells, cells + step) % len(cells)
-        here = np.flatnonzero(cells[found] == cells + step)
+        found = np.searchsorted(positions, positions + step) % len(positions)
+        here = np.flatnonzero(positions[found] == positions + step)
         there = found[here]
         while not np.array_equal(a := parent[here], b := parent[there]):
             np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
             while not np.array_equal(parent, grandparent := parent[parent]):
                 parent = grandparent
-    return pa.table({"cell": cells, "piece": cells[parent]})
+    return parent

@@ -1,16 +1,15 @@
 """Serve a queue of export requests, with the same checks and defaults as the command line."""
 
 import logging
-from collections.abc import Mapping
-from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from jamline.functions.clock import wall_time
+from jamline.functions.features import FEATURES, feature_text
 from jamline.functions.labels import is_jam, label
-from jamline.functions.lines import compact_line, line_counts
+from jamline.functions.lines import join_tokens, line_counts
+from jamline.functions.parsing import computed_once
 from jamline.operators.examples import labelled_examples
 from jamline.settings import ExportSettings, SettingError, TimeWindow
 from jamline.sources.filesystem import SharedPath
@@ -20,68 +19,91 @@ from jamline.sources.training_text import read_line_folders
 
 _log = logging.getLogger(__name__)
 
-_OUTCOME_SCHEMA = pa.schema({"request_id": pa.int64(), "status": pa.string(), "n_features": pa.int32()})
-
-
-def serve_requests(
-    requests: DataFrame, readings: DataFrame, top_speeds: DataFrame, target: str, requests_per_scan: int = 8
-) -> DataFrame:
+# A checked request. Each feature has the prefix of its token, such as "3:", or null if it is not wanted.
+_ORDER_SCHEMA = pa.schema(
+    {
+        "request_id": pa.int64(),
+        "status": pa.string(),
+        "n_features": pa.int32(),
+        "jam_factor": pa.float64(),
+        "start": pa.string(),
+        "end": pa.string(),
+        **{f"{name}_prefix": pa.string() for name in FEATURES},
+    }
+)
+
+
+def serve_requests(requests: DataFrame, readings: DataFrame, top_speeds: DataFrame, target: str) -> DataFrame:
     """Check every request and export the good ones, each to ``target/request_id=<id>``.
 
-    Requests are job parameters, so they are read into the application to build the plans. Up to
-    ``requests_per_scan`` of them share one pass over the readings.
+    Requests are job parameters and are checked in the application, like any other. The good ones are then joined
+    to the examples, so one pass over the readings serves them all.
 
     Returns:
         One row per request: its ``status`` (``ok``, ``bad_factor``, ``bad_features`` or ``bad_window``) and,
         if it is ok, ``n_features`` and the ``n_lines`` and ``n_jams`` in its folder.
     """
     spark = requests.sparkSession
-    SharedPath(spark, target).require_new()
-    accepted, outcomes = _check(requests)
-    for group in batched(accepted.items(), requests_per_scan):
-        _export_together(readings, top_speeds, dict(group), target)
+    root = SharedPath(spark, target)
+    root.require_new()
+    checked = [_check(request) for request in requests.toLocalIterator(prefetchPartitions=True)]
+    orders = spark.createDataFrame(pa.Table.from_pylist(checked, _ORDER_SCHEMA))
+    is_ok = F.col("status") == "ok"
+    if accepted := {order["request_id"]: order["settings"] for order in checked if "settings" in order}:
+        lines = _lines_by_request(orders.where(is_ok), readings, top_speeds, _covering(list(accepted.values())))
+        lines.write.partitionBy("request_id").text(target)
+    for request_id in accepted:
+        (root / f"request_id={request_id}").make_folder()
     written = read_line_folders(spark, target, "request_id")
     counts = written.groupBy(F.col("request_id").cast("bigint").alias("request_id")).agg(*line_counts())
-    ok = F.col("status") == "ok"
-    return outcomes.join(counts, "request_id", "left").withColumns(
-        {name: F.when(ok, F.coalesce(name, F.lit(0))) for name in ("n_lines", "n_jams")}
+    totals = (F.when(is_ok, F.coalesce(name, F.lit(0))).alias(name) for name in ("n_lines", "n_jams"))
+    return orders.join(counts, "request_id", "left").select("request_id", "status", "n_features", *totals)
+
+
+def _check(request: Row) -> dict:
+    try:
+        settings = ExportSettings.parse(request.jam_factor, request.features, request.window_start, request.window_end)
+    except SettingError as error:
+        _log.info("request %s is refused: %s", request.request_id, error)
+        return {"request_id": request.request_id, "status": error.status}
+    return {
+        "request_id": request.request_id,
+        "status": "ok",
+        "settings": settings,
+        "n_features": len(settings.features),
+        "jam_factor": settings.jam_factor,
+        "start": settings.window.start.isoformat(),
+        "end": settings.window.end.isoformat(),
+        **{f"{name}_prefix": f"{index}:" for index, name in enumerate(settings.features, start=1)},
+    }
+
+
+def _covering(requests: list[ExportSettings]) -> ExportSettings:
+    """The features and the window that hold what any of the requests needs."""
+    windows = [settings.window for settings in requests]
+    return ExportSettings(
+        features=[name for settings in requests for name in settings.features],
+        window=TimeWindow(min(window.start for window in windows), max(window.end for window in windows)),
     )
 
 
-def _check(requests: DataFrame) -> tuple[dict[int, ExportSettings], DataFrame]:
-    accepted, outcomes = {}, []
-    for request in requests.toLocalIterator():
-        try:
-            settings = ExportSettings.parse(
-                request.jam_factor, request.features, request.window_start, request.window_end
-            )
-        except SettingError as error:
-            _log.info("request %s is refused: %s", request.request_id, error)
-            outcomes.append({"request_id": request.request_id, "status": error.status})
-        else:
-            accepted[request.request_id] = settings
-            outcomes.append({"request_id": request.request_id, "status": "ok", "n_features": len(settings.features)})
-    return accepted, requests.sparkSession.createDataFrame(pa.Table.from_pylist(outcomes, _OUTCOME_SCHEMA))
-
-
-def _export_together(
-    readings: DataFrame, top_speeds: DataFrame, requests: Mapping[int, ExportSettings], target: str
-) -> None:
-    windows = [settings.window for settings in requests.values()]
-    covering = TimeWindow(min(window.start for window in windows), max(window.end for window in windows))
-    examples = labelled_examples(readings, top_speeds, ExportSettings(window=covering))
-    lines = examples.select(*(_line_for(settings).alias(str(number)) for number, settings in requests.items()))
-    by_request = lines.unpivot([], lines.columns, "request_id", "line").where(F.col("line").isNotNull())
-    by_request.write.mode("append").partitionBy("request_id").text(target)
-    for number in requests:
-        SharedPath(readings.sparkSession, f"{target}/request_id={number}").make_folder()
-
-
-def _line_for(settings: ExportSettings) -> Column:
-    """The line that an example contributes to one request; null outside the request's window."""
-    wanted = F.col("measured_at").between(wall_time(settings.window.start), wall_time(settings.window.end))
-    jam = is_jam(F.col("speed"), F.col("top_speed"), settings.jam_factor)
-    return F.when(wanted, compact_line(label(jam), settings.features))
+def _lines_by_request(
+    orders: DataFrame, readings: DataFrame, top_speeds: DataFrame, needed: ExportSettings
+) -> DataFrame:
+    examples = (
+        labelled_examples(readings, top_speeds, needed)
+        .withColumn("texts", F.struct(*(feature_text(name).alias(name) for name in needed.features)))
+        .withColumn("texts", computed_once(F.col("texts")))
+    )
+    time, start, end = F.col("measured_at"), F.col("start").cast("timestamp_ntz"), F.col("end").cast("timestamp_ntz")
+    by_year = orders.withColumns({"start": start, "end": end}).withColumn(
+        "wanted_year", F.explode(F.sequence(F.year(start), F.year(end)))
+    )
+    jam = is_jam(F.col("speed"), F.col("top_speed"), F.col("jam_factor"))
+    prefixes = {name: F.col(f"{name}_prefix") for name in needed.features}
+    tokens = (F.when(prefix.isNotNull(), F.concat(prefix, f"texts.{name}")) for name, prefix in prefixes.items())
+    wanted = examples.join(by_year, (F.year(time) == F.col("wanted_year")) & time.between(start, end))
+    return wanted.select("request_id", join_tokens(label(jam), tokens).alias("line"))
 
 
 def export_entry_point(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.clock import epoch_millis
-from jamline.functions.features import COPIED_FEATURES, feature_values, loadable_text
+from jamline.functions.features import COPIED_FEATURES, feature_text, feature_values
 from jamline.functions.labels import threshold
 from jamline.functions.lines import LAYOUTS, tokens
 from jamline.functions.parsing import parse_number, parse_time
@@ -47,7 +47,7 @@ def select_features(
 
 def features_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the eight copied fields of every reading as an export spells them, null where it omits them."""
-    return load_table(spark, data_dir, "readings").select(*(loadable_text(name).alias(name) for name in COPIED_FEATURES))
+    return load_table(spark, data_dir, "readings").select(*(feature_text(name).alias(name) for name in COPIED_FEATURES))
 
 
 def index_feature_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

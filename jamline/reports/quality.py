@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jamline.functions import moments
 from jamline.functions.features import COPIED_FEATURES
-from jamline.functions.parsing import is_time, parse_finite, parse_time
+from jamline.functions.parsing import parse_finite, parse_time
 from jamline.operators.readings import is_network_sensor, lies_in, sensor_series
 from jamline.operators.rollups import with_every_key
 from jamline.settings import ARCHIVE_SPAN, SENSOR_ID_RANGE, TimeWindow
@@ -15,7 +15,8 @@ from jamline.sources.tables import MEASUREMENTS, load_inputs, load_table
 def flag_times(readings: DataFrame, span: TimeWindow = ARCHIVE_SPAN) -> DataFrame:
     """Add ``parsed_ts``, null for an invalid time, and ``in_span``, which is never null."""
     ts = F.col("ts")
-    return readings.withColumns({"parsed_ts": parse_time(ts), "in_span": is_time(ts) & lies_in(ts, span)})
+    parsed = readings.withColumn("parsed_ts", parse_time(ts))
+    return parsed.withColumn("in_span", F.col("parsed_ts").isNotNull() & lies_in(ts, span))
 
 
 def flag_sensor_ids(readings: DataFrame, id_range: tuple[int, int] = SENSOR_ID_RANGE) -> DataFrame:

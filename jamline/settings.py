@@ -153,9 +153,12 @@ def _parse_window(start: str | None, end: str | None, span: TimeWindow) -> TimeW
 
 def _parse_bound(text: str, span: TimeWindow) -> datetime:
     spaced = text.replace("T", " ")
-    if not re.fullmatch(TIME_PATTERN, spaced):
-        raise SettingError("bad_window", f"a window bound must look like 2012-03-05T08:15:00, not {text!r}")
-    bound = datetime.fromisoformat(spaced)
+    try:
+        bound = datetime.fromisoformat(spaced)
+    except ValueError:
+        bound = None
+    if bound is None or not re.fullmatch(TIME_PATTERN, spaced):
+        raise SettingError("bad_window", f"a window bound must be a time like 2012-03-05T08:15:00, not {text!r}")
     if bound not in span:
         raise SettingError("bad_window", f"the bound {text} lies outside {span.start} to {span.end}")
     return bound

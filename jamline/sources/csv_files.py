@@ -7,6 +7,7 @@ ignored and blank lines hold no row. A header or a junk line is a row like any o
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamline.functions.parsing import computed_once
 from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import working_folder
 from jamline.sources.tables import READING_SCHEMA, TOP_SPEED_FIELDS, TOP_SPEED_SCHEMA
@@ -58,8 +59,8 @@ def is_blank(line: Column) -> Column:
 
 def with_reading_fields(lines: DataFrame) -> DataFrame:
     """Add the nine named fields to a table that holds CSV lines in ``line_text``."""
-    # A generator keeps Catalyst from copying the parser into every filter on one of the fields.
-    return lines.select("*", F.inline(F.array(F.from_csv("line_text", READING_SCHEMA, _DIALECT))))
+    fields = computed_once(F.from_csv("line_text", READING_SCHEMA, _DIALECT))
+    return lines.withColumn("fields", fields).select(*lines.columns, "fields.*")
 
 
 def restore_files(lines: DataFrame) -> str:

@@ -72,6 +72,11 @@ def reading(sensor_id="182", ts="2012-03-05 08:15:00", velocity="30", **fields)
     return {**dict(zip(READING_FIELDS, plain)), **fields}
 
 
+def report(arrival_id: int, **fields) -> dict:
+    """A plain report of the feed, received at nine o'clock."""
+    return {"arrival_id": arrival_id, "arrived_at": datetime(2012, 3, 5, 9), **reading(**fields)}
+
+
 def arrow_table(name: str, rows) -> pa.Table:
     """Rows, as dicts or tuples, under the schema of the named input table."""
     columns = dict(column.split() for column in TABLE_SCHEMAS[name].split(", "))
