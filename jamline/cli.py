@@ -1,4 +1,4 @@
-"""The command line: export a training set from CSV files, or run a named job on a data folder."""
+"""The command line: export a training set from CSV files, run a named job, or keep up with an inbox."""
 
 import argparse
 import inspect
@@ -11,15 +11,37 @@ from pyspark.sql import SparkSession
 from jamline.catalog import named_jobs
 from jamline.functions.features import FEATURES
 from jamline.functions.lines import LAYOUTS
+from jamline.models.week_rates import WeekRates
 from jamline.plans.export import export_csv
 from jamline.plans.inputs import PREVIEW_ROWS, first_covered, first_joined
 from jamline.settings import ExportSettings, SettingError
-from jamline.sources.csv_files import read_csv_inputs
+from jamline.sources.csv_files import read_csv_inputs, read_top_speeds, watch_readings
+from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import write_table
+from jamline.sources.tables import watch_feed
 from jamline.sources.training_text import stamped_path
+from jamline.streaming.alerts import JamAlerts
+from jamline.streaming.batches import catch_up
+from jamline.streaming.export import LiveExport
+from jamline.streaming.lateness import ArrivalMonitor
+from jamline.streaming.scoring import LiveScores
+from jamline.streaming.sensor_state import SensorState
+from jamline.streaming.validation import UploadGate
+from jamline.streaming.windows import JamWindows
 
 EXIT_REFUSED = 2
 
+# Each streaming job with the reader of its inbox and the reader of the table that it looks things up in, if any.
+_WATCHERS = {
+    "uploads": (UploadGate, watch_readings, None),
+    "arrivals": (ArrivalMonitor, watch_feed, None),
+    "export": (LiveExport, watch_feed, read_top_speeds),
+    "windows": (JamWindows, watch_feed, read_top_speeds),
+    "sensors": (SensorState, watch_feed, read_top_speeds),
+    "alerts": (JamAlerts, watch_feed, read_top_speeds),
+    "scores": (LiveScores, watch_feed, WeekRates),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code: 0, or 2 if a parameter or path was refused."""
@@ -63,6 +85,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("options", nargs="*", metavar="name=value", help="options of the job, such as target=PATH")
     run.add_argument("--output", help="write the result to this new Parquet table instead of showing it")
     run.set_defaults(command=_run)
+
+    watch = commands.add_parser("watch", help="run a streaming job on an inbox, resuming where it last stopped")
+    watch.add_argument("job", choices=list(_WATCHERS))
+    watch.add_argument("inbox", help="folder of CSV files for uploads, else of Parquet deliveries of the feed")
+    watch.add_argument("target", help="folder of the job's tables and checkpoint")
+    watch.add_argument("lookup", nargs="?", help="the saved model for scores, else the CSV list of top speeds")
+    watch.add_argument("--every", help="keep running, with a batch as often as '1 minute'; else catch up and stop")
+    watch.set_defaults(command=_watch)
     return parser
 
 
@@ -102,3 +132,18 @@ def _run(arguments: argparse.Namespace) -> None:
         write_table(result, arguments.output)
     else:
         result.show(truncate=80)
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    job_type, watch, read_lookup = _WATCHERS[arguments.job]
+    if (read_lookup is None) != (arguments.lookup is None):
+        raise SettingError("bad_option", f"{arguments.job} {'needs a' if read_lookup else 'takes no'} lookup table")
+    spark = _session()
+    for path in filter(None, (arguments.inbox, arguments.lookup)):
+        SharedPath(spark, path).require_existing()
+    lookups = [read_lookup(spark, arguments.lookup)] if read_lookup else []
+    writer = job_type(spark, arguments.target).writer(watch(spark, arguments.inbox), *lookups)
+    if arguments.every:
+        writer.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        catch_up(writer)

@@ -30,7 +30,7 @@ def compact_line(label: Column, features: Sequence[str], zone: str = "UTC") -> C
 def padded_line(label: Column, features: Sequence[str], zone: str = "UTC") -> Column:
     """A line with a slot for each of the sixteen features and a closing one, empty unless selected.
 
-    Values are written as stored, junk included, and null as ``null``. Round brackets are deleted and commas
+    Values are written as stored, junk included, and null as ``null``. Parentheses are deleted and commas
     become spaces. Trainers may refuse such lines; the layout is for consumers that depend on these bytes.
     """
     selected = {

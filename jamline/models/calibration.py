@@ -8,7 +8,7 @@ bin split there. The result is exact, and no task holds more than the bins of a
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.parsing import is_positive
@@ -36,13 +36,14 @@ def suggest_jam_factors(examples: DataFrame, min_examples: int = 50, n_bins: int
     return states.where(F.col("n_examples") >= min_examples).drop("settled").withColumn("jam_factor", _midpoint())
 
 
-def _midpoint():
+def _midpoint() -> Column:
     return (F.col("slow_centre") + F.col("fast_centre")) / 2
 
 
 def _iterate(ratios: DataFrame, n_bins: int) -> DataFrame:
     ratio = F.col("ratio")
-    bins = ratios.groupBy("sensor_id", *_START, F.floor(ratio * n_bins).alias("bin"), (ratio < _midpoint()).alias("slow")).agg(
+    split_bin = F.floor(ratio * n_bins).alias("bin"), (ratio < _midpoint()).alias("is_slow")
+    bins = ratios.groupBy("sensor_id", *_START, *split_bin).agg(
         F.min(ratio).alias("low"),
         F.max(ratio).alias("high"),
         F.sum("count").alias("count"),

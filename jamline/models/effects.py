@@ -22,6 +22,7 @@ from jamline.functions.weather import is_frosty, is_wet
 from jamline.sources.scratch import materialize
 
 Effect = tuple[str, ...]
+Learner = type[LogisticRegression] | type[LinearRegression]
 
 TIME: Effect = ("weekend", "hour")
 WEATHER: Effect = ("wet", "frost")
@@ -30,11 +31,10 @@ SENSOR: Effect = ("sensor_id",)
 SITUATION_EFFECTS = (TIME, WEATHER, AREA, SENSOR, AREA + TIME, SENSOR + TIME)
 
 # Half of this, times the sum of the squared weights, is added to the loss summed over all examples.
-DEFAULT_SHRINKAGE = 30.0
+_SHRINKAGE = 30.0
 
 _AREA_CELLS_PER_DEGREE = 50
 _N_WEIGHTS = 2**16
-_MAX_ITERATIONS = 20
 
 
 def with_situation(examples: DataFrame) -> DataFrame:
@@ -57,15 +57,13 @@ def columns_of(effects: Sequence[Effect]) -> list[str]:
     return list(dict.fromkeys(column for effect in effects for column in effect))
 
 
-def effect_stages(
-    learner: type[LogisticRegression | LinearRegression], effects: Sequence[Effect], penalty: float
-) -> list:
+def effect_stages(learner: Learner, effects: Sequence[Effect], penalty: float) -> list:
     """Pipeline stages that fit the effects to the columns ``target`` and ``weight``."""
     terms = ", ".join(f"xxhash64({number}, {', '.join(effect)})" for number, effect in enumerate(effects))
     return [
         SQLTransformer(statement=f"SELECT *, array({terms}) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_WEIGHTS),
-        learner(labelCol="target", weightCol="weight", regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS),
+        learner(labelCol="target", weightCol="weight", regParam=penalty, standardization=False, maxIter=20),
     ]
 
 
@@ -86,12 +84,12 @@ def probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def _fit(learner: type[LogisticRegression | LinearRegression], cells: DataFrame, effects: Sequence[Effect]) -> PipelineModel:
+def _fit(learner: Learner, cells: DataFrame, effects: Sequence[Effect]) -> PipelineModel:
     # As in Laplace's rule, one 0 and one 1 are assumed beforehand, so a fit exists for any training data.
-    prior = cells.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("target"), F.lit(1).alias("weight"))
+    prior = cells.sparkSession.sql("VALUES (0.0D, 1L), (1.0D, 1L) AS prior(target, weight)")
     cells = materialize(cells.unionByName(prior, allowMissingColumns=True))
     n_examples = cells.agg(F.sum("weight")).first()[0]
-    return Pipeline(stages=effect_stages(learner, effects, DEFAULT_SHRINKAGE / n_examples)).fit(cells)
+    return Pipeline(stages=effect_stages(learner, effects, _SHRINKAGE / n_examples)).fit(cells)
 
 
 def _area_cell(text: Column, limit: int) -> Column:

@@ -61,7 +61,8 @@ def forecast_cases(examples: DataFrame, horizon: timedelta = HALF_HOUR) -> DataF
 def forecast_from(examples: DataFrame, start: datetime, horizon: timedelta = HALF_HOUR) -> DataFrame:
     """Train on the cases whose outcome lies before ``start``, and give every case from then on a probability."""
     cases = materialize(forecast_cases(examples, horizon))
-    model = fit_classifier(cases.where(F.col("quarter_start") < wall_time(start - horizon)), F.col("jam_later"), _EFFECTS)
+    settled = cases.where(F.col("quarter_start") < wall_time(start - horizon))
+    model = fit_classifier(settled, F.col("jam_later"), _EFFECTS)
     return model.transform(cases.where(F.col("quarter_start") >= wall_time(start))).select(
         "sensor_id", "quarter_start", "jam_now", "jam_later", probability().alias("jam_probability")
     )

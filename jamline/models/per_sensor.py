@@ -37,7 +37,8 @@ def train_per_sensor(examples: DataFrame, min_examples: int = 50) -> DataFrame:
         .agg(*jam_totals(), F.map_from_entries(F.collect_list(entry)).alias("counts"))
         .where((F.col("n_examples") >= min_examples) & F.col("n_jams").between(1, F.col("n_examples") - 1))
     )
-    fitted = sensors.withColumn("fit", F.pandas_udf(_fit_batch, "array<double>")(_by_code("n_examples"), _by_code("n_jams")))
+    fit = F.pandas_udf(_fit_batch, "array<double>")
+    fitted = sensors.withColumn("fit", fit(_by_code("n_examples"), _by_code("n_jams")))
     return fitted.select(
         "sensor_id",
         "n_examples",

@@ -9,7 +9,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamline.functions.features import CALENDAR_FEATURES, feature_values
@@ -44,11 +44,8 @@ def cross_validate_features(examples: DataFrame, feature_sets: Sequence[Sequence
     names = columns_of(feature_sets)
     calendar = feature_values("year", *(name for name in names if name in CALENDAR_FEATURES))
     finest = examples.groupBy(*calendar, *(name for name in names if name not in CALENDAR_FEATURES)).agg(*jam_counts())
-    keys = [
-        F.struct(F.lit(";".join(chosen)).alias("features"), F.array(*(F.col(name).cast("string") for name in chosen)).alias("values"))
-        for chosen in feature_sets
-    ]
-    cells = finest.select("*", F.inline(F.array(*keys))).groupBy("features", "values", "year").agg(*jam_totals())
+    keys = F.array(*map(_feature_key, feature_sets))
+    cells = finest.select("*", F.inline(keys)).groupBy("features", "values", "year").agg(*jam_totals())
     all_years = Window.partitionBy("features", "values")
     n, jams, chance = F.col("n_examples"), F.col("n_jams"), F.col("chance")
     squared_error = jams * (1 - chance) ** 2 + (n - jams) * chance**2
@@ -59,6 +56,11 @@ def cross_validate_features(examples: DataFrame, feature_sets: Sequence[Sequence
     )
 
 
+def _feature_key(features: Sequence[str]) -> Column:
+    values = F.array(*(F.col(name).cast("string") for name in features))
+    return F.struct(F.lit(";".join(features)).alias("features"), values.alias("values"))
+
+
 @dataclass(frozen=True)
 class Candidate:
     """One classifier to try: pipeline stages over ``target`` and ``weight``, and how to describe them."""

@@ -11,7 +11,11 @@ def calendar_rollup(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.rollup("year", "month").agg(*aggregates).fillna(0, ["year", "month"])
 
 
-def with_every_key(summary: DataFrame, key: str, values: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give a summary one row per value of its key. Rows that had no input get 0 in ``counts`` and else null."""
-    keys = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
-    return keys.join(summary, key, "left").fillna(0, list(counts))
+def name_positions(summary: DataFrame, key: str, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Turn a summary by ``pos`` in an exploded array into one by ``key``, with a row for each of the names.
+
+    Without any input there is no summary row; the name then gets 0 in ``counts`` and null elsewhere.
+    """
+    one_row = summary.sparkSession.range(1, numPartitions=1)
+    keys = one_row.select(F.posexplode(F.lit(list(names))).alias("pos", key))
+    return keys.join(summary, "pos", "left").drop("pos").fillna(0, list(counts))

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.parsing import is_time, parse_time
@@ -13,54 +13,58 @@ from jamline.sources.tables import FEED_SCHEMA, READING_FIELDS, load_table
 from jamline.sources.versioned import VersionedTable
 
 _IDENTITY = ["sensor_id", "measured_at"]
-_UNDATED = "undated"
 
-
-def with_month(readings: DataFrame) -> DataFrame:
-    """Add ``year_month``, the month of a valid time as ``yyyy-MM``, or ``undated``."""
-    ts = F.col("ts")
-    return readings.withColumn("year_month", F.when(is_time(ts), F.substring(ts, 1, 7)).otherwise(_UNDATED))
+# How an archive can be divided: the name of the partition column, and how much of a time spells its value.
+_DIVISIONS = {"year_month": len("yyyy-MM"), "date": len("yyyy-MM-dd")}
 
 
 class Archive:
-    """Readings as delivered, divided by month.
+    """Readings as delivered, divided by ``year_month`` or, where a month is too much to rewrite, by ``date``.
 
     A reading is identified by its exact sensor id and the value of its time. Rows that came from the feed keep
     ``arrived_at`` and ``arrival_id``, so deliveries can be merged in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, f"{FEED_SCHEMA}, year_month string", "year_month", rebalance=True)
+    def __init__(self, spark: SparkSession, path: str, divided_by: str = "year_month"):
+        self._partition = {divided_by: _partition_of(F.col("ts"), _DIVISIONS[divided_by])}
+        self.table = VersionedTable(spark, path, f"{FEED_SCHEMA}, {divided_by} string", divided_by, rebalance=True)
 
     def store(self, readings: DataFrame) -> None:
         """Start the archive with these readings, repeats and rows without identity included."""
         if self.table.version:
             raise FileExistsError("the archive already holds readings; merge new reports into it instead")
-        unreceived = {"arrival_id": F.lit(None).cast("bigint"), "arrived_at": F.lit(None).cast("timestamp_ntz")}
-        self.table.replace(with_month(readings).withColumns(unreceived))
+        unreceived = {"arrival_id": F.lit(None), "arrived_at": F.lit(None)}
+        self.table.replace(readings.withColumns(self._partition | unreceived))
 
     def merge(self, feed: DataFrame) -> None:
         """Let the last report to arrive for each identity replace all stored rows of that identity.
 
-        Reports without identity are skipped. Only the months that the feed touches are read and rewritten, and
-        they change together or not at all.
+        Reports without identity are skipped. Only the partitions that the feed touches are read and rewritten,
+        and they change together or not at all.
         """
-        reports = with_month(sensor_series(feed, window=None))
-        months = self.table.partitions_of(reports)
-        stored = self.read(months).withColumn("measured_at", parse_time(F.col("ts")))
+        reports = sensor_series(feed, window=None).withColumns(self._partition)
+        touched = self.table.partitions_of(reports)
+        stored = self.read(touched).withColumn("measured_at", parse_time(F.col("ts")))
         from_feed = F.col("arrival_id").isNotNull()
-        winners = latest_per_key(stored.where(from_feed).unionByName(reports), _IDENTITY, ["arrived_at", "arrival_id"])
-        untouched = stored.where(~from_feed).join(reports.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti")
-        self.table.replace(untouched.unionByName(winners), months)
+        contenders = stored.where(from_feed).unionByName(reports)
+        winners = latest_per_key(contenders, _IDENTITY, ["arrived_at", "arrival_id"])
+        unreported = stored.where(~from_feed).join(reports.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti")
+        self.table.replace(unreported.unionByName(winners), touched)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows of the given months or dates, or all of them."""
+        return self.table.read(partitions)
+
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The stored rows of the given months, or all of them."""
-        return self.table.read(months)
+def _partition_of(ts: Column, width: int) -> Column:
+    return F.when(is_time(ts), F.substring(ts, 1, width)).otherwise("undated")
 
 
-def upsert_readings(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def upsert_readings(
+    spark: SparkSession, data_dir: str, *, divided_by: str = "year_month", target: str | None = None
+) -> DataFrame:
     """Store the readings unless the target already holds them, merge the feed in and return the archive."""
-    archive = Archive(spark, output_path(spark, target, "archive"))
+    archive = Archive(spark, output_path(spark, target, "archive"), divided_by)
     if not archive.table.version:
         archive.store(load_table(spark, data_dir, "readings"))
     archive.merge(load_table(spark, data_dir, "reading_feed"))

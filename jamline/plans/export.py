@@ -59,9 +59,19 @@ def export_runs(
     return reduce(DataFrame.unionByName, reports)
 
 
-def build_training_set(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Export the whole archive with time and weather features, such as ``0 1:8 2:1 3:1 4:0.0 5:4.50``."""
-    return export(*load_inputs(spark, data_dir), DEFAULTS, output_path(spark, target, "training-set"))
+def build_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    jam_factor: str = "0.5",
+    features: str = "hour;weekday;period;rainfall;temperature",
+    start: str | None = None,
+    end: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Export the whole archive as a labelled training set of time and weather features."""
+    settings = ExportSettings.parse(jam_factor, features, start, end)
+    return export(*load_inputs(spark, data_dir), settings, output_path(spark, target, "training-set"))
 
 
 def export_all_features(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

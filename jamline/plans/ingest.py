@@ -59,7 +59,8 @@ def _routed(readings: DataFrame) -> DataFrame:
 
 
 def ingest_readings_table(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Load the uploaded files into a new typed table and return the accepted readings."""
-    table = TypedReadings(spark, output_path(spark, target, "typed-readings"))
-    table.load(restore_files(load_table(spark, data_dir, "reading_lines")))
+    """Load the uploaded files into a typed table, unless it already has them, and return the accepted readings."""
+    target = output_path(spark, target, "typed-readings")
+    table = TypedReadings(spark, target)
+    table.load(restore_files(load_table(spark, data_dir, "reading_lines"), f"{target}/uploads"))
     return table.accepted().drop("year")

@@ -24,7 +24,8 @@ def first_joined(readings: DataFrame, top_speeds: DataFrame, n_rows: int = PREVI
 
 def first_covered(readings: DataFrame, top_speeds: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of :func:`sensor_coverage`. Shorter ids come first, so 182 stands before 1000."""
-    return sensor_coverage(readings, top_speeds).orderBy(F.length("sensor_id"), "sensor_id", "max_velocity").limit(n_rows)
+    order = [F.length("sensor_id"), "sensor_id", "max_velocity"]
+    return sensor_coverage(readings, top_speeds).orderBy(*order).limit(n_rows)
 
 
 def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamline.functions.clock import wall_time
+from jamline.functions.clock import wall_time, year_month
 from jamline.functions.lines import line_counts
 from jamline.operators.examples import labelled_examples, training_line
 from jamline.operators.readings import with_time
-from jamline.plans.archive import Archive, with_month
+from jamline.plans.archive import Archive
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import output_path
 from jamline.sources.tables import load_table
@@ -31,9 +31,11 @@ class MonthlyExport:
 
         A month whose examples are all corrected away keeps no lines. After a stop, pass the same delivery again.
         """
-        relevant = with_time(delivery, self._settings.window)
-        months = self.table.partitions_of(with_month(relevant))
-        self._reports.merge(relevant)
+        window, month = self._settings.window, year_month(F.col("measured_at"))
+        in_exported_month = month.between(year_month(wall_time(window.start)), year_month(wall_time(window.end)))
+        dated = with_time(delivery, window=None).where(in_exported_month).withColumn("year_month", month)
+        months = self.table.partitions_of(dated)
+        self._reports.merge(dated)
         examples = labelled_examples(self._reports.read(months), top_speeds, self._settings)
         self.table.replace(examples.select(training_line(self._settings), "year_month"), months)
         return months

@@ -7,23 +7,33 @@ from jamline.functions.parsing import matches
 from jamline.operators.examples import labelled_examples, training_line
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.filesystem import SharedPath
-from jamline.sources.scratch import output_path
+from jamline.sources.scratch import output_path, write_table
 from jamline.sources.tables import load_inputs
 from jamline.sources.training_text import read_line_folders
 
+_READINGS_PER_TASK = 20_000_000
+# Files are kept to a fraction of a task's share, so that hashing them to tasks evens out.
+_FILES_PER_TASK = 4
+
 
 def export_by_sensor(readings: DataFrame, top_speeds: DataFrame, settings: ExportSettings, target: str) -> None:
     """Write each sensor's lines to ``target/lines/sensor=<name>``.
 
     A plain number is its own name. Any other id might not survive as a folder name and goes by its hash; the
-    table ``target/sensors`` maps names back to ids. Rebalancing gathers small sensors into one file each and
-    spreads a hot sensor over as many tasks as its size needs.
+    table ``target/sensors`` maps names back to ids. A small sensor gets one file, and a hot one is salted over
+    as many files and tasks as its share of the readings calls for.
     """
-    SharedPath(readings.sparkSession, target).require_new()
-    named = top_speeds.withColumn("sensor", _folder_name(F.col("sensor_id_mv")))
-    lines = labelled_examples(readings, named, settings).select("sensor", training_line(settings))
-    lines.hint("rebalance", "sensor").write.partitionBy("sensor").text(f"{target}/lines")
-    named.select("sensor", F.col("sensor_id_mv").alias("sensor_id")).distinct().write.parquet(f"{target}/sensors")
+    spark = readings.sparkSession
+    SharedPath(spark, target).require_new()
+    counted = readings.groupBy("sensor_id").agg(F.count("*").alias("n_readings"))
+    sensors = write_table(counted.withColumn("sensor", _folder_name(F.col("sensor_id"))), f"{target}/sensors")
+    total = sensors.agg(F.sum("n_readings")).first()[0] or 1
+    n_tasks = max(spark.sparkContext.defaultParallelism, total // _READINGS_PER_TASK)
+    n_files = F.ceil(F.col("n_readings") / total * n_tasks * _FILES_PER_TASK).alias("n_files")
+    named = top_speeds.join(sensors.select(F.col("sensor_id").alias("sensor_id_mv"), "sensor", n_files), "sensor_id_mv")
+    salt = F.pmod(F.xxhash64("ts", F.spark_partition_id()), "n_files").alias("salt")
+    lines = labelled_examples(readings, named, settings).select("sensor", salt, training_line(settings))
+    lines.repartition(n_tasks, "sensor", "salt").drop("salt").write.partitionBy("sensor").text(f"{target}/lines")
 
 
 def read_by_sensor(spark: SparkSession, target: str) -> DataFrame:

@@ -16,7 +16,8 @@ from jamline.sources.tables import READING_FIELDS, load_inputs, load_table
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every reading's time as delivered and as ``measured_at``, null if it is invalid."""
-    return load_table(spark, data_dir, "readings").select("sensor_id", "ts", parse_time(F.col("ts")).alias("measured_at"))
+    readings = load_table(spark, data_dir, "readings")
+    return readings.select("sensor_id", "ts", parse_time(F.col("ts")).alias("measured_at"))
 
 
 def filter_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +43,14 @@ def select_features(
 ) -> DataFrame:
     """Show the label and the requested features of every example as numbers, in export order."""
     settings = ExportSettings.parse(jam_factor, features)
-    return labelled_examples(*load_inputs(spark, data_dir), settings).select("label", *feature_values(*settings.features))
+    examples = labelled_examples(*load_inputs(spark, data_dir), settings)
+    return examples.select("label", *feature_values(*settings.features))
 
 
 def features_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the eight copied fields of every reading as an export spells them, null where it omits them."""
-    return load_table(spark, data_dir, "readings").select(*(feature_text(name).alias(name) for name in COPIED_FEATURES))
+    readings = load_table(spark, data_dir, "readings")
+    return readings.select(*(feature_text(name).alias(name) for name in COPIED_FEATURES))
 
 
 def index_feature_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.operators.examples import training_lines
-from jamline.settings import ExportSettings
+from jamline.settings import DEFAULTS, ExportSettings
+from jamline.sources.scratch import output_path
+from jamline.sources.tables import load_inputs
 from jamline.sources.versioned import VersionedTable
 
 
@@ -43,3 +45,10 @@ class YearlyExport:
         runs = F.create_map(*(F.lit(number) for entry in self.finished.items() for number in entry))
         run_no = runs.cast("map<int, int>")[F.col("year")]
         return self.table.read().select("year", run_no.alias("run_no"), "line")
+
+
+def export_by_year(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Export the archive year by year, or finish what an earlier run with the same target left undone."""
+    yearly = YearlyExport(spark, output_path(spark, target, "yearly"))
+    yearly.run(*load_inputs(spark, data_dir), DEFAULTS)
+    return yearly.lines()

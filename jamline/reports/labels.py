@@ -9,7 +9,7 @@ from jamline.functions.features import FEATURES, feature_value, feature_values
 from jamline.functions.labels import is_jam, jam_counts, jam_totals
 from jamline.functions.moments import correlation
 from jamline.operators.examples import load_examples
-from jamline.operators.rollups import calendar_rollup, with_every_key
+from jamline.operators.rollups import calendar_rollup, name_positions
 
 
 def sweep_jam_factors(examples: DataFrame, percents: Sequence[int] = range(5, 101, 5)) -> DataFrame:
@@ -46,13 +46,14 @@ def class_balance(examples: DataFrame) -> DataFrame:
 
 def correlate_with_label(examples: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Pearson's coefficient between each feature, where it is finite, and the label; null if either is constant."""
-    values = examples.select("label", *(feature_value(name).cast("double").alias(name) for name in features))
+    values = F.array(*(feature_value(name).cast("double") for name in features))
     coefficients = (
-        values.unpivot("label", list(features), "feature", "value")
-        .groupBy("feature")
+        examples.withColumn("values", values)
+        .select("label", F.posexplode("values").alias("pos", "value"))
+        .groupBy("pos")
         .agg(F.count("value").alias("n_examples"), correlation(F.col("value"), F.col("label")).alias("correlation"))
     )
-    return with_every_key(coefficients, "feature", features, ["n_examples"])
+    return name_positions(coefficients, "feature", features, ["n_examples"])
 
 
 def jam_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from jamline.functions import moments
 from jamline.functions.features import COPIED_FEATURES
 from jamline.functions.parsing import parse_finite, parse_time
 from jamline.operators.readings import is_network_sensor, lies_in, sensor_series
-from jamline.operators.rollups import with_every_key
+from jamline.operators.rollups import name_positions
 from jamline.settings import ARCHIVE_SPAN, SENSOR_ID_RANGE, TimeWindow
 from jamline.sources.tables import MEASUREMENTS, load_inputs, load_table
 
@@ -35,9 +35,9 @@ def profile_fields(readings: DataFrame) -> DataFrame:
         "n_other": (text != "") & value.isNull(),
     }
     profile = (
-        readings.unpivot([], list(COPIED_FEATURES), "field", "text")
+        readings.select(F.posexplode(F.array(*COPIED_FEATURES)).alias("pos", "text"))
         .withColumn("value", parse_finite(text))
-        .groupBy("field")
+        .groupBy("pos")
         .agg(
             *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()),
             F.min(value).alias("min_value"),
@@ -47,7 +47,7 @@ def profile_fields(readings: DataFrame) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
     )
-    return with_every_key(profile, "field", COPIED_FEATURES, list(kinds))
+    return name_positions(profile, "field", COPIED_FEATURES, list(kinds))
 
 
 def audit_top_speeds(readings: DataFrame, top_speeds: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def audit_top_speeds(readings: DataFrame, top_speeds: DataFrame) -> DataFrame:
         reporting.join(listed, "sensor_id", "full")
         .where(F.col("sensor_id").isNotNull())
         .fillna(0, ["n_readings", "n_entries", "n_faster"])
-        .select("sensor_id", status.alias("status"), "n_readings", "n_entries", "listed_max", n_faster.alias("n_faster"))
+        .withColumns({"status": status, "n_faster": n_faster})
+        .select("sensor_id", "status", "n_readings", "n_entries", "listed_max", "n_faster")
     )
 
 

@@ -56,11 +56,9 @@ def estimate_coverage(readings: DataFrame, precision: int = 14, window: TimeWind
     """
     hour = slot_number(F.col("measured_at"), HOUR)
     counted = {"approx_sensors": F.xxhash64("sensor_id"), "approx_sensor_hours": F.xxhash64("sensor_id", hour)}
-    months = (
-        sensor_series(readings, window)
-        .groupBy(*feature_values("year", "month"))
-        .agg(F.count("*").alias("n"), *(F.theta_sketch_agg(key, precision).alias(name) for name, key in counted.items()))
-    )
+    sketches = (F.theta_sketch_agg(key, precision).alias(name) for name, key in counted.items())
+    by_month = sensor_series(readings, window).groupBy(*feature_values("year", "month"))
+    months = by_month.agg(F.count("*").alias("n"), *sketches)
     estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, precision)).alias(name) for name in counted)
     return calendar_rollup(months, F.sum("n").alias("n_readings"), *estimates)
 

@@ -63,8 +63,12 @@ def with_reading_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", fields).select(*lines.columns, "fields.*")
 
 
-def restore_files(lines: DataFrame) -> str:
-    """Turn a table of uploaded lines back into CSV files, and return their working folder."""
-    folder = f"{working_folder(lines.sparkSession)}/files"
-    lines.select("line_text").write.text(folder)
+def restore_files(lines: DataFrame, folder: str | None = None) -> str:
+    """Turn a table of uploaded lines back into CSV files and return their folder, by default a working folder.
+
+    A folder that an earlier call has finished is left as it is.
+    """
+    folder = folder or f"{working_folder(lines.sparkSession)}/files"
+    if not SharedPath(lines.sparkSession, f"{folder}/_SUCCESS").exists():
+        lines.select("line_text").write.text(folder)
     return folder

@@ -58,6 +58,8 @@ class VersionedTable:
         self._rebalance = rebalance
         versions = [name for name in (self._root / "_versions").names() if name.endswith(".json")]
         newest = json.loads((self._root / f"_versions/{versions[-1]}").read_text()) if versions else {}
+        if newest.get("partition_by", partition_by) != partition_by:
+            raise ValueError(f"{path} is divided by {newest['partition_by']}, not by {partition_by}")
         self.version: int = newest.get("version", 0)
         self.notes: dict = newest.get("notes", {})
         self._folders: dict[str, list[str]] = newest.get("folders", {})
@@ -103,7 +105,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"write={self.version + 1}-{uuid4().hex[:8]}"
-        rows = rows.select(*self._schema.names)
+        rows = rows.to(self._schema)
         if self._rebalance:
             rows = rows.hint("rebalance", self._partition_by)
         rows.write.save(f"{self._root}/{write}", self._format, partitionBy=self._partition_by)
@@ -111,8 +113,8 @@ class VersionedTable:
 
     def _publish(self, folders: dict[str, list[str]], notes: dict) -> None:
         version = self.version + 1
-        listing = json.dumps({"version": version, "notes": notes, "folders": folders}, indent=1)
-        (self._root / f"_versions/{version:010d}.json").publish_text(listing)
+        listing = {"version": version, "partition_by": self._partition_by, "notes": notes, "folders": folders}
+        (self._root / f"_versions/{version:010d}.json").publish_text(json.dumps(listing, indent=1))
         self.version, self.notes, self._folders = version, notes, folders
 
     def _folders_of(self, write: str) -> dict[str, str]:

@@ -40,8 +40,9 @@ class JamAlerts:
 
     def writer(self, feed: DataFrame, top_speeds: DataFrame) -> DataStreamWriter:
         """The job over a stream of reports."""
-        jams = labelled_examples(feed, top_speeds, self._settings).where("jam")
-        return batch_writer(jams.select("sensor_id", "measured_at", "speed"), self._path, with_cached_batch(self._apply))
+        examples = labelled_examples(feed, top_speeds, self._settings)
+        jams = examples.where("jam").select("sensor_id", "measured_at", "speed")
+        return batch_writer(jams, self._path, with_cached_batch(self._apply))
 
     def read(self) -> DataFrame:
         """The alerts as they stand: ``first_ts``, ``last_ts``, the distinct times and the lowest speed."""

@@ -22,6 +22,11 @@ def batch_writer(stream: DataFrame, path: str, apply: BatchStep) -> DataStreamWr
     return stream.writeStream.option("checkpointLocation", _checkpoint(path)).foreachBatch(apply)
 
 
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start a job, let it process everything that has arrived, and stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def with_cached_batch(apply: BatchStep) -> BatchStep:
     """Wrap a step that reads its batch more than once."""
 
@@ -62,6 +67,6 @@ class SeenMoments:
         if not has_batch(self._table, batch_id):
             known = self._table.read(months).where(F.col("day").isin(days))
             new = moments.distinct().join(known, moments.columns, "left_anti")
-            origin = {"batch_id": F.lit(batch_id).cast("bigint"), "year_month": year_month(F.col("day"))}
+            origin = {"batch_id": F.lit(batch_id), "year_month": year_month(F.col("day"))}
             self._table.append(new.withColumns(origin), batch_id=batch_id)
         return self._table.read(months).where(F.col("batch_id") == batch_id).select("sensor_id", "measured_at")

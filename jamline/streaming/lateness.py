@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jamline.functions.clock import HOUR, year_month
+from jamline.functions.clock import HOUR
 from jamline.operators.readings import sensor_series
 from jamline.settings import ARCHIVE_SPAN, TimeWindow
 from jamline.sources.tables import load_table

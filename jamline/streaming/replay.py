@@ -14,16 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from jamline.sources.csv_files import watch_readings
 from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import output_path, working_folder
-from jamline.sources.tables import FEED_SCHEMA
+from jamline.sources.tables import watch_feed
+from jamline.streaming.batches import catch_up
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
-def watch_feed(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The reports in a folder of Parquet deliveries, as a stream. Options go to Spark's file source."""
-    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(folder)
-
-
 def replay_path(spark: SparkSession, target: str | None, name: str) -> str:
     """The folder for a replayed job. It must be new, as a second replay would deliver every row again."""
     path = output_path(spark, target, name)
@@ -49,11 +45,6 @@ def replay_uploads(uploads: DataFrame, job: StreamingJob, n_deliveries: int = 3)
         catch_up(writer)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a job, let it process everything that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 def _in_parts(rows: DataFrame, key: str, n_parts: int) -> list[DataFrame]:
     """Split rows by ranges of a non-null key into parts of about equal size."""
     shares = [part / n_parts for part in range(1, n_parts)]

@@ -23,7 +23,8 @@ class LiveScores:
     def writer(self, feed: DataFrame, model: WeekRates) -> DataStreamWriter:
         """The job over a stream of reports. They never change the model."""
         scored = model.score(with_time(feed, window=None))
-        return file_writer(scored.select("arrival_id", "sensor_id", "n_support", "jam_probability"), self._path, "scores")
+        scores = scored.select("arrival_id", "sensor_id", "n_support", "jam_probability")
+        return file_writer(scores, self._path, "scores")
 
     def read(self) -> DataFrame:
         """The scores of all finished batches."""

@@ -33,8 +33,8 @@ class JamWindows:
 
     def writer(self, feed: DataFrame, top_speeds: DataFrame) -> DataStreamWriter:
         """The job over a stream of reports."""
-        examples = labelled_examples(feed, top_speeds, self._settings)
-        return batch_writer(examples.select("sensor_id", "measured_at", "jam"), self._path, with_cached_batch(self._apply))
+        examples = labelled_examples(feed, top_speeds, self._settings).select("sensor_id", "measured_at", "jam")
+        return batch_writer(examples, self._path, with_cached_batch(self._apply))
 
     def read(self) -> DataFrame:
         """One row per sensor and window with examples."""

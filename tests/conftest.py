@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.fallback": "false",
         # A zone with an odd offset and its own clock changes: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -86,7 +86,7 @@ def arrow_table(name: str, rows) -> pa.Table:
 
 def frame(spark, name: str, rows):
     """Like :func:`arrow_table`, as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
 def write_tables(folder: Path, **rows) -> str:

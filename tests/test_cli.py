@@ -1,11 +1,13 @@
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from jamline.catalog import named_jobs
 from jamline.cli import EXIT_REFUSED, main
 from jamline.sources.training_text import read_lines
 from tests.compare import column
+from tests.tables import arrow_table, report
 from tests.test_export import EXPECTED_LINES, write_csv_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -54,3 +56,15 @@ def test_run_passes_options_and_stores_the_result(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("command", [["no_such_job", "data"], ["label_jam", "data", "target=x"]])
 def test_run_refuses_unknown_jobs_and_options(command):
     assert main(["run", *command]) == EXIT_REFUSED
+
+
+def test_watch_takes_each_delivery_once(spark, tmp_path):
+    _, top_speeds = write_csv_inputs(tmp_path)
+    command = ["watch", "export", f"{tmp_path}/inbox", f"{tmp_path}/job"]
+    assert main([*command, top_speeds]) == EXIT_REFUSED
+    (tmp_path / "inbox").mkdir()
+    assert main(command) == EXIT_REFUSED
+    for number in (1, 2):
+        pq.write_table(arrow_table("reading_feed", [report(number)]), tmp_path / "inbox" / f"{number}.parquet")
+        assert main([*command, top_speeds]) == 0
+        assert read_lines(spark, f"{tmp_path}/job/lines").count() == number

@@ -1,6 +1,7 @@
 """What the export variants leave on disk, beyond the rows that they return. The readings are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from jamline.operators.examples import training_lines
 from jamline.plans.per_sensor import export_by_sensor, read_by_sensor
@@ -60,3 +61,14 @@ def test_sensors_whose_ids_differ_in_any_way_get_separate_folders(spark, tmp_pat
     assert len(folders) == len(ids) and {"sensor=413", "sensor=0413"} <= folders
     with pytest.raises(FileExistsError):
         export_by_sensor(*inputs, HOUR_ONLY, f"{tmp_path}/out")
+
+
+def test_a_hot_sensor_is_spread_over_files_even_if_its_readings_are_copies(spark, tmp_path):
+    sensor_id = F.when(F.col("id") % 2 == 0, 413).otherwise(F.col("id") % 200).cast("string")
+    fields = {"sensor_id": sensor_id, "ts": F.lit("2012-03-05 08:15:00"), "velocity": F.lit("30")}
+    top_speeds = frame(spark, "max_velocities", [("413", "80"), ("7", "80")])
+    readings = spark.range(20_000, numPartitions=16).withColumns(fields)
+    export_by_sensor(readings, top_speeds, HOUR_ONLY, f"{tmp_path}/out")
+    files = {name: list((tmp_path / f"out/lines/sensor={name}").glob("part-*")) for name in ("413", "7")}
+    assert len(files["413"]) > len(files["7"]) == 1
+    assert sum(len(part.read_text().splitlines()) for part in files["413"]) == 10_000

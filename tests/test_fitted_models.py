@@ -1,7 +1,5 @@
 """Models with a stated optimum, against slow and plain solvers that see every example."""
 
-from datetime import datetime, timedelta
-
 import numpy as np
 import pandas as pd
 import pytest

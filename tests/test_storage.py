@@ -47,6 +47,12 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert_same_rows(open_table(spark, tmp_path).read(), [(1, "a")])
 
 
+def test_a_table_cannot_be_opened_with_another_division(spark, tmp_path):
+    open_table(spark, tmp_path).append(spark.createDataFrame([(1, "a")], SCHEMA))
+    with pytest.raises(ValueError, match="divided by part"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, "value")
+
+
 def test_appends_gather_a_scattered_partition(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "_MAX_FOLDERS_PER_PARTITION", 2)
     table = open_table(spark, tmp_path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jamline.operators.examples import training_lines
 from jamline.plans.archive import Archive, upsert_readings
-from jamline.plans.ingest import TypedReadings
+from jamline.plans.ingest import TypedReadings, ingest_readings_table
 from jamline.plans.monthly import MonthlyExport
 from jamline.plans.top_speeds import derive_max_velocities, relabel_after_revisions
 from jamline.plans.yearly import YearlyExport
@@ -42,9 +42,10 @@ def test_a_yearly_export_resumes_where_it_stopped(spark, awkward_dir, tmp_path):
     assert files_under(tmp_path) == finished
 
 
-def test_deliveries_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("divided_by", ["year_month", "date"])
+def test_deliveries_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path, divided_by):
     feed = load_table(spark, awkward_dir, "reading_feed")
-    archive = Archive(spark, str(tmp_path))
+    archive = Archive(spark, str(tmp_path), divided_by)
     archive.store(load_table(spark, awkward_dir, "readings"))
     late = F.year("arrived_at") >= 2013
     for delivery in (feed.where(late), feed.where(~late), feed.where(~late)):
@@ -84,6 +85,9 @@ def test_a_refresh_rewrites_only_touched_months_and_may_empty_one(spark, tmp_pat
     assert monthly.table.folders(["2012-01", "2012-02"]) == [january]
     assert files_under(Path(january)) == before
 
+    strays = [report(6, sensor_id=None), report(7, ts="2014-12-31 23:59:59.5"), report(8, ts="2015-01-01 00:00:00")]
+    assert monthly.refresh(frame(spark, "reading_feed", strays), top_speeds) == ["2012-03", "2014-12"]
+
 
 def test_loading_the_same_uploads_again_adds_nothing(spark, tmp_path):
     uploads = tmp_path / "uploads"
@@ -99,6 +103,11 @@ def test_loading_the_same_uploads_again_adds_nothing(spark, tmp_path):
     assert {path.name for path in (tmp_path / "table/rows/route=accepted").iterdir()} == {"year=1970", "year=2012"}
 
 
+def test_the_named_ingest_can_be_repeated(spark, sample_dir, tmp_path):
+    first = ingest_readings_table(spark, sample_dir, target=str(tmp_path)).collect()
+    assert_same_rows(ingest_readings_table(spark, sample_dir, target=str(tmp_path)), first)
+
+
 def test_a_derived_list_reads_back_with_exact_ids(spark, awkward_dir, tmp_path):
     derived = derive_max_velocities(spark, awkward_dir, target=f"{tmp_path}/list").collect()
     written = read_top_speeds(spark, f"{tmp_path}/list").collect()

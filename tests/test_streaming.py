@@ -8,10 +8,11 @@ import pytest
 
 from jamline.settings import ExportSettings
 from jamline.sources.csv_files import watch_readings
+from jamline.sources.tables import watch_feed
 from jamline.streaming.alerts import JamAlerts
+from jamline.streaming.batches import catch_up
 from jamline.streaming.export import LiveExport
 from jamline.streaming.lateness import ArrivalMonitor
-from jamline.streaming.replay import catch_up, watch_feed
 from jamline.streaming.sensor_state import SensorState, stream_sensor_state
 from jamline.streaming.validation import UploadGate
 from jamline.streaming.windows import JamWindows
@@ -72,7 +73,13 @@ def test_a_batch_that_comes_again_after_a_stop_counts_once(spark, tmp_path, job_
 
 @pytest.mark.parametrize(
     ("job_type", "table"),
-    [(JamWindows, "windows"), (SensorState, "sensors"), (JamAlerts, "seen"), (JamAlerts, "spells"), (ArrivalMonitor, "days")],
+    [
+        (JamWindows, "windows"),
+        (SensorState, "sensors"),
+        (JamAlerts, "seen"),
+        (JamAlerts, "spells"),
+        (ArrivalMonitor, "days"),
+    ],
 )
 def test_a_stop_in_the_middle_of_a_batch_loses_nothing(spark, tmp_path, job_type, table):
     deployment = Deployment(spark, tmp_path, job_type)
