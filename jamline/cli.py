@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from jamline.catalog import named_jobs
-from jamline.functions.features import FEATURES
+from jamline.functions.features import FEATURES, TIME_AND_WEATHER
 from jamline.functions.lines import LAYOUTS
 from jamline.models.week_rates import WeekRates
 from jamline.plans.export import export_csv
@@ -92,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("target", help="folder of the job's tables and checkpoint")
     watch.add_argument("lookup", nargs="?", help="the saved model for scores, else the CSV list of top speeds")
     watch.add_argument("--every", help="keep running, with a batch as often as '1 minute'; else catch up and stop")
+    watch.add_argument("--jam-factor", default="0.5", help="for the jobs that read top speeds")
+    watch.add_argument("--features", default=";".join(TIME_AND_WEATHER), help="for export")
     watch.set_defaults(command=_watch)
     return parser
 
@@ -138,11 +140,13 @@ def _watch(arguments: argparse.Namespace) -> None:
     job_type, watch, read_lookup = _WATCHERS[arguments.job]
     if (read_lookup is None) != (arguments.lookup is None):
         raise SettingError("bad_option", f"{arguments.job} {'needs a' if read_lookup else 'takes no'} lookup table")
+    settings = ExportSettings.parse(arguments.jam_factor, arguments.features)
     spark = _session()
     for path in filter(None, (arguments.inbox, arguments.lookup)):
         SharedPath(spark, path).require_existing()
     lookups = [read_lookup(spark, arguments.lookup)] if read_lookup else []
-    writer = job_type(spark, arguments.target).writer(watch(spark, arguments.inbox), *lookups)
+    options = {"settings": settings} if read_lookup is read_top_speeds else {}
+    writer = job_type(spark, arguments.target, **options).writer(watch(spark, arguments.inbox), *lookups)
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:

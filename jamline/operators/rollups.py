@@ -11,8 +11,16 @@ def calendar_rollup(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.rollup("year", "month").agg(*aggregates).fillna(0, ["year", "month"])
 
 
-def name_positions(summary: DataFrame, key: str, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Turn a summary by ``pos`` in an exploded array into one by ``key``, with a row for each of the names.
+def by_position(array: Column | str, name: str) -> Column:
+    """One row per element of a non-empty array, with its ``pos``.
+
+    The outer form is used because Catalyst guards the other with a filter that builds the whole array again.
+    """
+    return F.posexplode_outer(array).alias("pos", name)
+
+
+def name_positions(summary: DataFrame, key: str, names: Sequence[str | int], counts: Sequence[str]) -> DataFrame:
+    """Turn a summary by ``pos`` into one by ``key``, with a row for each of the names.
 
     Without any input there is no summary row; the name then gets 0 in ``counts`` and null elsewhere.
     """

@@ -29,10 +29,10 @@ def export_by_sensor(readings: DataFrame, top_speeds: DataFrame, settings: Expor
     sensors = write_table(counted.withColumn("sensor", _folder_name(F.col("sensor_id"))), f"{target}/sensors")
     total = sensors.agg(F.sum("n_readings")).first()[0] or 1
     n_tasks = max(spark.sparkContext.defaultParallelism, total // _READINGS_PER_TASK)
-    n_files = F.ceil(F.col("n_readings") / total * n_tasks * _FILES_PER_TASK).alias("n_files")
-    named = top_speeds.join(sensors.select(F.col("sensor_id").alias("sensor_id_mv"), "sensor", n_files), "sensor_id_mv")
-    salt = F.pmod(F.xxhash64("ts", F.spark_partition_id()), "n_files").alias("salt")
-    lines = labelled_examples(readings, named, settings).select("sensor", salt, training_line(settings))
+    n_files = F.ceil(F.col("n_readings") / total * n_tasks * _FILES_PER_TASK)
+    salt = F.pmod(F.xxhash64("ts", "input_split"), n_files).alias("salt")
+    examples = labelled_examples(readings, top_speeds, settings).withColumn("input_split", F.spark_partition_id())
+    lines = examples.join(sensors, "sensor_id").select("sensor", salt, training_line(settings))
     lines.repartition(n_tasks, "sensor", "salt").drop("salt").write.partitionBy("sensor").text(f"{target}/lines")
 
 

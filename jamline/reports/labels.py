@@ -9,7 +9,7 @@ from jamline.functions.features import FEATURES, feature_value, feature_values
 from jamline.functions.labels import is_jam, jam_counts, jam_totals
 from jamline.functions.moments import correlation
 from jamline.operators.examples import load_examples
-from jamline.operators.rollups import calendar_rollup, name_positions
+from jamline.operators.rollups import by_position, calendar_rollup, name_positions
 
 
 def sweep_jam_factors(examples: DataFrame, percents: Sequence[int] = range(5, 101, 5)) -> DataFrame:
@@ -17,21 +17,15 @@ def sweep_jam_factors(examples: DataFrame, percents: Sequence[int] = range(5, 10
 
     All factors are counters of one aggregation, so the examples are read once and never multiplied.
     """
-    jams = {
-        str(percent): F.count_if(is_jam(F.col("speed"), F.col("top_speed"), percent / 100)) for percent in percents
-    }
-    sensors = examples.groupBy("sensor_id").agg(F.count("*").alias("n"), *(n.alias(name) for name, n in jams.items()))
-    outcomes = [
-        F.struct(
-            F.lit(int(name)).alias("factor_percent"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("n_examples"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("n_jams"),
-            (F.sum(name) / F.sum("n")).alias("jam_share"),
-            F.count_if(F.col(name) > 0).alias("n_sensors"),
-        )
-        for name in jams
-    ]
-    return sensors.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    jams = [F.count_if(is_jam(F.col("speed"), F.col("top_speed"), percent / 100)) for percent in percents]
+    factors = (
+        examples.groupBy("sensor_id")
+        .agg(F.count("*").alias("n_examples"), F.array(*jams).alias("jams"))
+        .select("n_examples", by_position("jams", "n_jams"))
+        .groupBy("pos")
+        .agg(*jam_totals(), F.count_if(F.col("n_jams") > 0).alias("n_sensors"))
+    )
+    return name_positions(factors, "factor_percent", percents, ["n_examples", "n_jams", "n_sensors"])
 
 
 def class_balance(examples: DataFrame) -> DataFrame:
@@ -49,7 +43,7 @@ def correlate_with_label(examples: DataFrame, features: Sequence[str] = FEATURES
     values = F.array(*(feature_value(name).cast("double") for name in features))
     coefficients = (
         examples.withColumn("values", values)
-        .select("label", F.posexplode("values").alias("pos", "value"))
+        .select("label", by_position("values", "value"))
         .groupBy("pos")
         .agg(F.count("value").alias("n_examples"), correlation(F.col("value"), F.col("label")).alias("correlation"))
     )

@@ -7,7 +7,7 @@ from jamline.functions import moments
 from jamline.functions.features import COPIED_FEATURES
 from jamline.functions.parsing import parse_finite, parse_time
 from jamline.operators.readings import is_network_sensor, lies_in, sensor_series
-from jamline.operators.rollups import name_positions
+from jamline.operators.rollups import by_position, name_positions
 from jamline.settings import ARCHIVE_SPAN, SENSOR_ID_RANGE, TimeWindow
 from jamline.sources.tables import MEASUREMENTS, load_inputs, load_table
 
@@ -35,7 +35,7 @@ def profile_fields(readings: DataFrame) -> DataFrame:
         "n_other": (text != "") & value.isNull(),
     }
     profile = (
-        readings.select(F.posexplode(F.array(*COPIED_FEATURES)).alias("pos", "text"))
+        readings.select(by_position(F.array(*COPIED_FEATURES), "text"))
         .withColumn("value", parse_finite(text))
         .groupBy("pos")
         .agg(

@@ -53,7 +53,7 @@ class SeenMoments:
     """An append-only table of the distinct pairs of ``sensor_id`` and ``measured_at`` in a stream."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "sensor_id string, measured_at timestamp_ntz, day date, batch_id bigint, year_month string"
+        schema = "sensor_id string, measured_at timestamp_ntz, day string, batch_id bigint, year_month string"
         self._table = VersionedTable(spark, path, schema, "year_month", rebalance=True)
 
     def first_seen_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -61,12 +61,12 @@ class SeenMoments:
 
         Only the days that the batch touches are looked up. Asking again for the same batch gives the same answer.
         """
-        moments = batch.select("sensor_id", "measured_at", F.to_date("measured_at").alias("day"))
+        moments = batch.select("sensor_id", "measured_at", F.to_date("measured_at").cast("string").alias("day"))
         days = [day for (day,) in moments.select("day").distinct().collect()]
-        months = {day.isoformat()[:7] for day in days}
+        months = {day[: len("yyyy-MM")] for day in days}
         if not has_batch(self._table, batch_id):
             known = self._table.read(months).where(F.col("day").isin(days))
             new = moments.distinct().join(known, moments.columns, "left_anti")
-            origin = {"batch_id": F.lit(batch_id), "year_month": year_month(F.col("day"))}
+            origin = {"batch_id": F.lit(batch_id), "year_month": year_month(F.col("measured_at"))}
             self._table.append(new.withColumns(origin), batch_id=batch_id)
         return self._table.read(months).where(F.col("batch_id") == batch_id).select("sensor_id", "measured_at")

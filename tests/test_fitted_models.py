@@ -47,7 +47,10 @@ def minimise_softplus(signed, shares, offset=0.0, sharpness=1.0, start=None):
         slope = np.exp(-np.logaddexp(0, sharpness * (signed @ weights - offset)))
         hessian = signed.T * (shares * slope * (1 - slope) * sharpness) @ signed + np.diag(penalty)
         step = np.linalg.solve(hessian, penalty * weights - (shares * slope) @ signed)
-        weights = min((weights - step / 4**halvings for halvings in range(12)), key=objective)
+        improved = min((weights - step / 4**cuts for cuts in range(12)), key=objective)
+        if objective(improved) >= objective(weights):
+            break
+        weights = improved
     return weights
 
 
