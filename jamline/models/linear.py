@@ -5,56 +5,73 @@ The positive class is free traffic (label 1), so a negative weight makes a jam m
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.features import feature_values
 from jamline.functions.labels import FREE_LABEL, JAM_LABEL
+from jamline.models.hinge import minimise_hinge
 from jamline.operators.examples import load_examples
 from jamline.plans.export import export
 from jamline.settings import DEFAULTS
-from jamline.sources.scratch import materialize, output_path
+from jamline.sources.scratch import materialize, output_path, write_table
 from jamline.sources.tables import load_inputs
 from jamline.sources.training_text import read_vectors
 
-# Features stay unscaled, and the penalty is regParam / 2 times the sum of the squared weights.
-_OPTIONS = {"regParam": 0.01, "standardization": False, "weightCol": "weight", "maxIter": 200}
+# Features stay unscaled. Half of this, times the sum of their squared weights, is added to the mean loss.
+_PENALTY = 0.01
+# Values beyond this are clipped to it, because their squares would overflow.
+_MAX_MAGNITUDE = 1e100
 _TERM_SCHEMA = pa.schema({"term": pa.string(), "weight": pa.float64(), "n_examples": pa.int64()})
 
 
 def train_logistic(rows: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
-    """Fit and save a ridge-penalised logistic regression on ``label`` and numeric feature columns.
+    """Fit a ridge-penalised logistic regression on ``label`` and non-null feature columns, and save the MLlib model.
 
     Returns the ``weight`` of each ``term``, the features and ``intercept``; no rows unless both labels occur.
     """
-    return _train(LogisticRegression(**_OPTIONS, tol=1e-8), rows, features, model_path, balanced=False)
+    points, class_sizes = _distinct_points(rows, features)
+    weights = []
+    if len(class_sizes) == 2:
+        learner = LogisticRegression(regParam=_PENALTY, standardization=False, weightCol="count", maxIter=500, tol=1e-8)
+        model = learner.fit(points.withColumn("features", array_to_vector(F.array(*features))))
+        model.save(model_path)
+        weights = [*model.coefficients, model.intercept]
+    return _terms(rows.sparkSession, features, weights, sum(class_sizes.values()))
 
 
 def train_balanced_svm(rows: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
-    """Like :func:`train_logistic`, for a support vector classifier in which both classes weigh the same."""
-    return _train(LinearSVC(**_OPTIONS, tol=1e-5), rows, features, model_path, balanced=True)
-
+    """Like :func:`train_logistic`, for a support vector classifier in which both classes weigh the same.
 
-def _train(
-    learner: LogisticRegression | LinearSVC, rows: DataFrame, features: Sequence[str], model_path: str, balanced: bool
-) -> DataFrame:
-    points = materialize(rows.groupBy("label", *features).agg(F.count("*").alias("weight")))
-    class_sizes = dict(points.groupBy("label").sum("weight").collect())
-    terms = {}
+    The saved model is the returned table.
+    """
+    points, class_sizes = _distinct_points(rows, features)
+    weights = []
     if len(class_sizes) == 2:
-        if balanced:
-            jam_weight = class_sizes[FREE_LABEL] / class_sizes[JAM_LABEL]
-            scale = F.when(F.col("label") == JAM_LABEL, jam_weight).otherwise(1.0)
-            points = points.withColumn("weight", F.col("weight") * scale)
-        model = learner.fit(points.withColumn("features", array_to_vector(F.array(*features))))
-        model.save(model_path)
-        terms = {**dict(zip(features, model.coefficients)), "intercept": model.intercept}
-    n_examples = sum(class_sizes.values())
-    report = [{"term": term, "weight": weight, "n_examples": n_examples} for term, weight in terms.items()]
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(report, _TERM_SCHEMA))
+        is_jam = F.col("label") == JAM_LABEL
+        share = F.col("count") / F.when(is_jam, class_sizes[JAM_LABEL]).otherwise(class_sizes[FREE_LABEL]) / 2
+        sign = F.when(is_jam, -1.0).otherwise(1.0)
+        signed = points.select(share, *(sign * F.col(name) for name in features), sign)
+        penalties = np.array([_PENALTY] * len(features) + [0.0])
+        weights = minimise_hinge(signed.toDF("share", *features, "intercept"), penalties)
+    return write_table(_terms(rows.sparkSession, features, weights, sum(class_sizes.values())), model_path)
+
+
+def _distinct_points(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
+    """Each distinct label and feature vector with its ``count``, and the number of examples per label."""
+    values = (F.greatest(F.least(name, F.lit(_MAX_MAGNITUDE)), F.lit(-_MAX_MAGNITUDE)).alias(name) for name in features)
+    points = materialize(rows.groupBy("label", *values).count())
+    return points, dict(points.groupBy("label").sum("count").collect())
+
+
+def _terms(spark: SparkSession, features: Sequence[str], weights: Sequence[float], n_examples: int) -> DataFrame:
+    terms = zip([*features, "intercept"], weights)
+    report = [{"term": term, "weight": weight, "n_examples": n_examples} for term, weight in terms]
+    return spark.createDataFrame(pa.Table.from_pylist(report, _TERM_SCHEMA))
 
 
 def fit_jam_logistic(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

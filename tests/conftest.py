@@ -11,12 +11,12 @@ from tests.tables import write_awkward_tables, write_tables
 def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.codegen.fallback": "false",
         # A zone with an odd offset and its own clock changes: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = local_session(min(8, os.cpu_count()), options)
+    session = local_session(4, options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

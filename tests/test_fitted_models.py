@@ -3,12 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from jamline.functions.features import TIME_AND_WEATHER
 from jamline.models.calibration import suggest_jam_factors
 from jamline.models.clusters import cluster_profiles, cluster_sensor_profiles
-from jamline.models.linear import fit_jam_logistic, fit_jam_svm
+from jamline.models.linear import fit_jam_logistic, fit_jam_svm, train_balanced_svm
 from jamline.models.per_sensor import fit_sensor_models
 from jamline.operators.examples import load_examples
 from jamline.plans.training_tables import labelled_feature_table
@@ -68,21 +68,40 @@ def test_the_logistic_model_reaches_its_optimum_and_is_saved(spark, data_dir, tm
     assert [*saved.coefficients, saved.intercept] == list(fit.weight)
 
 
-def test_the_balanced_svm_reaches_its_optimum_and_is_saved(spark, data_dir, tmp_path):
-    examples, terms = examples_by_sql(data_dir), [*TIME_AND_WEATHER, "intercept"]
+def assert_optimal_svm(examples, report):
+    terms = [*TIME_AND_WEATHER, "intercept"]
     signed = examples[terms].mul(examples.sign, axis=0).to_numpy()
     shares = 0.5 / examples.groupby("label").label.transform("size").to_numpy()
 
     def objective(weights):
         return shares @ np.maximum(0, 1 - signed @ weights) + ridge(weights)
 
-    best = None
-    for sharpness in (1, 10, 100, 1000):
-        best = minimise_softplus(signed, shares, 1.0, sharpness, best)
-    fit = fit_jam_svm(spark, data_dir, target=str(tmp_path)).toPandas().set_index("term").loc[terms]
-    assert objective(fit.weight.to_numpy()) <= 1.005 * objective(best)
-    saved = LinearSVCModel.load(f"{tmp_path}/model")
-    assert [*saved.coefficients, saved.intercept] == list(fit.weight)
+    reached = objective(report.toPandas().set_index("term").weight[terms].to_numpy())
+    for rival_input in (signed, signed.clip(-100, 100)):
+        rival = None
+        for sharpness in (1, 10, 100, 1000):
+            rival = minimise_softplus(rival_input, shares, 1.0, sharpness, rival)
+        assert reached <= 1.002 * objective(rival)
+
+
+def test_the_balanced_svm_reaches_its_optimum_and_is_saved(spark, data_dir, tmp_path):
+    report = fit_jam_svm(spark, data_dir, target=str(tmp_path))
+    assert_optimal_svm(examples_by_sql(data_dir), report)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/model"), report.collect())
+
+
+@pytest.mark.parametrize("stand_in", [9999.0, 3.4e38])
+def test_one_stand_in_does_not_stall_the_svm(spark, sample_dir, tmp_path, stand_in):
+    examples = examples_by_sql(sample_dir)
+    examples.loc[examples.label.idxmin(), "rainfall"] = stand_in
+    rows = spark.createDataFrame(examples[["label", *TIME_AND_WEATHER]])
+    assert_optimal_svm(examples, train_balanced_svm(rows, TIME_AND_WEATHER, f"{tmp_path}/model"))
+
+
+def test_the_svm_finds_the_widest_margin_between_two_points(spark, tmp_path):
+    rows = spark.createDataFrame([(0, 1.0), (1, 3.0), (1, 3.0)], "label int, x double")
+    weights = {row.term: row.weight for row in train_balanced_svm(rows, ["x"], f"{tmp_path}/model").collect()}
+    assert weights == pytest.approx({"x": 1, "intercept": -2}, abs=0.01)
 
 
 @pytest.mark.parametrize("fit", [fit_jam_logistic, fit_jam_svm, fit_sensor_models])
