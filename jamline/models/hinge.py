@@ -1,10 +1,11 @@
 """Minimising a ridge-penalised hinge loss over a few features, in few passes over the data.
 
 MLlib's ``LinearSVC`` takes hundreds of passes, and a single stand-in such as a rainfall of 9999 leaves it several
-percent short of the optimum. Here the hinge is replaced by an ever sharper softplus, which Newton's method
-minimises whatever the scale of the features, until the duality gap shows that the hinge itself is near its minimum.
+percent short of the optimum. Here a logarithmic barrier smooths the hinge, so that Newton's method applies whatever
+the scale of the features. The smoothing is narrowed until the duality gap shows that the minimum is near.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -13,81 +14,80 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_SHARPNESSES = 10.0 ** np.arange(9)
+_log = logging.getLogger(__name__)
+
 # Every pass tries all these multiples of the Newton step. The long ones carry an outlier clear of the margin.
-_STEP_LENGTHS = 4.0 ** np.array([0, -1, -2, -3, -5, -7, 1, 3, 5])
-_MAX_STEPS = 100
+_STEP_LENGTHS = (1, 0.5, 0.2, 0.05, 0.01, 1e-3, 1e-4, 0, 4, 64, 4096)
+_MAX_PASSES = 200
 
 
 class _Point(NamedTuple):
-    """The objective at one weight vector: exact, and smoothed with its derivatives and its dual value."""
+    """The objective at one weight vector: exact, smoothed with its derivatives, and a bound on the minimum."""
 
     weights: np.ndarray
     exact: float
     smoothed: float
-    dual: float
     gradient: np.ndarray
     hessian: np.ndarray
+    lower_bound: float
 
 
-def minimise_hinge(rows: DataFrame, penalties: np.ndarray, tolerance: float = 1e-3) -> np.ndarray:
-    """The ``w`` that minimises ``sum(share * max(0, 1 - row @ w)) + sum(penalties * w ** 2) / 2``.
+def minimise_hinge(rows: DataFrame, penalty: float, tolerance: float = 1e-3) -> np.ndarray:
+    """The ``w`` that minimises ``sum(share * max(0, 1 - row @ w)) + penalty / 2 * sum(w[:-1] ** 2)``.
 
     Args:
-        rows: Doubles only: ``share``, then one column per weight, already multiplied by the sign of the label.
-        penalties: One per weight; 0 for an intercept.
+        rows: Doubles only: ``share``, which adds up to 1, then the features and a 1 for the intercept, all
+            multiplied by the sign of the label.
+        penalty: The strength of the ridge. It spares the intercept.
         tolerance: How far the objective may lie above its minimum, as a share of it.
     """
-    weights = np.zeros(len(penalties))
-    for sharpness in _SHARPNESSES:
-        point = _minimise_smoothed(rows, penalties, sharpness, weights, tolerance / 1000)
-        weights = point.weights
-        if abs(point.exact - point.dual) <= tolerance * point.exact:
-            break
-    return weights
-
-
-def _minimise_smoothed(
-    rows: DataFrame, penalties: np.ndarray, sharpness: float, start: np.ndarray, least_gain: float
-) -> _Point:
-    [point] = _evaluate(rows, penalties, sharpness, [start])
-    for _ in range(_MAX_STEPS):
-        step = np.linalg.solve(point.hessian + 1e-12 * np.eye(len(start)), point.gradient)
-        trials = _evaluate(rows, penalties, sharpness, [point.weights - length * step for length in _STEP_LENGTHS])
-        best, length = min(zip([point, *trials], [0, *_STEP_LENGTHS]), key=lambda tried: tried[0].smoothed)
-        gain, point = 1 - best.smoothed / point.smoothed, best
-        if gain < least_gain and length <= 1:
-            break
-    return point
-
-
-def _evaluate(rows: DataFrame, penalties: np.ndarray, sharpness: float, trials: list[np.ndarray]) -> list[_Point]:
+    trials, width = [np.zeros(len(rows.columns) - 1)], 0.1
+    for _ in range(_MAX_PASSES):
+        point = min(_evaluate(rows, penalty, width, trials), key=lambda tried: tried.smoothed)
+        if point.exact - point.lower_bound <= tolerance * point.exact:
+            return point.weights
+        scale = np.sqrt(np.diag(point.hessian))
+        step = np.linalg.solve(point.hessian / np.outer(scale, scale), point.gradient / scale) / scale
+        trials = [point.weights - length * step for length in _STEP_LENGTHS]
+        if step @ point.gradient < width / 10:
+            # At the smoothed minimum the gap is at most twice the width, so nothing narrower is needed.
+            width = max(width / 8, tolerance * point.exact / 4)
+    _log.warning("stopped at %g after %d passes, with the bound at %g", point.exact, _MAX_PASSES, point.lower_bound)
+    return point.weights
+
+
+def _evaluate(rows: DataFrame, penalty: float, width: float, trials: list[np.ndarray]) -> list[_Point]:
     """One pass over the rows. Each task sends a few hundred partial sums, whatever it has read."""
-    partial_sums = rows.mapInArrow(partial(_partial_sums, trials, sharpness), "entry bigint, value double")
+    partial_sums = rows.mapInArrow(partial(_partial_sums, trials, width), "entry bigint, value double")
     totals = [total for _, total in sorted(partial_sums.groupBy("entry").sum("value").collect())]
-    points = []
-    for weights, (exact, smoothed, slopes, *derivatives) in zip(trials, np.reshape(totals, (len(trials), -1))):
-        ridge, n = penalties @ weights**2 / 2, len(weights)
-        gradient = derivatives[:n] + penalties * weights
-        hessian = np.reshape(derivatives[n:], (n, n)) + np.diag(penalties)
-        points.append(_Point(weights, exact + ridge, smoothed + ridge, slopes - ridge, gradient, hessian))
-    return points
-
-
-def _partial_sums(
-    trials: list[np.ndarray], sharpness: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    return [_point(weights, sums, penalty) for weights, sums in zip(trials, np.reshape(totals, (len(trials), -1)))]
+
+
+def _point(weights: np.ndarray, sums: np.ndarray, penalty: float) -> _Point:
+    (exact, smoothed, slopes), gradient, hessian = np.split(sums, [3, 3 + len(weights)])
+    penalties = np.r_[np.full(len(weights) - 1, penalty), 0]
+    ridge = penalties @ weights**2 / 2
+    # The slopes of the loss are dual variables. The last term allows for their not quite balancing the classes.
+    dual = slopes - gradient[:-1] @ gradient[:-1] / penalty / 2 - abs(gradient[-1]) * (1 + abs(weights[-1]))
+    curvature = hessian.reshape(len(weights), -1) + np.diag(penalties)
+    return _Point(weights, exact + ridge, smoothed + ridge, gradient + penalties * weights, curvature, dual)
+
+
+def _partial_sums(trials: list[np.ndarray], width: float, batches: Iterator[pa.RecordBatch]) -> Iterator:
     tables = (np.column_stack(batch.columns) for batch in batches)
-    sums = sum(np.concatenate([_loss_sums(table, weights, sharpness) for weights in trials]) for table in tables)
+    sums = sum(np.concatenate([_loss_sums(table, weights, width) for weights in trials]) for table in tables)
     if np.ndim(sums):
         yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
 
 
-def _loss_sums(table: np.ndarray, weights: np.ndarray, sharpness: float) -> np.ndarray:
+def _loss_sums(table: np.ndarray, weights: np.ndarray, width: float) -> np.ndarray:
+    """The hinge loss, and its barrier form with slope, gradient and Hessian, summed over the rows of a table."""
     shares, signed = table[:, 0], table[:, 1:]
     shortfall = 1 - signed @ weights
-    tail = np.exp(-sharpness * np.abs(shortfall))
-    exact = shares @ np.maximum(shortfall, 0)
-    slopes = shares * np.where(shortfall > 0, 1, tail) / (1 + tail)
-    hessian = signed.T * (shares * sharpness * tail / (1 + tail) ** 2) @ signed
-    return np.r_[exact, exact + shares @ np.log1p(tail) / sharpness, slopes.sum(), -slopes @ signed, hessian.ravel()]
+    hinge, half = np.maximum(shortfall, 0), np.abs(shortfall) / 2
+    radius = np.hypot(width, half)
+    smoothed = hinge + width**2 / (radius + half) - width * np.log(width + radius)
+    tail = width / (width + radius + half)
+    slopes = shares * np.where(shortfall > 0, 1 - tail, tail)
+    hessian = signed.T * (shares * width / (4 * radius * (width + radius))) @ signed
+    return np.r_[shares @ hinge, shares @ smoothed, slopes.sum(), -slopes @ signed, hessian.ravel()]

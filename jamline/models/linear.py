@@ -5,7 +5,6 @@ The positive class is free traffic (label 1), so a negative weight makes a jam m
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -56,8 +55,7 @@ def train_balanced_svm(rows: DataFrame, features: Sequence[str], model_path: str
         share = F.col("count") / F.when(is_jam, class_sizes[JAM_LABEL]).otherwise(class_sizes[FREE_LABEL]) / 2
         sign = F.when(is_jam, -1.0).otherwise(1.0)
         signed = points.select(share, *(sign * F.col(name) for name in features), sign)
-        penalties = np.array([_PENALTY] * len(features) + [0.0])
-        weights = minimise_hinge(signed.toDF("share", *features, "intercept"), penalties)
+        weights = minimise_hinge(signed.toDF("share", *features, "intercept"), _PENALTY)
     return write_table(_terms(rows.sparkSession, features, weights, sum(class_sizes.values())), model_path)
 
 

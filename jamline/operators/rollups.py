@@ -22,8 +22,8 @@ def by_position(array: Column | str, name: str) -> Column:
 def name_positions(summary: DataFrame, key: str, names: Sequence[str | int], counts: Sequence[str]) -> DataFrame:
     """Turn a summary by ``pos`` into one by ``key``, with a row for each of the names.
 
-    Without any input there is no summary row; the name then gets 0 in ``counts`` and null elsewhere.
+    The summary has at most one row per name. A name without one gets 0 in ``counts`` and null elsewhere.
     """
     one_row = summary.sparkSession.range(1, numPartitions=1)
     keys = one_row.select(F.posexplode(F.lit(list(names))).alias("pos", key))
-    return keys.join(summary, "pos", "left").drop("pos").fillna(0, list(counts))
+    return keys.join(F.broadcast(summary), "pos", "left").drop("pos").fillna(0, list(counts))

@@ -90,10 +90,10 @@ def test_the_balanced_svm_reaches_its_optimum_and_is_saved(spark, data_dir, tmp_
     assert_same_rows(spark.read.parquet(f"{tmp_path}/model"), report.collect())
 
 
-@pytest.mark.parametrize("stand_in", [9999.0, 3.4e38])
-def test_one_stand_in_does_not_stall_the_svm(spark, sample_dir, tmp_path, stand_in):
+@pytest.mark.parametrize(("stand_in", "label"), [(9999.0, 0), (9999.0, 1), (3.4e38, 0)])
+def test_one_stand_in_does_not_stall_the_svm(spark, sample_dir, tmp_path, stand_in, label):
     examples = examples_by_sql(sample_dir)
-    examples.loc[examples.label.idxmin(), "rainfall"] = stand_in
+    examples.loc[(examples.label == label).idxmax(), "rainfall"] = stand_in
     rows = spark.createDataFrame(examples[["label", *TIME_AND_WEATHER]])
     assert_optimal_svm(examples, train_balanced_svm(rows, TIME_AND_WEATHER, f"{tmp_path}/model"))
 
