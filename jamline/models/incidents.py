@@ -30,7 +30,6 @@ def find_incidents(
         One row per incident, with its times, its lowest, mean and expected velocity, and the ``shortfall``.
     """
     jams = with_expected_speed(moving(examples).where("jam"), model)
-    # Filtering after the aggregate keeps Catalyst from copying the model into the filter.
     unexplained = (
         jams.groupBy("sensor_id", "measured_at")
         .agg(F.min("speed").alias("speed"), F.min("expected_speed").alias("expected_speed"))

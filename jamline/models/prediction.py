@@ -5,13 +5,14 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.parsing import is_positive
 from jamline.models.effects import (
     SENSOR,
     SITUATION_EFFECTS,
+    Effect,
     columns_of,
     fit_classifier,
     fit_regressor,
@@ -21,7 +22,7 @@ from jamline.models.effects import (
 from jamline.operators.examples import labelled_examples
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.filesystem import SharedPath
-from jamline.sources.scratch import output_path
+from jamline.sources.scratch import materialize, output_path
 from jamline.sources.tables import load_inputs
 
 SPEED_EFFECTS = (*SITUATION_EFFECTS, (*SENSOR, "top_speed"))
@@ -53,7 +54,7 @@ def train_jam_model(examples: DataFrame) -> PipelineModel:
 
 def with_jam_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the model's ``jam_probability``."""
-    return model.transform(with_situation(examples)).select(*examples.columns, probability().alias("jam_probability"))
+    return _with_answer(examples, model, SITUATION_EFFECTS, "jam_probability", probability())
 
 
 def train_speed_model(examples: DataFrame) -> PipelineModel:
@@ -65,7 +66,7 @@ def train_speed_model(examples: DataFrame) -> PipelineModel:
 def with_expected_speed(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the model's ``expected_speed``, which is finite and not negative."""
     expected = F.least(F.greatest("prediction", F.lit(0.0)) * F.col("top_speed"), F.lit(sys.float_info.max))
-    return model.transform(with_situation(examples)).select(*examples.columns, expected.alias("expected_speed"))
+    return _with_answer(examples, model, SPEED_EFFECTS, "expected_speed", expected)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, features: Sequence[str], path: str) -> None:
@@ -74,6 +75,15 @@ def save_model(spark: SparkSession, model: PipelineModel, features: Sequence[str
     SharedPath(spark, f"{path}/features.json").publish_text(json.dumps(list(features)))
 
 
+def _with_answer(
+    examples: DataFrame, model: PipelineModel, effects: Sequence[Effect], name: str, answer: Column
+) -> DataFrame:
+    """Ask the model once per distinct situation. A second scan costs far less than a vector per example."""
+    situated, features = with_situation(examples), columns_of(effects)
+    answers = model.transform(situated.select(*features).distinct()).select(*features, answer.alias(name))
+    return situated.join(materialize(answers), features, "left").select(*examples.columns, name)
+
+
 def predict_jam(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Train a jam classifier on the earlier years, save it, and score every example of the last year."""
     earlier, last_year = split_last_year(*load_inputs(spark, data_dir))
