@@ -20,6 +20,7 @@ from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import write_table
 from jamline.sources.tables import watch_feed
 from jamline.sources.training_text import stamped_path
+from jamline.sources.versioned import VersionedTable
 from jamline.streaming.alerts import JamAlerts
 from jamline.streaming.batches import catch_up
 from jamline.streaming.export import LiveExport
@@ -95,6 +96,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--jam-factor", default="0.5", help="for the jobs that read top speeds")
     watch.add_argument("--features", default=";".join(TIME_AND_WEATHER), help="for export")
     watch.set_defaults(command=_watch)
+
+    folders = commands.add_parser("folders", help="list the folders that make up a versioned table now")
+    folders.add_argument("table")
+    folders.add_argument("--superseded", action="store_true", help="list the folders that it no longer needs")
+    folders.set_defaults(command=_folders)
     return parser
 
 
@@ -151,3 +157,9 @@ def _watch(arguments: argparse.Namespace) -> None:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
         catch_up(writer)
+
+
+def _folders(arguments: argparse.Namespace) -> None:
+    table = VersionedTable.existing(_session(), arguments.table)
+    for folder in table.superseded_folders() if arguments.superseded else table.folders():
+        print(folder)

@@ -59,6 +59,7 @@ def with_top_speed_in_force(
 
 
 def _validity_periods(top_speeds: DataFrame, revisions: DataFrame, window: TimeWindow) -> DataFrame:
+    """One row per value and year in which it was in force. Only the hand-made edits are sorted."""
     edits = usable_revisions(revisions).withColumnRenamed("sensor_id_mv", "sensor_id")
     history = greatest_top_speeds(top_speeds).unionByName(edits, allowMissingColumns=True)
     in_order = Window.partitionBy("sensor_id").orderBy(F.asc_nulls_first("revised_at"), "revision_id")

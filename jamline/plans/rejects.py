@@ -13,6 +13,7 @@ from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.csv_files import is_blank, with_reading_fields
 from jamline.sources.scratch import output_path, write_table
 from jamline.sources.tables import load_inputs, load_table
+from jamline.sources.training_text import write_lines
 
 
 def export_and_quarantine(
@@ -33,8 +34,8 @@ def export_whole_files(uploads: DataFrame, top_speeds: DataFrame, settings: Expo
     """Export each uploaded file entirely or not at all: one reading that cannot be labelled fails its file.
 
     ``target/files`` gets a verdict per file, with the number, text and cause of its first offending line.
-    ``target/lines`` gets the training lines of the files that passed, with the ``file_id`` and ``line_no`` they
-    came from. Verdicts are aggregates, so no task ever holds a whole file.
+    ``target/lines`` gets the training text of the files that passed, and the table ``target/origins`` the
+    ``file_id`` and ``line_no`` that each line came from. Verdicts are aggregates, so no task holds a whole file.
 
     Args:
         uploads: ``file_id``, ``line_no`` and ``line_text``, a CSV line of a reading.
@@ -46,7 +47,8 @@ def export_whole_files(uploads: DataFrame, top_speeds: DataFrame, settings: Expo
     verdicts = write_table(_file_verdicts(readings, top_speeds, settings), f"{target}/files")
     passing = with_reading_fields(uploads.join(verdicts.where(F.col("status") == "failed"), "file_id", "left_anti"))
     examples = labelled_examples(passing, top_speeds, replace(settings, strict=False))
-    lines = write_table(examples.select("file_id", "line_no", training_line(settings)), f"{target}/lines")
+    lines = write_table(examples.select("file_id", "line_no", training_line(settings)), f"{target}/origins")
+    write_lines(lines, f"{target}/lines")
     return (
         verdicts.select("file_id", "status", "n_rows", "n_offending")
         .join(lines.groupBy("file_id").agg(*line_counts()), "file_id", "left")

@@ -13,6 +13,7 @@ Readers follow the newest list, so they see the old table or the new one and nev
 
 import json
 from collections.abc import Collection
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,25 +46,32 @@ class VersionedTable:
         file_format: str = "parquet",
         rebalance: bool = False,
     ):
-        """Open the table at ``path``.
+        """Open the table at ``path``, which need not exist yet.
 
         Pass ``rebalance`` if rows reach the table in no useful order. They are then shuffled by partition before
         a write, which gathers small partitions into one file each and splits hot ones over many tasks.
         """
         self._spark = spark
         self._root = SharedPath(spark, path)
+        self._layout = {"schema": schema, "partition_by": partition_by, "file_format": file_format}
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._format = file_format
         self._rebalance = rebalance
-        versions = [name for name in (self._root / "_versions").names() if name.endswith(".json")]
-        newest = json.loads((self._root / f"_versions/{versions[-1]}").read_text()) if versions else {}
-        if newest.get("partition_by", partition_by) != partition_by:
-            raise ValueError(f"{path} is divided by {newest['partition_by']}, not by {partition_by}")
+        newest = _newest_listing(self._root)
+        if newest and (stored := newest["layout"]["partition_by"]) != partition_by:
+            raise ValueError(f"{path} is divided by {stored}, not by {partition_by}")
         self.version: int = newest.get("version", 0)
         self.notes: dict = newest.get("notes", {})
         self._folders: dict[str, list[str]] = newest.get("folders", {})
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Self:
+        """Open a table that some job has written, with the layout that it recorded."""
+        if not (newest := _newest_listing(SharedPath(spark, path))):
+            raise FileNotFoundError(f"there is no versioned table at {path}")
+        return cls(spark, path, **newest["layout"])
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the given partitions, or the whole table."""
         chosen = self._folders if partitions is None else sorted(set(partitions))
@@ -113,7 +121,7 @@ class VersionedTable:
 
     def _publish(self, folders: dict[str, list[str]], notes: dict) -> None:
         version = self.version + 1
-        listing = {"version": version, "partition_by": self._partition_by, "notes": notes, "folders": folders}
+        listing = {"version": version, "layout": self._layout, "notes": notes, "folders": folders}
         (self._root / f"_versions/{version:010d}.json").publish_text(json.dumps(listing, indent=1))
         self.version, self.notes, self._folders = version, notes, folders
 
@@ -129,5 +137,10 @@ class VersionedTable:
         return [write] if live.isdisjoint(parts) else [part for part in parts if part not in live]
 
 
+def _newest_listing(root: SharedPath) -> dict:
+    versions = [name for name in (root / "_versions").names() if name.endswith(".json")]
+    return json.loads((root / f"_versions/{versions[-1]}").read_text()) if versions else {}
+
+
 def _version_of(write: str) -> int:
     return int(write.removeprefix("write=").partition("-")[0])

@@ -6,6 +6,7 @@ import pytest
 from jamline.catalog import named_jobs
 from jamline.cli import EXIT_REFUSED, main
 from jamline.sources.training_text import read_lines
+from jamline.sources.versioned import VersionedTable
 from tests.compare import column
 from tests.tables import arrow_table, report
 from tests.test_export import EXPECTED_LINES, write_csv_inputs
@@ -68,3 +69,14 @@ def test_watch_takes_each_delivery_once(spark, tmp_path):
         pq.write_table(arrow_table("reading_feed", [report(number)]), tmp_path / "inbox" / f"{number}.parquet")
         assert main([*command, top_speeds]) == 0
         assert read_lines(spark, f"{tmp_path}/job/lines").count() == number
+
+
+def test_folders_tells_current_lines_from_superseded_ones(spark, tmp_path, capsys):
+    assert main(["folders", str(tmp_path)]) == EXIT_REFUSED
+    table = VersionedTable(spark, str(tmp_path), "line string, year int", "year", file_format="text")
+    for line in ("0 1:8", "1 1:8"):
+        table.replace(spark.createDataFrame([(line, 2012)], "line string, year int"))
+    for flags, line in (([], "1 1:8"), (["--superseded"], "0 1:8")):
+        assert main(["folders", str(tmp_path), *flags]) == 0
+        [folder] = capsys.readouterr().out.splitlines()
+        assert column(read_lines(spark, folder), "line") == [line]

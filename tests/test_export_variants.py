@@ -47,7 +47,8 @@ def test_a_failed_file_publishes_nothing_and_names_its_first_offender(spark, tmp
     uploads = frame(spark, "reading_lines", [(1, 1, good), (2, 1, good), (2, 3, "junk"), (2, 2, bad), (3, 1, " ")])
     report = export_whole_files(uploads, frame(spark, "max_velocities", [("182", "80")]), HOUR_ONLY, str(tmp_path))
     assert_same_rows(report, [(1, "written", 1, 0, 1, 1), (2, "failed", 3, 2, 0, 0), (3, "written", 0, 0, 0, 0)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/lines"), [(1, 1, "0 1:8")])
+    assert column(read_lines(spark, f"{tmp_path}/lines"), "line") == ["0 1:8"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/origins"), [(1, 1, "0 1:8")])
     failed = spark.read.parquet(f"{tmp_path}/files").where("status = 'failed'")
     assert_same_rows(failed.select("file_id", "first_offender.*"), [(2, 2, "bad_velocity", bad)])
 

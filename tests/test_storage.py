@@ -21,7 +21,7 @@ def test_replacing_touches_only_the_named_partitions(spark, tmp_path):
     assert table.read().collect() == []
     table.replace(spark.createDataFrame([(1, "01"), (2, "02"), (3, "03")], SCHEMA), source="first")
     table.replace(spark.createDataFrame([(4, "02")], SCHEMA), ["02", "03"], batch_id=7)
-    reopened = open_table(spark, tmp_path)
+    reopened = VersionedTable.existing(spark, str(tmp_path))
     assert_same_rows(reopened.read(), [(1, "01"), (4, "02")])
     assert_same_rows(reopened.read(["02", "09"]), [(4, "02")])
     assert (reopened.version, reopened.notes) == (2, {"source": "first", "batch_id": 7})
