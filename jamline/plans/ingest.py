@@ -7,6 +7,7 @@ from jamline.functions.parsing import parse_finite, parse_time
 from jamline.sources.csv_files import restore_files, watch_readings
 from jamline.sources.scratch import output_path
 from jamline.sources.tables import MEASUREMENTS, READING_FIELDS, READING_SCHEMA, load_table
+from jamline.streaming.batches import catch_up, file_writer
 
 _STORED_SCHEMA = (
     f"sensor_id string, ts timestamp_ntz, {', '.join(f'{name} double' for name in MEASUREMENTS)}, "
@@ -27,11 +28,8 @@ class TypedReadings:
 
     def load(self, upload_folder: str) -> None:
         """Load the files in the upload folder that no earlier load has taken. Always pass the same folder."""
-        writer = _routed(watch_readings(self._spark, upload_folder)).writeStream.partitionBy("route", "year")
-        query = writer.trigger(availableNow=True).start(
-            f"{self._path}/rows", format="parquet", checkpointLocation=f"{self._path}/checkpoint"
-        )
-        query.awaitTermination()
+        routed = _routed(watch_readings(self._spark, upload_folder))
+        catch_up(file_writer(routed, self._path, "rows").partitionBy("route", "year"))
 
     def accepted(self) -> DataFrame:
         """Readings with a sensor id and a valid time, and their ``year``. Measurements are null unless finite."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jamline.functions.parsing import computed_once
 from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import working_folder
-from jamline.sources.tables import READING_SCHEMA, TOP_SPEED_FIELDS, TOP_SPEED_SCHEMA
+from jamline.sources.tables import READING_SCHEMA, TOP_SPEED_FIELDS, TOP_SPEED_SCHEMA, file_watcher
 
 # Quotes are escaped by doubling, so that a backslash is an ordinary character. Spark fails on a line with more
 # fields than maxColumns, and sensors do send long error dumps full of commas.
@@ -31,7 +31,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_readings(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The readings in a folder as a stream of its new files. Options go to Spark's file source."""
-    return spark.readStream.schema(READING_SCHEMA).options(**_DIALECT, **options).csv(folder)
+    return file_watcher(spark, READING_SCHEMA).options(**_DIALECT, **options).csv(folder)
 
 
 def read_top_speeds(spark: SparkSession, path: str) -> DataFrame:

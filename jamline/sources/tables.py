@@ -7,6 +7,7 @@ because exports copy that spelling (``13.40`` stays ``13.40``) and sensor ids ar
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Fields of the two CSV inputs, in file order.
 MEASUREMENTS = ("registration", "velocity", "rainfall", "temperature", "latitude", "longitude", "completeness")
@@ -46,6 +47,11 @@ def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return load_table(spark, data_dir, "readings"), load_table(spark, data_dir, "max_velocities")
 
 
+def file_watcher(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip any that is dated a week before the newest one."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def watch_feed(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The reports in a folder of Parquet deliveries, as a stream. Options go to Spark's file source."""
-    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(folder)
+    return file_watcher(spark, FEED_SCHEMA).options(**options).parquet(folder)

@@ -1,5 +1,6 @@
 """Jobs that keep something on disk must survive stops and repeats. The readings are made up."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -89,7 +90,7 @@ def test_a_refresh_rewrites_only_touched_months_and_may_empty_one(spark, tmp_pat
     assert monthly.refresh(frame(spark, "reading_feed", strays), top_speeds) == ["2012-03", "2014-12"]
 
 
-def test_loading_the_same_uploads_again_adds_nothing(spark, tmp_path):
+def test_each_upload_is_loaded_once_even_if_it_comes_with_an_old_date(spark, tmp_path):
     uploads = tmp_path / "uploads"
     uploads.mkdir()
     (uploads / "a.csv").write_text("182,2012-03-05 08:15:00,12,fast\n,2012-03-05 08:15:00\n\n182,soon\n")
@@ -97,6 +98,7 @@ def test_loading_the_same_uploads_again_adds_nothing(spark, tmp_path):
     table.load(str(uploads))
     table.load(str(uploads))
     (uploads / "b.csv").write_text("182,1970-01-01 00:00:00,12,30\n")
+    os.utime(uploads / "b.csv", (0, datetime(2012, 1, 1).timestamp()))
     table.load(str(uploads))
     assert_same_rows(table.accepted().select("year", "velocity"), [(2012, None), (1970, 30.0)])
     assert_same_rows(table.quarantined().select("sensor_id", "reason"), [(None, "no_sensor"), ("182", "bad_ts")])
