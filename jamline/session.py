@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for local work. The jobs themselves run in any session."""
+"""A Spark session for notebooks, tests and other work on one machine. The jobs themselves run in any session."""
 
 from collections.abc import Mapping
 
