@@ -3,13 +3,13 @@
 The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection". Tokens are ordered by their
 count in the whole corpus, and only the rarest few of each line, its prefix, are shuffled. Lines that share one are
 filtered by length, position and a parity bitmap, none of which loses a match, and then compared word by word.
+Lines with equal sets, known by that bitmap and a 64-bit hash, are represented by their first.
 
 A token that many lines share, as in boilerplate, is never expanded into all pairs. One earlier match is enough to
 remove a line, so these lines are first tried against the earliest of their kind. Only those that remain are joined
 with the token's other lines.
 """
 
-import string
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -20,11 +20,25 @@ from pyspark.sql import functions as F
 
 from jamline.llm.arrays import binary_array, hash_words, in_slices, lowered_buffer, mix, run_starts, text_buffer
 from jamline.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, stage, with_findings
-from jamline.llm.expressions import indices, let, words_of
-from jamline.llm.prefix_filter import COUNT_CELLS, ENTRY, LINE, count_cells, pair_entries, prefix_entries, rarity_ranks
+from jamline.llm.expressions import indices, let
+from jamline.llm.prefix_filter import (
+    COUNT_CELLS,
+    ENTRY,
+    LINE,
+    are_similar,
+    count_cells,
+    first_equals,
+    pair_entries,
+    prefix_entries,
+    rarity_ranks,
+)
 
 _LINE = f"struct<{KEY_SCHEMA}, line_no int>"
-_FILTERED_SCHEMA = f"line {_LINE}, partner {_LINE}, token bigint, size int, rest int, low bigint, high bigint"
+_FILTERED_SCHEMA = (
+    f"role tinyint, line {_LINE}, partner {_LINE}, token bigint, size int, rest int, low bigint, high bigint"
+)
+# The roles of a filtered row: a line that copies an earlier one, a candidate pair, an entry of a crowded token.
+_COPY, _PAIR, _CROWDED = range(3)
 _COUNT_PARTS = 256
 
 
@@ -58,14 +72,13 @@ def remove_similar_lines(docs: DataFrame, *, similarity: float = 0.8, bucket_siz
 def _later_lines(texts: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
     """Every ``line`` that has an earlier match, at least once."""
     filtered = stage(_filtered_entries(texts, _token_counts(texts), threshold, bucket_size))
-    paired = filtered.where(F.col("partner").isNotNull()).select("line", "partner")
-    crowded = filtered.where(F.col("partner").isNull()).drop("partner")
-    earliest = stage(crowded.groupBy("token", "size").agg(F.min("line").alias("partner")))
-    proposed = paired.union(crowded.join(earliest, ["token", "size"]).select("line", "partner"))
-    lines = stage(_line_texts(texts, filtered.select("line").union(paired.select("partner"))))
-    matched = stage(_verified(proposed, lines, threshold))
-    remaining = _filtered_join(crowded.join(matched, "line", "left_anti"), crowded, threshold)
-    return matched.union(_verified(remaining, lines, threshold))
+    copies, paired, crowded = (filtered.where(F.col("role") == role) for role in (_COPY, _PAIR, _CROWDED))
+    compared = paired.select(F.explode(F.array("line", "partner")).alias("line")).union(crowded.select("line"))
+    lines = stage(_line_texts(texts, compared))
+    ordered = paired.select(F.greatest("line", "partner").alias("line"), F.least("line", "partner").alias("partner"))
+    matched = stage(_verified(ordered.union(_with_earliest(crowded)), lines, threshold))
+    remaining = stage(_filtered_join(crowded.join(matched, "line", "left_anti"), crowded, threshold))
+    return copies.select("line").union(matched).union(_verified(remaining, lines, threshold))
 
 
 def _token_counts(texts: DataFrame) -> np.ndarray:
@@ -91,7 +104,7 @@ def _token_counts(texts: DataFrame) -> np.ndarray:
 
 
 def _filtered_entries(texts: DataFrame, counts: np.ndarray, threshold: Fraction, bucket_size: int) -> DataFrame:
-    """Candidate pairs of ``line`` and ``partner``, and without a partner the entries of crowded tokens."""
+    """Bring the entries of each prefix token together, and keep what has a ``role`` in finding matches."""
     n_buckets = int(counts.sum()) * max(1 - threshold, Fraction(1, 10)) // bucket_size + 1
     shared_ranks = texts.sparkSession.sparkContext.broadcast(rarity_ranks(counts))
     heavy_rank = rarity_ranks(np.median(counts) + bucket_size)
@@ -113,22 +126,42 @@ def _filtered_entries(texts: DataFrame, counts: np.ndarray, threshold: Fraction,
 
     def pair(bucket: pa.Table) -> pa.Table:
         entries = text_buffer(bucket["entries"].combine_chunks())[0].view(ENTRY)
-        heavy = is_heavy(entries)
-        larger, smaller, crowded = pair_entries(entries.compress(~heavy), threshold)
-        crowded = np.concatenate([crowded, entries.compress(heavy)])
-        pairs = {"line": _line_array(larger), "partner": _line_array(smaller)}
-        unpaired = {"line": _line_array(crowded)} | {name: crowded[name] for name in ("token", "size", "rest")}
-        unpaired |= dict(zip(("low", "high"), crowded["parity"].astype(np.int64).T))
-        return pa.concat_tables([pa.table(pairs), pa.table(unpaired)], promote_options="default")
+        firsts, heavy = first_equals(entries), is_heavy(entries)
+        is_first = firsts == np.arange(len(entries))
+        # A copy is reported under its rarest token only, and a repeated row is no copy of itself.
+        twins = np.flatnonzero(~is_first & (entries["rest"] == entries["size"]))
+        copies = entries.take(twins[entries["line"][twins] != entries["line"][firsts[twins]]])
+        larger, smaller, crowded = pair_entries(entries.compress(is_first & ~heavy), threshold)
+        crowded = np.concatenate([crowded, entries.compress(is_first & heavy)])
+        details = {name: crowded[name] for name in ("token", "size", "rest")}
+        details |= dict(zip(("low", "high"), crowded["parity"].astype(np.int64).T))
+        parts = [
+            _in_role(_COPY, copies),
+            _in_role(_PAIR, larger, partner=_line_array(smaller)),
+            _in_role(_CROWDED, crowded, **details),
+        ]
+        return pa.concat_tables(parts, promote_options="default")
 
     buckets = texts.mapInArrow(scatter, "bucket bigint, entries binary").groupBy("bucket")
     return buckets.applyInArrow(pair, _FILTERED_SCHEMA)
 
 
+def _in_role(role: int, entries: np.ndarray, **columns) -> pa.Table:
+    return pa.table({"role": np.full(len(entries), role, np.int8), "line": _line_array(entries), **columns})
+
+
 def _line_array(entries: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([entries["line"][name] for name in LINE.names], LINE.names)
 
 
+def _with_earliest(entries: DataFrame) -> DataFrame:
+    """Each ``line`` with a ``partner`` that is the earliest of all with its token, or of those of its size."""
+    kind = F.explode(F.array(F.xxhash64("token"), F.xxhash64("token", "size"))).alias("kind")
+    kinds = entries.select("line", kind)
+    earliest = stage(kinds.groupBy("kind").agg(F.min("line").alias("partner")))
+    return kinds.join(earliest, "kind").where(F.col("partner") < F.col("line")).drop("kind")
+
+
 def _filtered_join(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Each probing ``line`` with every earlier ``partner`` that shares a prefix token and passes the filters."""
     numerator, denominator = threshold.as_integer_ratio()
@@ -157,17 +190,13 @@ def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later ``line`` of each pair whose sets of words reach the threshold."""
-
-    def tokens(text: str) -> Column:
-        return words_of(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    """The ``line`` of each pair whose sets of words reach the threshold."""
 
-    def reaches(sets: Column) -> Column:
-        shared, united = F.size(F.array_intersect(sets[0], sets[1])), F.size(F.array_union(sets[0], sets[1]))
-        return shared.cast("bigint") * threshold.denominator >= united.cast("bigint") * threshold.numerator
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch[name].cast(pa.binary()).to_numpy(zero_copy_only=False) for name in ("text", "earlier"))
+            similar = [are_similar(a, b, threshold) for a, b in zip(*sides)]
+            yield batch.select(["line"]).filter(pa.array(similar, pa.bool_()))
 
-    ordered = [F.greatest("line", "partner").alias("line"), F.least("line", "partner").alias("partner")]
-    distinct = pairs.where(F.col("line") != F.col("partner")).select(*ordered).distinct()
-    compared = distinct.join(lines.toDF("partner", "earlier"), "partner").join(lines, "line")
-    is_similar = (F.col("text") == F.col("earlier")) | let(F.array(tokens("text"), tokens("earlier")), reaches)
-    return compared.where(is_similar).select("line")
+    compared = pairs.distinct().join(lines.toDF("partner", "earlier"), "partner").join(lines, "line")
+    return compared.drop("partner").mapInArrow(verify, f"line {_LINE}")

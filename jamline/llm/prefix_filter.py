@@ -5,15 +5,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from jamline.llm.arrays import bounds_of, expand, hash_words, lowered_buffer, run_starts, slices_by_weight
+from jamline.llm.arrays import bounds_of, expand, hash_words, lowered_buffer, mix, run_starts, slices_by_weight
 
 # Tokens are counted in a fixed number of cells. The join is exact under any order, so collisions cost only speed.
 COUNT_CELLS = 1 << 21
 
-# One token in the prefix of one line. ``rest`` counts the line's tokens from this one on, and every token of the
-# line flips one bit of ``parity``.
+# One token in the prefix of one line. ``rest`` counts the line's tokens from this one on, ``digest`` is a hash of
+# its whole set, and each of its tokens flips one bit of ``parity``.
 LINE = np.dtype([("doc", "i8"), ("version", "i4"), ("line_no", "i4")])
-ENTRY = np.dtype([("token", "i8"), ("line", LINE), ("size", "i4"), ("rest", "i4"), ("parity", "u8", 2)])
+ENTRY = np.dtype(
+    [("token", "i8"), ("line", LINE), ("size", "i4"), ("rest", "i4"), ("digest", "i8"), ("parity", "u8", 2)]
+)
 
 # A token's entries are paired in one task unless that gives more than so many pairs per entry.
 _MAX_PROBES_PER_ENTRY = 128
@@ -56,6 +58,7 @@ def prefix_entries(batch: pa.RecordBatch, ranks: np.ndarray, threshold: Fraction
         per_line["line"][name] = batch[name].to_numpy()[rows]
     per_line["line"]["line_no"] = lines - first_lines[rows]
     per_line["size"] = sizes
+    per_line["digest"] = mix(np.add.reduceat(mix(tokens), firsts)).view(np.int64)
     bits = np.uint64(1) << ((tokens >> 24) & 63)
     upper_bits = bits * ((tokens >> 30) & 1)
     per_line["parity"][:, 0] = np.bitwise_xor.reduceat(bits ^ upper_bits, firsts)
@@ -69,6 +72,20 @@ def prefix_entries(batch: pa.RecordBatch, ranks: np.ndarray, threshold: Fraction
     return entries
 
 
+def first_equals(entries: np.ndarray) -> np.ndarray:
+    """For each entry, the index of the one from the earliest line with the same token and the same set."""
+    identities = entries["token"] ^ entries["digest"]
+    order = np.argsort(identities)
+    repeats = ~run_starts(identities[order])
+    twins = order[repeats | np.roll(repeats, -1)]
+    twins = twins[np.lexsort([*(entries["line"][name][twins] for name in reversed(LINE.names)), identities[twins]])]
+    fields = (entries["token"], entries["digest"], *entries["parity"].T)
+    opens_class = np.any([run_starts(field[twins]) for field in fields], axis=0)
+    firsts = np.arange(len(entries))
+    firsts[twins] = twins[opens_class][np.cumsum(opens_class) - 1]
+    return firsts
+
+
 def pair_entries(entries: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Apply the length, position and parity filters to the entries of each token.
 
@@ -103,3 +120,10 @@ def pair_entries(entries: np.ndarray, threshold: Fraction) -> tuple[np.ndarray,
     is_crowded |= np.bincount(groups[larger], minlength=len(n_entries)) > _MAX_CANDIDATES_PER_ENTRY * n_entries
     is_kept = ~is_crowded[groups[larger]]
     return entries.take(larger[is_kept]), entries.take(smaller[is_kept]), entries.compress(is_crowded[groups])
+
+
+def are_similar(first: bytes, second: bytes, threshold: Fraction) -> bool:
+    """Whether the sets of words of two lines, as spelled, reach the threshold."""
+    a, b = set(first.lower().split()), set(second.lower().split())
+    shared = len(a & b)
+    return shared * threshold.denominator >= (len(a) + len(b) - shared) * threshold.numerator
