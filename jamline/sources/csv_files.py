@@ -1,42 +1,51 @@
 """Headerless CSV files of readings and top speeds.
 
 Fields are taken by position and kept as untrimmed text. Empty and missing fields are null, extra fields are
-ignored and blank lines hold no row. A header or a junk line is a row like any other.
+ignored and lines of nothing but spaces hold no row. A header or a junk line is a row like any other.
+
+Files are read as text and split by :func:`split_fields`. Spark's CSV reader would drop lines of control
+characters, and fail on the error dumps full of commas that sensors send.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.parsing import computed_once
 from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import working_folder
-from jamline.sources.tables import READING_SCHEMA, TOP_SPEED_FIELDS, TOP_SPEED_SCHEMA, file_watcher
+from jamline.sources.tables import READING_FIELDS, TOP_SPEED_FIELDS, file_watcher
+
+_LINE_SCHEMA = "line_text string"
+
+# A field with its closing comma: the inside of a quoted one, where quotes are doubled, or else a plain one.
+_FIELD = r'(?:"((?:[^"]++|"")*+)",|([^,]*+),)'
+_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_BYTE_ORDER_MARK = "\ufeff"
 
-# Quotes are escaped by doubling, so that a backslash is an ordinary character. Spark fails on a line with more
-# fields than maxColumns, and sensors do send long error dumps full of commas.
-_DIALECT = {
-    "header": "false",
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "maxColumns": "250000",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+
+def split_fields(line: Column, n_fields: int) -> Column:
+    """An array that begins with the first ``n_fields`` fields of a line. The rest of the line is never split."""
+    head = F.regexp_extract(F.concat(line, F.lit(",")), rf"\A{_FIELD}{{1,{n_fields}}}", 0)
+    # A line holds no line feed, so that is a separator which no field can contain.
+    unquoted = F.replace(F.regexp_replace(head, _FIELD, "$1$2\n"), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ",", n_fields + 1))
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """The nine text columns of a file, folder or glob of readings."""
-    return spark.read.schema(READING_SCHEMA).options(**_DIALECT).csv(path)
+    return _rows(spark.read.schema(_LINE_SCHEMA).text(path), READING_FIELDS)
 
 
 def watch_readings(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The readings in a folder as a stream of its new files. Options go to Spark's file source."""
-    return file_watcher(spark, READING_SCHEMA).options(**_DIALECT, **options).csv(folder)
+    return _rows(file_watcher(spark, _LINE_SCHEMA, **options).text(folder), READING_FIELDS)
 
 
 def read_top_speeds(spark: SparkSession, path: str) -> DataFrame:
     """The two text columns of a list of top speeds."""
-    return spark.read.schema(TOP_SPEED_SCHEMA).options(**_DIALECT).csv(path)
+    return _rows(spark.read.schema(_LINE_SCHEMA).text(path), TOP_SPEED_FIELDS)
 
 
 def read_csv_inputs(spark: SparkSession, readings_path: str, top_speeds_path: str) -> tuple[DataFrame, DataFrame]:
@@ -49,7 +58,7 @@ def read_csv_inputs(spark: SparkSession, readings_path: str, top_speeds_path: st
 def write_top_speeds(top_speeds: DataFrame, path: str) -> None:
     """Write a list of top speeds to a new folder. Sensor ids keep their exact text."""
     SharedPath(top_speeds.sparkSession, path).require_new()
-    top_speeds.select(*TOP_SPEED_FIELDS).write.options(**_DIALECT).csv(path)
+    top_speeds.select(*TOP_SPEED_FIELDS).write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def is_blank(line: Column) -> Column:
@@ -59,8 +68,15 @@ def is_blank(line: Column) -> Column:
 
 def with_reading_fields(lines: DataFrame) -> DataFrame:
     """Add the nine named fields to a table that holds CSV lines in ``line_text``."""
-    fields = computed_once(F.from_csv("line_text", READING_SCHEMA, _DIALECT))
-    return lines.withColumn("fields", fields).select(*lines.columns, "fields.*")
+    return _with_fields(lines, READING_FIELDS)
+
+
+def as_file_text(line: Column) -> Column:
+    """A line as it must be written to read back unchanged.
+
+    Readers take U+FEFF at the start of a file for an encoding mark, so a blank line goes before such a line.
+    """
+    return F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line).alias("line_text")
 
 
 def restore_files(lines: DataFrame, folder: str | None = None) -> str:
@@ -70,5 +86,15 @@ def restore_files(lines: DataFrame, folder: str | None = None) -> str:
     """
     folder = folder or f"{working_folder(lines.sparkSession)}/files"
     if not SharedPath(lines.sparkSession, f"{folder}/_SUCCESS").exists():
-        lines.select("line_text").write.text(folder)
+        lines.select(as_file_text(F.col("line_text"))).write.text(folder)
     return folder
+
+
+def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    fields = (F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(names))
+    split = lines.withColumn("fields", computed_once(split_fields(F.col("line_text"), len(names))))
+    return split.select(*lines.columns, *fields)
+
+
+def _rows(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    return _with_fields(lines.select("line_text").where(~is_blank(F.col("line_text"))), names).drop("line_text")

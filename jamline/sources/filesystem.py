@@ -20,6 +20,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @property
+    def parent(self) -> "SharedPath":
+        """The folder that holds this path."""
+        return SharedPath(self._spark, self._files.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
@@ -44,6 +49,17 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def move_to(self, place: "SharedPath") -> None:
+        """Rename this file or folder within its file system. Raise ``FileExistsError`` if the place is taken."""
+        place.require_new()
+        place.parent.make_folder()
+        if not self._files.rename(self._path, place._path):
+            raise OSError(f"could not move {self} to {place}")
+
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
         self._files.mkdirs(self._path)

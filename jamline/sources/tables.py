@@ -34,8 +34,13 @@ TABLE_SCHEMAS = {
     "export_requests": (
         "request_id bigint, jam_factor string, features string, window_start string, window_end string"
     ),
+    "incident_log": (
+        "incident_id bigint, sensor_id string, kind string, started_at timestamp_ntz, ended_at timestamp_ntz"
+    ),
 }
 
+DEFAULT_BATCH_BYTES = 8 << 30
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder. Stating the schema spares the job that would infer it."""
@@ -47,11 +52,15 @@ def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return load_table(spark, data_dir, "readings"), load_table(spark, data_dir, "max_velocities")
 
 
-def file_watcher(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader of new files. By default Spark would skip any that is dated a week before the newest one."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+def file_watcher(spark: SparkSession, schema: str, **options) -> DataStreamReader:
+    """A reader of new files, which takes a backlog in batches of bounded size. Options go to Spark's file source.
+
+    No file is skipped for its age, as Spark would do with any that is dated a week before the newest one.
+    """
+    bound = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
+    return spark.readStream.schema(schema).options(**{"maxFileAge": "36500d", **bound, **options})
 
 
 def watch_feed(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The reports in a folder of Parquet deliveries, as a stream. Options go to Spark's file source."""
-    return file_watcher(spark, FEED_SCHEMA).options(**options).parquet(folder)
+    return file_watcher(spark, FEED_SCHEMA, **options).parquet(folder)

@@ -5,13 +5,12 @@ what is new and stops, as it would under a scheduler, so every later part resume
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jamline.sources.csv_files import watch_readings
+from jamline.sources.csv_files import as_file_text, watch_readings
 from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import output_path, working_folder
 from jamline.sources.tables import watch_feed
@@ -29,25 +28,32 @@ def replay_path(spark: SparkSession, target: str | None, name: str) -> str:
 
 def replay_feed(feed: DataFrame, job: StreamingJob, n_deliveries: int = 3) -> None:
     """Run a job over a stored feed."""
-    inbox = working_folder(feed.sparkSession)
-    writer = job(watch_feed(feed.sparkSession, inbox))
-    for delivery in _in_parts(feed, "arrival_id", n_deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        catch_up(writer)
+    deliveries = feed.select("*", _delivery_no(feed, "arrival_id", n_deliveries))
+    _replay(deliveries, "parquet", watch_feed, job)
 
 
 def replay_uploads(uploads: DataFrame, job: StreamingJob, n_deliveries: int = 3) -> None:
     """Run a job over stored CSV uploads (``file_id``, ``line_text``), delivered as files."""
-    inbox = working_folder(uploads.sparkSession)
-    writer = job(watch_readings(uploads.sparkSession, inbox))
-    for delivery in _in_parts(uploads, "file_id", n_deliveries):
-        delivery.select("line_text").write.mode("append").text(inbox)
+    deliveries = uploads.select(as_file_text(F.col("line_text")), _delivery_no(uploads, "file_id", n_deliveries))
+    _replay(deliveries, "text", watch_readings, job)
+
+
+def _replay(deliveries: DataFrame, file_format: str, watch: Callable[..., DataFrame], job: StreamingJob) -> None:
+    """Write all deliveries in one pass, then move them to the inbox one at a time."""
+    spark = deliveries.sparkSession
+    waiting, inbox = SharedPath(spark, working_folder(spark)) / "waiting", SharedPath(spark, working_folder(spark))
+    deliveries.write.save(str(waiting), file_format, partitionBy="delivery")
+    writer = job(watch(spark, str(inbox), recursiveFileLookup=True))
+    numbers = sorted(int(name.removeprefix("delivery=")) for name in waiting.names() if name.startswith("delivery="))
+    for number in numbers:
+        (waiting / f"delivery={number}").move_to(inbox / str(number))
+        catch_up(writer)
+    if not numbers:
         catch_up(writer)
 
 
-def _in_parts(rows: DataFrame, key: str, n_parts: int) -> list[DataFrame]:
-    """Split rows by ranges of a non-null key into parts of about equal size."""
+def _delivery_no(rows: DataFrame, key: str, n_parts: int) -> Column:
+    """The column ``delivery``, which splits rows by ranges of a non-null key into parts of about equal size."""
     shares = [part / n_parts for part in range(1, n_parts)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(key, shares)).first()[0] or [])) if shares else []
-    up_to = [F.lit(False), *(F.col(key) <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(this & ~previous) for previous, this in pairwise(up_to)]
+    cuts = (rows.agg(F.percentile_approx(key, shares)).first()[0] or []) if shares else []
+    return sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0)).alias("delivery")

@@ -112,9 +112,17 @@ def write_awkward_tables(folder: Path) -> str:
             for number, value in enumerate(chance.choices(["40", "70.5", "120", None, "", "NaN", "-5"], k=60))
         ],
         export_requests=[(number - 1, *request) for number, request in enumerate(_REQUESTS)],
+        incident_log=[_incident(number, chance) for number in range(80)],
     )
 
 
+def _incident(number: int, chance: random.Random) -> tuple:
+    start = chance.choice(_RUN_STARTS) + timedelta(minutes=5 * chance.randrange(30))
+    end = start + timedelta(minutes=chance.choice([-5, 0, 10, 45, 60, 30_000]))
+    times = chance.choices([(start, end), (None, end), (start, None), (datetime.min, _RUN_STARTS[1])], [20, 1, 1, 1])[0]
+    return number, chance.choice([*_PLACES, None]), chance.choice(["accident", "", None]), *times
+
+
 def _awkward_readings(chance: random.Random) -> list[dict]:
     rows = [row for start in _RUN_STARTS for sensor_id in _PLACES for row in _run(sensor_id, start, chance)]
     for field in READING_FIELDS:
