@@ -3,13 +3,17 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from jamline.settings import SettingError
+
 Job = Callable[..., DataFrame]
 
 _PACKAGES = ("jamline.plans", "jamline.reports", "jamline.models", "jamline.streaming")
+_SHARED_OPTIONS = ("jam_factor", "features", "start", "end")
 
 
 def named_jobs() -> dict[str, Job]:
@@ -27,6 +31,25 @@ def named_jobs() -> dict[str, Job]:
     }
 
 
+def prepare_job(name: str, /, **options: str) -> Job:
+    """A named job with options as users type them, checked before any row is read. Call it with (spark, data_dir).
+
+    Every job accepts ``jam_factor``, ``features``, ``start`` and ``end`` and uses those that bear on it, so that a
+    whole study can share them. What is not given keeps the job's own default. Other options must be the job's own.
+    """
+    job = named_jobs().get(name)
+    if job is None:
+        raise SettingError("bad_job", f"there is no job {name!r}; see 'jamline list'")
+    parameters = inspect.signature(job).parameters
+    own = [option for option in list(parameters)[2:] if option != "settings"]
+    if unknown := [option for option in options if option not in (*own, *_SHARED_OPTIONS)]:
+        raise SettingError("bad_option", f"{name} takes the options {[*_SHARED_OPTIONS, *own]}, not {unknown}")
+    arguments = {option: value for option, value in options.items() if option in own}
+    if "settings" in parameters:
+        arguments["settings"] = parameters["settings"].default.changed(*map(options.get, _SHARED_OPTIONS))
+    return partial(job, **arguments)
+
+
 def _is_job(function: Callable) -> bool:
     first_parameters = list(inspect.signature(function).parameters)[:2]
     return not function.__name__.startswith("_") and first_parameters == ["spark", "data_dir"]

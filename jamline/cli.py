@@ -8,17 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from jamline.catalog import named_jobs
+from jamline.catalog import named_jobs, prepare_job
 from jamline.functions.features import FEATURES, TIME_AND_WEATHER
 from jamline.functions.lines import LAYOUTS
 from jamline.models.week_rates import WeekRates
-from jamline.plans.export import export_csv
+from jamline.plans.accounting import DEFAULT_MAX_LOST, TooManyLostError, export_with_account
 from jamline.plans.inputs import PREVIEW_ROWS, first_covered, first_joined
 from jamline.settings import ExportSettings, SettingError
 from jamline.sources.csv_files import read_csv_inputs, read_top_speeds, watch_readings
 from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import write_table
-from jamline.sources.tables import watch_feed
+from jamline.sources.tables import DEFAULT_BATCH_BYTES, watch_feed
 from jamline.sources.training_text import stamped_path
 from jamline.sources.versioned import VersionedTable
 from jamline.streaming.alerts import JamAlerts
@@ -31,6 +31,7 @@ from jamline.streaming.validation import UploadGate
 from jamline.streaming.windows import JamWindows
 
 EXIT_REFUSED = 2
+EXIT_TOO_MANY_LOST = 3
 
 # Each streaming job with the reader of its inbox and the reader of the table that it looks things up in, if any.
 _WATCHERS = {
@@ -45,13 +46,16 @@ _WATCHERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code: 0, or 2 if a parameter or path was refused."""
+    """Run one command and return the exit code: 0, 2 if a parameter or path was refused, 3 if too much was lost."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
     except (SettingError, FileExistsError, FileNotFoundError) as error:
         print(f"jamline: {error}", file=sys.stderr)
         return EXIT_REFUSED
+    except TooManyLostError as error:
+        print(f"jamline: {error}", file=sys.stderr)
+        return EXIT_TOO_MANY_LOST
     return 0
 
 
@@ -70,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("end", nargs="?", help="last time to export; 2009 to 2014 unless both are given")
     export.add_argument("--stamp", action="store_true", help="append the run time to the target")
     export.add_argument("--strict", action="store_true", help="fail on a reading that cannot be labelled")
+    export.add_argument("--max-lost", type=float, default=DEFAULT_MAX_LOST, help="fail beyond this share of such ones")
     export.add_argument("--layout", choices=list(LAYOUTS), default="compact")
     export.add_argument("--zone", default="UTC", help="time zone of the sensors, for the feature timestamp")
     export.set_defaults(command=_export)
@@ -83,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a named job on a folder of Parquet tables")
     run.add_argument("job")
     run.add_argument("data_dir")
-    run.add_argument("options", nargs="*", metavar="name=value", help="options of the job, such as target=PATH")
+    run.add_argument("options", nargs="*", metavar="name=value", help="jam_factor, features, start, end, target, ...")
     run.add_argument("--output", help="write the result to this new Parquet table instead of showing it")
     run.set_defaults(command=_run)
 
@@ -93,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("target", help="folder of the job's tables and checkpoint")
     watch.add_argument("lookup", nargs="?", help="the saved model for scores, else the CSV list of top speeds")
     watch.add_argument("--every", help="keep running, with a batch as often as '1 minute'; else catch up and stop")
+    watch.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="split a backlog at this size")
     watch.add_argument("--jam-factor", default="0.5", help="for the jobs that read top speeds")
     watch.add_argument("--features", default=";".join(TIME_AND_WEATHER), help="for export")
     watch.set_defaults(command=_watch)
@@ -112,7 +118,8 @@ def _export(arguments: argparse.Namespace) -> None:
     options = {"layout": arguments.layout, "zone": arguments.zone, "strict": arguments.strict}
     settings = ExportSettings.parse(arguments.jam_factor, arguments.features, arguments.start, arguments.end, **options)
     target = stamped_path(arguments.target, datetime.now()) if arguments.stamp else arguments.target
-    export_csv(_session(), arguments.readings, arguments.top_speeds, target, settings)
+    inputs = read_csv_inputs(_session(), arguments.readings, arguments.top_speeds)
+    print(export_with_account(*inputs, settings, target, arguments.max_lost), file=sys.stderr)
     print(target)
 
 
@@ -128,14 +135,9 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job = named_jobs().get(arguments.job)
-    if job is None:
-        raise SettingError("bad_job", f"there is no job {arguments.job!r}; see 'jamline list'")
-    known = list(inspect.signature(job).parameters)[2:]
     options = {name: value for name, _, value in (option.partition("=") for option in arguments.options)}
-    if unknown := [name for name in options if name not in known]:
-        raise SettingError("bad_option", f"{arguments.job} takes the options {known}, not {unknown}")
-    result = job(_session(), arguments.data_dir, **options)
+    job = prepare_job(arguments.job, **options)
+    result = job(_session(), arguments.data_dir)
     if arguments.output:
         write_table(result, arguments.output)
     else:
@@ -152,7 +154,8 @@ def _watch(arguments: argparse.Namespace) -> None:
         SharedPath(spark, path).require_existing()
     lookups = [read_lookup(spark, arguments.lookup)] if read_lookup else []
     options = {"settings": settings} if read_lookup is read_top_speeds else {}
-    writer = job_type(spark, arguments.target, **options).writer(watch(spark, arguments.inbox), *lookups)
+    inbox = watch(spark, arguments.inbox, maxBytesPerTrigger=arguments.batch_bytes)
+    writer = job_type(spark, arguments.target, **options).writer(inbox, *lookups)
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:

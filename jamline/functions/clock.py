@@ -44,6 +44,11 @@ def year_month(time: Column) -> Column:
     )
 
 
+def date_text(time: Column) -> Column:
+    """The day of a time as ``yyyy-MM-dd``."""
+    return time.cast("date").cast("string")
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds on the wall clock from one time to a later one."""
     return (later - earlier).cast("bigint")

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from jamline.functions.labels import is_jam, label
 from jamline.functions.lines import LAYOUTS
-from jamline.functions.parsing import is_number, is_time, parse_number, parse_time
+from jamline.functions.parsing import computed_once, is_number, parse_number, parse_time
 from jamline.operators.readings import lies_in, with_speed, with_time
 from jamline.settings import DEFAULTS, ExportSettings, TimeWindow
 from jamline.sources.tables import load_inputs
 
+# What can become of a reading: one of the rejections, which are tested in this order, or one of the other two.
+REJECTIONS = ("bad_ts", "bad_velocity", "no_maximum", "bad_maximum")
+OUTSIDE = "outside"
+LABELLED = "labelled"
+
 
 def attach_top_speeds(readings: DataFrame, top_speeds: DataFrame, how: str = "left") -> DataFrame:
     """Pair each reading with every list row of the identical sensor id. ``0413`` does not match ``413``."""
@@ -29,14 +34,21 @@ def labelled_examples(
     All input columns stay, and ``measured_at``, ``speed``, ``top_speed``, ``jam`` and ``label`` are added.
     Readings that cannot be labelled are dropped, or fail the job if the settings are strict.
     """
-    pair_up = _pairs_or_error if settings.strict else _usable_pairs
-    jam = is_jam(F.col("speed"), F.col("top_speed"), settings.jam_factor)
-    return pair_up(readings, top_speeds, settings.window).withColumns({"jam": jam, "label": label(jam)})
+    if settings.strict:
+        return _with_label(_pairs_or_error(readings, top_speeds, settings.window), settings)
+    return label_measurements(with_speed(with_time(readings, settings.window)), top_speeds, settings)
+
 
+def label_measurements(measured: DataFrame, top_speeds: DataFrame, settings: ExportSettings = DEFAULTS) -> DataFrame:
+    """Pair rows that already have ``measured_at`` and ``speed`` with their numeric top speeds, and label them."""
+    listed = F.col("max_velocity")
+    usable = top_speeds.where(is_number(listed)).withColumn("top_speed", parse_number(listed))
+    return _with_label(attach_top_speeds(measured, usable, "inner"), settings)
 
-def load_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The examples of a data folder under the default settings."""
-    return labelled_examples(*load_inputs(spark, data_dir))
+
+def load_examples(spark: SparkSession, data_dir: str, settings: ExportSettings = DEFAULTS) -> DataFrame:
+    """The examples of a data folder."""
+    return labelled_examples(*load_inputs(spark, data_dir), settings)
 
 
 def training_line(settings: ExportSettings) -> Column:
@@ -49,43 +61,51 @@ def training_lines(readings: DataFrame, top_speeds: DataFrame, settings: ExportS
     return labelled_examples(readings, top_speeds, settings).select(training_line(settings))
 
 
-def with_rejection_reason(readings: DataFrame, top_speeds: DataFrame, settings: ExportSettings) -> DataFrame:
-    """Add ``reason``, which says why a reading cannot be labelled. Each reading stays exactly once.
+def with_outcome(readings: DataFrame, top_speeds: DataFrame, settings: ExportSettings) -> DataFrame:
+    """Add what becomes of a reading, its ``outcome``. Each reading stays exactly once.
 
-    It is the first that applies of ``bad_ts``, ``bad_velocity``, ``no_maximum`` and ``bad_maximum``, and null
-    for readings that can be labelled or lie outside the window. One numeric top speed is enough for a sensor,
-    unless the settings are strict: then all its entries must be numeric.
+    ``measured_at``, ``speed`` and the sensor's numeric ``top_speeds`` are added too. One of those is enough,
+    unless the settings are strict: then all the sensor's entries must be numeric.
     """
-    combine = F.bool_and if settings.strict else F.bool_or
-    listed = top_speeds.groupBy("sensor_id_mv").agg(combine(is_number(F.col("max_velocity"))).alias("usable"))
-    reason = _rejection_reason(settings.window, usable_maximum=F.col("usable"))
-    return attach_top_speeds(readings, listed).select(*readings.columns, reason.alias("reason"))
+    entry = F.col("max_velocity")
+    usable = (F.bool_and if settings.strict else F.bool_or)(is_number(entry)).alias("usable")
+    listed = top_speeds.groupBy("sensor_id_mv").agg(usable, F.collect_list(parse_number(entry)).alias("top_speeds"))
+    time, speed = parse_time(F.col("ts")), parse_number(F.col("velocity"))
+    parsed = readings.withColumn("measured_at", computed_once(time)).withColumn("speed", computed_once(speed))
+    outcome = _outcome(F.col("measured_at"), F.col("speed"), F.col("usable"), settings.window)
+    return attach_top_speeds(parsed, listed).select(*parsed.columns, "top_speeds", outcome.alias("outcome"))
+
 
+def labelled_outcomes(judged: DataFrame, settings: ExportSettings) -> DataFrame:
+    """Turn the labelled rows of :func:`with_outcome` into their examples. The others stay once; ignore their label."""
+    top_speed = F.explode_outer(F.when(F.col("outcome") == LABELLED, F.col("top_speeds")))
+    return _with_label(judged.withColumn("top_speed", top_speed), settings)
 
-def _rejection_reason(window: TimeWindow, usable_maximum: Column) -> Column:
+
+def _with_label(pairs: DataFrame, settings: ExportSettings) -> DataFrame:
+    jam = is_jam(F.col("speed"), F.col("top_speed"), settings.jam_factor)
+    return pairs.withColumns({"jam": jam, "label": label(jam)})
+
+
+def _outcome(time: Column, speed: Column, usable_maximum: Column, window: TimeWindow) -> Column:
     return (
-        F.when(~is_time(F.col("ts")), "bad_ts")
-        .when(~lies_in(F.col("ts"), window), None)
-        .when(~is_number(F.col("velocity")), "bad_velocity")
+        F.when(time.isNull(), "bad_ts")
+        .when(~lies_in(F.col("ts"), window), OUTSIDE)
+        .when(speed.isNull(), "bad_velocity")
         .when(F.col("sensor_id_mv").isNull(), "no_maximum")
         .when(~usable_maximum, "bad_maximum")
+        .otherwise(LABELLED)
     )
 
 
-def _usable_pairs(readings: DataFrame, top_speeds: DataFrame, window: TimeWindow) -> DataFrame:
-    listed = F.col("max_velocity")
-    usable = top_speeds.where(is_number(listed)).withColumn("top_speed", parse_number(listed))
-    return attach_top_speeds(with_speed(with_time(readings, window)), usable, "inner")
-
-
 def _pairs_or_error(readings: DataFrame, top_speeds: DataFrame, window: TimeWindow) -> DataFrame:
-    reason = _rejection_reason(window, usable_maximum=is_number(F.col("max_velocity")))
-    message = F.format_string("%s: cannot label the reading of sensor %s at %s", reason, "sensor_id", "ts")
-    # Check and filter are one predicate; a filter of its own could run first and hide the offenders.
-    keep = F.when(reason.isNull(), lies_in(F.col("ts"), window)).otherwise(F.raise_error(message))
     typed = {
         "measured_at": parse_time(F.col("ts")),
         "speed": parse_number(F.col("velocity")),
         "top_speed": parse_number(F.col("max_velocity")),
     }
+    outcome = _outcome(typed["measured_at"], typed["speed"], typed["top_speed"].isNotNull(), window)
+    message = F.format_string("%s: cannot label the reading of sensor %s at %s", outcome, "sensor_id", "ts")
+    # Check and filter are one predicate; a filter of its own could run first and hide the offenders.
+    keep = F.when(outcome.isin(LABELLED, OUTSIDE), lies_in(F.col("ts"), window)).otherwise(F.raise_error(message))
     return attach_top_speeds(readings, top_speeds).where(keep).withColumns(typed)

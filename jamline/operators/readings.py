@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamline.functions.parsing import computed_once, parse_integer, parse_number, parse_time
+from jamline.functions.parsing import computed_once, is_positive, parse_integer, parse_number, parse_time
 from jamline.settings import ARCHIVE_SPAN, SENSOR_ID_RANGE, TimeWindow
 
 
@@ -40,6 +40,11 @@ def with_speed(readings: DataFrame) -> DataFrame:
     return _with_value(readings, "speed", parse_number(F.col("velocity")))
 
 
+def moving_series(readings: DataFrame, window: TimeWindow = ARCHIVE_SPAN) -> DataFrame:
+    """The part of :func:`sensor_series` with a finite ``speed`` above 0."""
+    return with_speed(sensor_series(readings, window)).where(is_positive(F.col("speed")))
+
+
 def with_position(readings: DataFrame) -> DataFrame:
     """Readings whose coordinates lie on the globe, as ``lat`` and ``lon``."""
     with_lat = _with_value(readings, "lat", parse_number(F.col("latitude")))

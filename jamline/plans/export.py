@@ -1,6 +1,7 @@
 """Export a training set: join, filter, label, encode and write, in one pass over the readings."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -23,6 +24,16 @@ MORNING_RUNS = (
     (datetime(2017, 2, 5, 11, 1), 0.7),
 )
 
+# The default settings of the named exports that differ from the usual ones.
+SPEED_AND_TIME = ExportSettings(features=["hour", "weekday", "period", "velocity"])
+_ALL_FEATURES = ExportSettings(features=FEATURES)
+_LABELS_ONLY = ExportSettings(features=())
+_HOUR_ONLY = ExportSettings(features=["hour"])
+_PADDED = ExportSettings(features=["sensor_id", "hour", "registration", "rainfall", "completeness"], layout="padded")
+_ONE_PERIOD = ExportSettings.parse(
+    "0.55", "latitude;velocity;hour;completeness;hour", "2012-02-29T18:00:00", "2013-10-27T02:30:00"
+)
+
 
 def export(readings: DataFrame, top_speeds: DataFrame, settings: ExportSettings, target: str) -> DataFrame:
     """Write the training set to a new text folder and return its lines. An existing target is refused."""
@@ -60,82 +71,60 @@ def export_runs(
 
 
 def build_training_set(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    jam_factor: str = "0.5",
-    features: str = "hour;weekday;period;rainfall;temperature",
-    start: str | None = None,
-    end: str | None = None,
-    target: str | None = None,
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Export the whole archive as a labelled training set of time and weather features."""
-    settings = ExportSettings.parse(jam_factor, features, start, end)
     return export(*load_inputs(spark, data_dir), settings, output_path(spark, target, "training-set"))
 
 
-def export_all_features(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def export_all_features(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = _ALL_FEATURES, target: str | None = None
+) -> DataFrame:
     """Export the whole archive with all sixteen features."""
-    settings = ExportSettings(features=FEATURES)
     return export(*load_inputs(spark, data_dir), settings, output_path(spark, target, "all-features"))
 
 
-def export_labels_only(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def export_labels_only(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = _LABELS_ONLY, target: str | None = None
+) -> DataFrame:
     """Export the labels without any feature, the smallest training set there is."""
-    settings = ExportSettings(features=())
     return export(*load_inputs(spark, data_dir), settings, output_path(spark, target, "labels"))
 
 
 def export_padded_layout(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    jam_factor: str = "0.5",
-    features: str = "sensor_id;hour;registration;rainfall;completeness",
-    target: str | None = None,
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = _PADDED, target: str | None = None
 ) -> DataFrame:
     """Export in the padded layout, for consumers that find a feature by its slot."""
-    settings = ExportSettings.parse(jam_factor, features, layout="padded")
     return export(*load_inputs(spark, data_dir), settings, output_path(spark, target, "padded"))
 
 
 def export_time_window(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    jam_factor: str = "0.55",
-    features: str = "latitude;velocity;hour;completeness;hour",
-    start: str = "2012-02-29T18:00:00",
-    end: str = "2013-10-27T02:30:00",
-    target: str | None = None,
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = _ONE_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Export one period with the jam factor and features that the caller typed."""
-    settings = ExportSettings.parse(jam_factor, features, start, end)
     return export(*load_inputs(spark, data_dir), settings, output_path(spark, target, "time-window"))
 
 
 def export_from_csv_files(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    jam_factor: str = "0.5",
-    features: str = "velocity;period;hour;weekday",
-    target: str | None = None,
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = SPEED_AND_TIME, target: str | None = None
 ) -> DataFrame:
     """Export straight from the uploaded CSV files of readings and top speeds."""
-    settings = ExportSettings.parse(jam_factor, features)
     readings_path = restore_files(load_table(spark, data_dir, "reading_lines"))
     top_speeds_path = restore_files(load_table(spark, data_dir, "max_velocity_lines"))
     return export_csv(spark, readings_path, top_speeds_path, output_path(spark, target, "from-csv"), settings)
 
 
-def export_current_run(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Export the default training set into a sub-folder of the target that is named by the current time."""
+def export_current_run(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Export a training set into a sub-folder of the target that is named by the current time."""
     folder = stamped_path(f"{output_path(spark, target, 'runs')}/", datetime.now())
-    return export(*load_inputs(spark, data_dir), DEFAULTS, folder)
+    return export(*load_inputs(spark, data_dir), settings, folder)
 
 
-def export_run_stamped(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Export the hour feature for each of a morning's runs, never overwriting an earlier run."""
-    runs = [(run_time, ExportSettings(jam_factor, ["hour"])) for run_time, jam_factor in MORNING_RUNS]
+def export_run_stamped(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = _HOUR_ONLY, target: str | None = None
+) -> DataFrame:
+    """Export once for each of a morning's runs, under that run's own jam factor, never overwriting an earlier run."""
+    runs = [(run_time, replace(settings, jam_factor=jam_factor)) for run_time, jam_factor in MORNING_RUNS]
     return export_runs(*load_inputs(spark, data_dir), runs, f"{output_path(spark, target, 'runs')}/")

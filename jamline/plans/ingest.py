@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamline.functions.clock import wall_time
 from jamline.functions.parsing import parse_finite, parse_time
+from jamline.operators.examples import label_measurements, training_line
+from jamline.settings import ExportSettings
 from jamline.sources.csv_files import restore_files, watch_readings
+from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import output_path
 from jamline.sources.tables import MEASUREMENTS, READING_FIELDS, READING_SCHEMA, load_table
+from jamline.sources.training_text import read_values, write_lines
 from jamline.streaming.batches import catch_up, file_writer
 
 _STORED_SCHEMA = (
@@ -14,6 +19,10 @@ _STORED_SCHEMA = (
     f"rejected struct<{READING_SCHEMA}, reason string>, route string, year int"
 )
 
+_THREE_YEARS = ExportSettings.parse(
+    "0.5", "temperature;rainfall;velocity;weekday;timestamp", "2010-07-01T00:00:00", "2013-06-30T23:59:59"
+)
+
 
 class TypedReadings:
     """Readings with a real time and numbers, divided by year, and a quarantine for those that have no place.
@@ -39,6 +48,22 @@ class TypedReadings:
         """The other readings as delivered, with the ``reason`` ``bad_ts`` or ``no_sensor``."""
         return self._part("quarantine").select("rejected.*")
 
+    def examples(self, top_speeds: DataFrame, settings: ExportSettings) -> DataFrame:
+        """The examples of the stored readings that have a velocity. Only the years of the window are read."""
+        window = settings.window
+        in_years = F.col("year").between(window.start.year, window.end.year)
+        stored = self.accepted().where(in_years & F.col("ts").between(wall_time(window.start), wall_time(window.end)))
+        measured = stored.where(F.col("velocity").isNotNull()).select(
+            *(F.col(name).cast("string") for name in READING_FIELDS),
+            F.col("ts").alias("measured_at"),
+            F.col("velocity").alias("speed"),
+        )
+        return label_measurements(measured, top_speeds, settings)
+
+    def export(self, top_speeds: DataFrame, settings: ExportSettings, target: str) -> None:
+        """Write the lines of :meth:`examples` to a new text folder. Values keep their worth, not their spelling."""
+        write_lines(self.examples(top_speeds, settings).select(training_line(settings)), target)
+
     def _part(self, route: str) -> DataFrame:
         return self._spark.read.schema(_STORED_SCHEMA).parquet(f"{self._path}/rows").where(F.col("route") == route)
 
@@ -62,3 +87,15 @@ def ingest_readings_table(spark: SparkSession, data_dir: str, *, target: str | N
     table = TypedReadings(spark, target)
     table.load(restore_files(load_table(spark, data_dir, "reading_lines"), f"{target}/uploads"))
     return table.accepted().drop("year")
+
+
+def export_from_typed_table(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = _THREE_YEARS, target: str | None = None
+) -> DataFrame:
+    """Store the uploads in ``target/table``, export a period from there to ``target/lines``, and return its values."""
+    target = output_path(spark, target, "typed-export")
+    SharedPath(spark, f"{target}/lines").require_new()
+    ingest_readings_table(spark, data_dir, target=f"{target}/table")
+    top_speeds = load_table(spark, data_dir, "max_velocities")
+    TypedReadings(spark, f"{target}/table").export(top_speeds, settings, f"{target}/lines")
+    return read_values(spark, f"{target}/lines", settings.features).withColumnRenamed("timestamp", "epoch_millis")

@@ -46,8 +46,10 @@ def _folder_name(sensor_id: Column) -> Column:
     return F.when(matches(sensor_id, "[0-9]{1,32}"), sensor_id).otherwise(F.sha2(sensor_id, 256))
 
 
-def export_per_sensor(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def export_per_sensor(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Write a separate training set for every sensor and return all their lines."""
     target = output_path(spark, target, "per-sensor")
-    export_by_sensor(*load_inputs(spark, data_dir), DEFAULTS, target)
+    export_by_sensor(*load_inputs(spark, data_dir), settings, target)
     return read_by_sensor(spark, target)

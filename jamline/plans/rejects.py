@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from jamline.functions.features import TIME_OF_WEEK
 from jamline.functions.lines import line_counts
-from jamline.operators.examples import labelled_examples, training_line, with_rejection_reason
-from jamline.plans.export import export
+from jamline.operators.examples import (
+    LABELLED,
+    OUTSIDE,
+    REJECTIONS,
+    labelled_examples,
+    labelled_outcomes,
+    training_line,
+    with_outcome,
+)
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.csv_files import is_blank, with_reading_fields
+from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import output_path, write_table
 from jamline.sources.tables import load_inputs, load_table
-from jamline.sources.training_text import write_lines
+from jamline.sources.training_text import read_lines, write_lines
 
 
 def export_and_quarantine(
@@ -21,13 +29,28 @@ def export_and_quarantine(
 ) -> DataFrame:
     """Write the training set to ``target/lines`` and the rejected readings to the table ``target/quarantine``.
 
-    Every reading is exported, rejected or outside the window. Returns the quarantine: the readings as
-    delivered, with a ``reason``.
+    Every reading is exported, rejected or outside the window, and one pass routes them all. Returns the
+    quarantine: the readings as delivered, with a ``reason``.
     """
-    lenient = replace(settings, strict=False)
-    export(readings, top_speeds, lenient, f"{target}/lines")
-    rejected = with_rejection_reason(readings, top_speeds, lenient).where(F.col("reason").isNotNull())
-    return write_table(rejected, f"{target}/quarantine")
+    spark, outcome = readings.sparkSession, F.col("outcome")
+    root = SharedPath(spark, target)
+    for name in ("lines", "quarantine"):
+        (root / name).require_new()
+    judged = with_outcome(readings, top_speeds, replace(settings, strict=False)).where(outcome != OUTSIDE)
+    rejection = F.struct(*readings.columns, outcome.alias("reason"))
+    routed = labelled_outcomes(judged, settings).select(
+        F.when(outcome == LABELLED, training_line(settings)).otherwise(F.to_json(rejection)).alias("line"),
+        (outcome == LABELLED).alias("labelled"),
+    )
+    draft = root.new_temporary_folder("_draft") / "routed"
+    routed.write.partitionBy("labelled").text(str(draft))
+    exported, rejected = draft / "labelled=true", draft / "labelled=false"
+    exported.make_folder()
+    rejected.make_folder()
+    parsed = F.from_json("line", judged.select(rejection).schema[0].dataType)
+    quarantine = write_table(read_lines(spark, str(rejected)).select(F.inline(F.array(parsed))), f"{target}/quarantine")
+    exported.move_to(root / "lines")
+    return quarantine
 
 
 def export_whole_files(uploads: DataFrame, top_speeds: DataFrame, settings: ExportSettings, target: str) -> DataFrame:
@@ -58,9 +81,10 @@ def export_whole_files(uploads: DataFrame, top_speeds: DataFrame, settings: Expo
 
 def _file_verdicts(readings: DataFrame, top_speeds: DataFrame, settings: ExportSettings) -> DataFrame:
     is_row = ~is_blank(F.col("line_text"))
-    offends = is_row & F.col("reason").isNotNull()
+    offends = is_row & F.col("reason").isin(*REJECTIONS)
     return (
-        with_rejection_reason(readings, top_speeds, replace(settings, strict=True))
+        with_outcome(readings, top_speeds, replace(settings, strict=True))
+        .withColumnRenamed("outcome", "reason")
         .groupBy("file_id")
         .agg(
             F.when(F.bool_or(offends), "failed").otherwise("written").alias("status"),
@@ -71,16 +95,24 @@ def _file_verdicts(readings: DataFrame, top_speeds: DataFrame, settings: ExportS
     )
 
 
-def export_with_quarantine(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def export_with_quarantine(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Export what can be labelled and return the rest of the archive, each reading with its reason."""
-    return export_and_quarantine(*load_inputs(spark, data_dir), DEFAULTS, output_path(spark, target, "checked"))
+    return export_and_quarantine(*load_inputs(spark, data_dir), settings, output_path(spark, target, "checked"))
 
 
-def export_strict_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def export_strict_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ExportSettings = ExportSettings(features=TIME_OF_WEEK),
+    target: str | None = None,
+) -> DataFrame:
     """Export each uploaded file all or nothing, and report which files failed."""
     return export_whole_files(
         load_table(spark, data_dir, "reading_lines"),
         load_table(spark, data_dir, "max_velocities"),
-        ExportSettings(features=TIME_OF_WEEK),
+        settings,
         output_path(spark, target, "strict"),
     )

@@ -8,8 +8,9 @@ from jamline.functions.features import COPIED_FEATURES, feature_text, feature_va
 from jamline.functions.labels import threshold
 from jamline.functions.lines import LAYOUTS, tokens
 from jamline.functions.parsing import parse_number, parse_time
-from jamline.operators.examples import attach_top_speeds, labelled_examples, load_examples
+from jamline.operators.examples import attach_top_speeds, load_examples
 from jamline.operators.readings import with_time
+from jamline.plans.export import SPEED_AND_TIME
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.tables import READING_FIELDS, load_inputs, load_table
 
@@ -20,31 +21,27 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("sensor_id", "ts", parse_time(F.col("ts")).alias("measured_at"))
 
 
-def filter_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the readings whose time is valid and lies in the default window."""
-    return with_time(load_table(spark, data_dir, "readings")).select(*READING_FIELDS)
+def filter_time_window(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
+    """Keep the readings whose time is valid and lies in the window."""
+    return with_time(load_table(spark, data_dir, "readings"), settings.window).select(*READING_FIELDS)
 
 
-def jam_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_threshold(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Show the speed below which each joined reading counts as a jam, null without a numeric top speed."""
-    limit = threshold(parse_number(F.col("max_velocity")), DEFAULTS.jam_factor)
+    limit = threshold(parse_number(F.col("max_velocity")), settings.jam_factor)
     readings, top_speeds = load_inputs(spark, data_dir)
     joined = attach_top_speeds(readings, top_speeds.withColumn("threshold", limit))
     return joined.select("sensor_id", "ts", "max_velocity", "threshold")
 
 
-def label_jam(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_jam(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Show the label of every example beside the two speeds that decide it."""
-    return load_examples(spark, data_dir).select("sensor_id", "ts", "velocity", "max_velocity", "label")
+    return load_examples(spark, data_dir, settings).select("sensor_id", "ts", "velocity", "max_velocity", "label")
 
 
-def select_features(
-    spark: SparkSession, data_dir: str, *, jam_factor: str = "0.5", features: str = "velocity;period;hour;weekday"
-) -> DataFrame:
+def select_features(spark: SparkSession, data_dir: str, *, settings: ExportSettings = SPEED_AND_TIME) -> DataFrame:
     """Show the label and the requested features of every example as numbers, in export order."""
-    settings = ExportSettings.parse(jam_factor, features)
-    examples = labelled_examples(*load_inputs(spark, data_dir), settings)
-    return examples.select("label", *feature_values(*settings.features))
+    return load_examples(spark, data_dir, settings).select("label", *feature_values(*settings.features))
 
 
 def features_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +50,16 @@ def features_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select(*(feature_text(name).alias(name) for name in COPIED_FEATURES))
 
 
-def index_feature_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ``index:value`` tokens of every example, one column per default feature."""
-    numbered = (token.alias(name) for name, token in zip(DEFAULTS.features, tokens(DEFAULTS.features)))
-    return load_examples(spark, data_dir).select("label", *numbered)
+def index_feature_tokens(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
+    """Show the ``index:value`` tokens of every example, one column per feature."""
+    numbered = (token.alias(name) for name, token in zip(settings.features, tokens(settings.features)))
+    return load_examples(spark, data_dir, settings).select("label", *numbered)
 
 
-def format_training_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_training_line(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Show the line of every example in both layouts, without writing anything."""
-    lines = (layout(F.col("label"), DEFAULTS.features).alias(name) for name, layout in LAYOUTS.items())
-    return load_examples(spark, data_dir).select("sensor_id", "ts", *lines)
+    lines = (layout(F.col("label"), settings.features).alias(name) for name, layout in LAYOUTS.items())
+    return load_examples(spark, data_dir, settings).select("sensor_id", "ts", *lines)
 
 
 def feature_epoch_millis(spark: SparkSession, data_dir: str, *, zone: str = "Europe/Berlin") -> DataFrame:

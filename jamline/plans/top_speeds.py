@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.labels import is_jam, label
-from jamline.functions.parsing import is_positive
 from jamline.operators.examples import labelled_examples
-from jamline.operators.readings import sensor_series, with_speed
+from jamline.operators.readings import moving_series, sensor_series, with_speed
 from jamline.operators.revisions import final_revisions, merge_revisions, with_top_speed_in_force
 from jamline.settings import ARCHIVE_SPAN, DEFAULTS, ExportSettings, TimeWindow
 from jamline.sources.csv_files import write_top_speeds
@@ -20,7 +19,7 @@ def measured_top_speeds(readings: DataFrame, window: TimeWindow = ARCHIVE_SPAN)
 
     Empty sensor ids are left out, because a CSV list cannot tell them from null.
     """
-    moving = with_speed(sensor_series(readings, window)).where((F.col("sensor_id") != "") & is_positive(F.col("speed")))
+    moving = moving_series(readings, window).where(F.col("sensor_id") != "")
     first_fastest = F.min(F.struct((-F.col("speed")).alias("negated"), "measured_at"))
     return moving.groupBy(F.col("sensor_id").alias("sensor_id_mv")).agg(
         (-first_fastest["negated"]).alias("max_velocity"),
@@ -57,26 +56,31 @@ def label_historically(
     return in_force.withColumns({"jam": jam, "label": label(jam)})
 
 
-def derive_max_velocities(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def derive_max_velocities(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Derive each sensor's top speed from its readings and write it as the CSV list that exports read."""
-    measured = materialize(measured_top_speeds(load_table(spark, data_dir, "readings")))
+    measured = materialize(measured_top_speeds(load_table(spark, data_dir, "readings"), settings.window))
     write_top_speeds(measured, output_path(spark, target, "top-speeds"))
     return measured
 
 
-def relabel_after_revisions(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def relabel_after_revisions(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Store the list of top speeds with the pending edits merged in, and show how the edited sensors' labels change."""
     readings, top_speeds = load_inputs(spark, data_dir)
     revisions = load_table(spark, data_dir, "max_velocity_revisions")
     stored = VersionedTable(spark, output_path(spark, target, "revised-top-speeds"), TOP_SPEED_SCHEMA)
     stored.replace(merge_revisions(stored.read() if stored.version else top_speeds, revisions))
     edited = final_revisions(revisions).select("sensor_id_mv", F.col("top_speed").alias("new_max_velocity"))
-    return label_changes(readings, top_speeds, stored.read(), edited).withColumnRenamed("sensor_id_mv", "sensor_id")
+    changes = label_changes(readings, top_speeds, stored.read(), edited, settings)
+    return changes.withColumnRenamed("sensor_id_mv", "sensor_id")
 
 
-def label_as_of_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_as_of_revisions(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Label each reading against the top speed that was in force when it was measured."""
     revisions = load_table(spark, data_dir, "max_velocity_revisions")
-    return label_historically(*load_inputs(spark, data_dir), revisions).select(
+    return label_historically(*load_inputs(spark, data_dir), revisions, settings).select(
         "sensor_id", "ts", "velocity", F.col("top_speed").alias("max_velocity"), "revision_id", "label"
     )

@@ -38,13 +38,17 @@ def summarise_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def labelled_feature_table(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def labelled_feature_table(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Store the labelled examples as a typed Parquet table and return it."""
-    return write_table(typed_examples(*load_inputs(spark, data_dir)), output_path(spark, target, "examples"))
+    return write_table(typed_examples(*load_inputs(spark, data_dir), settings), output_path(spark, target, "examples"))
 
 
-def read_back_training_set(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Export the default training set, load it the way a trainer would, and summarise what it sees."""
+def read_back_training_set(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Export a training set, load it the way a trainer would, and summarise what it sees."""
     target = output_path(spark, target, "training-set")
-    export(*load_inputs(spark, data_dir), DEFAULTS, target)
-    return summarise_vectors(read_vectors(spark, target, len(DEFAULTS.features)))
+    export(*load_inputs(spark, data_dir), settings, target)
+    return summarise_vectors(read_vectors(spark, target, len(settings.features)))

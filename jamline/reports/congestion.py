@@ -14,6 +14,7 @@ from jamline.operators.examples import load_examples
 from jamline.operators.medians import exact_medians
 from jamline.operators.runs import state_runs
 from jamline.operators.slots import count_slots, slot_bitmaps
+from jamline.settings import DEFAULTS, ExportSettings
 
 
 def typical_week(examples: DataFrame) -> DataFrame:
@@ -82,21 +83,21 @@ def _in_words(flag: Column, if_true: str, if_false: str) -> Column:
     return F.when(flag, if_true).when(~flag, if_false).otherwise("unknown")
 
 
-def jam_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_week_profile(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Give each sensor's typical week: jam share and median speed by weekday and hour."""
-    return typical_week(load_examples(spark, data_dir))
+    return typical_week(load_examples(spark, data_dir, settings))
 
 
-def jam_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_rate_by_weather(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Show how rain and frost change the jam share in each period of the day."""
-    return weather_effects(load_examples(spark, data_dir))
+    return weather_effects(load_examples(spark, data_dir, settings))
 
 
-def top_jammed_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_jammed_sensors(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Rank each year's ten worst bottlenecks by the time they spent in jams."""
-    return rank_bottlenecks(load_examples(spark, data_dir))
+    return rank_bottlenecks(load_examples(spark, data_dir, settings))
 
 
-def jam_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_episodes(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Turn the labelled readings into jam episodes with their start, end and depth."""
-    return find_episodes(load_examples(spark, data_dir))
+    return find_episodes(load_examples(spark, data_dir, settings))

@@ -10,6 +10,7 @@ from jamline.functions.labels import is_jam, jam_counts, jam_totals
 from jamline.functions.moments import correlation
 from jamline.operators.examples import load_examples
 from jamline.operators.rollups import by_position, calendar_rollup, name_positions
+from jamline.settings import DEFAULTS, ExportSettings
 
 
 def sweep_jam_factors(examples: DataFrame, percents: Sequence[int] = range(5, 101, 5)) -> DataFrame:
@@ -50,16 +51,16 @@ def correlate_with_label(examples: DataFrame, features: Sequence[str] = FEATURES
     return name_positions(coefficients, "feature", features, ["n_examples"])
 
 
-def jam_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_factor_sweep(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Compare the class balance under twenty jam factors."""
-    return sweep_jam_factors(load_examples(spark, data_dir))
+    return sweep_jam_factors(load_examples(spark, data_dir, settings))
 
 
-def label_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_balance_rollup(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Report the size and class balance of the training set by month, by year and overall."""
-    return class_balance(load_examples(spark, data_dir))
+    return class_balance(load_examples(spark, data_dir, settings))
 
 
-def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_label_correlation(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Measure how each of the sixteen features goes with the label, which also exposes leakage."""
-    return correlate_with_label(load_examples(spark, data_dir))
+    return correlate_with_label(load_examples(spark, data_dir, settings))

@@ -9,7 +9,7 @@ from jamline.functions.clock import QUARTER_HOUR, seconds_between, slot_number
 from jamline.functions.parsing import is_finite
 from jamline.operators.readings import sensor_series, with_position, with_speed
 from jamline.operators.runs import state_runs
-from jamline.settings import ARCHIVE_SPAN, TimeWindow
+from jamline.settings import ARCHIVE_SPAN, DEFAULTS, ExportSettings, TimeWindow
 from jamline.sources.scratch import materialize
 from jamline.sources.tables import load_table
 
@@ -73,16 +73,16 @@ def register_positions(readings: DataFrame, window: TimeWindow = ARCHIVE_SPAN) -
     return positions.join(main, "sensor_id").select(*positions.columns, (rank == F.col("best")).alias("is_main"))
 
 
-def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_outages(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """List the stretches of over a quarter of an hour in which a sensor was silent."""
-    return find_outages(load_table(spark, data_dir, "readings"))
+    return find_outages(load_table(spark, data_dir, "readings"), window=settings.window)
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Find detectors that keep repeating one speed and so produce false labels."""
-    return find_stuck_runs(load_table(spark, data_dir, "readings"))
+    return find_stuck_runs(load_table(spark, data_dir, "readings"), window=settings.window)
 
 
-def sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_positions(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Register where each sensor has stood, which shows moves and stray coordinates."""
-    return register_positions(load_table(spark, data_dir, "readings"))
+    return register_positions(load_table(spark, data_dir, "readings"), window=settings.window)

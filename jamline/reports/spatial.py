@@ -13,6 +13,7 @@ from jamline.operators.proximity import nearby_pairs
 from jamline.operators.readings import with_position
 from jamline.operators.regions import label_regions, pack_cell, unpack_cell
 from jamline.operators.slots import count_slots, slot_bitmaps
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import materialize
 
 _REGION_CELLS_PER_DEGREE = 200
@@ -60,13 +61,15 @@ def find_regions(examples: DataFrame) -> DataFrame:
     """
     place = (grid_cell(F.col(axis), _REGION_CELLS_PER_DEGREE) for axis in ("lat", "lon"))
     cell = pack_cell(slot_number(F.col("measured_at"), FIVE_MINUTES), *place)
-    marks = materialize(with_position(examples.where("jam")).select(cell.alias("cell"), "sensor_id").distinct())
+    jams = with_position(examples.where("jam"))
+    marks = materialize(jams.groupBy(cell.alias("cell")).agg(F.collect_set("sensor_id").alias("sensors")))
     regions = (
         marks.join(label_regions(marks), "cell")
+        .select("region", "cell", F.posexplode("sensors").alias("sensor_no", "sensor_id"))
         .groupBy("region")
         .agg(
             F.max("cell").alias("last_cell"),
-            F.count_distinct("cell").alias("n_cells"),
+            F.count_if(F.col("sensor_no") == 0).alias("n_cells"),
             F.count_distinct("sensor_id").alias("n_sensors"),
         )
     )
@@ -92,16 +95,16 @@ def _median_positions(seen: DataFrame) -> DataFrame:
     return medians.groupBy("sensor_id").pivot("axis", ["lat", "lon"]).max("median")
 
 
-def jam_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_grid_map(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Map congestion on a grid of hundredths of a degree, by period of the day."""
-    return congestion_grid(load_examples(spark, data_dir))
+    return congestion_grid(load_examples(spark, data_dir, settings))
 
 
-def neighbour_jam_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_jam_overlap(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Find sensors within 500 m of each other and count how often they jam together."""
-    return neighbour_overlaps(load_examples(spark, data_dir))
+    return neighbour_overlaps(load_examples(spark, data_dir, settings))
 
 
-def jam_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_regions(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Group jams that touch in space and time into whole congestion events."""
-    return find_regions(load_examples(spark, data_dir))
+    return find_regions(load_examples(spark, data_dir, settings))

@@ -1,14 +1,16 @@
 """Volume, speed and coverage of the readings, whatever their labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jamline.functions.clock import HOUR, slot_number, slot_start
+from jamline.functions.clock import FIVE_MINUTES, HOUR, QUARTER_HOUR, slot_number, slot_start
 from jamline.functions.features import feature_values
 from jamline.functions.parsing import is_positive
-from jamline.operators.readings import sensor_series, with_speed
+from jamline.operators.readings import moving_series, sensor_series
 from jamline.operators.rollups import calendar_rollup
-from jamline.settings import ARCHIVE_SPAN, TimeWindow
+from jamline.settings import ARCHIVE_SPAN, DEFAULTS, ExportSettings, TimeWindow
 from jamline.sources.tables import load_table
 
 
@@ -34,11 +36,39 @@ def condense_to_hours(readings: DataFrame, window: TimeWindow = ARCHIVE_SPAN) ->
     return hours.withColumn("hour_start", slot_start(F.col("hour_start"), HOUR))
 
 
+def resample_speeds(
+    readings: DataFrame, max_gap: timedelta = QUARTER_HOUR, window: TimeWindow = ARCHIVE_SPAN
+) -> DataFrame:
+    """Each sensor's mean ``velocity`` per five-minute slot, over its finite speeds above 0.
+
+    Slots between two measured ones that start at most ``max_gap`` apart are filled along the straight line, with
+    ``n_readings`` 0. The window sees one row per slot, however often a sensor reports.
+    """
+    slot, velocity, step = F.col("slot"), F.col("velocity"), F.col("step")
+    series = Window.partitionBy("sensor_id").orderBy(slot)
+    gap = F.lead(slot).over(series) - slot
+    between = velocity + (F.col("next_velocity") - velocity) * (step / F.col("n_steps"))
+    return (
+        moving_series(readings, window)
+        .groupBy("sensor_id", slot_number(F.col("measured_at"), FIVE_MINUTES).alias("slot"))
+        .agg(F.count("*").alias("n_readings"), F.avg("speed").alias("velocity"))
+        .withColumn("n_steps", F.when(gap <= max_gap // FIVE_MINUTES, gap).otherwise(1))
+        .withColumn("next_velocity", F.lead(velocity).over(series))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_steps") - 1)))
+        .select(
+            "sensor_id",
+            slot_start(slot + step, FIVE_MINUTES).alias("slot_start"),
+            F.when(step == 0, F.col("n_readings")).otherwise(0).alias("n_readings"),
+            F.when(step == 0, velocity).otherwise(between).alias("velocity"),
+        )
+    )
+
+
 def estimate_speed_percentiles(
     readings: DataFrame, accuracy: int = 1000, window: TimeWindow = ARCHIVE_SPAN
 ) -> DataFrame:
     """``p15``, ``p50`` and ``p85`` of each sensor's speeds above 0, at most ``1 / accuracy`` off in rank."""
-    moving = with_speed(sensor_series(readings, window)).where(is_positive(F.col("speed")))
+    moving = moving_series(readings, window)
     percents = (15, 50, 85)
     estimates = F.percentile_approx("speed", [percent / 100 for percent in percents], accuracy)
     return moving.groupBy("sensor_id").agg(
@@ -63,16 +93,21 @@ def estimate_coverage(readings: DataFrame, precision: int = 14, window: TimeWind
     return calendar_rollup(months, F.sum("n").alias("n_readings"), *estimates)
 
 
-def hourly_sensor_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_sensor_traffic(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Condense the readings to hourly volume, speed and coverage per sensor."""
-    return condense_to_hours(load_table(spark, data_dir, "readings"))
+    return condense_to_hours(load_table(spark, data_dir, "readings"), window=settings.window)
+
+
+def regular_speed_series(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
+    """Turn each sensor's reports into a regular five-minute speed series, bridging short gaps but not outages."""
+    return resample_speeds(load_table(spark, data_dir, "readings"), window=settings.window)
 
 
-def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_speed_percentiles(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Estimate each sensor's slow, typical and free-flow speed, a sturdier basis than its top speed."""
-    return estimate_speed_percentiles(load_table(spark, data_dir, "readings"))
+    return estimate_speed_percentiles(load_table(spark, data_dir, "readings"), window=settings.window)
 
 
-def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_coverage(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Estimate how many sensors and sensor-hours each month, each year and the whole archive cover."""
-    return estimate_coverage(load_table(spark, data_dir, "readings"))
+    return estimate_coverage(load_table(spark, data_dir, "readings"), window=settings.window)

@@ -88,6 +88,24 @@ class ExportSettings:
         """The same settings for another window."""
         return replace(self, window=window)
 
+    def changed(
+        self,
+        jam_factor: str | None = None,
+        features: str | None = None,
+        start: str | None = None,
+        end: str | None = None,
+    ) -> Self:
+        """These settings with those that a user typed, spelled as for :meth:`parse`. The others stay."""
+        return replace(
+            self,
+            jam_factor=self.jam_factor if jam_factor is None else _parse_jam_factor(jam_factor),
+            features=self.features if features is None else _parse_features(features),
+            window=TimeWindow(
+                self.window.start if start is None else _parse_bound(start, ARCHIVE_SPAN),
+                self.window.end if end is None else _parse_bound(end, ARCHIVE_SPAN),
+            ),
+        )
+
     @classmethod
     def parse(
         cls,

@@ -1,9 +1,12 @@
 """Folders of ``label index:value`` text."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jamline.functions.features import CALENDAR_FEATURES
 from jamline.sources.filesystem import SharedPath
 
 # The name of Spark's data source for this format, which is also the suffix of run-stamped folders.
@@ -24,11 +27,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_line_folders(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The lines in the sub-folders ``key=value`` of a folder, with that value as text in the column ``key``."""
     schema = f"line string, {key} string"
-    if not SharedPath(spark, f"{path}/{key}=*").has_match():
+    if not SharedPath(spark, f"{path}/{key}=*/part-*").has_match():
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).text(path)
 
 
+def read_values(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
+    """A folder in the compact layout as ``label`` and a numeric column per exported feature, null where omitted."""
+    types = {"timestamp": "bigint"} | dict.fromkeys(CALENDAR_FEATURES, "int")
+    line = F.col("line")
+    tokens = F.str_to_map(F.concat(F.lit("label:"), line), F.lit(" "), F.lit(":")).alias("tokens")
+    values = (
+        F.col("tokens")[str(index)].cast(types.get(name, "double")).alias(name)
+        for index, name in enumerate(features, start=1)
+    )
+    return read_lines(spark, path).select(tokens).select(F.col("tokens")["label"].cast("int").alias("label"), *values)
+
+
 def read_vectors(spark: SparkSession, path: str, n_features: int) -> DataFrame:
     """A folder as MLlib loads it: ``label`` and a ``features`` vector in which omitted values are 0.
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jamline.operators.examples import training_lines
+from jamline.plans.accounting import Account, TooManyLostError, export_with_account
 from jamline.plans.per_sensor import export_by_sensor, read_by_sensor
 from jamline.plans.rejects import export_and_quarantine, export_whole_files
 from jamline.plans.requests import serve_requests
@@ -11,6 +12,7 @@ from jamline.settings import ExportSettings
 from jamline.sources.tables import load_inputs, load_table
 from jamline.sources.training_text import read_lines
 from tests.compare import assert_same_rows, column
+from tests.scans import counting_reads
 from tests.tables import ODD_IDS, frame, reading
 
 HOUR_ONLY = ExportSettings(features=["hour"])
@@ -37,11 +39,25 @@ def test_a_queue_that_asks_only_for_labels(spark, tmp_path):
 def test_every_reading_is_exported_rejected_or_outside_the_window(spark, tmp_path):
     rows = [reading(), reading("700"), reading("999"), reading("999", ts="2020-01-01 00:00:00"), reading(ts="x")]
     top_speeds = frame(spark, "max_velocities", [("182", "80"), ("182", "n/a"), ("700", ""), ("700", None)])
-    quarantine = export_and_quarantine(frame(spark, "readings", rows), top_speeds, HOUR_ONLY, str(tmp_path))
+    readings, n_reads = counting_reads(frame(spark, "readings", rows))
+    quarantine = export_and_quarantine(readings, top_speeds, HOUR_ONLY, str(tmp_path))
+    assert n_reads.value == len(rows)
     assert column(quarantine, "reason") == ["bad_maximum", "bad_ts", "no_maximum"]
     assert column(read_lines(spark, f"{tmp_path}/lines"), "line") == ["0 1:8"]
 
 
+def test_an_account_takes_no_second_scan_and_a_failed_export_publishes_nothing(spark, tmp_path):
+    rows = [reading(), reading(velocity="NaN"), reading("700"), reading("9", "2020-01-01 00:00:00"), reading(ts="x")]
+    top_speeds = frame(spark, "max_velocities", [("182", "80"), ("182", "50"), ("182", "n/a"), ("700", "")])
+    readings, n_reads = counting_reads(frame(spark, "readings", [*rows, reading("9", velocity="")]))
+    assert export_with_account(readings, top_speeds, HOUR_ONLY, f"{tmp_path}/ok", 0.5) == Account(6, 1, 1, 1, 1, 2, 4)
+    assert n_reads.value == 6
+    with pytest.raises(TooManyLostError) as failure:
+        export_with_account(readings, top_speeds, HOUR_ONLY, f"{tmp_path}/failed", 0.49)
+    assert failure.value.account == Account(6, 1, 1, 1, 1, 2, 0) and not (tmp_path / "failed").exists()
+    assert column(spark.read.text(str(tmp_path), recursiveFileLookup=True), "value") == ["0 1:8", *["1 1:8"] * 3]
+
+
 def test_a_failed_file_publishes_nothing_and_names_its_first_offender(spark, tmp_path):
     good, bad = "182,2012-03-05 08:15:00,1,30", "182,2012-03-05 09:15:00,1,fast"
     uploads = frame(spark, "reading_lines", [(1, 1, good), (2, 1, good), (2, 3, "junk"), (2, 2, bad), (3, 1, " ")])
