@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jamline.functions.parsing import is_positive
 from jamline.operators.examples import load_examples
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import materialize
 
 _START = {"n_slow": -1, "slow_centre": 0.25, "fast_centre": 0.75}
@@ -69,6 +70,6 @@ def _iterate_on_bins(bins: pa.Table) -> pa.Table:
                 state[centre] = total[members].sum() / count[members].sum()
 
 
-def calibrate_jam_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_jam_factor(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Suggest a jam factor per sensor by splitting its speeds into a congested and a free-flowing group."""
-    return suggest_jam_factors(load_examples(spark, data_dir))
+    return suggest_jam_factors(load_examples(spark, data_dir, settings))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from jamline.functions.features import feature_values
 from jamline.functions.labels import jam_counts, jam_totals
+from jamline.models.convergence import NotConvergedError
 from jamline.operators.examples import load_examples
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import materialize
 
 _MAX_STARTS = 50
+_MAX_ITERATIONS = 10_000
 
 
 def daily_profiles(examples: DataFrame, min_examples: int = 50) -> DataFrame:
@@ -52,7 +55,9 @@ def _find_centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
     # K-means can end with an empty cluster; another start is the usual cure.
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=n_clusters, initSteps=2 + seed, tol=1e-9, maxIter=10_000, seed=seed).fit(points)
+        model = KMeans(k=n_clusters, initSteps=2 + seed, tol=1e-9, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise NotConvergedError(f"the cluster means were still moving after {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
             return [centre.tolist() for centre in model.clusterCenters()]
     raise RuntimeError(f"no start out of {_MAX_STARTS} gave {n_clusters} non-empty clusters")
@@ -63,6 +68,6 @@ def _distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def cluster_sensor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_sensor_profiles(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Group the sensors into four clusters by the daily shape of their congestion."""
-    return cluster_profiles(daily_profiles(load_examples(spark, data_dir)))
+    return cluster_profiles(daily_profiles(load_examples(spark, data_dir, settings)))

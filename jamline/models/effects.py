@@ -1,28 +1,30 @@
 """Additive models over categories such as "this sensor on a weekday at eight".
 
-An *effect* is a tuple of columns; each combination of their values gets one weight. Weights are hashed into a
-vector of fixed length and shrunk towards zero, so the model's size does not depend on the data, a rarely seen
-sensor stays close to its area, and an unseen one is still scored. The result is an ordinary MLlib pipeline.
+An *effect* is a tuple of columns; each combination of their values is a *term* with a weight of its own. Weights
+are shrunk towards zero, so a rarely seen sensor stays close to its area, and a term that training never saw
+weighs nothing. A row's weights add up to the log-odds of its outcome.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.clock import is_weekend
 from jamline.functions.geo import grid_cell
 from jamline.functions.parsing import parse_number
 from jamline.functions.weather import is_frosty, is_wet
-from jamline.sources.scratch import materialize
+from jamline.models.convergence import NotConvergedError
+from jamline.sources.filesystem import SharedPath
+from jamline.sources.scratch import materialize, write_table
 
 Effect = tuple[str, ...]
-Learner = type[LogisticRegression] | type[LinearRegression]
 
 TIME: Effect = ("weekend", "hour")
 WEATHER: Effect = ("wet", "frost")
@@ -30,11 +32,47 @@ AREA: Effect = ("lat_cell", "lon_cell")
 SENSOR: Effect = ("sensor_id",)
 SITUATION_EFFECTS = (TIME, WEATHER, AREA, SENSOR, AREA + TIME, SENSOR + TIME)
 
-# Half of this, times the sum of the squared weights, is added to the loss summed over all examples.
-_SHRINKAGE = 30.0
-
+_INTERCEPT: Effect = ()
 _AREA_CELLS_PER_DEGREE = 50
-_N_WEIGHTS = 2**16
+_WEIGHT_SCHEMA = "term string, weight double"
+_ALL_TERMS = 2**31 - 1
+
+# A fit ends when twenty iterations together have gained less than this share of the objective.
+_TOLERANCE = 1e-5
+_MAX_ITERATIONS = 2000
+
+
+@dataclass(frozen=True)
+class EffectModel:
+    """Effects, and a table with the ``weight`` of each ``term``. Its size depends on the network, not the readings."""
+
+    effects: tuple[Effect, ...]
+    weights: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` wrote."""
+        effects = json.loads(SharedPath(spark, f"{path}/effects.json").read_text())
+        return cls(tuple(map(tuple, effects)), spark.read.schema(_WEIGHT_SCHEMA).parquet(f"{path}/weights"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        write_table(self.weights, f"{path}/weights")
+        SharedPath(self.weights.sparkSession, f"{path}/effects.json").publish_text(json.dumps(self.effects))
+
+    def with_log_odds(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_odds``, by one lookup per effect in the same pass over the rows."""
+        scored = rows.withColumn("log_odds", F.lit(0.0))
+        lookup = self.weights.select(F.struct("term", "weight").alias("known"))
+        for term in _terms(self.effects):
+            joined = scored.join(lookup.toDF("known"), term == F.col("known.term"), "left")
+            scored = joined.withColumn("log_odds", F.col("log_odds") + F.coalesce("known.weight", F.lit(0.0)))
+            scored = scored.drop("known")
+        return scored
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of the outcome."""
+        return self.with_log_odds(rows).withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
 
 
 def with_situation(examples: DataFrame) -> DataFrame:
@@ -57,39 +95,45 @@ def columns_of(effects: Sequence[Effect]) -> list[str]:
     return list(dict.fromkeys(column for effect in effects for column in effect))
 
 
-def effect_stages(learner: Learner, effects: Sequence[Effect], penalty: float) -> list:
-    """Pipeline stages that fit the effects to the columns ``target`` and ``weight``."""
-    terms = ", ".join(f"xxhash64({number}, {', '.join(effect)})" for number, effect in enumerate(effects))
-    return [
-        SQLTransformer(statement=f"SELECT *, array({terms}) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_WEIGHTS),
-        learner(labelCol="target", weightCol="weight", regParam=penalty, standardization=False, maxIter=20),
-    ]
-
-
-def fit_classifier(rows: DataFrame, outcome: Column, effects: Sequence[Effect]) -> PipelineModel:
-    """A logistic model of a yes-or-no outcome; read its answer with :func:`probability`."""
-    cells = rows.groupBy(*columns_of(effects), outcome.cast("double").alias("target")).agg(F.count("*").alias("weight"))
-    return _fit(LogisticRegression, cells, effects)
-
-
-def fit_regressor(rows: DataFrame, outcome: Column, effects: Sequence[Effect]) -> PipelineModel:
-    """A least-squares model of an outcome that mostly lies between 0 and 1; its answer is ``prediction``."""
-    cells = rows.groupBy(*columns_of(effects)).agg(F.avg(outcome).alias("target"), F.count("*").alias("weight"))
-    return _fit(LinearRegression, cells, effects)
+def fit_effects(
+    rows: DataFrame, outcome: Column, effects: Sequence[Effect], shrinkage: float = 30.0, weight: Column | None = None
+) -> EffectModel:
+    """A logistic model of a yes-or-no outcome, or of a share between 0 and 1. Each row counts ``weight`` times.
+
+    Every term is also shown alone, ``2 * shrinkage`` times with either outcome. Near zero that acts as a ridge
+    penalty of that strength. Unlike MLlib's own penalty it is scaled along with the term, which keeps the problem
+    well conditioned. The intercept is shown once with each outcome, so a fit exists for any rows.
+
+    Raises ``NotConvergedError`` rather than return an unfinished fit.
+    """
+    count, share = F.lit(1.0) if weight is None else weight, outcome.cast("double")
+    cells = rows.groupBy(*columns_of(effects)).agg(F.array(F.sum(count * (1 - share)), F.sum(count * share)).alias("n"))
+    intercept, *others = _terms(effects)
+    cells = materialize(cells.select(F.array(*others).alias("terms"), "n"))
+    vocabulary = cells.select(F.explode("terms").alias("term")).distinct()
+    shown = (
+        cells.withColumn("terms", F.array_append("terms", intercept))
+        .union(vocabulary.select(F.array("term"), F.lit([2.0 * shrinkage] * 2)))
+        .union(rows.sparkSession.range(0, 1, 1, 1).select(F.array(intercept), F.lit([1.0, 1.0])))
+    )
+    examples = materialize(shown.select("terms", F.posexplode("n").alias("label", "count")).where("count > 0"))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS).fit(examples)
+    learner = LogisticRegression(weightCol="count", fitIntercept=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
+    fit = learner.fit(encoder.transform(examples))
+    if fit.summary.totalIterations >= _MAX_ITERATIONS:
+        raise NotConvergedError(f"the effects were still moving after {_MAX_ITERATIONS} iterations")
+    weights = pa.table({"term": encoder.vocabulary, "weight": fit.coefficients.toArray()})
+    return EffectModel(tuple(effects), materialize(rows.sparkSession.createDataFrame(weights, _WEIGHT_SCHEMA)))
 
 
-def probability() -> Column:
-    """The probability of the outcome in rows that a classifier has transformed."""
-    return vector_to_array(F.col("probability"))[1]
+def _terms(effects: Sequence[Effect]) -> list[Column]:
+    """A row's term for the intercept and for each effect, spelled out. No field holds a line break."""
 
+    def spelled(name: str) -> Column:
+        return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
 
-def _fit(learner: Learner, cells: DataFrame, effects: Sequence[Effect]) -> PipelineModel:
-    # As in Laplace's rule, one 0 and one 1 are assumed beforehand, so a fit exists for any training data.
-    prior = cells.sparkSession.sql("VALUES (0.0D, 1L), (1.0D, 1L) AS prior(target, weight)")
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True))
-    n_examples = cells.agg(F.sum("weight")).first()[0]
-    return Pipeline(stages=effect_stages(learner, effects, _SHRINKAGE / n_examples)).fit(cells)
+    numbered = enumerate((_INTERCEPT, *effects))
+    return [F.concat_ws("\n", F.lit(str(number)), *map(spelled, effect)) for number, effect in numbered]
 
 
 def _area_cell(text: Column, limit: int) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from jamline.functions.clock import HALF_HOUR, QUARTER_HOUR, is_weekend, slot_number, slot_start, wall_time
 from jamline.functions.parsing import is_positive
 from jamline.functions.weather import is_frosty, is_wet
-from jamline.models.effects import SENSOR, TIME, WEATHER, fit_classifier, probability
+from jamline.models.effects import SENSOR, TIME, WEATHER, fit_effects
 from jamline.operators.examples import load_examples
-from jamline.settings import ARCHIVE_SPAN
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import materialize
 
 _EFFECTS = (
@@ -24,6 +24,9 @@ _EFFECTS = (
     SENSOR + TIME,
 )
 
+# Speeds are banded in tenths of the top speed. The last band is open-ended.
+_TOP_BAND = 12
+
 
 def forecast_cases(examples: DataFrame, horizon: timedelta = HALF_HOUR) -> DataFrame:
     """One row per sensor and quarter hour with examples whose quarter ``horizon`` later has examples too.
@@ -33,7 +36,7 @@ def forecast_cases(examples: DataFrame, horizon: timedelta = HALF_HOUR) -> DataF
     windows see one row per quarter hour, however often a sensor reports.
     """
     speed, top_speed = F.col("speed"), F.col("top_speed")
-    ratio = F.when(is_positive(speed) & is_positive(top_speed), F.least(speed / top_speed, F.lit(1.2)))
+    ratio = F.when(is_positive(speed) & is_positive(top_speed), speed / top_speed)
     quarters = examples.groupBy("sensor_id", slot_number(F.col("measured_at"), QUARTER_HOUR).alias("quarter")).agg(
         F.bool_or("jam").alias("jam_now"),
         F.avg(ratio).alias("mean_ratio"),
@@ -62,17 +65,17 @@ def forecast_from(examples: DataFrame, start: datetime, horizon: timedelta = HAL
     """Train on the cases whose outcome lies before ``start``, and give every case from then on a probability."""
     cases = materialize(forecast_cases(examples, horizon))
     settled = cases.where(F.col("quarter_start") < wall_time(start - horizon))
-    model = fit_classifier(settled, F.col("jam_later"), _EFFECTS)
-    return model.transform(cases.where(F.col("quarter_start") >= wall_time(start))).select(
-        "sensor_id", "quarter_start", "jam_now", "jam_later", probability().alias("jam_probability")
+    model = fit_effects(settled, F.col("jam_later"), _EFFECTS)
+    return model.with_probability(cases.where(F.col("quarter_start") >= wall_time(start))).select(
+        "sensor_id", "quarter_start", "jam_now", "jam_later", F.col("probability").alias("jam_probability")
     )
 
 
 def _band(ratio: Column) -> Column:
-    return F.floor(ratio * 10)
+    return F.when(ratio * 10 >= _TOP_BAND, _TOP_BAND).otherwise(F.floor(ratio * 10))
 
 
-def forecast_jam(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_jam(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Forecast, for every quarter hour of the last year, whether a sensor will be jammed in half an hour."""
-    _, last_year = ARCHIVE_SPAN.split_off_last_year()
-    return forecast_from(load_examples(spark, data_dir), last_year.start)
+    _, last_year = settings.window.split_off_last_year()
+    return forecast_from(load_examples(spark, data_dir, settings), last_year.start)

@@ -2,20 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.clock import QUARTER_HOUR
+from jamline.models.effects import EffectModel
 from jamline.models.prediction import moving, train_speed_model, with_expected_speed
 from jamline.operators.examples import load_examples
 from jamline.operators.runs import as_stretches, merge_spells
+from jamline.settings import DEFAULTS, ExportSettings
 
 
 def find_incidents(
-    examples: DataFrame, model: PipelineModel, min_shortfall: float = 0.5, min_duration: timedelta = QUARTER_HOUR
+    examples: DataFrame, model: EffectModel, min_shortfall: float = 0.5, min_duration: timedelta = QUARTER_HOUR
 ) -> DataFrame:
-    """Spells in which a sensor is jammed and far slower than the speed model expects.
+    """Spells in which a sensor is far slower than the speed model expects, whether or not that makes a jam.
 
     A rush-hour or bad-weather jam has a low expected speed and is not flagged. Nor is a spell in which the
     speed never varies, which is a stuck detector.
@@ -29,11 +30,11 @@ def find_incidents(
     Returns:
         One row per incident, with its times, its lowest, mean and expected velocity, and the ``shortfall``.
     """
-    jams = with_expected_speed(moving(examples).where("jam"), model)
     unexplained = (
-        jams.groupBy("sensor_id", "measured_at")
-        .agg(F.min("speed").alias("speed"), F.min("expected_speed").alias("expected_speed"))
+        with_expected_speed(moving(examples), model)
         .where(F.col("speed") <= F.col("expected_speed") * (1 - min_shortfall))
+        .groupBy("sensor_id", "measured_at")
+        .agg(F.min("speed").alias("speed"), F.min("expected_speed").alias("expected_speed"))
         .withColumn("highest", F.col("speed"))
     )
     spells = merge_spells(as_stretches(unexplained), QUARTER_HOUR, speed=F.sum, expected_speed=F.sum, highest=F.max)
@@ -50,7 +51,7 @@ def find_incidents(
     )
 
 
-def detect_traffic_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_traffic_incidents(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Flag slowdowns that a sensor's usual pattern and the weather do not explain."""
-    examples = load_examples(spark, data_dir)
+    examples = load_examples(spark, data_dir, settings)
     return find_incidents(examples, train_speed_model(examples))

@@ -3,67 +3,54 @@
 The positive class is free traffic (label 1), so a negative weight makes a jam more likely.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.features import feature_values
 from jamline.functions.labels import FREE_LABEL, JAM_LABEL
-from jamline.models.hinge import minimise_hinge
+from jamline.models.newton import minimise_hinge, minimise_logistic
 from jamline.operators.examples import load_examples
 from jamline.plans.export import export
-from jamline.settings import DEFAULTS
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import materialize, output_path, write_table
 from jamline.sources.tables import load_inputs
 from jamline.sources.training_text import read_vectors
 
 # Features stay unscaled. Half of this, times the sum of their squared weights, is added to the mean loss.
 _PENALTY = 0.01
-# Values beyond this are clipped to it, because their squares would overflow.
-_MAX_MAGNITUDE = 1e100
 _TERM_SCHEMA = pa.schema({"term": pa.string(), "weight": pa.float64(), "n_examples": pa.int64()})
 
 
 def train_logistic(rows: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
-    """Fit a ridge-penalised logistic regression on ``label`` and non-null feature columns, and save the MLlib model.
+    """Fit a ridge-penalised logistic regression on ``label`` and finite feature columns.
 
-    Returns the ``weight`` of each ``term``, the features and ``intercept``; no rows unless both labels occur.
+    Saves and returns a table with the ``weight`` of each ``term``, the features and ``intercept``. It has no rows
+    unless both labels occur.
     """
-    points, class_sizes = _distinct_points(rows, features)
-    weights = []
-    if len(class_sizes) == 2:
-        learner = LogisticRegression(regParam=_PENALTY, standardization=False, weightCol="count", maxIter=500, tol=1e-8)
-        model = learner.fit(points.withColumn("features", array_to_vector(F.array(*features))))
-        model.save(model_path)
-        weights = [*model.coefficients, model.intercept]
-    return _terms(rows.sparkSession, features, weights, sum(class_sizes.values()))
+    return _train(rows, features, model_path, minimise_logistic, balanced=False)
 
 
 def train_balanced_svm(rows: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
-    """Like :func:`train_logistic`, for a support vector classifier in which both classes weigh the same.
+    """Like :func:`train_logistic`, for a support vector classifier in which both classes weigh the same."""
+    return _train(rows, features, model_path, minimise_hinge, balanced=True)
 
-    The saved model is the returned table.
-    """
-    points, class_sizes = _distinct_points(rows, features)
-    weights = []
+
+def _train(rows: DataFrame, features: Sequence[str], model_path: str, minimise: Callable, balanced: bool) -> DataFrame:
+    points = materialize(rows.groupBy("label", *features).count())
+    class_sizes = dict(points.groupBy("label").sum("count").collect())
+    n_examples, weights = sum(class_sizes.values()), []
     if len(class_sizes) == 2:
         is_jam = F.col("label") == JAM_LABEL
-        share = F.col("count") / F.when(is_jam, class_sizes[JAM_LABEL]).otherwise(class_sizes[FREE_LABEL]) / 2
+        class_size = F.when(is_jam, float(class_sizes[JAM_LABEL])).otherwise(float(class_sizes[FREE_LABEL]))
+        share = F.col("count") / (2 * class_size if balanced else n_examples)
         sign = F.when(is_jam, -1.0).otherwise(1.0)
         signed = points.select(share, *(sign * F.col(name) for name in features), sign)
-        weights = minimise_hinge(signed.toDF("share", *features, "intercept"), _PENALTY)
-    return write_table(_terms(rows.sparkSession, features, weights, sum(class_sizes.values())), model_path)
-
-
-def _distinct_points(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
-    """Each distinct label and feature vector with its ``count``, and the number of examples per label."""
-    values = (F.greatest(F.least(name, F.lit(_MAX_MAGNITUDE)), F.lit(-_MAX_MAGNITUDE)).alias(name) for name in features)
-    points = materialize(rows.groupBy("label", *values).count())
-    return points, dict(points.groupBy("label").sum("count").collect())
+        weights = minimise(signed.toDF("share", *features, "intercept"), _PENALTY)
+    return write_table(_terms(rows.sparkSession, features, weights, n_examples), model_path)
 
 
 def _terms(spark: SparkSession, features: Sequence[str], weights: Sequence[float], n_examples: int) -> DataFrame:
@@ -72,18 +59,22 @@ def _terms(spark: SparkSession, features: Sequence[str], weights: Sequence[float
     return spark.createDataFrame(pa.Table.from_pylist(report, _TERM_SCHEMA))
 
 
-def fit_jam_logistic(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Export the default training set, fit a logistic model to what loads from it, and report its weights."""
+def fit_jam_logistic(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Export a training set, fit a logistic model to what loads from it, and report its weights."""
     target = output_path(spark, target, "logistic")
-    export(*load_inputs(spark, data_dir), DEFAULTS, f"{target}/lines")
+    export(*load_inputs(spark, data_dir), settings, f"{target}/lines")
     values = vector_to_array(F.col("features"))
-    loaded = read_vectors(spark, f"{target}/lines", len(DEFAULTS.features)).select(
-        "label", *(values[index].alias(name) for index, name in enumerate(DEFAULTS.features))
+    loaded = read_vectors(spark, f"{target}/lines", len(settings.features)).select(
+        "label", *(values[index].alias(name) for index, name in enumerate(settings.features))
     )
-    return train_logistic(loaded, DEFAULTS.features, f"{target}/model")
+    return train_logistic(loaded, settings.features, f"{target}/model")
 
 
-def fit_jam_svm(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def fit_jam_svm(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Fit a linear support vector classifier that weighs jams and free traffic equally, and report its weights."""
-    rows = load_examples(spark, data_dir).select("label", *feature_values(*DEFAULTS.features)).fillna(0)
-    return train_balanced_svm(rows, DEFAULTS.features, f"{output_path(spark, target, 'svm')}/model")
+    rows = load_examples(spark, data_dir, settings).select("label", *feature_values(*settings.features)).fillna(0)
+    return train_balanced_svm(rows, settings.features, f"{output_path(spark, target, 'svm')}/model")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from jamline.functions.clock import is_weekend, period
 from jamline.functions.labels import jam_counts, jam_totals
 from jamline.functions.weather import is_frosty, is_wet
+from jamline.models.convergence import NotConvergedError
 from jamline.operators.examples import load_examples
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import output_path, write_table
 
 TERMS = ("morning", "afternoon", "evening", "night", "weekend", "wet", "frost")
@@ -20,6 +22,7 @@ TERMS = ("morning", "afternoon", "evening", "night", "weekend", "wet", "frost")
 # One row per combination: the seven features and a 1 for the intercept, which is not penalised.
 _DESIGN = np.array([[*np.eye(4)[code % 4], code >> 2 & 1, code >> 3 & 1, code >> 4, 1] for code in range(32)])
 _PENALTY = np.array([0.01] * len(TERMS) + [0.0])
+_MAX_STEPS = 100
 
 
 def train_per_sensor(examples: DataFrame, min_examples: int = 50) -> DataFrame:
@@ -64,7 +67,7 @@ def _fit_batch(examples: pd.Series, jams: pd.Series) -> pd.Series:
         return (share * np.logaddexp(0, margin) - free_share * margin).sum(axis=1) + weights**2 @ _PENALTY / 2
 
     weights = np.zeros((len(counts), _DESIGN.shape[1]))
-    for _ in range(100):
+    for _ in range(_MAX_STEPS):
         free = 1 / (1 + np.exp(-weights @ _DESIGN.T))
         gradient = (share * free - free_share) @ _DESIGN + _PENALTY * weights
         hessian = np.einsum("sc,ci,cj->sij", share * free * (1 - free), _DESIGN, _DESIGN) + np.diag(_PENALTY)
@@ -73,10 +76,12 @@ def _fit_batch(examples: pd.Series, jams: pd.Series) -> pd.Series:
             step[overshoots] /= 2
         weights -= step
         if np.abs(step).max() < 1e-9:
-            break
-    return pd.Series(list(weights))
+            return pd.Series(list(weights))
+    raise NotConvergedError(f"a sensor's weights were still moving after {_MAX_STEPS} steps")
 
 
-def fit_sensor_models(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def fit_sensor_models(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Fit a jam model for every sensor with enough examples and store all of them in one table."""
-    return write_table(train_per_sensor(load_examples(spark, data_dir)), output_path(spark, target, "sensor-models"))
+    return write_table(train_per_sensor(load_examples(spark, data_dir, settings)), output_path(spark, target, "sensor-models"))

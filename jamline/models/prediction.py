@@ -3,32 +3,32 @@
 import json
 import sys
 from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamline.functions.parsing import is_positive
-from jamline.models.effects import (
-    SENSOR,
-    SITUATION_EFFECTS,
-    Effect,
-    columns_of,
-    fit_classifier,
-    fit_regressor,
-    probability,
-    with_situation,
-)
+from jamline.models.effects import SENSOR, SITUATION_EFFECTS, EffectModel, columns_of, fit_effects, with_situation
 from jamline.operators.examples import labelled_examples
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.filesystem import SharedPath
-from jamline.sources.scratch import materialize, output_path
+from jamline.sources.scratch import output_path
 from jamline.sources.tables import load_inputs
 
 SPEED_EFFECTS = (*SITUATION_EFFECTS, (*SENSOR, "top_speed"))
 
-# A faulty speed or top speed pulls on the fit no harder than this ratio between them does.
-_MAX_SPEED_RATIO = 4.0
+_SPEED_SHRINKAGE = 5.0
+
+
+class JamModel(Protocol):
+    """A classifier over the columns of :func:`jamline.models.effects.with_situation`."""
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a jam."""
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
 
 
 def split_last_year(
@@ -47,54 +47,54 @@ def moving(examples: DataFrame) -> DataFrame:
     return examples.where(is_positive(F.col("speed")) & is_positive(F.col("top_speed")))
 
 
-def train_jam_model(examples: DataFrame) -> PipelineModel:
+def train_jam_model(examples: DataFrame) -> EffectModel:
     """A classifier for jams that never sees a speed or a vehicle count."""
-    return fit_classifier(with_situation(examples), F.col("jam"), SITUATION_EFFECTS)
+    return fit_effects(with_situation(examples), F.col("jam"), SITUATION_EFFECTS)
 
 
-def with_jam_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def with_jam_probability(examples: DataFrame, model: JamModel) -> DataFrame:
     """Add the model's ``jam_probability``."""
-    return _with_answer(examples, model, SITUATION_EFFECTS, "jam_probability", probability())
+    scored = model.with_probability(with_situation(examples))
+    return scored.select(*examples.columns, F.col("probability").alias("jam_probability"))
 
 
-def train_speed_model(examples: DataFrame) -> PipelineModel:
-    """A regression of the speed as a share of the top speed, so that roads of all kinds learn from each other."""
-    ratio = F.least(F.col("speed") / F.col("top_speed"), F.lit(_MAX_SPEED_RATIO))
-    return fit_regressor(with_situation(moving(examples)), ratio, SPEED_EFFECTS)
+def train_speed_model(examples: DataFrame) -> EffectModel:
+    """A model of the ratio of speed to top speed, so that roads of all kinds learn from each other.
 
+    It is fitted as the odds of ``speed / (speed + top_speed)``. That share lies between 0 and 1, so no faulty
+    speed or top speed, however large, pulls hard on the fit.
+    """
+    share = 1 / (1 + F.col("top_speed") / F.col("speed"))
+    return fit_effects(with_situation(moving(examples)), share, SPEED_EFFECTS, _SPEED_SHRINKAGE)
 
-def with_expected_speed(examples: DataFrame, model: PipelineModel) -> DataFrame:
+
+def with_expected_speed(examples: DataFrame, model: EffectModel) -> DataFrame:
     """Add the model's ``expected_speed``, which is finite and not negative."""
-    expected = F.least(F.greatest("prediction", F.lit(0.0)) * F.col("top_speed"), F.lit(sys.float_info.max))
-    return _with_answer(examples, model, SPEED_EFFECTS, "expected_speed", expected)
+    expected = F.least(F.exp("log_odds") * F.col("top_speed"), F.lit(sys.float_info.max))
+    return model.with_log_odds(with_situation(examples)).select(*examples.columns, expected.alias("expected_speed"))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, features: Sequence[str], path: str) -> None:
-    """Save a model to ``path/model``, for ``PipelineModel.load``, and its input columns to ``path/features.json``."""
+def save_model(spark: SparkSession, model: JamModel, features: Sequence[str], path: str) -> None:
+    """Save a model to ``path/model``, and its input columns to ``path/features.json``."""
     model.save(f"{path}/model")
     SharedPath(spark, f"{path}/features.json").publish_text(json.dumps(list(features)))
 
 
-def _with_answer(
-    examples: DataFrame, model: PipelineModel, effects: Sequence[Effect], name: str, answer: Column
+def predict_jam(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Ask the model once per distinct situation. A second scan costs far less than a vector per example."""
-    situated, features = with_situation(examples), columns_of(effects)
-    answers = model.transform(situated.select(*features).distinct()).select(*features, answer.alias(name))
-    return situated.join(materialize(answers), features, "left").select(*examples.columns, name)
-
-
-def predict_jam(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Train a jam classifier on the earlier years, save it, and score every example of the last year."""
-    earlier, last_year = split_last_year(*load_inputs(spark, data_dir))
+    earlier, last_year = split_last_year(*load_inputs(spark, data_dir), settings)
     model = train_jam_model(earlier)
     save_model(spark, model, columns_of(SITUATION_EFFECTS), output_path(spark, target, "jam-model"))
     return with_jam_probability(last_year, model).select("sensor_id", "ts", "label", "jam_probability")
 
 
-def predict_velocity(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def predict_velocity(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Learn from the earlier years what speed to expect, save the model, and predict the last year's speeds."""
-    earlier, last_year = split_last_year(*load_inputs(spark, data_dir))
+    earlier, last_year = split_last_year(*load_inputs(spark, data_dir), settings)
     model = train_speed_model(earlier)
     save_model(spark, model, columns_of(SPEED_EFFECTS), output_path(spark, target, "speed-model"))
     return with_expected_speed(moving(last_year), model).select(

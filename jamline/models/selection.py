@@ -1,22 +1,26 @@
 """Choosing features and models. Whole years are held out, because readings close in time are near copies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
+from statistics import mean
 
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamline.functions.features import CALENDAR_FEATURES, feature_values
 from jamline.functions.labels import jam_counts, jam_totals
-from jamline.models.effects import AREA, SITUATION_EFFECTS, TIME, WEATHER, columns_of, effect_stages, with_situation
-from jamline.models.prediction import save_model
+from jamline.models.effects import AREA, SITUATION_EFFECTS, TIME, WEATHER, columns_of, fit_effects, with_situation
+from jamline.models.prediction import JamModel, save_model
 from jamline.operators.examples import load_examples
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.scratch import materialize, output_path
 
 FEATURE_SETS = (("month",), ("hour",), ("hour", "weekday"), ("sensor_id",), ("sensor_id", "hour", "weekday"))
@@ -61,29 +65,47 @@ def _feature_key(features: Sequence[str]) -> Column:
     return F.struct(F.lit(";".join(features)).alias("features"), values.alias("values"))
 
 
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted MLlib pipeline as a jam model. ``PipelineModel.load`` reads what it saves."""
+
+    pipeline: PipelineModel
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a jam."""
+        return self.pipeline.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.pipeline.save(path)
+
+
 @dataclass(frozen=True)
 class Candidate:
-    """One classifier to try: pipeline stages over ``target`` and ``weight``, and how to describe them."""
+    """One classifier to try: how to describe it, and how to fit it to rows with a ``target`` and a ``weight``."""
 
     family: str
     settings: str
     features: Sequence[str]
-    stages: list
+    fit: Callable[[DataFrame], JamModel]
 
 
-def default_candidates(n_examples: int) -> list[Candidate]:
+def default_candidates() -> list[Candidate]:
     """Three model families, each with and without knowledge of the place, and with several settings."""
 
     def logistic(effects, shrinkage: int) -> Candidate:
-        stages = effect_stages(LogisticRegression, effects, shrinkage / n_examples)
-        return Candidate("logistic", f"shrinkage={shrinkage}", columns_of(effects), stages)
+        def fit(cells: DataFrame) -> JamModel:
+            return fit_effects(cells, F.col("target"), effects, shrinkage, F.col("weight"))
+
+        return Candidate("logistic", f"shrinkage={shrinkage}", columns_of(effects), fit)
 
     def trees(family: str, learner: type, features: Sequence[str], **settings) -> Candidate:
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            learner(labelCol="target", weightCol="weight", seed=0, **settings),
-        ]
-        return Candidate(family, " ".join(f"{name}={value}" for name, value in settings.items()), features, stages)
+        def fit(cells: DataFrame) -> JamModel:
+            assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+            classifier = learner(labelCol="target", weightCol="weight", seed=0, **settings)
+            return TreeModel(Pipeline(stages=[assembler, classifier]).fit(cells))
+
+        return Candidate(family, " ".join(f"{name}={value}" for name, value in settings.items()), features, fit)
 
     return [
         logistic((TIME, WEATHER), shrinkage=10),
@@ -108,25 +130,25 @@ def search_classifiers(examples: DataFrame, model_path: str, n_folds: int = 3, p
         .groupBy(*columns_of(SITUATION_EFFECTS), *feature_values("year"), F.col("jam").cast("double").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    years, targets, n_examples = cells.agg(F.collect_set("year"), F.collect_set("target"), F.sum("weight")).first()
+    years, targets = cells.agg(F.collect_set("year"), F.collect_set("target")).first()
     if len(years) < 2 or len(targets) < 2:
         return spark.createDataFrame(_SEARCH_SCHEMA.empty_table())
     n_folds = min(n_folds, len(years))
     fold = (F.array_position(F.lit(sorted(years)), F.col("year")) % n_folds).cast("int")
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    candidates = default_candidates(n_examples)
-    pipeline = Pipeline(stages=[])
-    search = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=[{pipeline.stages: candidate.stages} for candidate in candidates],
-        evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="target", weightCol="weight"),
-        numFolds=n_folds,
-        foldCol="fold",
-        parallelism=parallelism,
-    ).fit(cells.withColumn("fold", fold).withMetadata("target", two_classes))
-    scores = [float(score) for score in search.avgMetrics]
+    cells = cells.withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    candidates = default_candidates()
+
+    def validate(trial: tuple[Candidate, int]) -> float:
+        candidate, held_out = trial
+        scored = candidate.fit(cells.where(fold != held_out)).with_probability(cells.where(fold == held_out))
+        judge = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="target", weightCol="weight")
+        return judge.evaluate(scored)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        results = list(pool.map(validate, product(candidates, range(n_folds))))
+    scores = [mean(results[start : start + n_folds]) for start in range(0, len(results), n_folds)]
     best = candidates[scores.index(max(scores))]
-    save_model(spark, search.bestModel, best.features, model_path)
+    save_model(spark, best.fit(cells), best.features, model_path)
     report = [
         dict(zip(_SEARCH_SCHEMA.names, (each.family, each.settings, ";".join(each.features), score, each is best)))
         for each, score in zip(candidates, scores)
@@ -134,11 +156,13 @@ def search_classifiers(examples: DataFrame, model_path: str, n_folds: int = 3, p
     return spark.createDataFrame(pa.Table.from_pylist(report, _SEARCH_SCHEMA))
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
     """Cross-validate by year which feature list is worth exporting."""
-    return cross_validate_features(load_examples(spark, data_dir))
+    return cross_validate_features(load_examples(spark, data_dir, settings))
 
 
-def tune_jam_classifier(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def tune_jam_classifier(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Search model families, settings and feature lists with validation by year, and save the best classifier."""
-    return search_classifiers(load_examples(spark, data_dir), output_path(spark, target, "best-jam-model"))
+    return search_classifiers(load_examples(spark, data_dir, settings), output_path(spark, target, "best-jam-model"))

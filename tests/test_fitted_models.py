@@ -3,13 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.errors import PythonException
 
 from jamline.functions.features import TIME_AND_WEATHER
 from jamline.models.calibration import suggest_jam_factors
 from jamline.models.clusters import cluster_profiles, cluster_sensor_profiles
-from jamline.models.linear import fit_jam_logistic, fit_jam_svm, train_balanced_svm
+from jamline.models.convergence import NotConvergedError
+from jamline.models.linear import fit_jam_logistic, fit_jam_svm, train_balanced_svm, train_logistic
 from jamline.models.per_sensor import fit_sensor_models
+from jamline.models.prediction import predict_jam
 from jamline.operators.examples import load_examples
 from jamline.plans.training_tables import labelled_feature_table
 from jamline.statements import statement_of
@@ -64,8 +66,45 @@ def test_the_logistic_model_reaches_its_optimum_and_is_saved(spark, data_dir, tm
     fit = fit_jam_logistic(spark, data_dir, target=str(tmp_path)).toPandas().set_index("term").loc[terms]
     assert set(fit.n_examples) == {len(examples)}
     assert logistic_objective(signed, fit.weight.to_numpy()) <= 1.0001 * least_logistic_objective(signed)
-    saved = LogisticRegressionModel.load(f"{tmp_path}/model")
-    assert [*saved.coefficients, saved.intercept] == list(fit.weight)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/model").select("term", "weight"), fit.weight.items())
+
+
+def with_stand_ins(examples, stand_in, labels):
+    """The examples, with this rainfall in the first one of each of the labels."""
+    for label in labels:
+        examples.loc[(examples.label == label).idxmax(), "rainfall"] = stand_in
+    return examples
+
+
+@pytest.mark.parametrize(
+    ("stand_in", "labels"), [(1e12, [0]), (1e12, [1]), (3.4e38, [0]), (3.4e38, [1]), (3.4e38, [0, 1]), (1e300, [0])]
+)
+def test_stand_ins_do_not_stall_the_logistic_fit(spark, sample_dir, tmp_path, stand_in, labels):
+    examples, terms = with_stand_ins(examples_by_sql(sample_dir), stand_in, labels), [*TIME_AND_WEATHER, "intercept"]
+    rows = spark.createDataFrame(examples[["label", *TIME_AND_WEATHER]])
+    weights = train_logistic(rows, TIME_AND_WEATHER, f"{tmp_path}/model").toPandas().set_index("term").weight[terms]
+    signed = examples[terms].mul(examples.sign, axis=0).to_numpy()
+    # The optimum either classifies the stand-ins beyond doubt, or leaves the rainfall without any weight.
+    shares, ordinary = np.full(len(signed), 1 / len(signed)), (examples.rainfall < stand_in).to_numpy()
+    rivals = [minimise_softplus(signed[ordinary], shares[ordinary]), minimise_softplus(signed * [1, 1, 1, 0, 1, 1], shares)]
+    least = min(logistic_objective(signed, rival) for rival in rivals)
+    assert logistic_objective(signed, weights.to_numpy()) <= 1.000001 * least
+
+
+@pytest.mark.parametrize(
+    ("job", "limit"),
+    [
+        (fit_jam_logistic, "newton._MAX_PASSES"),
+        (fit_jam_svm, "newton._MAX_PASSES"),
+        (fit_sensor_models, "per_sensor._MAX_STEPS"),
+        (cluster_sensor_profiles, "clusters._MAX_ITERATIONS"),
+        (predict_jam, "effects._MAX_ITERATIONS"),
+    ],
+)
+def test_an_unfinished_fit_raises(spark, sample_dir, monkeypatch, job, limit):
+    monkeypatch.setattr(f"jamline.models.{limit}", 1)
+    with pytest.raises((NotConvergedError, PythonException), match="still (moving|falling)"):
+        job(spark, sample_dir)
 
 
 def assert_optimal_svm(examples, report):
@@ -90,10 +129,11 @@ def test_the_balanced_svm_reaches_its_optimum_and_is_saved(spark, data_dir, tmp_
     assert_same_rows(spark.read.parquet(f"{tmp_path}/model"), report.collect())
 
 
-@pytest.mark.parametrize(("stand_in", "label"), [(9999.0, 0), (9999.0, 1), (3.4e38, 0)])
-def test_one_stand_in_does_not_stall_the_svm(spark, sample_dir, tmp_path, stand_in, label):
-    examples = examples_by_sql(sample_dir)
-    examples.loc[(examples.label == label).idxmax(), "rainfall"] = stand_in
+@pytest.mark.parametrize(
+    ("stand_in", "labels"), [(9999.0, [0]), (9999.0, [1]), (3.4e38, [0]), (3.4e38, [1]), (3.4e38, [0, 1])]
+)
+def test_stand_ins_do_not_stall_the_svm(spark, sample_dir, tmp_path, stand_in, labels):
+    examples = with_stand_ins(examples_by_sql(sample_dir), stand_in, labels)
     rows = spark.createDataFrame(examples[["label", *TIME_AND_WEATHER]])
     assert_optimal_svm(examples, train_balanced_svm(rows, TIME_AND_WEATHER, f"{tmp_path}/model"))
 

@@ -6,19 +6,21 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from jamline.catalog import named_jobs
+from jamline.models.effects import SITUATION_EFFECTS, EffectModel, fit_effects, with_situation
 from jamline.models.forecast import forecast_from, forecast_jam
 from jamline.models.incidents import detect_traffic_incidents
-from jamline.models.prediction import moving, predict_jam, predict_velocity, with_jam_probability
+from jamline.models.prediction import moving, predict_jam, predict_velocity, train_jam_model, with_jam_probability
 from jamline.models.selection import tune_jam_classifier
 from jamline.operators.examples import labelled_examples, load_examples
+from jamline.plans.study import run_jobs_with_settings
 from jamline.sources.tables import load_inputs
 from jamline.statements import statement_of
 from tests.compare import assert_same_rows
-from tests.tables import reading, write_tables
+from tests.scans import counting_reads
+from tests.tables import frame, reading, write_tables
 
 NEW_YEAR = datetime(2014, 1, 1)
 
@@ -38,11 +40,36 @@ def test_jams_of_the_last_year_are_ranked_well_by_a_model_that_loads_again(spark
     scored = predict_jam(spark, larger_dir, target=str(tmp_path))
     assert area_under_roc(scored) >= 0.8
     last_year = load_examples(spark, larger_dir).where(F.year("measured_at") == 2014)
-    again = with_jam_probability(last_year, PipelineModel.load(f"{tmp_path}/model"))
+    again = with_jam_probability(last_year, EffectModel.load(spark, f"{tmp_path}/model"))
     assert_same_rows(scored, again.select(*scored.columns).collect())
     assert not {"velocity", "speed", "registration"} & set(json.loads((tmp_path / "features.json").read_text()))
 
 
+def test_the_effects_are_fitted_until_no_term_can_gain_much(spark, larger_dir):
+    situated = with_situation(load_examples(spark, larger_dir))
+    model = fit_effects(situated, F.col("jam"), SITUATION_EFFECTS[-1:], shrinkage=10)
+    terms = model.with_probability(situated).groupBy(*SITUATION_EFFECTS[-1], "log_odds")
+    terms = terms.agg(F.sum(F.col("jam").cast("int") - F.col("probability")).alias("residual")).toPandas()
+    intercept = model.weights.where("term = '0'").first().weight
+    # At the optimum, each term's residual is balanced by the pull of its twenty showings with either outcome.
+    assert np.abs(terms.residual - 20 * np.tanh((terms.log_odds - intercept) / 2)).max() < 0.05
+    assert model.weights.count() == len(terms) + 1
+
+
+def test_unseen_sensors_in_one_situation_get_one_answer_from_one_scan(spark, sample_dir):
+    ids = [f"new {number}" for number in range(200)]
+    readings, n_reads = counting_reads(frame(spark, "readings", map(reading, ids)))
+    examples = labelled_examples(readings, frame(spark, "max_velocities", [(name, "80") for name in ids]))
+    scored = with_jam_probability(examples, train_jam_model(load_examples(spark, sample_dir))).collect()
+    assert len({row.jam_probability for row in scored}) == 1 and len(scored) == n_reads.value == len(ids)
+
+
+def test_one_absurd_speed_barely_moves_the_expected_speed(spark, tmp_path):
+    readings = [*[reading(velocity="60")] * 500, reading(velocity="1e300"), reading(ts="2014-03-03 08:15:00")]
+    [row] = predict_velocity(spark, write_tables(tmp_path, readings=readings, max_velocities=[("182", "80")])).collect()
+    assert row.predicted_velocity == pytest.approx(60, abs=1)
+
+
 def test_predicted_speeds_beat_the_training_mean(spark, larger_dir):
     earlier = moving(load_examples(spark, larger_dir)).where(F.year("measured_at") < 2014)
     mean = earlier.agg(F.avg("speed")).first()[0]
@@ -97,7 +124,8 @@ def test_a_forecast_ignores_everything_after_its_own_quarter(spark, awkward_dir)
     assert changed and changed == pytest.approx(first_quarter(readings))
 
 
-def test_only_the_unexplained_slowdown_is_an_incident(spark, tmp_path):
+@pytest.mark.parametrize("top_speed", ["80", "20"])
+def test_only_the_unexplained_slowdown_is_an_incident_be_it_a_jam_or_not(spark, tmp_path, top_speed):
     # Eight made-up weeks with a daily rush hour, slow traffic in rain, a stuck detector and one accident.
     chance, start, readings = random.Random(8), datetime(2012, 4, 2), []
     accident = start + timedelta(days=17, hours=14)
@@ -108,7 +136,7 @@ def test_only_the_unexplained_slowdown_is_an_incident(spark, tmp_path):
         speed = (15 if crashed else 25 if raining or time.hour == 8 else 70) + chance.uniform(-3, 3)
         stuck = (time - start).days == 31 and time.hour == 16
         readings.append(reading(ts=str(time), velocity="12" if stuck else f"{speed:.1f}", rainfall=str(int(raining))))
-    data_dir = write_tables(tmp_path, readings=readings, max_velocities=[("182", "80")])
+    data_dir = write_tables(tmp_path, readings=readings, max_velocities=[("182", top_speed)])
     [incident] = detect_traffic_incidents(spark, data_dir).collect()
     assert (incident.first_ts, incident.n_times) == (accident, 9)
     assert incident.mean_velocity < 20 < 60 < incident.expected_velocity
@@ -120,10 +148,12 @@ def test_the_search_keeps_its_best_classifier(spark, larger_dir, tmp_path):
     assert len({row.family for row in report}) >= 3 and len({row.features for row in report}) >= 3
     assert best.validation_auc == max(row.validation_auc for row in report) >= 0.8
     assert json.loads((tmp_path / "features.json").read_text()) == best.features.split(";")
-    model = PipelineModel.load(f"{tmp_path}/model")
+    model = EffectModel.load(spark, f"{tmp_path}/model")
     assert area_under_roc(with_jam_probability(load_examples(spark, larger_dir), model)) >= best.validation_auc
 
 
-@pytest.mark.parametrize("name", [name for name, job in named_jobs().items() if not statement_of(job)])
+@pytest.mark.parametrize(
+    "name", [name for name, job in named_jobs().items() if not statement_of(job) and job is not run_jobs_with_settings]
+)
 def test_jobs_without_a_statement_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert named_jobs()[name](spark, empty_dir).collect() == []
