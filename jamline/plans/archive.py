@@ -7,61 +7,70 @@ from pyspark.sql import functions as F
 
 from jamline.functions.parsing import is_time, parse_time
 from jamline.operators.latest import latest_per_key
-from jamline.operators.readings import sensor_series
-from jamline.sources.scratch import output_path
+from jamline.operators.readings import with_time
+from jamline.sources.scratch import materialize, output_path
 from jamline.sources.tables import FEED_SCHEMA, READING_FIELDS, load_table
 from jamline.sources.versioned import VersionedTable
 
 _IDENTITY = ["sensor_id", "measured_at"]
+_ARRIVAL = ["arrived_at", "arrival_id"]
 
 # How an archive can be divided: the name of the partition column, and how much of a time spells its value.
 _DIVISIONS = {"year_month": len("yyyy-MM"), "date": len("yyyy-MM-dd")}
 
 
 class Archive:
-    """Readings as delivered, divided by ``year_month`` or, where a month is too much to rewrite, by ``date``.
+    """Readings as delivered, divided by ``date`` or, where a day holds few of them, by ``year_month``.
 
     A reading is identified by its exact sensor id and the value of its time. Rows that came from the feed keep
     ``arrived_at`` and ``arrival_id``, so deliveries can be merged in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, divided_by: str = "year_month"):
+    def __init__(self, spark: SparkSession, path: str, divided_by: str = "date"):
         self._partition = {divided_by: _partition_of(F.col("ts"), _DIVISIONS[divided_by])}
-        self.table = VersionedTable(spark, path, f"{FEED_SCHEMA}, {divided_by} string", divided_by, rebalance=True)
+        self.table = VersionedTable(spark, path, f"{FEED_SCHEMA}, {divided_by} string", divided_by)
 
     def store(self, readings: DataFrame) -> None:
         """Start the archive with these readings, repeats and rows without identity included."""
         if self.table.version:
             raise FileExistsError("the archive already holds readings; merge new reports into it instead")
         unreceived = {"arrival_id": F.lit(None), "arrived_at": F.lit(None)}
-        self.table.replace(readings.withColumns(self._partition | unreceived))
+        self.table.replace(self.table.balanced(readings.withColumns(self._partition | unreceived)))
 
     def merge(self, feed: DataFrame) -> None:
         """Let the last report to arrive for each identity replace all stored rows of that identity.
 
-        Reports without identity are skipped. Only the partitions that the feed touches are read and rewritten,
-        and they change together or not at all.
+        Reports without identity are skipped. Only the partitions that the feed changes are rewritten, together or
+        not at all. Their other rows are copied without a shuffle, unless the feed is too large to broadcast.
         """
-        reports = sensor_series(feed, window=None).withColumns(self._partition)
-        touched = self.table.partitions_of(reports)
-        stored = self.read(touched).withColumn("measured_at", parse_time(F.col("ts")))
-        from_feed = F.col("arrival_id").isNotNull()
-        contenders = stored.where(from_feed).unionByName(reports)
-        winners = latest_per_key(contenders, _IDENTITY, ["arrived_at", "arrival_id"])
-        unreported = stored.where(~from_feed).join(reports.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti")
-        self.table.replace(unreported.unionByName(winners), touched)
+        self.merge_dated(with_time(feed, window=None))
+
+    def merge_dated(self, reports: DataFrame) -> None:
+        """:meth:`merge` for reports whose time is already parsed into ``measured_at``."""
+        identified = reports.where(F.col("sensor_id").isNotNull()).withColumns(self._partition)
+        winners = materialize(latest_per_key(identified, _IDENTITY, _ARRIVAL))
+        offers = winners.select(*_IDENTITY, F.struct(*_ARRIVAL).alias("offered"))
+        from_feed = self._identified(self.table.partitions_of(winners)).where(F.col("arrival_id").isNotNull())
+        up_to_date = from_feed.join(offers, _IDENTITY).where(F.struct(*_ARRIVAL) >= F.col("offered"))
+        news = materialize(winners.join(up_to_date.select(*_IDENTITY), _IDENTITY, "left_anti"))
+        if changed := self.table.partitions_of(news):
+            untouched = self._identified(changed).join(news.select(*_IDENTITY), _IDENTITY, "left_anti")
+            self.table.replace(untouched.unionByName(self.table.balanced(news)), changed)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows of the given months or dates, or all of them."""
         return self.table.read(partitions)
 
+    def _identified(self, partitions: Collection[str]) -> DataFrame:
+        return self.read(partitions).withColumn("measured_at", parse_time(F.col("ts")))
+
 
 def _partition_of(ts: Column, width: int) -> Column:
     return F.when(is_time(ts), F.substring(ts, 1, width)).otherwise("undated")
 
 
 def upsert_readings(
-    spark: SparkSession, data_dir: str, *, divided_by: str = "year_month", target: str | None = None
+    spark: SparkSession, data_dir: str, *, divided_by: str = "date", target: str | None = None
 ) -> DataFrame:
     """Store the readings unless the target already holds them, merge the feed in and return the archive."""
     archive = Archive(spark, output_path(spark, target, "archive"), divided_by)

@@ -11,20 +11,19 @@ from jamline.operators.examples import labelled_examples, training_line
 from jamline.operators.readings import with_time
 from jamline.plans.archive import Archive
 from jamline.settings import DEFAULTS, ExportSettings
-from jamline.sources.scratch import output_path
+from jamline.sources.line_folders import LineFolders
+from jamline.sources.scratch import materialize, output_path
 from jamline.sources.tables import load_table
-from jamline.sources.versioned import VersionedTable
 
 
 class MonthlyExport:
-    """One text folder per month in ``path/lines``, made from the latest reports, kept in ``path/reports``."""
+    """The text folders ``path/lines/year_month=...``, made from the latest reports, which ``path/reports`` keeps."""
 
     def __init__(self, spark: SparkSession, path: str, settings: ExportSettings = DEFAULTS):
         self._settings = settings
-        self._reports = Archive(spark, f"{path}/reports")
-        self.table = VersionedTable(
-            spark, f"{path}/lines", "line string, year_month string", "year_month", file_format="text"
-        )
+        # A touched month is exported anew as a whole, so dividing its reports any finer would gain nothing.
+        self._reports = Archive(spark, f"{path}/reports", divided_by="year_month")
+        self.folders = LineFolders(spark, f"{path}/lines", "year_month")
 
     def refresh(self, delivery: DataFrame, top_speeds: DataFrame) -> list[str]:
         """Take in a delivery of the feed, rewrite the months in which it has a report, and return them.
@@ -33,23 +32,30 @@ class MonthlyExport:
         """
         window, month = self._settings.window, year_month(F.col("measured_at"))
         in_exported_month = month.between(year_month(wall_time(window.start)), year_month(wall_time(window.end)))
-        dated = with_time(delivery, window=None).where(in_exported_month).withColumn("year_month", month)
-        months = self.table.partitions_of(dated)
-        self._reports.merge(dated)
+        dated = materialize(with_time(delivery, window=None).where(in_exported_month).withColumn("year_month", month))
+        months = self._reports.table.partitions_of(dated)
+        self._reports.merge_dated(dated)
         examples = labelled_examples(self._reports.read(months), top_speeds, self._settings)
-        self.table.replace(examples.select(training_line(self._settings), "year_month"), months)
+        draft = self.folders.draft(examples.select(training_line(self._settings), "year_month"))
+        for touched in months:
+            self.folders.publish(draft, touched)
         return months
 
 
 def refresh_export_months(
-    spark: SparkSession, data_dir: str, *, second_run_from: str = "2014-01-01", target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ExportSettings = DEFAULTS,
+    second_run_from: str = "2014-01-01",
+    target: str | None = None,
 ) -> DataFrame:
     """Export the feed by month up to a day of arrival, bring in the rest, and show which months were rewritten."""
     feed = load_table(spark, data_dir, "reading_feed")
     top_speeds = load_table(spark, data_dir, "max_velocities")
     arrived_later = F.col("arrived_at") >= wall_time(datetime.fromisoformat(second_run_from))
-    monthly = MonthlyExport(spark, output_path(spark, target, "monthly"))
+    monthly = MonthlyExport(spark, output_path(spark, target, "monthly"), settings)
     monthly.refresh(feed.where(~arrived_later), top_speeds)
     refreshed = monthly.refresh(feed.where(arrived_later), top_speeds)
-    counts = monthly.table.read().groupBy("year_month").agg(*line_counts())
+    counts = monthly.folders.read().groupBy("year_month").agg(*line_counts())
     return counts.withColumn("refreshed", F.col("year_month").isin(refreshed))

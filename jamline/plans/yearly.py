@@ -1,54 +1,80 @@
 """A long export in yearly steps that a later run can finish."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamline.operators.examples import training_lines
-from jamline.settings import DEFAULTS, ExportSettings
+from jamline.operators.examples import labelled_examples, training_line
+from jamline.settings import DEFAULTS, ExportSettings, SettingError, TimeWindow
+from jamline.sources.filesystem import SharedPath
+from jamline.sources.line_folders import LineFolders
 from jamline.sources.scratch import output_path
 from jamline.sources.tables import load_inputs
-from jamline.sources.versioned import VersionedTable
 
 
 class YearlyExport:
-    """A training set with one text folder per year, and a durable record of which run finished which year.
+    """One run of an export to the text folders ``path/year=YYYY``.
 
-    A year and its record are published in one step. Whatever a stopped run wrote for an unfinished year is
-    never listed, and the next run writes that year afresh.
+    ``path/_finished`` records which run finished which year. A later run leaves those years alone, and replaces
+    whatever a stopped run left in the folders of the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, "line string, year int", "year", file_format="text")
+    def __init__(self, spark: SparkSession, path: str, settings: ExportSettings = DEFAULTS):
+        self._settings = settings
+        self._folders = LineFolders(spark, path, "year")
+        self._records = SharedPath(spark, path) / "_finished"
+        names = [name for name in self._records.names() if name.endswith(".json")]
+        records = [json.loads((self._records / name).read_text()) for name in names]
+        if other := {record["settings"] for record in records} - {repr(settings)}:
+            raise SettingError("bad_option", f"this export was begun with other settings: {other.pop()}")
+        self.finished: dict[int, int] = {record["year"]: record["run_no"] for record in records}
+        self._run_no = max(self.finished.values(), default=0) + 1
 
     @property
-    def finished(self) -> dict[int, int]:
-        """The number of the run that wrote each finished year."""
-        return {int(year): run_no for year, run_no in self.table.notes.get("finished", {}).items()}
-
-    def run(self, readings: DataFrame, top_speeds: DataFrame, settings: ExportSettings) -> list[int]:
-        """Export the years of the window that are not finished yet, oldest first, and return them.
-
-        Each year's bounds reach the file reader, so an archive that is stored in time order is read once.
-        """
-        if self.table.notes.get("settings", repr(settings)) != repr(settings):
-            raise ValueError(f"this export was begun with other settings: {self.table.notes['settings']}")
-        run_no = max(self.finished.values(), default=0) + 1
-        pending = {year: part for year, part in settings.window.by_year().items() if year not in self.finished}
-        for year, part in pending.items():
-            lines = training_lines(readings, top_speeds, settings.within(part)).withColumn("year", F.lit(year))
-            finished = {**self.finished, year: run_no}
-            self.table.replace(lines, [str(year)], finished=finished, settings=repr(settings))
-        return list(pending)
+    def pending(self) -> list[int]:
+        """The years of the window that are not finished yet, oldest first."""
+        return [year for year in self._settings.window.by_year() if year not in self.finished]
+
+    def run(self, readings: DataFrame, top_speeds: DataFrame) -> list[int]:
+        """Export the pending years with one scan of the readings, and return them."""
+        years = self.pending
+        if years:
+            draft = self.draft(readings, top_speeds)
+            for year in years:
+                self.write_year(draft, year)
+                self.record_year(year)
+        return years
+
+    def draft(self, readings: DataFrame, top_speeds: DataFrame) -> SharedPath:
+        """Write the lines of the pending years, of which there must be one, out of sight."""
+        parts, years = self._settings.window.by_year(), self.pending
+        settings = self._settings.within(TimeWindow(parts[years[0]].start, parts[years[-1]].end))
+        examples = labelled_examples(readings, top_speeds, settings).withColumn("year", F.year("measured_at"))
+        return self._folders.draft(examples.where(F.col("year").isin(years)).select(training_line(settings), "year"))
+
+    def write_year(self, draft: SharedPath, year: int) -> None:
+        """Put a drafted year into its folder."""
+        self._folders.publish(draft, year)
+
+    def record_year(self, year: int) -> None:
+        """Note durably that this run has finished a year."""
+        record = {"year": year, "run_no": self._run_no, "settings": repr(self._settings)}
+        (self._records / f"{year}.json").publish_text(json.dumps(record))
+        self.finished[year] = self._run_no
 
     def lines(self) -> DataFrame:
         """``year``, ``run_no`` and ``line`` for the finished years."""
         runs = F.create_map(*(F.lit(number) for entry in self.finished.items() for number in entry))
-        run_no = runs.cast("map<int, int>")[F.col("year")]
-        return self.table.read().select("year", run_no.alias("run_no"), "line")
+        year = F.col("year").cast("int")
+        lines = self._folders.read().where(year.isin(list(self.finished)))
+        return lines.select(year, runs.cast("map<int, int>")[year].alias("run_no"), "line")
 
 
-def export_by_year(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def export_by_year(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Export the archive year by year, or finish what an earlier run with the same target left undone."""
-    yearly = YearlyExport(spark, output_path(spark, target, "yearly"))
-    yearly.run(*load_inputs(spark, data_dir), DEFAULTS)
+    yearly = YearlyExport(spark, output_path(spark, target, "yearly"), settings)
+    yearly.run(*load_inputs(spark, data_dir))
     return yearly.lines()

@@ -1,6 +1,7 @@
-"""A Spark session for notebooks, tests and other work on one machine. The jobs themselves run in any session."""
+"""A Spark session for work on one machine, and passing changes of settings. The jobs run in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,14 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("jamline")
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of the session's SQL settings another value for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -1,4 +1,4 @@
-"""Folders of plain Parquet or text that change in one step.
+"""Folders of plain Parquet that change in one step.
 
 Overwriting a folder in place can leave half of a change behind when a job stops. Here every change is an
 ordinary Spark write to a new sub-folder, followed by a small JSON file that lists the folders now in force::
@@ -13,16 +13,18 @@ Readers follow the newest list, so they see the old table or the new one and nev
 
 import json
 from collections.abc import Collection
+from itertools import accumulate
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jamline.session import setting
 from jamline.sources.filesystem import SharedPath
 
 _WHOLE_TABLE = ""
-_MAX_FOLDERS_PER_PARTITION = 64
+_MAX_FOLDERS_PER_PARTITION = 16
 
 
 class VersionedTable:
@@ -36,28 +38,13 @@ class VersionedTable:
         notes: Facts that are published together with the rows, such as the last batch applied.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str | None = None,
-        *,
-        file_format: str = "parquet",
-        rebalance: bool = False,
-    ):
-        """Open the table at ``path``, which need not exist yet.
-
-        Pass ``rebalance`` if rows reach the table in no useful order. They are then shuffled by partition before
-        a write, which gathers small partitions into one file each and splits hot ones over many tasks.
-        """
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+        """Open the table at ``path``, which need not exist yet."""
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._layout = {"schema": schema, "partition_by": partition_by, "file_format": file_format}
+        self._layout = {"schema": schema, "partition_by": partition_by}
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._format = file_format
-        self._rebalance = rebalance
         newest = _newest_listing(self._root)
         if newest and (stored := newest["layout"]["partition_by"]) != partition_by:
             raise ValueError(f"{path} is divided by {stored}, not by {partition_by}")
@@ -70,7 +57,7 @@ class VersionedTable:
         """Open a table that some job has written, with the layout that it recorded."""
         if not (newest := _newest_listing(SharedPath(spark, path))):
             raise FileNotFoundError(f"there is no versioned table at {path}")
-        return cls(spark, path, **newest["layout"])
+        return cls(spark, path, newest["layout"]["schema"], newest["layout"]["partition_by"])
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the given partitions, or the whole table."""
@@ -83,23 +70,25 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
-        reader = self._spark.read.format(self._format).schema(self._schema)
-        if folders := self.folders(partitions):
-            return reader.load(folders, basePath=str(self._root)).select(*self._schema.names)
-        return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._read_folders(self.folders(partitions))
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Rows in no useful order, shuffled so that a small partition gets one file and a hot one many tasks."""
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
         """Let ``rows`` take the place of the given partitions, or of the whole table."""
         replaced = set(self._folders if partitions is None else partitions)
         folders = {value: kept for value, kept in self._folders.items() if value not in replaced}
-        for value, folder in self._write(rows).items():
-            folders[value] = [*folders.get(value, []), folder]
-        self._publish(folders, {**self.notes, **notes})
+        self._commit(rows, folders, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows. Partitions that many appends have scattered are gathered on the way."""
-        scattered = [value for value, held in self._folders.items() if len(held) >= _MAX_FOLDERS_PER_PARTITION]
-        self.replace(rows.unionByName(self.read(scattered)), scattered, **notes)
+        """Add rows. Where many appends have scattered a partition, its small folders are gathered on the way."""
+        scattered = (held for held in self._folders.values() if len(held) >= _MAX_FOLDERS_PER_PARTITION)
+        small = {folder for held in scattered for folder in self._small_folders(held)}
+        folders = {value: [name for name in held if name not in small] for value, held in self._folders.items()}
+        gathered = self._read_folders([f"{self._root}/{name}" for name in small])
+        self._commit(self.balanced(rows.to(self._schema).unionByName(gathered)), folders, notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later versions replaced or that stopped writes left behind."""
@@ -111,16 +100,27 @@ class VersionedTable:
             for folder in self._unused_parts(write, live)
         ]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"write={self.version + 1}-{uuid4().hex[:8]}"
-        rows = rows.to(self._schema)
-        if self._rebalance:
-            rows = rows.hint("rebalance", self._partition_by)
-        rows.write.save(f"{self._root}/{write}", self._format, partitionBy=self._partition_by)
-        return self._folders_of(write)
-
-    def _publish(self, folders: dict[str, list[str]], notes: dict) -> None:
-        version = self.version + 1
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
+        return reader.parquet(*folders).select(*self._schema.names)
+
+    def _small_folders(self, held: list[str]) -> list[str]:
+        """The most folders whose union is at least twice the largest of them, so that no row is rewritten often."""
+        sizes, names = zip(*sorted(((self._root / name).size(), name) for name in held))
+        counts = (n for n, (size, total) in enumerate(zip(sizes, accumulate(sizes)), start=1) if total >= 2 * size)
+        return list(names[: max(counts, default=0)])
+
+    def _commit(self, rows: DataFrame, folders: dict[str, list[str]], notes: dict) -> None:
+        """Write the rows to a new sub-folder, and publish that together with the given older folders."""
+        version, notes = self.version + 1, {**self.notes, **notes}
+        write = f"write={version}-{uuid4().hex[:8]}"
+        # Every file has a cost of its own, so even a few rows are worth several tasks if they fall on many days.
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k"):
+            rows.to(self._schema).write.parquet(f"{self._root}/{write}", partitionBy=self._partition_by)
+        for value, folder in self._folders_of(write).items():
+            folders[value] = [*folders.get(value, []), folder]
         listing = {"version": version, "layout": self._layout, "notes": notes, "folders": folders}
         (self._root / f"_versions/{version:010d}.json").publish_text(json.dumps(listing, indent=1))
         self.version, self.notes, self._folders = version, notes, folders

@@ -5,5 +5,5 @@ any trigger, and ``read()`` returns what is stored. The checkpoint lies in the s
 started again resumes without losing or doubling rows.
 
 Reports may arrive months late and all of them count, so no job sets a watermark. State that would grow without
-one is kept in tables divided by month, of which a batch reads and rewrites only the months it touches.
+one is kept in tables to which a batch only appends, or of which it reads and rewrites only the days it touches.
 """

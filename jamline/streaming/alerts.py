@@ -1,23 +1,24 @@
 """One alert for each jam that lasts."""
 
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jamline.functions.clock import HALF_HOUR, QUARTER_HOUR, wall_time, year_month
+from jamline.functions.clock import HALF_HOUR, QUARTER_HOUR, date_text
 from jamline.operators.examples import labelled_examples
 from jamline.operators.runs import as_stretches, merge_spells
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.tables import load_table
 from jamline.sources.versioned import VersionedTable
-from jamline.streaming.batches import SeenMoments, batch_writer, has_batch, with_cached_batch
+from jamline.streaming.batches import SeenMoments, batch_writer, cached, has_batch, with_cached_batch
 from jamline.streaming.replay import replay_feed, replay_path
 
 _SCHEMA = (
     "sensor_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_times bigint, lowest_velocity double, "
-    "is_alert boolean, year_month string"
+    "is_alert boolean, date string"
 )
 _MAX_GAP = QUARTER_HOUR
 
@@ -26,7 +27,7 @@ class JamAlerts:
     """Keeps each sensor's spells, jammed times at most 15 minutes apart, and marks the long ones as alerts.
 
     Short spells are stored too, since a late report may extend them or unite them with others. A spell lies in
-    the month in which it starts.
+    the day on which it starts. For each day with a spell past midnight, the table notes the last day reached.
     """
 
     def __init__(
@@ -36,7 +37,7 @@ class JamAlerts:
         self._settings = settings
         self._min_duration = min_duration
         self._seen = SeenMoments(spark, f"{path}/seen")
-        self._spells = VersionedTable(spark, f"{path}/spells", _SCHEMA, "year_month", rebalance=True)
+        self._spells = VersionedTable(spark, f"{path}/spells", _SCHEMA, "date")
 
     def writer(self, feed: DataFrame, top_speeds: DataFrame) -> DataStreamWriter:
         """The job over a stream of reports."""
@@ -46,7 +47,7 @@ class JamAlerts:
 
     def read(self) -> DataFrame:
         """The alerts as they stand: ``first_ts``, ``last_ts``, the distinct times and the lowest speed."""
-        return self._spells.read().where("is_alert").drop("is_alert", "year_month")
+        return self._spells.read().where("is_alert").drop("is_alert", "date")
 
     def _apply(self, jams: DataFrame, batch_id: int) -> None:
         if has_batch(self._spells, batch_id):
@@ -54,32 +55,28 @@ class JamAlerts:
         # Any jam may lower the speed of its spell, but only a time that is seen for the first time is counted.
         speeds = as_stretches(jams).withColumn("n_times", F.lit(0))
         times = as_stretches(self._seen.first_seen_in(jams, batch_id).withColumn("speed", F.lit(None).cast("double")))
-        months = self._affected_months(jams)
-        stretches = self._spells.read(months).unionByName(speeds.unionByName(times), allowMissingColumns=True)
-        spells = merge_spells(stretches, _MAX_GAP).withColumns(
-            {
-                "is_alert": F.col("last_ts") >= F.col("first_ts") + F.lit(self._min_duration),
-                "year_month": year_month(F.col("first_ts")),
-            }
-        )
-        self._spells.replace(spells, months, batch_id=batch_id)
+        days = self._affected_days(jams)
+        stretches = self._spells.read(days).unionByName(speeds.unionByName(times), allowMissingColumns=True)
+        is_alert = F.col("last_ts") >= F.col("first_ts") + F.lit(self._min_duration)
+        merged = merge_spells(stretches, _MAX_GAP)
+        with cached(merged.withColumns({"is_alert": is_alert, "date": date_text(F.col("first_ts"))})) as spells:
+            last_days = spells.groupBy("date").agg(date_text(F.max("last_ts")).alias("last_day"))
+            reach = self._spells.notes.get("reach", {}) | dict(last_days.where("last_day > date").collect())
+            self._spells.replace(self._spells.balanced(spells), days, batch_id=batch_id, reach=reach)
 
-    def _affected_months(self, jams: DataFrame) -> set[str]:
-        """The months of the jams, and those of the stored spells that come within reach of them."""
-        spans = (
-            jams.groupBy(year_month(F.col("measured_at")))
-            .agg(F.min("measured_at") - F.lit(_MAX_GAP), F.max("measured_at") + F.lit(_MAX_GAP))
-            .collect()
-        )
-        within_reach = F.lit(False)
-        for _, start, end in spans:
-            within_reach |= (F.col("last_ts") >= wall_time(start)) & (F.col("first_ts") <= wall_time(end))
-        return {*(month for month, _, _ in spans), *self._spells.partitions_of(self._spells.read().where(within_reach))}
+    def _affected_days(self, jams: DataFrame) -> set[str]:
+        """The days within a gap of the jams, and the earlier ones with a spell that runs into those."""
+        edges = (date_text(F.col("measured_at") + F.lit(gap)) for gap in (-_MAX_GAP, _MAX_GAP))
+        near = self._spells.partitions_of(jams.select(F.explode(F.array(*edges)).alias("date")))
+        reach = self._spells.notes.get("reach", {})
+        return {*near, *(day for day, last in reach.items() if bisect_left(near, day) < bisect_right(near, last))}
 
 
-def stream_jam_alerts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_jam_alerts(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Raise one alert for each jam that lasts at least half an hour, from the feed as a stream."""
-    job = JamAlerts(spark, replay_path(spark, target, "jam-alerts"))
+    job = JamAlerts(spark, replay_path(spark, target, "jam-alerts"), settings)
     top_speeds = load_table(spark, data_dir, "max_velocities")
     replay_feed(load_table(spark, data_dir, "reading_feed"), lambda feed: job.writer(feed, top_speeds))
     return job.read()

@@ -1,12 +1,13 @@
 """What the streaming jobs share: checkpointed writers and the memory of moments already seen."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jamline.functions.clock import year_month
+from jamline.functions.clock import date_text
 from jamline.sources.versioned import VersionedTable
 
 BatchStep = Callable[[DataFrame, int], None]
@@ -27,15 +28,21 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of a batch at hand while they are read more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def with_cached_batch(apply: BatchStep) -> BatchStep:
     """Wrap a step that reads its batch more than once."""
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return apply_cached
 
@@ -53,20 +60,19 @@ class SeenMoments:
     """An append-only table of the distinct pairs of ``sensor_id`` and ``measured_at`` in a stream."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "sensor_id string, measured_at timestamp_ntz, day string, batch_id bigint, year_month string"
-        self._table = VersionedTable(spark, path, schema, "year_month", rebalance=True)
+        schema = "sensor_id string, measured_at timestamp_ntz, batch_id bigint, date string"
+        self._table = VersionedTable(spark, path, schema, "date")
 
     def first_seen_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record the moments of a batch and return those that no earlier batch had.
 
         Only the days that the batch touches are looked up. Asking again for the same batch gives the same answer.
         """
-        moments = batch.select("sensor_id", "measured_at", F.to_date("measured_at").cast("string").alias("day"))
-        days = [day for (day,) in moments.select("day").distinct().collect()]
-        months = {day[: len("yyyy-MM")] for day in days}
+        moments = batch.select("sensor_id", "measured_at", date_text(F.col("measured_at")).alias("date"))
+        days = self._table.partitions_of(moments)
+        # Narrowing the stored moments to those of the batch first lets a small batch be broadcast to them.
+        known = self._table.read(days).where(F.col("batch_id") < batch_id).join(moments, moments.columns, "left_semi")
+        new = moments.distinct().join(known, moments.columns, "left_anti")
         if not has_batch(self._table, batch_id):
-            known = self._table.read(months).where(F.col("day").isin(days))
-            new = moments.distinct().join(known, moments.columns, "left_anti")
-            origin = {"batch_id": F.lit(batch_id), "year_month": year_month(F.col("measured_at"))}
-            self._table.append(new.withColumns(origin), batch_id=batch_id)
-        return self._table.read(months).where(F.col("batch_id") == batch_id).select("sensor_id", "measured_at")
+            self._table.append(new.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+        return new.drop("date")

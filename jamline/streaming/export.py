@@ -28,9 +28,11 @@ class LiveExport:
         return read_lines(self._spark, f"{self._path}/lines")
 
 
-def stream_export(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_export(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Label the feed as a stream and append it to a training set, exactly once across restarts."""
-    job = LiveExport(spark, replay_path(spark, target, "live-export"))
+    job = LiveExport(spark, replay_path(spark, target, "live-export"), settings)
     top_speeds = load_table(spark, data_dir, "max_velocities")
     replay_feed(load_table(spark, data_dir, "reading_feed"), lambda feed: job.writer(feed, top_speeds))
     return job.read()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jamline.functions.clock import HOUR
 from jamline.operators.readings import sensor_series
-from jamline.settings import ARCHIVE_SPAN, TimeWindow
+from jamline.settings import ARCHIVE_SPAN, DEFAULTS, ExportSettings, TimeWindow
 from jamline.sources.tables import load_table
 from jamline.sources.versioned import VersionedTable
 from jamline.streaming.batches import SeenMoments, batch_writer, has_batch, with_cached_batch
@@ -60,8 +60,10 @@ class ArrivalMonitor:
         self._days.replace(totals, batch_id=batch_id)
 
 
-def stream_late_readings(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_late_readings(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Monitor how late and how often reports arrive, from the feed as a stream."""
-    monitor = ArrivalMonitor(spark, replay_path(spark, target, "arrivals"))
+    monitor = ArrivalMonitor(spark, replay_path(spark, target, "arrivals"), settings.window)
     replay_feed(load_table(spark, data_dir, "reading_feed"), monitor.writer)
     return monitor.read()

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from jamline.models.week_rates import WeekRates
 from jamline.operators.examples import load_examples
 from jamline.operators.readings import with_time
+from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.tables import load_table
 from jamline.streaming.batches import file_writer
 from jamline.streaming.replay import replay_feed, replay_path
@@ -31,10 +32,12 @@ class LiveScores:
         return self._spark.read.schema(_SCHEMA).parquet(f"{self._path}/scores")
 
 
-def stream_jam_scoring(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_jam_scoring(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Train a jam model on the archive, save it, and score the feed as a stream with the saved model."""
     path = replay_path(spark, target, "live-scores")
-    WeekRates.train(load_examples(spark, data_dir), f"{path}/model")
+    WeekRates.train(load_examples(spark, data_dir, settings), f"{path}/model")
     model = WeekRates(spark, f"{path}/model")
     job = LiveScores(spark, path)
     replay_feed(load_table(spark, data_dir, "reading_feed"), lambda feed: job.writer(feed, model))

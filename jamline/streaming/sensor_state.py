@@ -62,9 +62,11 @@ class SensorState:
         self._sensors.replace(labelled, batch_id=batch_id)
 
 
-def stream_sensor_state(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_sensor_state(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Keep every sensor's newest reading, and whether it shows a jam, current from the feed as a stream."""
-    job = SensorState(spark, replay_path(spark, target, "sensor-state"))
+    job = SensorState(spark, replay_path(spark, target, "sensor-state"), settings)
     top_speeds = load_table(spark, data_dir, "max_velocities")
     replay_feed(load_table(spark, data_dir, "reading_feed"), lambda feed: job.writer(feed, top_speeds))
     return job.read()

@@ -10,56 +10,48 @@ from jamline.operators.examples import labelled_examples
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.tables import load_table
 from jamline.sources.versioned import VersionedTable
-from jamline.streaming.batches import batch_writer, has_batch, with_cached_batch
+from jamline.streaming.batches import batch_writer, has_batch
 from jamline.streaming.replay import replay_feed, replay_path
 
-_SCHEMA = (
-    "sensor_id string, window_start timestamp_ntz, n_examples bigint, n_jams bigint, jam_share double, "
-    "year_month string"
-)
+_SCHEMA = "sensor_id string, quarter_start timestamp_ntz, n_examples bigint, n_jams bigint, year_month string"
 
 
 class JamWindows:
     """Counts examples and jams per sensor in windows that last an hour and start every quarter of an hour.
 
-    A batch is counted by quarter hour first and spread over the four windows afterwards. Its counts are then
-    added to the stored ones, so a late report corrects its windows whenever it comes.
+    A batch appends its counts by quarter hour and looks at nothing stored. Reading adds them up and spreads them
+    over their four windows, so a late report corrects its windows whenever it comes.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: ExportSettings = DEFAULTS):
         self._path = path
         self._settings = settings
-        self._windows = VersionedTable(spark, f"{path}/windows", _SCHEMA, "year_month", rebalance=True)
+        self._windows = VersionedTable(spark, f"{path}/windows", _SCHEMA, "year_month")
 
     def writer(self, feed: DataFrame, top_speeds: DataFrame) -> DataStreamWriter:
         """The job over a stream of reports."""
         examples = labelled_examples(feed, top_speeds, self._settings).select("sensor_id", "measured_at", "jam")
-        return batch_writer(examples, self._path, with_cached_batch(self._apply))
+        return batch_writer(examples, self._path, self._apply)
 
     def read(self) -> DataFrame:
         """One row per sensor and window with examples."""
-        return self._windows.read().drop("year_month")
+        window_start = F.window("quarter_start", "1 hour", "15 minutes")["start"]
+        counts = self._windows.read().withColumn("window_start", window_start)
+        return counts.groupBy("sensor_id", "window_start").agg(*jam_totals())
 
     def _apply(self, examples: DataFrame, batch_id: int) -> None:
         if has_batch(self._windows, batch_id):
             return
-        quarter = slot_number(F.col("measured_at"), QUARTER_HOUR).alias("quarter")
-        window = F.window(slot_start(F.col("quarter"), QUARTER_HOUR), "1 hour", "15 minutes")
-        added = (
-            examples.groupBy("sensor_id", quarter)
-            .agg(*jam_counts())
-            .withColumn("window_start", window["start"])
-            .withColumn("year_month", year_month(F.col("window_start")))
-        )
-        months = self._windows.partitions_of(added)
-        both = self._windows.read(months).unionByName(added, allowMissingColumns=True)
-        totals = both.groupBy("sensor_id", "window_start", "year_month").agg(*jam_totals())
-        self._windows.replace(totals, months, batch_id=batch_id)
+        quarter = slot_start(slot_number(F.col("measured_at"), QUARTER_HOUR), QUARTER_HOUR)
+        counts = examples.groupBy("sensor_id", quarter.alias("quarter_start")).agg(*jam_counts())
+        self._windows.append(counts.withColumn("year_month", year_month(F.col("quarter_start"))), batch_id=batch_id)
 
 
-def stream_jam_windows(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_jam_windows(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
+) -> DataFrame:
     """Track each sensor's jam share over the last hour, every quarter of an hour, from the feed as a stream."""
-    job = JamWindows(spark, replay_path(spark, target, "jam-windows"))
+    job = JamWindows(spark, replay_path(spark, target, "jam-windows"), settings)
     top_speeds = load_table(spark, data_dir, "max_velocities")
     replay_feed(load_table(spark, data_dir, "reading_feed"), lambda feed: job.writer(feed, top_speeds))
     return job.read()

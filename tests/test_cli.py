@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jamline.catalog import named_jobs
-from jamline.cli import EXIT_REFUSED, main
+from jamline.cli import EXIT_REFUSED, EXIT_TOO_MANY_LOST, main
 from jamline.sources.training_text import read_lines
 from jamline.sources.versioned import VersionedTable
 from tests.compare import column
@@ -35,6 +35,16 @@ def test_bad_parameters_are_refused_before_anything_is_written(tmp_path, capsys,
     assert not (tmp_path / "out").exists()
 
 
+def test_export_reports_its_counts_and_fails_with_a_wrong_list(tmp_path, capsys):
+    command = ["export", *write_csv_inputs(tmp_path), f"{tmp_path}/out", "0.5", "hour"]
+    (tmp_path / "top_speeds.csv").write_text("1222,100\n")
+    assert main(command) == EXIT_TOO_MANY_LOST
+    assert "no_maximum 5, labelled 2, lines 0" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+    assert main([*command, "--max-lost=0.5"]) == 0
+    assert "read 10, bad_ts 0, outside 3, bad_velocity 0, no_maximum 5, labelled 2, lines 2" in capsys.readouterr().err
+
+
 def test_preview_shows_the_join_and_the_unlisted_sensor(tmp_path, capsys):
     assert main(["preview", *write_csv_inputs(tmp_path)]) == 0
     shown = capsys.readouterr().out.replace(" ", "")
@@ -73,10 +83,10 @@ def test_watch_takes_each_delivery_once(spark, tmp_path):
 
 def test_folders_tells_current_lines_from_superseded_ones(spark, tmp_path, capsys):
     assert main(["folders", str(tmp_path)]) == EXIT_REFUSED
-    table = VersionedTable(spark, str(tmp_path), "line string, year int", "year", file_format="text")
+    table = VersionedTable(spark, str(tmp_path), "line string, year int", "year")
     for line in ("0 1:8", "1 1:8"):
         table.replace(spark.createDataFrame([(line, 2012)], "line string, year int"))
     for flags, line in (([], "1 1:8"), (["--superseded"], "0 1:8")):
         assert main(["folders", str(tmp_path), *flags]) == 0
         [folder] = capsys.readouterr().out.splitlines()
-        assert column(read_lines(spark, folder), "line") == [line]
+        assert column(spark.read.parquet(folder), "line") == [line]

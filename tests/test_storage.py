@@ -53,13 +53,15 @@ def test_a_table_cannot_be_opened_with_another_division(spark, tmp_path):
         VersionedTable(spark, str(tmp_path), SCHEMA, "value")
 
 
-def test_appends_gather_a_scattered_partition(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "_MAX_FOLDERS_PER_PARTITION", 2)
+def test_appends_gather_the_small_folders_of_a_scattered_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_FOLDERS_PER_PARTITION", 4)
     table = open_table(spark, tmp_path)
-    for value in range(5):
+    table.append(spark.createDataFrame([(value, "a") for value in range(7, 10_000)], SCHEMA))
+    [large] = table.folders()
+    for value in range(7):
         table.append(spark.createDataFrame([(value, "a")], SCHEMA))
-        assert len(table.folders()) <= 2
-    assert_same_rows(table.read(), [(value, "a") for value in range(5)])
+        assert len(table.folders()) <= 4 and large in table.folders()
+    assert_same_rows(table.read(), [(value, "a") for value in range(10_000)])
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):

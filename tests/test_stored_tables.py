@@ -1,8 +1,9 @@
 """Jobs that keep something on disk must survive stops and repeats. The readings are made up."""
 
 import os
+import re
 from datetime import datetime
-from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,33 +14,37 @@ from jamline.plans.ingest import TypedReadings, ingest_readings_table
 from jamline.plans.monthly import MonthlyExport
 from jamline.plans.top_speeds import derive_max_velocities, relabel_after_revisions
 from jamline.plans.yearly import YearlyExport
-from jamline.settings import DEFAULTS, ExportSettings
+from jamline.settings import ExportSettings
 from jamline.sources.csv_files import read_top_speeds
 from jamline.sources.tables import READING_FIELDS, TOP_SPEED_SCHEMA, load_inputs, load_table
 from jamline.sources.versioned import VersionedTable
 from jamline.statements import statement_of
 from tests.compare import assert_same_rows, assert_same_table, column, run_sql
+from tests.scans import counting_reads, unreadable
 from tests.stops import files_under, stopped_before_publishing
 from tests.tables import frame, reading, report, write_tables
 
 
-def test_a_yearly_export_resumes_where_it_stopped(spark, awkward_dir, tmp_path):
-    inputs = load_inputs(spark, awkward_dir)
-    with stopped_before_publishing("4.json"):
-        YearlyExport(spark, str(tmp_path)).run(*inputs, DEFAULTS)
-    after_stop = files_under(tmp_path)
+def test_a_yearly_export_resumes_where_it_stopped_and_replaces_the_unfinished_year(spark, awkward_dir, tmp_path):
+    readings, top_speeds = load_inputs(spark, awkward_dir)
+    with stopped_before_publishing("2012.json"):
+        YearlyExport(spark, str(tmp_path)).run(readings, top_speeds)
+    finished_year, leftover = files_under(tmp_path / "year=2010"), files_under(tmp_path / "year=2012")
 
     resumed = YearlyExport(spark, str(tmp_path))
     assert max(column(resumed.lines(), "year")) < 2012
-    assert resumed.run(*inputs, DEFAULTS) == [2012, 2013, 2014]
+    counted, n_reads = counting_reads(readings)
+    assert resumed.run(counted, top_speeds) == [2012, 2013, 2014]
+    assert n_reads.value == readings.count()
     assert resumed.finished == {2009: 1, 2010: 1, 2011: 1, 2012: 2, 2013: 2, 2014: 2}
-    assert column(resumed.lines(), "line") == column(training_lines(*inputs), "line")
+    expected = column(training_lines(readings, top_speeds), "line")
+    assert column(resumed.lines(), "line") == column(spark.read.text(str(tmp_path)), "value") == expected
     finished = files_under(tmp_path)
-    assert after_stop.items() <= finished.items()
+    assert finished_year.items() <= finished.items() and leftover and not leftover.keys() & finished.keys()
 
-    assert YearlyExport(spark, str(tmp_path)).run(*inputs, DEFAULTS) == []
+    assert YearlyExport(spark, str(tmp_path)).run(readings, top_speeds) == []
     with pytest.raises(ValueError, match="other settings"):
-        resumed.run(*inputs, ExportSettings(jam_factor=0.6))
+        YearlyExport(spark, str(tmp_path), ExportSettings(jam_factor=0.6))
     assert files_under(tmp_path) == finished
 
 
@@ -55,10 +60,10 @@ def test_deliveries_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp
     assert_same_table(archive.read().select(*READING_FIELDS, "arrival_id"), expected)
 
 
-def test_a_stopped_merge_leaves_the_old_archive_and_a_merge_spares_other_months(spark, tmp_path):
+def test_a_stopped_merge_leaves_the_old_archive_and_a_merge_spares_other_days(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
-    archive.store(frame(spark, "readings", [reading(), reading(), reading(ts="2012-04-01 00:00:00", velocity="44")]))
-    april = archive.table.folders(["2012-04"])
+    archive.store(frame(spark, "readings", [reading(), reading(), reading(ts="2012-03-06 00:00:00", velocity="44")]))
+    [next_day] = archive.table.folders(["2012-03-06"])
     correction = frame(spark, "reading_feed", [report(1, ts="2012-03-05 08:15:00.0", velocity="70")])
     with stopped_before_publishing(".json"):
         archive.merge(correction)
@@ -67,24 +72,42 @@ def test_a_stopped_merge_leaves_the_old_archive_and_a_merge_spares_other_months(
     assert column(reopened.read(), "velocity") == ["30", "30", "44"]
     reopened.merge(correction)
     assert column(reopened.read(), "velocity") == ["44", "70"]
-    assert reopened.table.folders(["2012-04"]) == april
+    assert reopened.table.folders(["2012-03-06"]) == [next_day]
+    merged = files_under(tmp_path)
+    reopened.merge(correction)
+    assert files_under(tmp_path) == merged
     with pytest.raises(FileExistsError):
         reopened.store(frame(spark, "readings", []))
 
 
+def test_a_small_delivery_is_parsed_once_and_shuffles_no_stored_row(spark, tmp_path, capsys):
+    archive = Archive(spark, str(tmp_path))
+    archive.store(frame(spark, "readings", [reading(str(number)) for number in range(500)]))
+    delivery, n_reads = counting_reads(frame(spark, "reading_feed", [report(1)]))
+    with patch.object(archive.table, "replace") as replace:
+        archive.merge(delivery)
+    rows, partitions = replace.call_args.args
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert (n_reads.value, partitions) == (1, ["2012-03-05"])
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan)
+    [under_the_only_shuffle] = re.split(r"\bExchange\b", plan)[1:]
+    assert "Join" not in under_the_only_shuffle and under_the_only_shuffle.count("FileScan") == 1
+
+
 def test_a_refresh_rewrites_only_touched_months_and_may_empty_one(spark, tmp_path):
     top_speeds = frame(spark, "max_velocities", [("182", "80")])
     times = {month: f"2012-{month:02}-05 {month:02}:00:00" for month in (1, 2, 3)}
     monthly = MonthlyExport(spark, str(tmp_path), ExportSettings(features=["hour"]))
     monthly.refresh(frame(spark, "reading_feed", [report(month, ts=ts) for month, ts in times.items()]), top_speeds)
-    [january] = monthly.table.folders(["2012-01"])
-    before = files_under(Path(january))
+    january = tmp_path / "lines/year_month=2012-01"
+    before = files_under(january)
 
     corrections = [report(4, ts=times[2], velocity="n/a"), report(5, ts=times[3], velocity="70")]
     assert monthly.refresh(frame(spark, "reading_feed", corrections), top_speeds) == ["2012-02", "2012-03"]
-    assert_same_rows(monthly.table.read(), [("0 1:1", "2012-01"), ("1 1:3", "2012-03")])
-    assert monthly.table.folders(["2012-01", "2012-02"]) == [january]
-    assert files_under(Path(january)) == before
+    assert_same_rows(monthly.folders.read(), [("0 1:1", "2012-01"), ("1 1:3", "2012-03")])
+    assert column(spark.read.text(f"{tmp_path}/lines"), "value") == ["0 1:1", "1 1:3"]
+    assert files_under(january) == before
 
     strays = [report(6, sensor_id=None), report(7, ts="2014-12-31 23:59:59.5"), report(8, ts="2015-01-01 00:00:00")]
     assert monthly.refresh(frame(spark, "reading_feed", strays), top_speeds) == ["2012-03", "2014-12"]
@@ -105,6 +128,20 @@ def test_each_upload_is_loaded_once_even_if_it_comes_with_an_old_date(spark, tmp
     assert {path.name for path in (tmp_path / "table/rows/route=accepted").iterdir()} == {"year=1970", "year=2012"}
 
 
+def test_an_export_from_the_typed_table_reads_no_upload_and_no_other_year(spark, tmp_path):
+    uploads = tmp_path / "uploads"
+    uploads.mkdir()
+    (uploads / "part-0").write_text("182,2012-03-05 08:15:00,,30.50\n182,2012-03-05 09:00:00,,NaN\n182,2013-01-01 00:00:00")
+    table, top_speeds = TypedReadings(spark, str(tmp_path / "table")), frame(spark, "max_velocities", [("182", "80")])
+    table.load(str(uploads))
+    settings = ExportSettings.parse("0.5", "sensor_id;registration;velocity", "2012-01-01T00:00:00", "2012-12-31T23:59:59")
+    with unreadable([uploads, tmp_path / "table/rows/route=accepted/year=2013"]):
+        table.export(top_speeds, settings, f"{tmp_path}/lines")
+    assert column(spark.read.text(f"{tmp_path}/lines"), "value") == ["0 1:182 3:30.5"]
+    with pytest.raises(FileExistsError):
+        table.export(top_speeds, settings, f"{tmp_path}/lines")
+
+
 def test_the_named_ingest_can_be_repeated(spark, sample_dir, tmp_path):
     first = ingest_readings_table(spark, sample_dir, target=str(tmp_path)).collect()
     assert_same_rows(ingest_readings_table(spark, sample_dir, target=str(tmp_path)), first)

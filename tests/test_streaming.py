@@ -1,24 +1,28 @@
 """Streaming jobs under late rows, stops and repeated batches. The reports are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
+from jamline.models.week_rates import WeekRates
+from jamline.operators.examples import labelled_examples
 from jamline.settings import ExportSettings
 from jamline.sources.csv_files import watch_readings
-from jamline.sources.tables import watch_feed
+from jamline.sources.tables import READING_FIELDS, watch_feed
 from jamline.streaming.alerts import JamAlerts
 from jamline.streaming.batches import catch_up
 from jamline.streaming.export import LiveExport
 from jamline.streaming.lateness import ArrivalMonitor
+from jamline.streaming.scoring import LiveScores
 from jamline.streaming.sensor_state import SensorState, stream_sensor_state
 from jamline.streaming.validation import UploadGate
 from jamline.streaming.windows import JamWindows
 from tests.compare import assert_same_rows, column
+from tests.scans import unreadable
 from tests.stops import stopped_before_publishing
-from tests.tables import arrow_table, frame, report
+from tests.tables import arrow_table, frame, reading, report
 
 
 class Deployment:
@@ -34,14 +38,27 @@ class Deployment:
 
     def deliver(self, *reports: tuple[str, str]):
         rows = [report(next(self._numbers), ts=ts, velocity=velocity) for ts, velocity in reports]
-        pq.write_table(arrow_table("reading_feed", rows), self._inbox / f"{next(self._numbers)}.parquet")
+        file = self._inbox / f"delivery-{next(self._numbers)}"
+        if self._job_type is UploadGate:
+            file.write_text("\n".join(",".join(row[name] for name in READING_FIELDS) for row in rows))
+        else:
+            pq.write_table(arrow_table("reading_feed", rows), file)
         return self.run()
 
     def run(self):
-        top_speeds = [] if self._job_type is ArrivalMonitor else [frame(self._spark, "max_velocities", [("182", "80")])]
-        catch_up(self.job().writer(watch_feed(self._spark, str(self._inbox)), *top_speeds))
+        watch = watch_readings if self._job_type is UploadGate else watch_feed
+        catch_up(self.job().writer(watch(self._spark, str(self._inbox)), *self._lookups()))
         return self.job().read()
 
+    def _lookups(self):
+        top_speeds = frame(self._spark, "max_velocities", [("182", "80")])
+        if self._job_type is not LiveScores:
+            return [] if self._job_type in (ArrivalMonitor, UploadGate) else [top_speeds]
+        model = self._path.with_name("model")
+        if not model.exists():
+            WeekRates.train(labelled_examples(frame(self._spark, "readings", [reading()]), top_speeds), str(model))
+        return [WeekRates(self._spark, str(model))]
+
     def forget_commit(self, batch_id: int):
         """Leave the checkpoint as a stop right after the batch's output would."""
         for name in (str(batch_id), f".{batch_id}.crc"):
@@ -59,6 +76,8 @@ FINAL_ROWS = {
     SensorState: [("182", 7, MORNING[6], 36.0, 80.0, 0, 6)],
     JamAlerts: [("182", MORNING[4], MORNING[6], 3, 10.0)],
     ArrivalMonitor: [(date(2012, 3, 5), 6, 2, 1, 0, datetime(2012, 3, 5, 9))],
+    LiveScores: [(arrival_id, "182", int(arrival_id != 6), 1.0) for arrival_id in (0, 1, 3, 4, 6, 7)],
+    UploadGate: [(*reading(ts=ts, velocity=speed).values(), "accepted") for ts, speed in FIRST + SECOND + THIRD],
 }
 
 
@@ -100,6 +119,37 @@ def test_late_reports_unite_and_extend_spells_across_the_turn_of_a_month(spark,
     assert_same_rows(alerts, [("182", datetime(2012, 3, 31, 23, 15), datetime(2012, 4, 1, 1), 8, 5.0)])
 
 
+def test_a_spell_of_several_days_is_still_extended(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, JamAlerts)
+    times = [datetime(2012, 3, 1, 20) + timedelta(minutes=15 * step) for step in range(350)]
+    deployment.deliver(*((str(time), "30") for time in times[:-1]))
+    assert_same_rows(deployment.deliver((str(times[-1]), "9")), [("182", times[0], times[-1], 350, 9.0)])
+
+
+@pytest.mark.parametrize("job_type", [JamAlerts, ArrivalMonitor, JamWindows])
+def test_a_small_batch_neither_reads_nor_rewrites_other_days(spark, tmp_path, job_type):
+    def stored_folders():
+        return {*tmp_path.rglob("date=*"), *tmp_path.rglob("year_month=*")}
+
+    deployment = Deployment(spark, tmp_path, job_type)
+    deployment.deliver(*((f"2012-03-{day:02} 08:00:00", "30") for day in range(1, 21)))
+    before = stored_folders()
+    with unreadable(folder for folder in before if folder.name != "date=2012-03-05"):
+        deployment.deliver(("2012-03-05 08:10:00", "30"))
+    written = [file for folder in stored_folders() - before for file in folder.glob("part-*")]
+    assert written and all(pq.read_metadata(file).num_rows == 1 for file in written) and len(written) <= 2
+
+
+def test_a_backlog_is_split_into_batches_and_none_of_it_is_dropped(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("reading_feed", [report(number)]), tmp_path / "inbox" / f"{number}.parquet")
+    job = LiveExport(spark, f"{tmp_path}/job")
+    backlog = watch_feed(spark, f"{tmp_path}/inbox", maxBytesPerTrigger=1)
+    catch_up(job.writer(backlog, frame(spark, "max_velocities", [("182", "80")])))
+    assert job.read().count() == len(list((tmp_path / "job/checkpoint/commits").glob("[0-9]"))) == 3
+
+
 def test_a_live_export_takes_the_settings_of_a_batch_export(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, LiveExport, ExportSettings(0.3, ["velocity"]))
     assert column(deployment.deliver(*FIRST), "line") == ["0 1:20", "1 1:30"]
