@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamline.session import setting
 from jamline.sources.scratch import materialize
 
 TABLE_SCHEMAS = {
@@ -41,13 +42,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, release the shuffle files that made them, and return the written table."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding benchmark items inside documents by SimHash, with built-in expressions only.
 
-A window is a stretch of a document with as many shingles as some item. Windows and items get 64-bit SimHash
+A window is a stretch of a document with as many words as some item. Windows and items get 64-bit SimHash
 fingerprints of their weighted shingles. Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with
 Multi-Index Hashing") pairs every window with all items of its size whose fingerprint lies within a radius, and the
 exact weighted Jaccard similarity decides.
@@ -12,6 +12,7 @@ loses no match.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -56,14 +57,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """One row per document ``KEY`` and leaked ``item_id``: the best ``similarity`` and its window's ``first_word``.
 
     ``benchmark`` has ``item_id`` and ``text``. Shingles that many items share, such as a question template, weigh
-    less. A document shorter than an item is compared whole. Documents and items with fewer words than a shingle,
-    null ones too, match nothing. Repeated items count once, and among equal windows the first is reported.
+    less. An item with fewer words than a shingle is one shingle. A document shorter than an item is compared whole.
+    Texts without words, null ones too, match nothing. Repeated items count once; of equal windows the first counts.
     """
-    width = search.shingle_words
-    spelled = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= width)
+    spelled = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
     item = F.struct("item_id", F.xxhash64("words").alias("spelling")).alias("item")
-    items = stage(spelled.select(item, (F.size("words") - width + 1).alias("length"), "words").distinct())
-    weigher = _Weigher(items, width)
+    items = stage(spelled.select(item, F.size("words").alias("length"), "words").distinct())
+    weigher = _Weigher(items, search.shingle_words)
     item_terms = weigher.terms(items, "item")
     windows = stage(_windows(keyed_texts(docs), items, search))
 
@@ -148,29 +148,33 @@ def _words(text: Column) -> Column:
 
 def _windows(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``window``, ``length`` and ``words`` of all stretches that hold enough benchmark shingles to match."""
-    width = search.shingle_words
-    known = items.select("length", F.explode(shingle_hashes(F.col("words"), width)).alias("hash")).distinct()
-    hashes = shingle_hashes(_words(F.col("text")), width).alias("hashes")
-    hashed = texts.select(computed_once(F.struct(*KEY, hashes)).alias("row")).select("row.*")
-    shingles = hashed.select(*KEY, F.size("hashes").alias("n_shingles"), F.posexplode("hashes").alias("at", "hash"))
-    hits = shingles.join(lookup_table(known), "hash").groupBy(*KEY, "n_shingles", "length")
-    hits = hits.agg(F.sort_array(F.collect_set("at")).alias("positions"))
-    starts = _dense_starts(F.col("positions"), F.col("length"), F.col("n_shingles"), search.similarity)
-    places = hits.select(*KEY, "length", F.explode(starts).alias("start"))
+    width = F.least("length", F.lit(search.shingle_words))
+    widths = items.agg(F.collect_set(width)).first()[0] or [search.shingle_words]
+    places = reduce(DataFrame.union, (_places(texts, items.where(width == w), w, search.similarity) for w in widths))
     wanted = stage(places.groupBy(*KEY).agg(F.collect_list(F.struct("length", "start")).alias("places")))
 
     def cut(words: Column) -> Column:
-        return F.transform(
-            "places", lambda at: at.withField("words", F.slice(words, at["start"] + 1, at["length"] + width - 1))
-        )
+        return F.transform("places", lambda at: at.withField("words", F.slice(words, at["start"] + 1, at["length"])))
 
     suspects = texts.join(wanted, KEY).dropDuplicates(KEY)
     windows = suspects.select(*KEY, F.inline(let(_words(F.col("text")), cut)))
     return windows.select(F.struct(*KEY, "length", "start").alias("window"), "length", "words")
 
 
+def _places(texts: DataFrame, items: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The ``length`` and ``start`` of those stretches, for items whose shingles have ``width`` words."""
+    known = items.select("length", F.explode(shingle_hashes(F.col("words"), width)).alias("hash")).distinct()
+    hashes = shingle_hashes(_words(F.col("text")), width).alias("hashes")
+    hashed = texts.select(computed_once(F.struct(*KEY, hashes)).alias("row")).select("row.*")
+    shingles = hashed.select(*KEY, F.size("hashes").alias("n_shingles"), F.posexplode("hashes").alias("at", "hash"))
+    hits = shingles.join(lookup_table(known), "hash").groupBy(*KEY, "n_shingles", "length")
+    hits = hits.agg(F.sort_array(F.collect_set("at")).alias("positions"))
+    starts = _dense_starts(F.col("positions"), F.col("length") - width + 1, F.col("n_shingles"), similarity)
+    return hits.select(*KEY, "length", F.explode(starts).alias("start"))
+
+
 def _dense_starts(hits: Column, length: Column, n_shingles: Column, similarity: float) -> Column:
-    """The starts of all windows in which a share of ``similarity`` of the positions are among the sorted hits."""
+    """The starts of all runs of ``length`` shingles of which the share ``similarity`` are among the sorted hits."""
     needed = F.greatest(F.floor(F.least(length, n_shingles) * similarity).cast("int"), F.lit(1))
 
     def with_first_hit(i: Column) -> Column:

@@ -39,8 +39,9 @@ def shingle_at(words: Column, start: Column, width: int) -> Column:
 
 
 def shingles_of(words: Column, width: int) -> Column:
-    """Every run of ``width`` words. Pass a plain column or a value bound by :func:`let`."""
-    return F.transform(indices(F.size(words) - width + 1), lambda start: shingle_at(words, start, width))
+    """Every run of ``width`` words; fewer words are one run. Pass a plain column or a value bound by :func:`let`."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+    return F.transform(starts, lambda start: shingle_at(words, start, width))
 
 
 def shingle_hashes(words: Column, width: int) -> Column:

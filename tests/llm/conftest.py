@@ -9,5 +9,5 @@ def corpus_dir(tmp_path_factory, sample_dir) -> str:
     tables = {name: read_rows(sample_dir, name) for name in ("documents", "labels", "benchmark")}
     tables["documents"] += list(enumerate(ODD_TEXTS, start=-len(ODD_TEXTS)))
     tables["labels"] += [(-1, None, None), (None, 1, 0), (10**9, 0, 0)]
-    tables["benchmark"] += [(-1, None), (-2, ""), (-3, "one")]
+    tables["benchmark"] += [(-1, None), (-2, ""), (-3, " ?! ")]
     return write_corpus(tmp_path_factory.mktemp("corpus"), **tables)

@@ -42,7 +42,7 @@ def words(text: str | None) -> list[str]:
 
 
 ODD_TEXTS = [
-    *(None, "", " ", "\n\n", "\t\x0b\x0c\r", "one", "ONE", "Ünï Ünï", "ünï Ünï", "a\xa0b c d", "a\x00b \x00"),
+    *(None, "", " ", "\n\n", "\t\x0b\x0c\r", "one", "ONE", "Ünï Ünï", "ünï Ünï", "a\xa0b c\u2003d", "a\x00b \x00"),
     *("😀" * 300, "a" * 5000, "ab " * 400, "line one\nline one\n\nline one \nLINE ONE\r\n", "<|endoftext|>"),
     *(prose(1, 4), prose(1, 5), prose(1, 6), prose(2, 60), prose(2, 60), prose(3, 30_000)),
 ]

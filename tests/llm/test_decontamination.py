@@ -45,7 +45,8 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, corpus_dir)
 def test_edited_cut_and_repeated_items_match_brute_force(spark, search):
     template = "Which of the following statements is true?"
     items = [(number, f"{template} {prose(number, 8 + 15 * number)}") for number in range(7)] + [(7, "la " * 12)]
-    docs = [(-1, None), (-2, template), (-3, "la " * 11), (-4, "la " * 40), (-5, items[6][1].upper().replace(" ", ",\n"))]
+    docs = [(-1, None), (-2, template), (-3, "la " * 11), (-4, "la " * 40)]
+    docs.append((-5, items[6][1].upper().replace(" ", ",\n")))
     for number in range(42):
         quote = edited(items[number % 7][1], number, number % 4).split(" ", number % 3)[-1]
         docs.append((number, f"{prose(100 + number, number % 5 * 9)} {quote} {prose(200 + number, number % 2 * 30)}"))
@@ -72,6 +73,12 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius,
     assert_same_rows(pairs.select("probe", "item"), expected)
 
 
+def test_items_shorter_than_a_shingle_must_occur_whole(spark):
+    benchmark = frame(spark, [(1, "Eureka"), (2, "two plus two?"), (3, "one two three four five")], "benchmark")
+    docs = frame(spark, enumerate(["eureka!", "is two plus two four", "two plus", "one two three four", "Eurekas"]))
+    assert_same_rows(find_leaks(docs, benchmark).drop("version"), [(0, 1, 1.0, 0), (1, 2, 1.0, 1)])
+
+
 def test_null_ids_repeated_rows_and_extra_columns(spark):
     item, clean = prose(1, 20), prose(2, 50)
     rows = [(1, f"{clean} {item}")] * 2 + [(1, clean), (None, item), (None, clean), (None, None)]

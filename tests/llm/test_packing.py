@@ -62,7 +62,7 @@ def test_repeated_rows_and_rows_without_id_are_packed_too(spark, vocabulary, enc
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\xa0 'sé1.😀", max_size=12), min_size=1, max_size=4))
+@given(st.lists(st.text(" \n\t\xa0\u2003'sé1.😀", max_size=12), min_size=1, max_size=4))
 def test_encoding_distinct_words_once_gives_the_ordinary_ids(vocabulary, encoding, texts):
     ids, bounds = encode_texts(pa.array(texts), encoding, vocabulary.dtype)
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [encoding.encode_ordinary(text) for text in texts]

@@ -7,7 +7,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from jamline.llm.quality_rules import apply_cutoffs, binomial_allowances, calibrate_cutoffs, default_rules, measure_texts
+from jamline.llm.quality_rules import (
+    apply_cutoffs,
+    binomial_allowances,
+    calibrate_cutoffs,
+    default_rules,
+    measure_texts,
+)
 from jamline.llm.queries import apply_quality_rules
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, prose, read_texts, with_clashes, words, write_corpus
