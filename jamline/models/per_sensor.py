@@ -84,4 +84,5 @@ def fit_sensor_models(
     spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Fit a jam model for every sensor with enough examples and store all of them in one table."""
-    return write_table(train_per_sensor(load_examples(spark, data_dir, settings)), output_path(spark, target, "sensor-models"))
+    models = train_per_sensor(load_examples(spark, data_dir, settings))
+    return write_table(models, output_path(spark, target, "sensor-models"))

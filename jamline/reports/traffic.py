@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from jamline.functions.clock import FIVE_MINUTES, HOUR, QUARTER_HOUR, slot_number, slot_start
 from jamline.functions.features import feature_values
-from jamline.functions.parsing import is_positive
 from jamline.operators.readings import moving_series, sensor_series
 from jamline.operators.rollups import calendar_rollup
 from jamline.settings import ARCHIVE_SPAN, DEFAULTS, ExportSettings, TimeWindow

@@ -20,7 +20,7 @@ ODD_NUMBERS = [
 ODD_TIMES = [
     *(None, "", "no sync", "2012-03-05", "2012-03-05T08:15:00", " 2012-03-05 08:15:00", "2012-3-5 08:15:00"),
     *("2012-02-30 08:15:00", "2011-02-29 08:15:00", "2012-03-05 24:00:00", "2012-03-05 08:15:60"),
-    *("0000-01-01 00:00:00", "2012-03-05 08:15:00.", "2012-03-05 08:15:00.0123456789", "2012-03-05 08:15:00 "),
+    *("0000-01-01 00:00:00", "2012-03-05 08:15:00.", "2012-03-05 08:15:00.0123456789", "2012-03-05 08:15:00\u2028"),
     *("1969-12-31 23:59:59.9995", "2036-02-07 06:28:16", "2008-12-31 23:59:59.999999999", "2009-01-01 00:00:00.0"),
     *("2014-12-31 23:59:59", "2014-12-31 23:59:59.0000009", "2014-12-31 23:59:59.000001", "2013-10-27 02:30:00.5"),
     *("2012-03-25 02:30:00", "2012-10-28 02:30:00", "2012-02-29 18:00:00"),

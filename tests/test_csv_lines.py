@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.tables import frame, write_tables
 
 FIELDS_BY_LINE = {
-    "﻿182,first": ["﻿182", "first"],
+    "\ufeff182,first": ["\ufeff182", "first"],
     "\t": ["\t"],
     "\x01\x1f": ["\x01\x1f"],
     " \x00 ": [" \x00 "],
@@ -18,7 +18,7 @@ FIELDS_BY_LINE = {
     '"wide, quoted"' + ',""' * 300_000: ["wide, quoted"],
     f'"{"long," * 20_000}",x': ["long," * 20_000, "x"],
     '1,2,3,4,5,6,7,8,"9,9","10': [*"12345678", "9,9"],
-    "﻿182,last": ["﻿182", "last"],
+    "\ufeff182,last": ["\ufeff182", "last"],
 }
 LINES = [*FIELDS_BY_LINE, "", "   "]
 

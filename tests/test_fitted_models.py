@@ -86,7 +86,8 @@ def test_stand_ins_do_not_stall_the_logistic_fit(spark, sample_dir, tmp_path, st
     signed = examples[terms].mul(examples.sign, axis=0).to_numpy()
     # The optimum either classifies the stand-ins beyond doubt, or leaves the rainfall without any weight.
     shares, ordinary = np.full(len(signed), 1 / len(signed)), (examples.rainfall < stand_in).to_numpy()
-    rivals = [minimise_softplus(signed[ordinary], shares[ordinary]), minimise_softplus(signed * [1, 1, 1, 0, 1, 1], shares)]
+    dry = signed * [term != "rainfall" for term in terms]
+    rivals = [minimise_softplus(signed[ordinary], shares[ordinary]), minimise_softplus(dry, shares)]
     least = min(logistic_objective(signed, rival) for rival in rivals)
     assert logistic_objective(signed, weights.to_numpy()) <= 1.000001 * least
 

@@ -53,7 +53,7 @@ def test_only_days_that_exist_are_valid(spark):
 
 def test_every_short_text_over_the_characters_of_numbers(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("01+-.eE dfxp\t", repeat=length)]
-    texts += [*ODD_NUMBERS, "0x1p3", "+Infinity", "-NaN", "infinity", "+inf", "1_0", "9" * 400, "1 ", "1\x00"]
+    texts += [*ODD_NUMBERS, "0x1p3", "+Infinity", "-NaN", "infinity", "+inf", "1_0", "9" * 400, "1\u2028", "1\x00"]
     assert_same_rows(parsed(spark, parse_number, texts), [(text, number_by_pattern(text)) for text in texts])
 
 

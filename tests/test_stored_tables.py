@@ -131,10 +131,11 @@ def test_each_upload_is_loaded_once_even_if_it_comes_with_an_old_date(spark, tmp
 def test_an_export_from_the_typed_table_reads_no_upload_and_no_other_year(spark, tmp_path):
     uploads = tmp_path / "uploads"
     uploads.mkdir()
-    (uploads / "part-0").write_text("182,2012-03-05 08:15:00,,30.50\n182,2012-03-05 09:00:00,,NaN\n182,2013-01-01 00:00:00")
+    lines = ["182,2012-03-05 08:15:00,,30.50", "182,2012-03-05 09:00:00,,NaN", "182,2013-01-01 00:00:00,,30"]
+    (uploads / "part-0").write_text("\n".join(lines))
     table, top_speeds = TypedReadings(spark, str(tmp_path / "table")), frame(spark, "max_velocities", [("182", "80")])
     table.load(str(uploads))
-    settings = ExportSettings.parse("0.5", "sensor_id;registration;velocity", "2012-01-01T00:00:00", "2012-12-31T23:59:59")
+    settings = ExportSettings().changed(features="sensor_id;registration;velocity", end="2012-12-31T23:59:59")
     with unreadable([uploads, tmp_path / "table/rows/route=accepted/year=2013"]):
         table.export(top_speeds, settings, f"{tmp_path}/lines")
     assert column(spark.read.text(f"{tmp_path}/lines"), "value") == ["0 1:182 3:30.5"]

@@ -55,7 +55,7 @@ def test_a_tie_for_tenth_place_goes_by_code_point_and_frequent_reports_gain_noth
 
 
 def test_55_against_100_jams_at_55_percent_but_50_not_at_50(run):
-    readings = [reading("1", velocity="55"), reading("2", velocity="50"), reading(velocity="0"), reading(velocity="NaN")]
+    readings = [reading(str(number), velocity=speed) for number, speed in enumerate(["55", "50", "0", "NaN"])]
     expected = [(p, 4, 2, 0.5, 2) if p >= 55 else (p, 4, 0, 0.0, 0) for p in range(5, 101, 5)]
     assert_same_rows(run("jam_factor_sweep", readings), expected)
 
@@ -71,7 +71,8 @@ def test_a_correlation_covers_only_the_examples_whose_feature_is_finite(run):
     fields = [(JAM, "1", "5", "1"), (FREE, "2", "3", "n/a"), (FREE, "3", "Infinity", None)]
     readings = [reading(velocity=v, registration=n, rainfall=r, temperature=t) for v, n, r, t in fields]
     found = run("feature_label_correlation", readings)
-    expected = [("registration", 3, math.sqrt(3) / 2), ("rainfall", 2, -1.0), ("temperature", 1, None), ("hour", 3, None)]
+    expected = [("registration", 3, math.sqrt(3) / 2), ("rainfall", 2, -1.0)]
+    expected += [("temperature", 1, None), ("hour", 3, None)]
     assert_same_rows(found.where(found.feature.isin([name for name, _, _ in expected])), expected)
 
 
@@ -139,7 +140,8 @@ def test_a_gap_of_exactly_fifteen_minutes_is_no_outage(run):
 def test_the_main_position_is_the_lower_one_on_a_tie(run):
     rows = [("08:00:00", "52.5", "13"), ("09:00:00", "52.50", "13.0"), ("07:00:00", "52.5", "12")]
     rows += [("07:00:00", "52.5", "12"), ("07:00:00", "91", "12")]
-    positions = run("sensor_positions", [reading(ts=at(clock), latitude=lat, longitude=lon) for clock, lat, lon in rows])
+    readings = [reading(ts=at(clock), latitude=lat, longitude=lon) for clock, lat, lon in rows]
+    positions = run("sensor_positions", readings)
     expected = [("182", 52.5, 13.0, 2, time("08:00:00"), time("09:00:00"), False)]
     assert_same_rows(positions, [*expected, ("182", 52.5, 12.0, 2, time("07:00:00"), time("07:00:00"), True)])
 
