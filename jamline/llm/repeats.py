@@ -6,8 +6,8 @@ into independent collections of short strings, which is what column-wise suffix
 
 1. Only hashes of the pieces are shuffled at first. A piece whose anchor occurs once holds no repeat.
 2. Identical pieces, known by a 64-bit hash under the same 64-bit anchor, are represented by their first.
-3. The differing pieces of an anchor are fetched and suffix-sorted. Among neighbouring suffixes that share
-   ``min_length`` bytes, all but the earliest are repeats.
+3. The differing pieces of an anchor are fetched and suffix-sorted, unless each window of a piece has a substring
+   that occurs only there. Among neighbouring suffixes that share ``min_length`` bytes, all but the earliest repeat.
 4. An anchor with too many differing pieces for one task is cut into single windows, which step 2 then settles.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from jamline.llm.arrays import GOLDEN, in_slices, mix, run_starts, text_buffer
+from jamline.llm.arrays import GOLDEN, bounds_of, in_slices, mix, run_starts, text_buffer
 from jamline.llm.bwt import sort_suffixes
 from jamline.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, stage, with_findings
 from jamline.llm.expressions import indices, let, or_empty
@@ -61,8 +61,7 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 100, collection_size: i
 
 def _repeated_spans(texts: DataFrame, min_length: int, collection_size: int) -> DataFrame:
     """Byte ranges that consist of repeated windows and together hold all of them."""
-    anchor_length = min(_ANCHOR_BYTES, (min_length + 1) // 2)
-    pieces = stage(_pieces(texts.withColumn("start", F.lit(0)), min_length, anchor_length))
+    pieces = stage(_pieces(texts.withColumn("start", F.lit(0)), min_length, _anchor_length(min_length)))
     firsts, copies = _split_copies(stage(pieces.join(_shared_anchors(pieces), "anchor", "left_semi")))
     contested = stage(_with_bytes(firsts.join(_shared_anchors(firsts), "anchor"), texts))
 
@@ -71,13 +70,17 @@ def _repeated_spans(texts: DataFrame, min_length: int, collection_size: int) ->
     spans = copies
     if n_sortable := counts.get(False):
         n_collections = -(-n_sortable // collection_size)
-        spans = spans.unionByName(_sorted_out(contested.where(~is_crowded), min_length, n_collections))
+        spans = spans.unionByName(stage(_sorted_out(contested.where(~is_crowded), min_length, n_collections)))
     if counts.get(True):
         windows = stage(_pieces(contested.where(is_crowded), min_length, anchor_length=min_length))
         spans = spans.unionByName(_split_copies(windows)[1])
     return spans
 
 
+def _anchor_length(min_length: int) -> int:
+    return min(_ANCHOR_BYTES, (min_length + 1) // 2)
+
+
 def _shared_anchors(pieces: DataFrame) -> DataFrame:
     return stage(pieces.groupBy("anchor").agg(F.count("*").alias("n_pieces")).where(F.col("n_pieces") > 1))
 
@@ -121,7 +124,7 @@ def _block_pieces(
 ) -> tuple[np.ndarray, ...]:
     """Anchors, digests, text numbers, starts and ends of the pieces in one block of windows."""
     block = data[begin : begin + _WINDOWS_PER_BLOCK + min_length - 1]
-    hashes = _over_windows(_BYTE_HASHES.take(block), anchor_length, _hash_pair)
+    hashes = _substring_hashes(block, anchor_length)
     # Positions in the low bits make the leftmost of equal anchors the least, and tell where it is.
     position_mask = np.uint64((1 << (_WINDOWS_PER_BLOCK + min_length).bit_length()) - 1)
     ranked = (hashes & ~position_mask) | np.arange(len(hashes), dtype=np.uint64)
@@ -151,8 +154,18 @@ def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarr
     return values
 
 
-def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left ^ (left >> 29)) * GOLDEN + right
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    return _over_windows(_BYTE_HASHES.take(data), length, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
+
+
+def _worth_sorting(pieces: pa.Table, min_length: int) -> pa.Table:
+    """The pieces with a window whose short substrings all occur elsewhere among these pieces too."""
+    data, bounds = text_buffer(pieces["text"].combine_chunks())
+    length = _anchor_length(min_length)
+    cells = (_substring_hashes(data, length) * GOLDEN >> (63 - len(data).bit_length())).view(np.int64)
+    may_repeat = _over_windows(np.bincount(cells)[cells] > 1, min_length - length + 1, np.logical_and)
+    n_before = bounds_of(may_repeat)
+    return pieces.filter(n_before[bounds[1:] - min_length + 1] > n_before[bounds[:-1]])
 
 
 def _sorted_out(pieces: DataFrame, min_length: int, n_collections: int) -> DataFrame:
@@ -160,7 +173,7 @@ def _sorted_out(pieces: DataFrame, min_length: int, n_collections: int) -> DataF
     folder = working_folder(pieces.sparkSession)
 
     def find_repeats(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in _SPAN])
+        table = _worth_sorting(table, min_length).sort_by([(name, "ascending") for name in _SPAN])
         data, bounds = text_buffer(table["text"].combine_chunks())
         suffixes = sort_suffixes(data, bounds, folder)
         # The pieces lie in corpus order, so the least start among equal windows is their first occurrence.
