@@ -7,17 +7,19 @@ bounded sample. Scoring is one pass over the corpus without a shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamline.llm.arrays import GOLDEN, hash_words, is_blank, lowered_buffer, mix, text_slices
+from jamline.llm.arrays import GOLDEN, bounds_of, hash_words, is_blank, lowered_buffer, mix, text_slices
 from jamline.llm.corpus import KEY, KEY_SCHEMA, document_key, keyed_texts
 from jamline.llm.expressions import or_empty
 
+_CHARACTERS_PER_STEP = 1 << 16
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -29,7 +31,7 @@ class ClassifierSettings:
         dimensions: The length of an embedding.
         max_ngram: Character n-grams have 2 to this many characters, the ends of the word included.
         max_examples: The most labelled documents to train on.
-        max_example_bytes: The most text to train on. Documents are taken whole, and the first is always taken.
+        max_example_bytes: The most text to train on. Documents are taken whole, or passed over if they do not fit.
         n_updates: The steps of gradient descent, spread over as many passes as that takes.
         learning_rate: The first step size; it falls linearly to 0.
     """
@@ -60,12 +62,13 @@ class SubwordClassifier:
 
         @F.arrow_udf("double")
         def class_probability(texts: pa.Array) -> pa.Array:
-            scores = np.empty(len(texts))
+            sums, counts = np.zeros((settings.n_classes, len(texts))), np.zeros(len(texts))
             for part in text_slices(texts):
-                owners, buckets = hashed_features(texts[part], settings)
-                sums = np.array([np.bincount(owners, logits[buckets]) for logits in bucket_logits])
-                scores[part] = _softmax(sums / np.bincount(owners))[label]
-            return pa.array(scores)
+                n_texts = part.stop - part.start
+                for owners, buckets in hashed_features(texts[part], settings):
+                    sums[:, part] += [np.bincount(owners, logits[buckets], n_texts) for logits in bucket_logits]
+                    counts[part] += np.bincount(owners, minlength=n_texts)
+            return pa.array(_softmax(sums / counts)[label])
 
         return class_probability(_readable(text))
 
@@ -83,10 +86,10 @@ def train_classifier(
     return _descend(examples, sample["label"].to_pylist(), settings)
 
 
-def hashed_features(texts: pa.Array, settings: ClassifierSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Every feature of every text, as the number of the text and a row of the embedding table."""
-    owners, hashes = zip(*_word_features(texts), *_character_features(texts, settings.max_ngram))
-    return np.concatenate(owners), (np.concatenate(hashes) >> (64 - settings.hash_bits)).view(np.int64)
+def hashed_features(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every feature of every text, in several parts: the numbers of the texts, and rows of the embedding table."""
+    for owners, hashes in chain(_word_features(texts), _character_features(texts, settings.max_ngram)):
+        yield owners, (hashes >> (64 - settings.hash_bits)).view(np.int64)
 
 
 def _word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,15 +106,19 @@ def _word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _character_features(texts: pa.Array, max_ngram: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     padded = [f" {text} " for text in texts.to_pylist()]
-    owners = np.repeat(np.arange(len(padded)), [len(text) for text in padded])
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
-    in_word = ~is_blank(points)
-    points[~in_word] = ord(" ")
-    hashes, wanted = mix(points), in_word[:-1] | in_word[1:]
-    for n in range(2, max_ngram + 1):
-        hashes = (hashes[:-1] ^ points[n - 1 :]) * GOLDEN
-        yield owners[: len(wanted)][wanted], hashes[wanted]
-        wanted = wanted[:-1] & in_word[n - 1 : -1]
+    joined, bounds = "".join(padded), bounds_of([len(text) for text in padded])
+    for begin in range(0, len(joined), _CHARACTERS_PER_STEP):
+        end = begin + _CHARACTERS_PER_STEP
+        owners = np.repeat(np.arange(len(padded)), np.diff(bounds.clip(begin, end)))
+        points = np.frombuffer(joined[begin : end + max_ngram].encode("utf-32-le"), "<u4").astype(np.uint64)
+        in_word = ~is_blank(points)
+        points[~in_word] = ord(" ")
+        hashes, wanted = mix(points), in_word[:-1] | in_word[1:]
+        wanted[_CHARACTERS_PER_STEP:] = False
+        for n in range(2, max_ngram + 1):
+            hashes, starts = (hashes[:-1] ^ points[n - 1 :]) * GOLDEN, np.flatnonzero(wanted)
+            yield owners[starts], hashes[starts]
+            wanted = wanted[:-1] & in_word[n - 1 : -1]
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> pa.Table:
@@ -121,8 +128,11 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSet
     sized = docs.select("doc_id", *document_key(), F.octet_length(or_empty(F.col("text"))).alias("n_bytes"))
     order = [F.xxhash64(F.lit(settings.seed), *KEY), *KEY, "label"]
     drawn = sized.join(known, "doc_id").distinct().orderBy(*order).limit(settings.max_examples).collect()
-    totals = accumulate(row.n_bytes for row in drawn)
-    fitting = [row for row, n_bytes in zip(drawn, totals) if n_bytes <= settings.max_example_bytes] or drawn[:1]
+    fitting, room = [], settings.max_example_bytes
+    for row in drawn:
+        if row.n_bytes <= room:
+            fitting.append(row)
+            room -= row.n_bytes
     columns = {name: [row[name] for row in fitting] for name in (*KEY, "label")}
     chosen = docs.sparkSession.createDataFrame(pa.table(columns), f"{KEY_SCHEMA}, label int")
     sample = keyed_texts(docs).join(F.broadcast(chosen), KEY).withColumn("text", _readable(F.col("text"))).distinct()
@@ -130,7 +140,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSet
 
 
 def _bag_of_features(text: pa.Array, settings: ClassifierSettings) -> tuple[np.ndarray, np.ndarray]:
-    buckets, counts = np.unique(hashed_features(text, settings)[1].astype(np.int32), return_counts=True)
+    parts = [buckets.astype(np.int32) for _, buckets in hashed_features(text, settings)]
+    buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
     return buckets, (counts / counts.sum()).astype(np.float32)
 
 

@@ -40,6 +40,7 @@ _FILTERED_SCHEMA = (
 # The roles of a filtered row: a line that copies an earlier one, a candidate pair, an entry of a crowded token.
 _COPY, _PAIR, _CROWDED = range(3)
 _COUNT_PARTS = 256
+_SCATTER_BYTES = 8 << 20
 
 
 def remove_similar_lines(docs: DataFrame, *, similarity: float = 0.8, bucket_size: int = 100_000) -> DataFrame:
@@ -114,7 +115,7 @@ def _filtered_entries(texts: DataFrame, counts: np.ndarray, threshold: Fraction,
         return entries["token"].view(np.uint64) >> 56 > heavy_rank
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in in_slices(batches, _SCATTER_BYTES):
             parts = [prefix_entries(part, shared_ranks.value, threshold).view(np.uint8) for part in in_slices([batch])]
             entries = np.concatenate(parts).view(ENTRY)
             lots = entries["token"] + is_heavy(entries) * (entries["line"]["doc"] + entries["line"]["line_no"])

@@ -39,10 +39,13 @@ def test_scores_depend_on_neither_held_out_labels_nor_other_columns(spark, corpu
 
 
 def test_features_are_the_words_pairs_and_character_ngrams_of_each_text_alone():
+    def features(texts):
+        return [np.concatenate(parts) for parts in zip(*hashed_features(pa.array(texts), SMALL))]
+
     texts = ["ab  c", "", *filter(None, ODD_TEXTS)]
-    owners, buckets = hashed_features(pa.array(texts), SMALL)
+    owners, buckets = features(texts)
     for number, text in enumerate(texts):
-        assert sorted(buckets[owners == number]) == sorted(hashed_features(pa.array([text]), SMALL)[1])
+        assert sorted(buckets[owners == number]) == sorted(features([text])[1])
     ngrams = [" a", "ab", "b ", " ab", "ab ", " ab ", " c", "c ", " c "]
     assert np.bincount(owners)[:2].tolist() == [len(["end", "ab", "c", "ab c", *ngrams]), 1]
 
