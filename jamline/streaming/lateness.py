@@ -19,7 +19,10 @@ _SCHEMA = f"reading_date date, {', '.join(f'{name} bigint' for name in _COUNTERS
 
 
 class ArrivalMonitor:
-    """Counts reports, repeats, latecomers and reports from the future per day of measurement."""
+    """Counts reports, repeats, latecomers and reports from the future per day of measurement.
+
+    A batch appends its own counts, and reading adds them up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, window: TimeWindow = ARCHIVE_SPAN, late_after: timedelta = HOUR):
         self._path = path
@@ -35,8 +38,14 @@ class ArrivalMonitor:
 
     def read(self) -> DataFrame:
         """One row per day. ``complete_at`` is when its last report so far arrived."""
-        n_repeats = (F.col("n_reports") - F.col("n_moments")).alias("n_repeats")
-        return self._days.read().select("reading_date", "n_reports", n_repeats, "n_late", "n_early", "complete_at")
+        counts = self._days.read().groupBy("reading_date")
+        return counts.agg(
+            F.sum("n_reports").alias("n_reports"),
+            (F.sum("n_reports") - F.sum("n_moments")).alias("n_repeats"),
+            F.sum("n_late").alias("n_late"),
+            F.sum("n_early").alias("n_early"),
+            F.max("complete_at").alias("complete_at"),
+        )
 
     def _apply(self, reports: DataFrame, batch_id: int) -> None:
         if has_batch(self._days, batch_id):
@@ -50,14 +59,7 @@ class ArrivalMonitor:
             F.max(arrived_at).alias("complete_at"),
         )
         moments = self._seen.first_seen_in(reports, batch_id).groupBy(day).agg(F.count("*").alias("n_moments"))
-        totals = (
-            self._days.read()
-            .unionByName(arrivals, allowMissingColumns=True)
-            .unionByName(moments, allowMissingColumns=True)
-            .groupBy("reading_date")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTERS), F.max("complete_at").alias("complete_at"))
-        )
-        self._days.replace(totals, batch_id=batch_id)
+        self._days.append(arrivals.join(moments, "reading_date", "left"), batch_id=batch_id)
 
 
 def stream_late_readings(

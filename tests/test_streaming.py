@@ -129,7 +129,7 @@ def test_a_spell_of_several_days_is_still_extended(spark, tmp_path):
 @pytest.mark.parametrize("job_type", [JamAlerts, ArrivalMonitor, JamWindows])
 def test_a_small_batch_neither_reads_nor_rewrites_other_days(spark, tmp_path, job_type):
     def stored_folders():
-        return {*tmp_path.rglob("date=*"), *tmp_path.rglob("year_month=*")}
+        return {file.parent for file in (tmp_path / "job").rglob("part-*")}
 
     deployment = Deployment(spark, tmp_path, job_type)
     deployment.deliver(*((f"2012-03-{day:02} 08:00:00", "30") for day in range(1, 21)))
