@@ -5,8 +5,9 @@ Each text gets ``m`` half-keys of a few minhashes, and every pair of half-keys i
 key form a bucket, and links are confirmed on the full shingle sets.
 
 No bucket is expanded into all its pairs. Texts with equal sets are represented by their first. Each member of a
-bucket is tried against the bucket's first, which joins up ordinary groups of any size. Buckets that then still span
-several components are searched in blocks of bounded size, for links between different components only.
+bucket is tried against the bucket's first, which joins up ordinary groups of any size. The remaining links run
+between different components. They are searched in blocks of bounded size, and in all buckets with the same first
+half-key at once, since those have most of their members in common.
 """
 
 from collections.abc import Iterator
@@ -82,7 +83,7 @@ def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The ``node`` rows of every ``bucket`` with several members, with their number and the ``first`` of them."""
+    """Each ``node`` of every bucket with several, with their number, their ``first`` and the ``left`` half-key."""
     # A half-key that one text has alone is part of no shared table key, so most texts never form their pairs.
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = halves.join(stage(halves.groupBy("half").count().where(F.col("count") > 1)), "half", "left_semi")
@@ -90,7 +91,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     keys = (
         held.select("*", F.posexplode("halves").alias("i", "left"))
         .select("node", "left", F.explode(F.slice("halves", F.col("i") + 2, F.size("halves"))).alias("right"))
-        .select("node", F.xxhash64("left", "right").alias("bucket"))
+        .select("node", "left", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = keys.groupBy("bucket").agg(F.count("*").alias("n_members"), F.min("node").alias("first"))
     return keys.join(stage(buckets.where(F.col("n_members") > 1)), "bucket")
@@ -100,18 +101,19 @@ def _link(members: DataFrame, suspects: DataFrame, resemblance: Resemblance, blo
     """Each linked ``node`` with its ``root``, as if all pairs of every bucket had been tried."""
     stars = members.select(F.col("node").alias("a"), F.col("first").alias("b")).where(F.col("a") != F.col("b"))
     roots = component_roots(_confirmed(stars.distinct(), suspects, resemblance))
-    unsettled, n_proposals = members.where(F.col("n_members") > 2), _FIRST_PROPOSALS
+    unsettled = stage(members.where(F.col("n_members") > 2).select(F.col("left").alias("bucket"), "node").distinct())
+    n_proposals = _FIRST_PROPOSALS
     while True:
         blocks = _block_pairs(unsettled, roots, block_size).join(suspects.drop("text"), "node")
         proposals = stage(_closest_strangers(blocks, resemblance, n_proposals))
         if proposals.isEmpty():
             return roots
-        links = stage(_confirmed(proposals, suspects, resemblance))
-        if not links.isEmpty():
+        pairs = proposals.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        if not (links := stage(_confirmed(pairs, suspects, resemblance))).isEmpty():
             roots = component_roots(links.union(roots))
-        if proposals.where("has_more").isEmpty():
+        if (open_buckets := proposals.where("has_more").select("bucket")).isEmpty():
             return roots
-        n_proposals *= _PROPOSAL_GROWTH
+        unsettled, n_proposals = unsettled.join(open_buckets, "bucket", "left_semi"), n_proposals * _PROPOSAL_GROWTH
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -176,10 +178,9 @@ def _closest_strangers(blocks: DataFrame, resemblance: Resemblance, n_proposals:
         rows, ranks = np.nonzero(np.take_along_axis(slack, closest, axis=1) >= 0)
         has_more = (slack >= 0).sum(axis=1) > n_proposals
         a, b = cell["node"].take(left[rows]), cell["node"].take(right[closest[rows, ranks]])
-        return pa.table({"a": a, "b": b, "has_more": has_more[rows]})
+        return pa.table({"bucket": cell["bucket"].take(rows), "a": a, "b": b, "has_more": has_more[rows]})
 
     cells = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     cells = cells.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    proposed = cells.groupBy("bucket", "low", "high").applyInArrow(propose, f"a {_NODE}, b {_NODE}, has_more boolean")
-    pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
-    return proposed.groupBy(*pair).agg(F.bool_or("has_more").alias("has_more"))
+    schema = f"bucket bigint, a {_NODE}, b {_NODE}, has_more boolean"
+    return cells.groupBy("bucket", "low", "high").applyInArrow(propose, schema)
