@@ -10,6 +10,7 @@ between different components. They are searched in blocks of bounded size, and i
 half-key at once, since those have most of their members in common.
 """
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from jamline.llm.arrays import in_slices
 from jamline.llm.corpus import KEY, KEY_SCHEMA, MISSING_ID, document_key, keyed_texts, stage
+from jamline.llm.expressions import shingle_hashes, words_of
 from jamline.llm.minhash import SKETCH_SCHEMA, Resemblance, are_similar, least_differences, sketch_texts
 from jamline.operators.components import component_roots
 
@@ -27,6 +29,9 @@ _SKETCH_BATCH_BYTES = 1 << 20
 _FIRST_PROPOSALS = 4
 _PROPOSAL_GROWTH = 8
 
+# From this many blocks on, counting the shingles of a bucket's members costs less than comparing the blocks.
+_CROWDED_BLOCKS = 8
+
 
 def near_duplicate_components(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), *, block_size: int = 512
@@ -102,6 +107,7 @@ def _link(members: DataFrame, suspects: DataFrame, resemblance: Resemblance, blo
     stars = members.select(F.col("node").alias("a"), F.col("first").alias("b")).where(F.col("a") != F.col("b"))
     roots = component_roots(_confirmed(stars.distinct(), suspects, resemblance))
     unsettled = stage(members.where(F.col("n_members") > 2).select(F.col("left").alias("bucket"), "node").distinct())
+    unsettled = _without_loners(unsettled, suspects, resemblance, _CROWDED_BLOCKS * block_size)
     n_proposals = _FIRST_PROPOSALS
     while True:
         blocks = _block_pairs(unsettled, roots, block_size).join(suspects.drop("text"), "node")
@@ -135,6 +141,26 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, resemblance: Resemblance)
     return with_texts.mapInArrow(confirm, f"a {_NODE}, b {_NODE}")
 
 
+def _without_loners(members: DataFrame, suspects: DataFrame, resemblance: Resemblance, crowd_size: int) -> DataFrame:
+    """Thin out the buckets with over ``crowd_size`` members, which a passage common to many texts can fill.
+
+    A text cannot reach the threshold with any other of the crowd if too many of its shingles are its own.
+    """
+    crowded = stage(members.groupBy("bucket").count().where(F.col("count") > crowd_size).select("bucket"))
+    if crowded.isEmpty():
+        return members
+    crowd = members.join(crowded, "bucket", "left_semi")
+    words = words_of(F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase))
+    shingle = F.explode(F.array_distinct(shingle_hashes(words, resemblance.shingle_words))).alias("shingle")
+    shingles = suspects.join(crowd.select("node").distinct(), "node").select("node.*", "n_shingles", shingle)
+    holder = [F.max(name).alias(name) for name in (*KEY, "n_shingles")]
+    unique = shingles.groupBy("shingle").agg(F.count("*").alias("n_holders"), *holder).where(F.col("n_holders") == 1)
+    numerator, denominator = resemblance.threshold.as_integer_ratio()
+    falls_short = (F.col("n_shingles") - F.col("count")) * denominator < F.col("n_shingles") * numerator
+    loners = unique.groupBy(*KEY, "n_shingles").count().where(falls_short).select(F.struct(*KEY).alias("node"))
+    return stage(members.join(crowded, "bucket", "left_anti").unionByName(crowd.join(loners, "node", "left_anti")))
+
+
 def _block_pairs(members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """Deal the members of buckets that span several components into blocks, and count each block's ``partners``.
 

@@ -50,17 +50,26 @@ def test_the_threshold_chains_and_a_crowd_around_the_threshold_match_brute_force
     assert_same_rows(found, brute_force(texts, 85))
 
 
-def test_links_that_avoid_the_first_of_their_bucket_are_found_without_help_from_the_bitmaps(spark):
+@pytest.mark.parametrize("block_size", [16, 4])
+def test_links_that_avoid_the_first_of_their_bucket_are_found_without_help_from_the_bitmaps(spark, block_size):
     def one_bucket(texts, resemblance):
         blind = {"halves": pa.array([[1, 2]] * len(texts)), "parity": pa.array([bytes(32)] * len(texts))}
         return sketch_texts(texts, resemblance) | blind
 
     texts = [counting(1000 * (number % 20) + number // 20, 1000 * (number % 20) + 50) for number in range(45)]
+    texts += [counting(50_000, 50_040), counting(50_000, 50_050), counting(60_000, 60_040), counting(60_000, 60_051)]
     with patch.object(near_duplicates, "sketch_texts", one_bucket):
-        found = near_duplicate_components(frame(spark, enumerate(texts)), block_size=16)
+        found = near_duplicate_components(frame(spark, enumerate(texts)), block_size=block_size)
     assert_same_rows(found, brute_force(texts, 80))
 
 
+def test_texts_that_share_only_a_passage_are_not_compared_with_each_other(spark):
+    texts = [f"{prose(0, 150)} {prose(number, 50)}" for number in range(1, 200)]
+    with patch.object(near_duplicates, "_block_pairs", wraps=near_duplicates._block_pairs) as block_pairs:
+        assert near_duplicate_components(frame(spark, enumerate(texts)), block_size=1).where("not kept").isEmpty()
+    assert block_pairs.call_args.args[0].groupBy("bucket").count().where("count > 8").isEmpty()
+
+
 def test_half_keys_agree_as_often_as_the_similarity_predicts():
     resemblance = Resemblance(0.85)
     pairs = [(counting(start, start + 85), counting(start, start + 100)) for start in range(0, 200_000, 200)]
