@@ -19,7 +19,7 @@ KEY = ["doc", "version"]
 KEY_SCHEMA = "doc bigint, version int"
 MISSING_ID = 2**63 - 1
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,9 +47,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Stage narrow rows for joins. They are broadcast if they number ``MAX_BROADCAST_ROWS`` or fewer."""
+    """Stage rows for joins. They are broadcast only if, spelled out as JSON, they fit ``MAX_BROADCAST_BYTES``."""
     table = stage(rows)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
 
 
 def unused_name(rows: DataFrame) -> str:

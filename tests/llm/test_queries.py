@@ -40,6 +40,6 @@ def test_a_large_lookup_table_is_not_broadcast(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     for n_rows in (10, 11):
-        with patch.object(corpus, "MAX_BROADCAST_ROWS", 10):
+        with patch.object(corpus, "MAX_BROADCAST_BYTES", 10 * len('{"id":0}')):
             session.range(100).join(corpus.lookup_table(session.range(n_rows)), "id").explain()
         assert ("Broadcast" in capsys.readouterr().out) == (n_rows == 10)
