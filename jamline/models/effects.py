@@ -64,10 +64,10 @@ class EffectModel:
         """Add ``log_odds``, by one lookup per effect in the same pass over the rows."""
         scored = rows.withColumn("log_odds", F.lit(0.0))
         lookup = self.weights.select(F.struct("term", "weight").alias("known"))
+        with_weight = F.col("log_odds") + F.coalesce("known.weight", F.lit(0.0))
         for term in _terms(self.effects):
-            joined = scored.join(lookup.toDF("known"), term == F.col("known.term"), "left")
-            scored = joined.withColumn("log_odds", F.col("log_odds") + F.coalesce("known.weight", F.lit(0.0)))
-            scored = scored.drop("known")
+            joined = scored.join(lookup, term == F.col("known.term"), "left")
+            scored = joined.withColumn("log_odds", with_weight).drop("known")
         return scored
 
     def with_probability(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Batch jobs that export training sets and maintain their inputs.
 
 Each module holds functions over DataFrames and paths, followed by named jobs of ``(spark, data_dir)`` that run
-them on the tables of a data folder. Jobs that write take a ``target``, and otherwise use a new path in the
-shared folder.
+them on the tables of a data folder. Jobs that label readings take ``settings``. Jobs that write take a
+``target``, and otherwise use a new path in the shared folder.
 """

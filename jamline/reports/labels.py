@@ -61,6 +61,8 @@ def label_balance_rollup(spark: SparkSession, data_dir: str, *, settings: Export
     return class_balance(load_examples(spark, data_dir, settings))
 
 
-def feature_label_correlation(spark: SparkSession, data_dir: str, *, settings: ExportSettings = DEFAULTS) -> DataFrame:
-    """Measure how each of the sixteen features goes with the label, which also exposes leakage."""
-    return correlate_with_label(load_examples(spark, data_dir, settings))
+def feature_label_correlation(
+    spark: SparkSession, data_dir: str, *, settings: ExportSettings = ExportSettings(features=FEATURES)
+) -> DataFrame:
+    """Measure how each feature, by default all sixteen, goes with the label, which also exposes leakage."""
+    return correlate_with_label(load_examples(spark, data_dir, settings), settings.features)

@@ -25,6 +25,11 @@ class SharedPath:
         """The folder that holds this path."""
         return SharedPath(self._spark, self._files.makeQualified(self._path).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The full URI, which means the same to libraries that do not know the session's default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
