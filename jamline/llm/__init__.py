@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-Every operator takes a DataFrame with a ``doc_id`` and a ``text`` column. Unless its docstring says otherwise:
+Every operator takes a DataFrame with an integer ``doc_id`` and a ``text`` column. Unless its docstring says otherwise:
 
 - A null text counts as empty, and texts of any length are processed whole.
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.

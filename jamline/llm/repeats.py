@@ -23,6 +23,7 @@ from jamline.llm.arrays import GOLDEN, bounds_of, in_slices, mix, run_starts, te
 from jamline.llm.bwt import sort_suffixes
 from jamline.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, stage, with_findings
 from jamline.llm.expressions import indices, let, or_empty
+from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import working_folder
 
 _SPAN = [*KEY, "start", "end"]
@@ -170,7 +171,7 @@ def _worth_sorting(pieces: pa.Table, min_length: int) -> pa.Table:
 
 def _sorted_out(pieces: DataFrame, min_length: int, n_collections: int) -> DataFrame:
     """The spans of the repeated windows among pieces, found by suffix-sorting each collection of anchors."""
-    folder = working_folder(pieces.sparkSession)
+    folder = SharedPath(pieces.sparkSession, working_folder(pieces.sparkSession)).uri
 
     def find_repeats(table: pa.Table) -> pa.Table:
         table = _worth_sorting(table, min_length).sort_by([(name, "ascending") for name in _SPAN])
