@@ -11,7 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jamline.llm.arrays import GOLDEN, bounds_of, hash_words, is_blank, lowered_buffer, mix, text_slices
@@ -82,8 +82,8 @@ def train_classifier(
     document, every class is equally likely for every text.
     """
     sample = _labelled_sample(docs, labels, settings)
-    examples = [_bag_of_features(pa.array([text.as_py()]), settings) for text in sample["text"]]
-    return _descend(examples, sample["label"].to_pylist(), settings)
+    bags = _bags_of_features([row.text for row in sample], settings)
+    return _descend(bags, [row.label for row in sample], settings)
 
 
 def hashed_features(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -121,7 +121,7 @@ def _character_features(texts: pa.Array, max_ngram: int) -> Iterator[tuple[np.nd
             wanted = wanted[:-1] & in_word[n - 1 : -1]
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> pa.Table:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> list[Row]:
     """Choose the sample on sizes alone, so that only the chosen texts ever leave their executors."""
     label = F.col("label").cast("int")
     known = labels.where(label.between(0, settings.n_classes - 1)).select("doc_id", label)
@@ -136,13 +136,27 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSet
     columns = {name: [row[name] for row in fitting] for name in (*KEY, "label")}
     chosen = docs.sparkSession.createDataFrame(pa.table(columns), f"{KEY_SCHEMA}, label int")
     sample = keyed_texts(docs).join(F.broadcast(chosen), KEY).withColumn("text", _readable(F.col("text"))).distinct()
-    return sample.toArrow().sort_by([(name, "ascending") for name in columns])
+    return sorted(sample.collect())
 
 
-def _bag_of_features(text: pa.Array, settings: ClassifierSettings) -> tuple[np.ndarray, np.ndarray]:
-    parts = [buckets.astype(np.int32) for _, buckets in hashed_features(text, settings)]
-    buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
-    return buckets, (counts / counts.sum()).astype(np.float32)
+def _bags_of_features(texts: list[str], settings: ClassifierSettings) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct buckets of each text, and how often each occurs, in the narrowest type that holds the counts."""
+    # One block goes back to the system after training, where thousands of small arrays would stay with the process.
+    most_features = sum((settings.max_ngram + 1) * (len(text) + 1) for text in texts)
+    block, used = np.empty(8 * most_features, np.uint8), 0
+
+    def stored(values: np.ndarray) -> np.ndarray:
+        nonlocal used
+        place = np.ndarray(len(values), np.min_scalar_type(values.max()), block, used)
+        place[:] = values
+        used += place.nbytes
+        return place
+
+    bags = []
+    for text in texts:
+        parts = [buckets.astype(np.int32) for _, buckets in hashed_features(pa.array([text]), settings)]
+        bags.append(tuple(map(stored, np.unique(np.concatenate(parts), return_counts=True))))
+    return bags
 
 
 def _descend(
@@ -155,7 +169,8 @@ def _descend(
     n_passes = -(-settings.n_updates // len(examples)) if examples else 0
     order = [index for _ in range(n_passes) for index in random.permutation(len(examples))]
     for step, index in enumerate(order):
-        buckets, shares = examples[index]
+        buckets, counts = examples[index]
+        shares = counts.astype(np.float32) / np.float32(counts.sum())
         rows = embeddings.take(buckets, axis=0)
         mean = shares @ rows
         error = _softmax(mean @ output)
