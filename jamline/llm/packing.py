@@ -1,7 +1,8 @@
 """Token ids packed into rows of equal length (Ding et al., "Fewer Truncations Improve Language Modeling").
 
 Each task tokenizes its documents, gathers them into pools of bounded size and packs every pool by best fit
-decreasing. Nothing is shuffled, so no source or group of copies can overload a task. A packed row holds:
+decreasing. Nothing is shuffled, so no source or group of copies can overload a task; in turn, which documents
+share a row depends on how the input is split. A packed row holds:
 
 - ``shard``, ``row_no``: the task that made the row, and its place there;
 - ``n_tokens``: how much of the row is not padding;
@@ -29,7 +30,7 @@ PACKED_SCHEMA = (
     "cu_seqlens array<int>, doc_ids array<bigint>, offsets array<bigint>"
 )
 
-_ENCODE_BYTES = 16 << 20
+_ENCODE_BYTES = 4 << 20
 _OUTPUT_TOKENS = 1 << 20
 
 
