@@ -4,6 +4,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from jamline.llm import corpus, queries
@@ -23,14 +24,12 @@ WITH_PYTHON = [
 
 @pytest.mark.parametrize("query", BUILT_IN_ONLY + WITH_PYTHON)
 def test_empty_tables_give_no_rows_and_no_step_needs_a_cross_join(spark, tmp_path, capsys, query):
-    materialize = corpus.materialize
-
-    def explained(rows):
+    def explained_writer(rows):
         rows.explain()
-        return materialize(rows)
+        return DataFrameWriter(rows)
 
-    with patch.object(corpus, "materialize", explained):
-        assert explained(query(spark, write_corpus(tmp_path))).collect() == []
+    with patch.object(type(spark.range(0)), "write", property(explained_writer)):
+        assert corpus.stage(query(spark, write_corpus(tmp_path))).collect() == []
     plans = capsys.readouterr().out
     assert not re.search("CartesianProduct|NestedLoop", plans)
     assert bool(re.search("EvalPython|InArrow|InPandas", plans)) == (query in WITH_PYTHON)
