@@ -36,6 +36,7 @@ _INTERCEPT: Effect = ()
 _AREA_CELLS_PER_DEGREE = 50
 _WEIGHT_SCHEMA = "term string, weight double"
 _ALL_TERMS = 2**31 - 1
+_CELLS_PER_TASK = 500_000
 
 # A fit ends when twenty iterations together have gained less than this share of the objective.
 _TOLERANCE = 1e-5
@@ -111,15 +112,15 @@ def fit_effects(
     intercept, *others = _terms(effects)
     cells = materialize(cells.select(F.array(*others).alias("terms"), "n"))
     vocabulary = cells.select(F.explode("terms").alias("term")).distinct()
-    shown = (
-        cells.withColumn("terms", F.array_append("terms", intercept))
-        .union(vocabulary.select(F.array("term"), F.lit([2.0 * shrinkage] * 2)))
-        .union(rows.sparkSession.range(0, 1, 1, 1).select(F.array(intercept), F.lit([1.0, 1.0])))
-    )
-    examples = materialize(shown.select("terms", F.posexplode("n").alias("label", "count")).where("count > 0"))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS).fit(examples)
+    intercept_alone = rows.sparkSession.range(0, 1, 1, 1).select(F.array(intercept), F.lit([1.0, 1.0]))
+    alone = vocabulary.select(F.array("term").alias("terms"), F.lit([2.0 * shrinkage] * 2)).union(intercept_alone)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS).fit(alone)
+    shown = encoder.transform(cells.withColumn("terms", F.array_append("terms", intercept)).union(alone))
+    # Without this cut in the lineage, the vocabulary would travel with the tasks of every iteration.
+    shown = materialize(shown.select("features", "n"))
+    shown = shown.coalesce(shown.count() // _CELLS_PER_TASK + 1)
     learner = LogisticRegression(weightCol="count", fitIntercept=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-    fit = learner.fit(encoder.transform(examples))
+    fit = learner.fit(shown.select("features", F.posexplode("n").alias("label", "count")).where("count > 0"))
     if fit.summary.totalIterations >= _MAX_ITERATIONS:
         raise NotConvergedError(f"the effects were still moving after {_MAX_ITERATIONS} iterations")
     weights = pa.table({"term": encoder.vocabulary, "weight": fit.coefficients.toArray()})
