@@ -7,7 +7,7 @@ Null, empty and very long texts, repeated rows and empty tables are handled as e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamline.llm.corpus import load_table, stage
+from jamline.llm.corpus import load_table, stage, use_small_batches
 from jamline.llm.decontamination import drop_leaks
 from jamline.llm.mixing import cycling_weights, lexical_variety, mix_sources, repeat_copies, word_count
 from jamline.llm.near_duplicates import drop_near_duplicates
@@ -18,11 +18,13 @@ from jamline.llm.tokens import Vocabulary
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels it rejects none."""
+    use_small_batches(spark)
     return docs.where(quality_score(docs, quality_labels(spark, sf_dir)) >= MIN_QUALITY_SCORE)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Texts without words belong to no group and stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and pack the ids into rows of equal length."""
+    use_small_batches(spark)
     return pack_documents(docs, Vocabulary.load())
 
 

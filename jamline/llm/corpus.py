@@ -22,6 +22,7 @@ MISSING_ID = 2**63 - 1
 MAX_BROADCAST_BYTES = 64 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +30,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session pass texts to Python in batches of 4 MB, unless it has a limit of its own.
+
+    Spark's default of 64 MB is held several times over per task, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4000k")
+
+
 def document_key() -> list[Column]:
     """The ``KEY`` columns of a row of documents."""
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(MISSING_ID))
