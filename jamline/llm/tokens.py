@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from pathlib import Path
@@ -11,15 +12,16 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from jamline.llm.arrays import binary_array, expand, text_buffer
+from jamline.llm.arrays import binary_array, text_buffer
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before merging. Trailing white space is matched without backtracking.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 
-# Merging takes quadratic time in a run without spaces, so longer runs are encoded in parts of this size.
-MAX_RUN_BYTES = 4096
+# The place before the last blank of a gap, where that pattern always cuts. To it, U+001C to U+001F are not blank.
+_LAST_BLANK = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+_LONG_RUN = 4096
 
 
 @dataclass(frozen=True)
@@ -56,22 +58,22 @@ def encode_texts(texts: pa.Array, encoding: tiktoken.Encoding, dtype: np.dtype)
     cuts = _word_cuts(data, bounds)
     words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    encoded = [array(dtype.char, encoding.encode_ordinary(word)).tobytes() for word in distinct]
+    encoded = [array(dtype.char, _encode(word, encoding)).tobytes() for word in distinct]
     ids, word_bounds = text_buffer(pa.array(encoded, pa.large_binary()).take(words.indices))
     return ids.view(dtype), word_bounds[np.searchsorted(cuts, bounds)] // dtype.itemsize
 
 
+def _encode(run: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ordinary ids. A long run goes gap by gap, as a huge gap in mid-text would overflow the encoder's stack."""
+    if len(run) < _LONG_RUN:
+        return encoding.encode_ordinary(run)
+    return [token for part in _LAST_BLANK.split(run) for token in encoding.encode_ordinary(part)]
+
+
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Offsets at which the split pattern cuts in any case: before a space that touches a visible ASCII character."""
     visible = data - 0x21 < 0x5E
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    long_runs = np.flatnonzero(np.diff(cuts) > MAX_RUN_BYTES)
-    owners, part_no = expand(np.ones_like(long_runs), (cuts[long_runs + 1] - cuts[long_runs] - 1) // MAX_RUN_BYTES)
-    forced = cuts[long_runs[owners]] + part_no * MAX_RUN_BYTES
-    while (inside_character := data[forced] >> 6 == 0b10).any():
-        forced -= inside_character
-    return np.insert(cuts, long_runs[owners] + 1, forced) if len(forced) else cuts
+    return np.flatnonzero(is_cut)

@@ -1,12 +1,15 @@
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jamline.llm import tokens
 from jamline.llm.packing import as_matrix, best_fit_decreasing, pack_documents, position_dtype
 from jamline.llm.queries import pack_token_rows
 from jamline.llm.tokens import Vocabulary, encode_texts
@@ -23,6 +26,13 @@ def encoding(vocabulary):
     return vocabulary.encoding()
 
 
+@pytest.fixture(scope="module")
+def published(vocabulary):
+    """An encoder with the split pattern as it was published with the vocabulary."""
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    return tiktoken.Encoding("published", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+
+
 def segments_of(rows, vocabulary, row_length):
     """Check the layout of packed rows, and give the document, offset and ids of every segment."""
     input_ids = as_matrix((row.input_ids for row in rows), vocabulary.dtype, row_length)
@@ -68,10 +78,26 @@ def test_encoding_distinct_words_once_gives_the_ordinary_ids(vocabulary, encodin
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [encoding.encode_ordinary(text) for text in texts]
 
 
-@pytest.mark.parametrize("unit", ["a", "x漢", "\n", " "])
-def test_a_huge_run_survives_the_round_trip(vocabulary, encoding, unit):
-    ids, _ = encode_texts(pa.array([unit * 1_000_000]), encoding, vocabulary.dtype)
-    assert encoding.decode(ids.tolist()) == unit * 1_000_000
+@settings(deadline=None, max_examples=1000)
+@given(st.text(" \n\r\x1c\x1f\x85\xa0 ​　'sé1.漢", max_size=16), st.sampled_from([0, 100]))
+def test_short_and_long_runs_get_the_published_ids(vocabulary, encoding, published, text, long_run):
+    with patch.object(tokens, "_LONG_RUN", long_run):
+        ids, _ = encode_texts(pa.array([text]), encoding, vocabulary.dtype)
+    assert ids.tolist() == published.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("unit", ["дорога и мир ", "道路は混んでいる。", "QmFzZTY0", "internationalization"])
+def test_text_without_ascii_word_gaps_gets_the_published_ids(vocabulary, encoding, published, unit):
+    ids, _ = encode_texts(pa.array([unit * 5000]), encoding, vocabulary.dtype)
+    assert ids.tolist() == published.encode_ordinary(unit * 5000)
+
+
+@pytest.mark.parametrize("ending", ["", "é"])
+@pytest.mark.parametrize("unit", ["a", "x漢", "\n", " ", "　\t"])
+def test_a_huge_run_survives_the_round_trip(vocabulary, encoding, unit, ending):
+    text = unit * 1_000_000 + ending
+    ids, _ = encode_texts(pa.array([text]), encoding, vocabulary.dtype)
+    assert encoding.decode(ids.tolist()) == text
 
 
 @given(st.integers(1, 33).flatmap(lambda capacity: st.tuples(st.just(capacity), st.lists(st.integers(1, capacity)))))
