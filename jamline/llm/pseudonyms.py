@@ -25,7 +25,7 @@ Permute = Callable[[str, Sequence, Sequence[Sequence]], list]
 
 # The layouts that are looked for, in order of precedence.
 _LAYOUTS = {
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
+    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
     "date": r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
     "ip": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -37,6 +37,7 @@ _NUMBER = "|".join(f"(?P<{kind}>{layout})" for kind, layout in _LAYOUTS.items())
 _EMAIL = r"(?P<email>[\w.%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24})"
 _CANDIDATE = re.compile(rf"(?<!\w)(?:{_EMAIL}|(?:{_NUMBER})(?:(?!\w)|(?=T\d\d:)))", re.ASCII)
 
+_MIN_ACCOUNT_SYMBOLS = 11
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _DATE_FORMATS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -53,8 +54,12 @@ def pseudonymize(docs: DataFrame, key: bytes, *, reverse: bool = False) -> DataF
 
     Covered are payment cards (Luhn check), IBANs (mod 97), social security numbers, IPv4 addresses, telephone
     numbers, real dates from 1900 to 2099, and the local part of e-mail addresses. A look-alike that fails its
-    validation stays. Null and empty texts stay as they are, with no spans. Rows are handled one by one, so ids,
-    repeats and other columns play no part. ``reverse`` turns pseudonyms back into the values.
+    validation stays, but does not shield a valid value that it overlaps, such as a card number after a year.
+    Null and empty texts stay as they are, with no spans. Rows are handled one by one, so ids, repeats and other
+    columns play no part.
+
+    ``reverse`` turns pseudonyms back into the values. Where groups of digits stand side by side and have two valid
+    readings, the leftmost and longest is taken, so such a value may be neither linked nor restored.
     """
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"the key must have at least {MIN_KEY_BYTES} bytes")
@@ -85,16 +90,26 @@ def iban_digits(country: str, account: str) -> str:
 
 
 def _replace_values(text: str, permute: Permute) -> tuple[str, list[tuple[str, int, int]]]:
-    spans = []
-
-    def replace(found: re.Match) -> str:
-        pseudonym = _PSEUDONYM_MAKERS[found.lastgroup](found[0], permute)
-        if pseudonym is None:
-            return found[0]
-        spans.append((found.lastgroup, *found.span()))
-        return pseudonym
-
-    return _CANDIDATE.sub(replace, text), spans
+    parts, spans, copied, searched = [], [], 0, 0
+    while found := _CANDIDATE.search(text, searched):
+        start = found.start()
+        if reading := _valid_reading(found, permute):
+            kind, pseudonym = reading
+            parts += [text[copied:start], pseudonym]
+            copied = searched = start + len(pseudonym)
+            spans.append((kind, start, copied))
+        else:
+            searched = start + 1
+    return "".join([*parts, text[copied:]]), spans
+
+
+def _valid_reading(found: re.Match | None, permute: Permute) -> tuple[str, str] | None:
+    """The kind and pseudonym of a candidate, shortened group by group until it is valid."""
+    while found:
+        if pseudonym := _PSEUDONYM_MAKERS[found.lastgroup](found[0], permute):
+            return found.lastgroup, pseudonym
+        found = _CANDIDATE.match(found[0].rpartition(" ")[0])
+    return None
 
 
 def _symbols(value: str) -> str:
@@ -121,7 +136,7 @@ def _card(value: str, permute: Permute) -> str | None:
 
 def _iban(value: str, permute: Permute) -> str | None:
     country, check, account = value[:2], value[2:4], _symbols(value[4:])
-    if check != iban_digits(country, account):
+    if len(account) < _MIN_ACCOUNT_SYMBOLS or check != iban_digits(country, account):
         return None
     account = _within_classes(f"iban {country}", account, permute)
     return _in_layout(value, country + iban_digits(country, account) + account)

@@ -21,6 +21,7 @@ VALUES = {
     "3782 822463 10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "123-45-6789": "ssn",
     "192.0.2.17": "ip",
     "+1 (415) 555-0100": "phone",
@@ -86,6 +87,19 @@ def test_look_alikes_nulls_repeats_and_extra_columns_stay(spark):
     assert_same_rows(result.select("doc_id", "text", "replaced", "_"), [(*row, [], "extra") for row in rows])
 
 
+def test_numbers_beside_a_value_do_not_shield_it(spark):
+    cases = [
+        ("member since 2021 {} thanks", "4111 1111 1111 1111"),
+        ("ref AB12 {}", "4111 1111 1111 1111"),
+        ("{} 100 euros", "BE68 5390 0754 7034"),
+        ("{} BANK 2021 EUR", "BE68 5390 0754 7034"),
+    ]
+    texts = [text for form, value in cases for text in (value, form.format(value))]
+    hidden = [row.text for row in pseudonymize(frame(spark, enumerate(texts)), KEY).orderBy("doc_id").collect()]
+    assert set(hidden).isdisjoint(texts)
+    assert hidden[1::2] == [form.format(alone) for (form, _), alone in zip(cases, hidden[::2])]
+
+
 def test_no_address_of_the_corpus_survives_and_the_key_brings_them_back(spark, corpus_dir):
     session = spark.newSession()
     session.conf.set(PSEUDONYM_KEY_SETTING, KEY.decode())
