@@ -5,13 +5,13 @@ count in the whole corpus, and only the rarest few of each line, its prefix, are
 filtered by length, position and a parity bitmap, none of which loses a match, and then compared word by word.
 Lines with equal sets, known by that bitmap and a 64-bit hash, are represented by their first.
 
-A token that many lines share, as in boilerplate, is never expanded into all pairs. One earlier match is enough to
-remove a line, so these lines are first tried against the earliest of their kind. Only those that remain are joined
-with the token's other lines.
+A token that many lines share, as in boilerplate, is left to :mod:`jamline.llm.crowded_tokens`.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from jamline.llm.arrays import binary_array, hash_words, in_slices, lowered_buffer, mix, run_starts, text_buffer
 from jamline.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, stage, with_findings
+from jamline.llm.crowded_tokens import settle_crowds, with_earliest
 from jamline.llm.expressions import indices, let
 from jamline.llm.prefix_filter import (
     COUNT_CELLS,
@@ -41,6 +42,8 @@ _FILTERED_SCHEMA = (
 _COPY, _PAIR, _CROWDED = range(3)
 _COUNT_PARTS = 256
 _SCATTER_BYTES = 8 << 20
+# A cell of a crowded token compares this many pairs for each entry that a bucket may hold.
+_CELL_PAIRS_PER_ENTRY = 64
 
 
 def remove_similar_lines(docs: DataFrame, *, similarity: float = 0.8, bucket_size: int = 100_000) -> DataFrame:
@@ -77,9 +80,10 @@ def _later_lines(texts: DataFrame, threshold: Fraction, bucket_size: int) -> Dat
     compared = paired.select(F.explode(F.array("line", "partner")).alias("line")).union(crowded.select("line"))
     lines = stage(_line_texts(texts, compared))
     ordered = paired.select(F.greatest("line", "partner").alias("line"), F.least("line", "partner").alias("partner"))
-    matched = stage(_verified(ordered.union(_with_earliest(crowded)), lines, threshold))
-    remaining = stage(_filtered_join(crowded.join(matched, "line", "left_anti"), crowded, threshold))
-    return copies.select("line").union(matched).union(_verified(remaining, lines, threshold))
+    verify = partial(_verified, lines=lines, threshold=threshold)
+    matched = stage(verify(ordered.union(with_earliest(crowded))))
+    block_size = isqrt(_CELL_PAIRS_PER_ENTRY * bucket_size)
+    return copies.select("line").union(settle_crowds(crowded, matched, verify, threshold, block_size))
 
 
 def _token_counts(texts: DataFrame) -> np.ndarray:
@@ -155,29 +159,6 @@ def _line_array(entries: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([entries["line"][name] for name in LINE.names], LINE.names)
 
 
-def _with_earliest(entries: DataFrame) -> DataFrame:
-    """Each ``line`` with a ``partner`` that is the earliest of all with its token, or of those of its size."""
-    kind = F.explode(F.array(F.xxhash64("token"), F.xxhash64("token", "size"))).alias("kind")
-    kinds = entries.select("line", kind)
-    earliest = stage(kinds.groupBy("kind").agg(F.min("line").alias("partner")))
-    return kinds.join(earliest, "kind").where(F.col("partner") < F.col("line")).drop("kind")
-
-
-def _filtered_join(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each probing ``line`` with every earlier ``partner`` that shares a prefix token and passes the filters."""
-    numerator, denominator = threshold.as_integer_ratio()
-    both_sizes = F.col("a.size").cast("bigint") + F.col("b.size")
-    overlap = F.least("a.rest", "b.rest").cast("bigint")
-    differing = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in ("low", "high"))
-    conditions = [
-        F.col("a.token") == F.col("b.token"),
-        overlap * (numerator + denominator) >= both_sizes * numerator,
-        differing * (numerator + denominator) <= both_sizes * (denominator - numerator),
-        F.col("b.line") < F.col("a.line"),
-    ]
-    return probes.alias("a").join(entries.alias("b"), conditions).select("a.line", F.col("b.line").alias("partner"))
-
-
 def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``text`` of each distinct ``line``, joining every document once however many of its lines are wanted."""
     wanted = lines.select("line.*").groupBy(*KEY).agg(F.collect_set("line_no").alias("line_nos"))
