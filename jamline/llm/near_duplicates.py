@@ -30,7 +30,7 @@ _FIRST_PROPOSALS = 4
 _PROPOSAL_GROWTH = 8
 
 # From this many blocks on, counting the shingles of a bucket's members costs less than comparing the blocks.
-_CROWDED_BLOCKS = 8
+_CROWDED_BLOCKS = 2
 
 
 def near_duplicate_components(
@@ -144,11 +144,12 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, resemblance: Resemblance)
 def _without_loners(members: DataFrame, suspects: DataFrame, resemblance: Resemblance, crowd_size: int) -> DataFrame:
     """Thin out the buckets with over ``crowd_size`` members, which a passage common to many texts can fill.
 
-    A text cannot reach the threshold with any other of the crowd if too many of its shingles are its own.
+    A text cannot reach the threshold with any other of the crowd if too many of its shingles are its own. With
+    somewhat fewer, it can reach it only with a smaller text. It is then marked ``aloof``, and no two such are linked.
     """
     crowded = stage(members.groupBy("bucket").count().where(F.col("count") > crowd_size).select("bucket"))
     if crowded.isEmpty():
-        return members
+        return members.withColumn("aloof", F.lit(False))
     crowd = members.join(crowded, "bucket", "left_semi")
     words = words_of(F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase))
     shingle = F.explode(F.array_distinct(shingle_hashes(words, resemblance.shingle_words))).alias("shingle")
@@ -156,26 +157,34 @@ def _without_loners(members: DataFrame, suspects: DataFrame, resemblance: Resemb
     holder = [F.max(name).alias(name) for name in (*KEY, "n_shingles")]
     unique = shingles.groupBy("shingle").agg(F.count("*").alias("n_holders"), *holder).where(F.col("n_holders") == 1)
     numerator, denominator = resemblance.threshold.as_integer_ratio()
-    falls_short = (F.col("n_shingles") - F.col("count")) * denominator < F.col("n_shingles") * numerator
-    loners = unique.groupBy(*KEY, "n_shingles").count().where(falls_short).select(F.struct(*KEY).alias("node"))
-    return stage(members.join(crowded, "bucket", "left_anti").unionByName(crowd.join(loners, "node", "left_anti")))
+    n_common = F.col("n_shingles") - F.col("count")
+    is_aloof = n_common * (numerator + denominator) < 2 * F.col("n_shingles") * numerator
+    is_loner = (n_common * denominator < F.col("n_shingles") * numerator).alias("loner")
+    aloof = unique.groupBy(*KEY, "n_shingles").count().where(is_aloof).select(F.struct(*KEY).alias("node"), is_loner)
+    marked = crowd.join(aloof, "node", "left").withColumn("aloof", F.col("loner").isNotNull())
+    uncrowded = members.join(crowded, "bucket", "left_anti").withColumn("aloof", F.lit(False))
+    return stage(uncrowded.unionByName(marked.where("loner IS NOT TRUE").drop("loner")))
 
 
 def _block_pairs(members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """Deal the members of buckets that span several components into blocks, and count each block's ``partners``.
 
-    The blocks of a bucket's largest component come last and are not paired with each other.
+    No new link lies within a component or among the aloof members. The largest of these groups is the bucket's main
+    one; its blocks come last and are not paired with each other.
     """
     component = F.xxhash64(F.coalesce("root", "node")).alias("component")
-    labelled = members.join(roots, "node", "left").select("bucket", "node", component)
-    spans = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-    spans = spans.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n_members"))
+    labelled = members.join(roots, "node", "left").select("bucket", "node", "aloof", component)
+    tallies = labelled.groupBy("bucket", "component").agg(F.count("*").alias("count"), F.count_if("aloof").alias("n"))
+    totals = [F.sum("count").alias("n_members"), F.sum("n").alias("n_aloof")]
+    spans = tallies.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("largest"), *totals)
 
     def n_blocks(n_members: Column) -> Column:
         return F.ceil(n_members / block_size).cast("int")
 
-    n_main, n_other = n_blocks(F.col("main.count")), n_blocks(F.col("n_members") - F.col("main.count"))
-    is_main, lot = F.col("component") == F.col("main.component"), F.hash("node")
+    main_size, lot = F.greatest("largest.count", "n_aloof"), F.hash("node")
+    n_main, n_other = n_blocks(main_size), n_blocks(F.col("n_members") - main_size)
+    in_largest = F.col("component") == F.col("largest.component")
+    is_main = F.when(F.col("n_aloof") > F.col("largest.count"), F.col("aloof")).otherwise(in_largest)
     return labelled.join(stage(spans.where(n_other > 0)), "bucket").select(
         "bucket",
         "node",

@@ -4,6 +4,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from jamline.llm import near_duplicates
 from jamline.llm.minhash import Resemblance, least_differences, sketch_texts
@@ -50,7 +51,7 @@ def test_the_threshold_chains_and_a_crowd_around_the_threshold_match_brute_force
     assert_same_rows(found, brute_force(texts, 85))
 
 
-@pytest.mark.parametrize("block_size", [16, 4])
+@pytest.mark.parametrize("block_size", [32, 16, 4])
 def test_links_that_avoid_the_first_of_their_bucket_are_found_without_help_from_the_bitmaps(spark, block_size):
     def one_bucket(texts, resemblance):
         blind = {"halves": pa.array([[1, 2]] * len(texts)), "parity": pa.array([bytes(32)] * len(texts))}
@@ -70,6 +71,19 @@ def test_texts_that_share_only_a_passage_are_not_compared_with_each_other(spark)
     assert block_pairs.call_args.args[0].groupBy("bucket").count().where("count > 8").isEmpty()
 
 
+@pytest.mark.parametrize("bare_templates", [0, 1])
+def test_filled_in_templates_meet_only_the_texts_that_could_link_them(spark, bare_templates):
+    template = counting(0, 81)
+    texts = [f"{template} {counting(1000 * number, 1000 * number + 8 + number % 10)}" for number in range(1, 300)]
+    texts += [template] * bare_templates
+    with patch.object(near_duplicates, "_closest_strangers", wraps=near_duplicates._closest_strangers) as search:
+        found = near_duplicate_components(frame(spark, enumerate(texts)), block_size=4)
+    assert_same_rows(found, brute_force(texts, 80))
+    filled_in = search.call_args_list[0].args[0].where("node.doc < 299").groupBy("bucket")
+    crowds = filled_in.agg(F.count("*").alias("size"), F.max("partners").alias("partners")).where("size > 8")
+    assert crowds.where(F.col("partners") > bare_templates).isEmpty()
+
+
 def test_half_keys_agree_as_often_as_the_similarity_predicts():
     resemblance = Resemblance(0.85)
     pairs = [(counting(start, start + 85), counting(start, start + 100)) for start in range(0, 200_000, 200)]
