@@ -103,7 +103,7 @@ def default_candidates() -> list[Candidate]:
         def fit(cells: DataFrame) -> JamModel:
             assembler = VectorAssembler(inputCols=list(features), outputCol="features")
             classifier = learner(labelCol="target", weightCol="weight", seed=0, **settings)
-            return TreeModel(Pipeline(stages=[assembler, classifier]).fit(cells))
+            return TreeModel(_without_summary(Pipeline(stages=[assembler, classifier]).fit(cells), cells.sparkSession))
 
         return Candidate(family, " ".join(f"{name}={value}" for name, value in settings.items()), features, fit)
 
@@ -118,6 +118,14 @@ def default_candidates() -> list[Candidate]:
     ]
 
 
+def _without_summary(pipeline: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """Drop a forest's training summary. It holds the session, which cannot go to tasks once it has observed metrics."""
+    model = pipeline.stages[-1]
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return pipeline
+
+
 def search_classifiers(examples: DataFrame, model_path: str, n_folds: int = 3, parallelism: int = 8) -> DataFrame:
     """Validate every candidate by year, then train the best on all years and save it.
 

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from jamline.catalog import named_jobs
@@ -13,7 +14,7 @@ from jamline.models.effects import SITUATION_EFFECTS, EffectModel, fit_effects,
 from jamline.models.forecast import forecast_from, forecast_jam
 from jamline.models.incidents import detect_traffic_incidents
 from jamline.models.prediction import moving, predict_jam, predict_velocity, train_jam_model, with_jam_probability
-from jamline.models.selection import tune_jam_classifier
+from jamline.models.selection import default_candidates, tune_jam_classifier
 from jamline.operators.examples import labelled_examples, load_examples
 from jamline.plans.study import run_jobs_with_settings
 from jamline.sources.tables import load_inputs
@@ -152,6 +153,16 @@ def test_the_search_keeps_its_best_classifier(spark, larger_dir, tmp_path):
     assert area_under_roc(with_jam_probability(load_examples(spark, larger_dir), model)) >= best.validation_auc
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    forest = next(candidate for candidate in default_candidates() if candidate.family == "random_forest")
+    parity = (F.col("id") % 2).cast("double")
+    cells = session.range(40).withColumns(dict.fromkeys((*forest.features, "target"), parity) | {"weight": F.lit(1)})
+    scored = forest.fit(cells).with_probability(cells)
+    assert_same_rows(scored.select("target", F.round("probability")).distinct(), [(0.0, 0.0), (1.0, 1.0)])
+
+
 @pytest.mark.parametrize(
     "name", [name for name, job in named_jobs().items() if not statement_of(job) and job is not run_jobs_with_settings]
 )
