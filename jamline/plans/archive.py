@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from jamline.functions.parsing import is_time, parse_time
 from jamline.operators.latest import latest_per_key
 from jamline.operators.readings import with_time
+from jamline.session import broadcast_limit, setting
 from jamline.sources.scratch import materialize, output_path
 from jamline.sources.tables import FEED_SCHEMA, READING_FIELDS, load_table
 from jamline.sources.versioned import VersionedTable
 
-_IDENTITY = ["sensor_id", "measured_at"]
+# The time comes first because sorts are quickest when their first column seldom ties.
+_IDENTITY = ["measured_at", "sensor_id"]
 _ARRIVAL = ["arrived_at", "arrival_id"]
 
 # How an archive can be divided: the name of the partition column, and how much of a time spells its value.
 _DIVISIONS = {"year_month": len("yyyy-MM"), "date": len("yyyy-MM-dd")}
 
+# What a broadcast identity takes besides the text of its sensor id.
+_IDENTITY_BYTES = 24
+_ROWS_PER_TASK = 500_000
+
 
 class Archive:
     """Readings as delivered, divided by ``date`` or, where a day holds few of them, by ``year_month``.
@@ -27,6 +33,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, path: str, divided_by: str = "date"):
+        self._divided_by = divided_by
         self._partition = {divided_by: _partition_of(F.col("ts"), _DIVISIONS[divided_by])}
         self.table = VersionedTable(spark, path, f"{FEED_SCHEMA}, {divided_by} string", divided_by)
 
@@ -35,7 +42,7 @@ class Archive:
         if self.table.version:
             raise FileExistsError("the archive already holds readings; merge new reports into it instead")
         unreceived = {"arrival_id": F.lit(None), "arrived_at": F.lit(None)}
-        self.table.replace(self.table.balanced(readings.withColumns(self._partition | unreceived)))
+        self.table.replace(self.table.balanced(readings.withColumns(self._partition | unreceived)), merged=False)
 
     def merge(self, feed: DataFrame) -> None:
         """Let the last report to arrive for each identity replace all stored rows of that identity.
@@ -49,18 +56,52 @@ class Archive:
         """:meth:`merge` for reports whose time is already parsed into ``measured_at``."""
         identified = reports.where(F.col("sensor_id").isNotNull()).withColumns(self._partition)
         winners = materialize(latest_per_key(identified, _IDENTITY, _ARRIVAL))
-        offers = winners.select(*_IDENTITY, F.struct(*_ARRIVAL).alias("offered"))
-        from_feed = self._identified(self.table.partitions_of(winners)).where(F.col("arrival_id").isNotNull())
-        up_to_date = from_feed.join(offers, _IDENTITY).where(F.struct(*_ARRIVAL) >= F.col("offered"))
-        news = materialize(winners.join(up_to_date.select(*_IDENTITY), _IDENTITY, "left_anti"))
+        news = self._news_among(winners)
         if changed := self.table.partitions_of(news):
-            untouched = self._identified(changed).join(news.select(*_IDENTITY), _IDENTITY, "left_anti")
-            self.table.replace(untouched.unionByName(self.table.balanced(news)), changed)
+            rows = self._untouched_by(news, changed).unionByName(self.table.balanced(news))
+            # Otherwise Spark shuffles by all keys of a join even if both sides are already dealt out by one of them.
+            with setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+                self.table.replace(rows, changed, merged=True)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows of the given months or dates, or all of them."""
         return self.table.read(partitions)
 
+    def _news_among(self, winners: DataFrame) -> DataFrame:
+        """The reports that arrived after whatever the archive holds of their identity: all, before the first merge."""
+        if self.table.notes.get("merged") is False:
+            return winners
+        offers = winners.select(*_IDENTITY, F.struct(*_ARRIVAL).alias("offered"))
+        from_feed = self._identified(self.table.partitions_of(winners)).where(F.col("arrival_id").isNotNull())
+        up_to_date = from_feed.join(offers, _IDENTITY).where(F.struct(*_ARRIVAL) >= F.col("offered"))
+        return materialize(winners.join(up_to_date.select(*_IDENTITY), _IDENTITY, "left_anti"))
+
+    def _untouched_by(self, news: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The stored rows of these partitions that the news do not replace."""
+        stored = self._identified(partitions)
+        [n_bytes] = news.agg(F.sum(F.octet_length("sensor_id") + _IDENTITY_BYTES)).first()
+        if n_bytes <= broadcast_limit(stored.sparkSession):
+            return stored.join(F.broadcast(news.select(*_IDENTITY)), _IDENTITY, "left_anti")
+        return self._subtract_by_partition(stored, news.select(*_IDENTITY, self._divided_by))
+
+    def _subtract_by_partition(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """An anti-join that leaves each partition's rows in few tasks.
+
+        After a shuffle by identity, every task would write a file into every partition. So small partitions go to
+        a task whole. Large ones are joined by identity, where Spark can split hot keys, and gathered afterwards.
+        """
+        partition = F.col(self._divided_by)
+        sizes = stored.select(partition).union(keys.select(partition)).groupBy(partition).count().collect()
+        is_large = partition.isin([value for value, n_rows in sizes if n_rows > _ROWS_PER_TASK])
+        n_small_rows = sum(n_rows for _, n_rows in sizes if n_rows <= _ROWS_PER_TASK)
+        n_tasks = max(stored.sparkSession.sparkContext.defaultParallelism, n_small_rows // _ROWS_PER_TASK)
+        small_stored, small_keys = (rows.where(~is_large).repartition(n_tasks, partition) for rows in (stored, keys))
+        # An outer join, because Spark would move an anti-join ahead of the repartition and shuffle twice.
+        marks = small_keys.withColumn("replaced", F.lit(True)).hint("shuffle_hash")
+        small = small_stored.join(marks, keys.columns, "left").where(F.col("replaced").isNull()).drop("replaced")
+        large = stored.where(is_large).join(keys.where(is_large), keys.columns, "left_anti")
+        return small.unionByName(self.table.balanced(large))
+
     def _identified(self, partitions: Collection[str]) -> DataFrame:
         return self.read(partitions).withColumn("measured_at", parse_time(F.col("ts")))
 

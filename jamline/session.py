@@ -20,6 +20,11 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows no broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give one of the session's SQL settings another value for a while."""

@@ -2,7 +2,9 @@
 
 import os
 import re
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -95,6 +97,53 @@ def test_a_small_delivery_is_parsed_once_and_shuffles_no_stored_row(spark, tmp_p
     assert "Join" not in under_the_only_shuffle and under_the_only_shuffle.count("FileScan") == 1
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session in which every delivery is too large to broadcast, and even a few rows go to several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 50, 1000])
+def test_a_large_delivery_leaves_few_files_in_each_day(no_broadcasts, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr("jamline.plans.archive._ROWS_PER_TASK", rows_per_task, raising=False)
+    moments = [(str(number), f"2012-03-0{day} 08:15:00") for day in (1, 2, 3) for number in range(20 * day)]
+    reports = [report(number, sensor_id=sensor_id, ts=f"{ts}.0") for number, (sensor_id, ts) in enumerate(moments)]
+    archive = Archive(no_broadcasts, str(tmp_path))
+    archive.store(frame(no_broadcasts, "readings", [reading(sensor_id, ts=ts) for sensor_id, ts in moments]))
+    archive.merge(frame(no_broadcasts, "reading_feed", reports[::4]))
+    expected = [(sensor_id, ts if number % 4 else f"{ts}.0") for number, (sensor_id, ts) in enumerate(moments)]
+    assert_same_rows(archive.read().select("sensor_id", "ts"), expected)
+    assert max(Counter(Path(name).parent for name in archive.read().inputFiles()).values()) <= 2
+
+
+def test_a_large_delivery_shuffles_small_days_by_day_alone(no_broadcasts, tmp_path, capsys):
+    archive = Archive(no_broadcasts, str(tmp_path))
+    archive.store(frame(no_broadcasts, "readings", [reading(str(number)) for number in range(500)]))
+    with patch.object(archive.table, "replace", lambda rows, *_, **notes: rows.explain()):
+        archive.merge(frame(no_broadcasts, "reading_feed", [report(1)]))
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["date"] * 3
+
+
+@pytest.mark.parametrize("divided_by", ["year_month", "date"])
+def test_large_deliveries_can_be_merged_in_any_order(no_broadcasts, awkward_dir, tmp_path, monkeypatch, divided_by):
+    monkeypatch.setattr("jamline.plans.archive._ROWS_PER_TASK", 20)
+    feed = load_table(no_broadcasts, awkward_dir, "reading_feed")
+    archive = Archive(no_broadcasts, str(tmp_path), divided_by)
+    archive.store(load_table(no_broadcasts, awkward_dir, "readings"))
+    even = F.col("arrival_id") % 2 == 0
+    for delivery in (feed.where(even), feed.where(~even), feed):
+        archive = Archive(no_broadcasts, str(tmp_path), divided_by)
+        archive.merge(delivery)
+    assert archive.table.version == 3
+    expected = run_sql(statement_of(upsert_readings), awkward_dir)
+    assert_same_table(archive.read().select(*READING_FIELDS, "arrival_id"), expected)
+
+
 def test_a_refresh_rewrites_only_touched_months_and_may_empty_one(spark, tmp_path):
     top_speeds = frame(spark, "max_velocities", [("182", "80")])
     times = {month: f"2012-{month:02}-05 {month:02}:00:00" for month in (1, 2, 3)}
