@@ -1,5 +1,6 @@
 """The stored archive of readings, and the merge of new, resent and corrected reports into it."""
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,48 +53,61 @@ class Archive:
         """
         self.merge_dated(with_time(feed, window=None))
 
-    def merge_dated(self, reports: DataFrame) -> None:
-        """:meth:`merge` for reports whose time is already parsed into ``measured_at``."""
-        identified = reports.where(F.col("sensor_id").isNotNull()).withColumns(self._partition)
-        winners = materialize(latest_per_key(identified, _IDENTITY, _ARRIVAL))
-        news = self._news_among(winners)
-        if changed := self.table.partitions_of(news):
-            rows = self._untouched_by(news, changed).unionByName(self.table.balanced(news))
-            # Otherwise Spark shuffles by all keys of a join even if both sides are already dealt out by one of them.
-            with setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-                self.table.replace(rows, changed, merged=True)
+    def merge_dated(self, reports: DataFrame) -> list[str]:
+        """:meth:`merge` for reports whose time is already parsed into ``measured_at``.
+
+        Returns the partitions in which there is a report, even one that is skipped or changes nothing.
+        """
+        latest = materialize(latest_per_key(reports, _IDENTITY, _ARRIVAL).withColumns(self._partition))
+        touched = self.table.partitions_of(latest)
+        winners = latest.where(F.col("sensor_id").isNotNull())
+        if self.table.folders(touched):
+            self._rewrite_with(self._news_among(winners, touched))
+        elif not winners.isEmpty():
+            self.table.replace(self.table.balanced(winners), touched, merged=True)
+        return touched
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows of the given months or dates, or all of them."""
         return self.table.read(partitions)
 
-    def _news_among(self, winners: DataFrame) -> DataFrame:
+    def _news_among(self, winners: DataFrame, partitions: Collection[str]) -> DataFrame:
         """The reports that arrived after whatever the archive holds of their identity: all, before the first merge."""
         if self.table.notes.get("merged") is False:
             return winners
         offers = winners.select(*_IDENTITY, F.struct(*_ARRIVAL).alias("offered"))
-        from_feed = self._identified(self.table.partitions_of(winners)).where(F.col("arrival_id").isNotNull())
+        from_feed = self._identified(partitions).where(F.col("arrival_id").isNotNull())
         up_to_date = from_feed.join(offers, _IDENTITY).where(F.struct(*_ARRIVAL) >= F.col("offered"))
         return materialize(winners.join(up_to_date.select(*_IDENTITY), _IDENTITY, "left_anti"))
 
-    def _untouched_by(self, news: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The stored rows of these partitions that the news do not replace."""
-        stored = self._identified(partitions)
-        [n_bytes] = news.agg(F.sum(F.octet_length("sensor_id") + _IDENTITY_BYTES)).first()
+    def _rewrite_with(self, news: DataFrame) -> None:
+        """Rewrite the partitions that have news. One pass finds them and the sizes that decide how to join."""
+        identity_bytes = F.sum(F.octet_length("sensor_id") + _IDENTITY_BYTES)
+        sizes = news.groupBy(self._divided_by).agg(F.count("*"), identity_bytes).collect()
+        if n_news := Counter({value: n_rows for value, n_rows, _ in sizes}):
+            untouched = self._untouched_by(news, n_news, sum(n_bytes for _, _, n_bytes in sizes))
+            rows = untouched.unionByName(self.table.balanced(news))
+            # Otherwise Spark shuffles by all keys of a join even if both sides are already dealt out by one of them.
+            with setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+                self.table.replace(rows, sorted(n_news), merged=True)
+
+    def _untouched_by(self, news: DataFrame, n_news: Counter[str], n_bytes: int) -> DataFrame:
+        """The stored rows that the news do not replace, in the partitions for which ``n_news`` counts them."""
+        stored = self._identified(n_news)
         if n_bytes <= broadcast_limit(stored.sparkSession):
             return stored.join(F.broadcast(news.select(*_IDENTITY)), _IDENTITY, "left_anti")
-        return self._subtract_by_partition(stored, news.select(*_IDENTITY, self._divided_by))
+        return self._subtract_by_partition(stored, news.select(*_IDENTITY, self._divided_by), n_news)
 
-    def _subtract_by_partition(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    def _subtract_by_partition(self, stored: DataFrame, keys: DataFrame, n_keys: Counter[str]) -> DataFrame:
         """An anti-join that leaves each partition's rows in few tasks.
 
         After a shuffle by identity, every task would write a file into every partition. So small partitions go to
         a task whole. Large ones are joined by identity, where Spark can split hot keys, and gathered afterwards.
         """
         partition = F.col(self._divided_by)
-        sizes = stored.select(partition).union(keys.select(partition)).groupBy(partition).count().collect()
-        is_large = partition.isin([value for value, n_rows in sizes if n_rows > _ROWS_PER_TASK])
-        n_small_rows = sum(n_rows for _, n_rows in sizes if n_rows <= _ROWS_PER_TASK)
+        sizes = n_keys + Counter(dict(stored.groupBy(partition).count().collect()))
+        is_large = partition.isin([value for value, n_rows in sizes.items() if n_rows > _ROWS_PER_TASK])
+        n_small_rows = sum(n_rows for n_rows in sizes.values() if n_rows <= _ROWS_PER_TASK)
         n_tasks = max(stored.sparkSession.sparkContext.defaultParallelism, n_small_rows // _ROWS_PER_TASK)
         small_stored, small_keys = (rows.where(~is_large).repartition(n_tasks, partition) for rows in (stored, keys))
         # An outer join, because Spark would move an anti-join ahead of the repartition and shuffle twice.

@@ -12,7 +12,7 @@ from jamline.operators.readings import with_time
 from jamline.plans.archive import Archive
 from jamline.settings import DEFAULTS, ExportSettings
 from jamline.sources.line_folders import LineFolders
-from jamline.sources.scratch import materialize, output_path
+from jamline.sources.scratch import output_path
 from jamline.sources.tables import load_table
 
 
@@ -32,9 +32,7 @@ class MonthlyExport:
         """
         window, month = self._settings.window, year_month(F.col("measured_at"))
         in_exported_month = month.between(year_month(wall_time(window.start)), year_month(wall_time(window.end)))
-        dated = materialize(with_time(delivery, window=None).where(in_exported_month).withColumn("year_month", month))
-        months = self._reports.table.partitions_of(dated)
-        self._reports.merge_dated(dated)
+        months = self._reports.merge_dated(with_time(delivery, window=None).where(in_exported_month))
         examples = labelled_examples(self._reports.read(months), top_speeds, self._settings)
         draft = self.folders.draft(examples.select(training_line(self._settings), "year_month"))
         for touched in months:

@@ -18,6 +18,7 @@ from jamline.plans.top_speeds import derive_max_velocities, relabel_after_revisi
 from jamline.plans.yearly import YearlyExport
 from jamline.settings import ExportSettings
 from jamline.sources.csv_files import read_top_speeds
+from jamline.sources.scratch import write_table
 from jamline.sources.tables import READING_FIELDS, TOP_SPEED_SCHEMA, load_inputs, load_table
 from jamline.sources.versioned import VersionedTable
 from jamline.statements import statement_of
@@ -162,6 +163,32 @@ def test_a_refresh_rewrites_only_touched_months_and_may_empty_one(spark, tmp_pat
     assert monthly.refresh(frame(spark, "reading_feed", strays), top_speeds) == ["2012-03", "2014-12"]
 
 
+def test_a_delivery_for_new_months_is_read_once_and_copied_to_one_working_table(spark, tmp_path):
+    top_speeds = frame(spark, "max_velocities", [("182", "80")])
+    monthly = MonthlyExport(spark, str(tmp_path), ExportSettings(features=["hour"]))
+    for month in (1, 2):
+        reports = [report(month, ts=f"2012-0{month}-05 08:15:00")]
+        delivery, n_reads = counting_reads(frame(spark, "reading_feed", reports))
+        with patch("jamline.sources.scratch.write_table", wraps=write_table) as written:
+            assert monthly.refresh(delivery, top_speeds) == [f"2012-0{month}"]
+        assert (n_reads.value, written.call_count) == (1, 1)
+    assert_same_rows(monthly.folders.read(), [("0 1:8", "2012-01"), ("0 1:8", "2012-02")])
+
+
+def test_odd_reports_for_new_months_are_skipped_or_stored_once(spark, tmp_path):
+    top_speeds = frame(spark, "max_velocities", [("182", "80"), ("", "80"), (None, "80")])
+    monthly = MonthlyExport(spark, str(tmp_path), ExportSettings(features=["hour"]))
+    strays = [report(1, sensor_id=None, ts="2012-01-05 08:15:00"), report(2, ts=None), report(3, ts="")]
+    assert monthly.refresh(frame(spark, "reading_feed", []), top_speeds) == []
+    assert monthly.refresh(frame(spark, "reading_feed", strays), top_speeds) == ["2012-01"]
+    assert not (tmp_path / "reports").exists()
+
+    delivery = frame(spark, "reading_feed", [*strays, report(4), report(4), report(5, sensor_id="")])
+    assert monthly.refresh(delivery, top_speeds) == ["2012-01", "2012-03"]
+    assert column(Archive(spark, f"{tmp_path}/reports", "year_month").read(), "arrival_id") == [4, 5]
+    assert_same_rows(monthly.folders.read(), [("0 1:8", "2012-03")] * 2)
+
+
 def test_each_upload_is_loaded_once_even_if_it_comes_with_an_old_date(spark, tmp_path):
     uploads = tmp_path / "uploads"
     uploads.mkdir()
