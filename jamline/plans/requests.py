export_entry_point: write lines without sorting them first

Symptom: Each task held all its training lines, one copy per request, and spilled them to disk on large inputs.
Evidence: The write by request_id put a sort before the files; on 6 million readings it took 14.8 million lines and 336 MB in a task.
Fix: Keep one file open per request and write each line as it is made. A task that reaches 64 open files sorts the rest, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 681 s, shuffle 0.00 -> 0.00 GB, spill 1.25 -> 0.00 GB, read 8.98 -> 8.98 GB, longest task 74 -> 48 s, peak JVM execution memory of a task 940 -> 34 MB; at 6 GB of input CPU 3509 -> 3370 s, shuffle 0.00 -> 0.00 GB, spill 7.50 -> 0.00 GB, read 53.80 -> 53.80 GB, longest task 62 -> 54 s, peak JVM execution memory of a task 1107 -> 34 MB; with hot keys, at 1 GB of input CPU 770 -> 695 s, shuffle 0.00 -> 0.00 GB, spill 1.28 -> 0.00 GB, read 9.00 -> 9.00 GB, longest task 59 -> 50 s, peak JVM execution memory of a task 940 -> 34 MB.

@@ -11,6 +11,7 @@ from jamline.functions.labels import is_jam, label
 from jamline.functions.lines import join_tokens, line_counts
 from jamline.functions.parsing import computed_once
 from jamline.operators.examples import labelled_examples
+from jamline.session import setting
 from jamline.settings import ExportSettings, SettingError, TimeWindow
 from jamline.sources.filesystem import SharedPath
 from jamline.sources.scratch import output_path
@@ -19,6 +20,9 @@ from jamline.sources.training_text import read_line_folders
 
 _log = logging.getLogger(__name__)
 
+# Each open file has a buffer. A task that reaches this many sorts the rest of its lines by request instead.
+_MAX_OPEN_FILES = 64
+
 # A checked request. Each feature has the prefix of its token, such as "3:", or null if it is not wanted.
 _ORDER_SCHEMA = pa.schema(
     {
@@ -51,7 +55,9 @@ def serve_requests(requests: DataFrame, readings: DataFrame, top_speeds: DataFra
     is_ok = F.col("status") == "ok"
     if accepted := {order["request_id"]: order["settings"] for order in checked if "settings" in order}:
         lines = _lines_by_request(orders.where(is_ok), readings, top_speeds, _covering(list(accepted.values())))
-        lines.write.partitionBy("request_id").text(target)
+        # With a file open per request, lines are written as they are made. By default a task holds and sorts them all.
+        with setting(lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
+            lines.write.partitionBy("request_id").text(target)
     for request_id in accepted:
         (root / f"request_id={request_id}").make_folder()
     written = read_line_folders(spark, target, "request_id")

@@ -1,11 +1,12 @@
 """Finding out what a job reads, and how often."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
@@ -20,6 +21,31 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(count, rows.schema), counter
 
 
+@contextmanager
+def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that afterwards holds the event log's record of each task that ran meanwhile."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    uri = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), uri, conf)
+    log.start()
+    context.addSparkListener(log)
+    tasks = []
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks.extend(event for event in events if "Task Metrics" in event)
+
+
+def sorting(tasks: list[dict]) -> list[dict]:
+    """Those of the logged tasks that ran a sort."""
+    return [task for task in tasks if any(item["Name"] == "sort time" for item in task["Task Info"]["Accumulables"])]
+
+
 @contextmanager
 def unreadable(folders: Iterable[Path]):
     """Fill the data files of these folders with made-up junk for a while, so that a job which opens one fails."""

@@ -12,7 +12,7 @@ from jamline.settings import ExportSettings
 from jamline.sources.tables import load_inputs, load_table
 from jamline.sources.training_text import read_lines
 from tests.compare import assert_same_rows, column
-from tests.scans import counting_reads
+from tests.scans import counting_reads, logged_tasks, sorting
 from tests.tables import ODD_IDS, frame, reading
 
 HOUR_ONLY = ExportSettings(features=["hour"])
@@ -36,6 +36,24 @@ def test_a_queue_that_asks_only_for_labels(spark, tmp_path):
     assert_same_rows(serve_requests(requests, *inputs, str(tmp_path / "out")), [(7, "ok", 0, 1, 1)])
 
 
+def test_the_lines_of_a_queue_are_written_without_being_sorted(spark, awkward_dir, tmp_path):
+    requests = load_table(spark, awkward_dir, "export_requests")
+    with logged_tasks(spark, tmp_path) as tasks:
+        serve_requests(requests, *load_inputs(spark, awkward_dir), str(tmp_path / "out"))
+    writers = [task for task in tasks if task["Task Metrics"]["Output Metrics"]["Records Written"]]
+    assert writers and not sorting(writers)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("n_requests", [2, 70])
+def test_short_and_long_queues_keep_repeats_and_skip_nulls(spark, tmp_path, n_requests):
+    rows = [reading(), reading(), reading(velocity="70"), reading(None), reading(ts=None), reading(velocity="")]
+    inputs = frame(spark, "readings", rows).coalesce(1), frame(spark, "max_velocities", [("182", "80"), (None, "80")])
+    requests = frame(spark, "export_requests", [(number, "0.5", "hour", None, None) for number in range(n_requests)])
+    outcomes = serve_requests(requests, *inputs, str(tmp_path / "out"))
+    assert_same_rows(outcomes, [(number, "ok", 1, 3, 2) for number in range(n_requests)])
+
+
 def test_every_reading_is_exported_rejected_or_outside_the_window(spark, tmp_path):
     rows = [reading(), reading("700"), reading("999"), reading("999", ts="2020-01-01 00:00:00"), reading(ts="x")]
     top_speeds = frame(spark, "max_velocities", [("182", "80"), ("182", "n/a"), ("700", ""), ("700", None)])
