conflicting_readings: compare only the moments that repeat

Symptom: Tasks held all nine fields of nearly every reading in hash tables, which spill on large inputs.
Evidence: Grouping by version shrank 6,000,000 rows only to 5,916,701 and took 185 MB in a task, though just 136,295 moments repeat.
Fix: First count a hash of sensor and time, in tasks of about 8 MB, and pass only readings with a repeated hash to the unchanged exact comparison. The report is now computed on the call, into a working table.
Effect: at 1 GB of input CPU 660 -> 499 s, shuffle 3.30 -> 3.62 GB, spill 1.52 -> 0.00 GB, read 0.58 -> 0.79 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 885 -> 80 MB; at 6 GB of input CPU 3104 -> 2018 s, shuffle 20.24 -> 21.99 GB, spill 8.79 -> 0.00 GB, read 3.46 -> 4.70 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 1174 -> 80 MB; with hot keys, at 1 GB of input CPU 637 -> 558 s, shuffle 3.41 -> 4.04 GB, spill 1.64 -> 0.00 GB, read 0.58 -> 0.79 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 885 -> 80 MB.

@@ -7,10 +7,16 @@ from jamline.functions import moments
 from jamline.functions.features import COPIED_FEATURES
 from jamline.functions.parsing import parse_finite, parse_time
 from jamline.operators.readings import is_network_sensor, lies_in, sensor_series
+from jamline.operators.repeated_keys import drop_single_keys
 from jamline.operators.rollups import by_position, name_positions
+from jamline.session import shuffle_tasks_of
 from jamline.settings import ARCHIVE_SPAN, SENSOR_ID_RANGE, TimeWindow
+from jamline.sources.scratch import materialize
 from jamline.sources.tables import MEASUREMENTS, load_inputs, load_table
 
+# Spark sizes tasks by compressed bytes. Where nearly every row is a group, a task holds about ten times as much.
+_GROUPING_TASK_SIZE = "8m"
+
 
 def flag_times(readings: DataFrame, span: TimeWindow = ARCHIVE_SPAN) -> DataFrame:
     """Add ``parsed_ts``, null for an invalid time, and ``in_span``, which is never null."""
@@ -86,8 +92,19 @@ def audit_top_speeds(readings: DataFrame, top_speeds: DataFrame) -> DataFrame:
 
 
 def repeated_moments(readings: DataFrame) -> DataFrame:
-    """Times that a sensor reported more than once. One version is a plain resend, several are a contradiction."""
-    versions = sensor_series(readings, window=None).groupBy("sensor_id", "measured_at", *MEASUREMENTS).count()
+    """Times that a sensor reported more than once. One version is a plain resend, several are a contradiction.
+
+    Most moments are reported once, so those are dropped before any measurements are held for comparison. The report
+    is computed right away, into a working table.
+    """
+    series = sensor_series(readings, window=None)
+    with shuffle_tasks_of(readings.sparkSession, _GROUPING_TASK_SIZE):
+        candidates = drop_single_keys(series, ["sensor_id", "measured_at"], _GROUPING_TASK_SIZE)
+        return materialize(_compare_versions(candidates))
+
+
+def _compare_versions(series: DataFrame) -> DataFrame:
+    versions = series.groupBy("sensor_id", "measured_at", *MEASUREMENTS).count()
     speed = parse_finite(F.col("velocity"))
     return (
         versions.groupBy("sensor_id", F.col("measured_at").alias("ts"))

@@ -34,3 +34,17 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+@contextmanager
+def shuffle_tasks_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """For a while, let adaptive execution aim at this much shuffled data per task.
+
+    Joins then split hot keys down to that size, and hash a side whose partitions are that small instead of sorting.
+    """
+    with (
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", size),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", size),
+        setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", size),
+    ):
+        yield
