@@ -26,13 +26,16 @@ def export_by_sensor(readings: DataFrame, top_speeds: DataFrame, settings: Expor
     spark = readings.sparkSession
     SharedPath(spark, target).require_new()
     counted = readings.groupBy("sensor_id").agg(F.count("*").alias("n_readings"))
-    sensors = write_table(counted.withColumn("sensor", _folder_name(F.col("sensor_id"))), f"{target}/sensors")
+    name = _folder_name(F.col("sensor_id")).alias("sensor")
+    sensors = write_table(counted.select("*", name), f"{target}/sensors")
     total = sensors.agg(F.sum("n_readings")).first()[0] or 1
     n_tasks = max(spark.sparkContext.defaultParallelism, total // _READINGS_PER_TASK)
     n_files = F.ceil(F.col("n_readings") / total * n_tasks * _FILES_PER_TASK)
-    salt = F.pmod(F.xxhash64("ts", "input_split"), n_files).alias("salt")
+    # However many sensors there are, fewer than _FILES_PER_TASK per task can need a second file.
+    hot = sensors.where(n_files > 1).select("sensor_id", n_files.alias("n_files"))
+    salt = F.pmod(F.xxhash64("ts", "input_split"), F.coalesce("n_files", F.lit(1))).alias("salt")
     examples = labelled_examples(readings, top_speeds, settings).withColumn("input_split", F.spark_partition_id())
-    lines = examples.join(sensors, "sensor_id").select("sensor", salt, training_line(settings))
+    lines = examples.join(F.broadcast(hot), "sensor_id", "left").select(name, salt, training_line(settings))
     lines.repartition(n_tasks, "sensor", "salt").drop("salt").write.partitionBy("sensor").text(f"{target}/lines")
 
 

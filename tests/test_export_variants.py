@@ -13,7 +13,7 @@ from jamline.sources.tables import load_inputs, load_table
 from jamline.sources.training_text import read_lines
 from tests.compare import assert_same_rows, column
 from tests.scans import counting_reads, logged_tasks, sorting
-from tests.tables import ODD_IDS, frame, reading
+from tests.tables import ODD_IDS, frame, reading, write_tables
 
 HOUR_ONLY = ExportSettings(features=["hour"])
 
@@ -107,3 +107,18 @@ def test_a_hot_sensor_is_spread_over_files_even_if_its_readings_are_copies(spark
     files = {name: list((tmp_path / f"out/lines/sensor={name}").glob("part-*")) for name in ("413", "7")}
     assert len(files["413"]) > len(files["7"]) == 1
     assert sum(len(part.read_text().splitlines()) for part in files["413"]) == 10_000
+
+
+def test_lines_are_shuffled_once_however_many_stray_sensor_ids_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    strays = [reading(f"S{number}") for number in range(300)]
+    odd = [reading(None), reading(""), reading("7"), reading("7", ts=None), reading("7", velocity="")]
+    listed = [("182", "80"), ("", "80"), ("7", "80"), ("7", "50"), (None, "80")]
+    data_dir = write_tables(tmp_path, readings=[*[reading()] * 5000, *strays, *odd], max_velocities=listed)
+    with logged_tasks(session, tmp_path) as tasks:
+        export_by_sensor(*load_inputs(session, data_dir), HOUR_ONLY, f"{tmp_path}/out")
+    expected = [*[("182", "0 1:8")] * 5000, ("", "0 1:8"), ("7", "0 1:8"), ("7", "1 1:8")]
+    assert_same_rows(read_by_sensor(session, f"{tmp_path}/out"), expected)
+    assert column(session.read.parquet(f"{tmp_path}/out/sensors"), "n_readings") == [*[1] * 302, 3, 5000]
+    assert sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 6000
